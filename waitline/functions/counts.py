@@ -21,13 +21,14 @@ def parse_count(column: str) -> Column:
     text = f"cast(`{column}` AS STRING)"
     unmarked = f"replace({text}, '{SUPPRESSION_MARK}', '0')"
     number = f"regexp_extract({unmarked}, r'{_DECIMAL_NUMBER}')"
+    truncated = rf"regexp_replace({number}, r'\.\d*\z', '.0')"
     # The double only weeds out absurd exponents; the decimal keeps all 19 digits of a count.
     return F.expr(rf"""
         CASE WHEN {text} = '{SUPPRESSION_MARK}' THEN 0L
              WHEN {text} RLIKE r'\A\d{{1,18}}\z' THEN cast({text} AS BIGINT)
              WHEN {unmarked} NOT RLIKE r'{_DECIMAL_NUMBER}' THEN NULL
              WHEN abs(cast({number} AS DOUBLE)) < 1 THEN 0L
-             ELSE try_cast(try_cast({number} AS DECIMAL(38, 19)) AS BIGINT)
+             ELSE try_cast(try_cast({truncated} AS DECIMAL(38, 19)) AS BIGINT)
         END""")
 
 

@@ -27,9 +27,14 @@ def round_half_away(value: Column) -> Column:
     return F.round(value * 100) / 100
 
 
+def nan_as_null(value: Column | str) -> Column:
+    """The value as a double, with null for NaN, which Spark would rank above every number."""
+    return F.nanvl(as_column(value).cast("double"), F.lit(None))
+
+
 def clip(value: Column | str, low: float, high: float = float("inf")) -> Column:
-    """The value confined to a range. Null stays null, unlike under ``greatest`` and ``least``."""
-    value = as_column(value)
+    """The value confined to a range. Missing stays missing, unlike under ``greatest`` and ``least``."""
+    value = nan_as_null(value)
     return F.when(value.isNotNull(), F.least(F.greatest(value, F.lit(low)), F.lit(high)))
 
 

@@ -1,44 +1,47 @@
 """Reading reporting periods, which every sender writes in a format of their own."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from waitline.functions.text import SPACE
+from waitline.functions.text import SPACE, strip_space
 
-PeriodForms = Mapping[str, Sequence[str]]
+_MONTH_NAMES = "January February March April May June July August September October November December".split()
 
 _YEAR = r"(?!0000)\d{4}"
+_ANY_MONTH_NAME = "|".join(f"{name[:3]}(?:{name[3:]})?" for name in _MONTH_NAMES)
 
-# The shapes a period may have, each with the date formats to try on it, in order. Ambiguous
-# dates are day-first.
-PERIOD_FORMS: PeriodForms = {
-    rf"[A-Za-z]{{3}} {_YEAR}": ("MMM yyyy",),
-    rf"[A-Za-z]{{4,9}} {_YEAR}": ("MMMM yyyy",),
-    rf"\d\d?/\d\d?/{_YEAR}": ("d/M/yyyy", "M/d/yyyy"),
-    rf"{_YEAR}-\d\d-\d\d": ("yyyy-MM-dd",),
-    rf"{_YEAR}-\d\d": ("yyyy-MM",),
-}
 
-_MONTH_NAMES = "January,February,March,April,May,June,July,August,September,October,November,December"
-
-
-def parse_period(column: str, forms: PeriodForms = PERIOD_FORMS) -> Column:
+def parse_period(column: str, more_formats: Sequence[str] = ()) -> Column:
     """The date that a period text stands for, or null. A form without a day gives day 1.
 
-    Nine lines in ten read like ``March 2021``; these are looked up directly. The others go to
-    the date parser, but only with formats that suit their shape, as a failed parse is slow.
+    Case and surrounding white space aside, these forms are read, in this order: ``March 2021``,
+    ``Mar 2021``, day/month/year, month/day/year, ``2021-03-01`` and ``2021-03``. After them come
+    ``more_formats``, in Spark's datetime pattern letters.
+
+    Nine lines in ten are written exactly like the first form, and are read without any pattern.
     """
     text = f"`{column}`"
-    month = f"find_in_set(substring_index({text}, ' ', 1), '{_MONTH_NAMES}')"
-    year = f"substring({text}, instr({text}, ' ') + 1)"
-    branches = [
-        f"WHEN {month} > 0 AND length({year}) = 4 AND try_cast({year} AS INT) >= 1000 "
-        f"THEN make_date(cast({year} AS INT), {month}, 1)"
-    ]
-    for shape, formats in forms.items():
-        padded = rf"r'\A{SPACE}*({shape}){SPACE}*\z'"
-        attempts = [f"try_to_date(regexp_extract({text}, {padded}), '{each}')" for each in formats]
-        branches.append(f"WHEN {text} RLIKE {padded} THEN coalesce({', '.join(attempts)})")
-    return F.expr(f"CASE {' '.join(branches)} END")
+    named, slashed, hyphenated = (
+        rf"r'\A{SPACE}*{shape}{SPACE}*\z'"
+        for shape in (
+            rf"(?i)(?=(?:{_ANY_MONTH_NAME}) )(\w{{3}})\w* ({_YEAR})",
+            rf"(\d\d?)/(\d\d?)/({_YEAR})",
+            rf"({_YEAR}-\d\d(?:-\d\d)?)",
+        )
+    )
+    month_cases = " ".join(
+        f"WHEN startswith({text}, '{name} ') AND octet_length({text}) = {len(name) + 5} THEN {number}"
+        for number, name in enumerate(_MONTH_NAMES, start=1)
+    )
+    month, year = f"CASE {month_cases} END", f"try_cast(substring_index({text}, ' ', -1) AS INT)"
+    parsed = F.expr(f"""
+        CASE WHEN {month} IS NOT NULL AND {year} >= 1000 THEN make_date({year}, {month}, 1)
+             WHEN {text} RLIKE {slashed} THEN coalesce(
+                 try_cast(regexp_replace({text}, {slashed}, '$3-$2-$1') AS DATE),
+                 try_cast(regexp_replace({text}, {slashed}, '$3-$1-$2') AS DATE))
+             WHEN {text} RLIKE {hyphenated} THEN try_cast(regexp_extract({text}, {hyphenated}) AS DATE)
+             WHEN {text} RLIKE {named} THEN try_to_date(regexp_replace({text}, {named}, '$1 $2'), 'MMM yyyy')
+        END""")
+    return F.coalesce(parsed, *(F.try_to_date(strip_space(F.col(column)), pattern) for pattern in more_formats))

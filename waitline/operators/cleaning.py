@@ -3,12 +3,14 @@
 Nothing here shuffles, except the merger lookup when the map is too large to broadcast.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waitline.functions.counts import clean_count
 from waitline.functions.numbers import round_half_even
-from waitline.functions.periods import PERIOD_FORMS, PeriodForms, parse_period
+from waitline.functions.periods import parse_period
 from waitline.functions.text import is_blank
 from waitline.schemas import COUNTS
 from waitline.settings import STANDARD, Standard
@@ -17,9 +19,9 @@ from waitline.settings import STANDARD, Standard
 REGION_PREFIX = "Q"
 
 
-def with_period(lines: DataFrame, forms: PeriodForms = PERIOD_FORMS) -> DataFrame:
+def with_period(lines: DataFrame, more_formats: Sequence[str] = ()) -> DataFrame:
     """Add ``period_date``, ``period_year`` and ``period_month``; null without a readable period."""
-    return _parsed_once(lines, "period_date", parse_period("period", forms)).withColumns(
+    return _parsed_once(lines, "period_date", parse_period("period", more_formats)).withColumns(
         {"period_year": F.year("period_date"), "period_month": F.month("period_date")}
     )
 

@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from waitline.functions.numbers import nan_as_null
 from waitline.sources.scratch import materialize
 
 # A value range is about 1/64 of its values' size wide, so doubles have under 100,000 ranges.
@@ -40,10 +41,8 @@ def with_percentiles(
     values = rows.select(
         *identity,
         F.pmod(F.xxhash64(*keys), F.lit(_TIE_SALTS)).alias("salt"),
-        F.posexplode(F.array(*(value.cast("double") for value in measures.values()))).alias(
-            "measure", "value"
-        ),
-    ).where("value IS NOT NULL AND NOT isnan(value)")
+        F.posexplode(F.array(*map(nan_as_null, measures.values()))).alias("measure", "value"),
+    ).where("value IS NOT NULL")
 
     value_range = f"floor(signum(value) * log1p(abs(value)) * {_RANGES_PER_LOG_UNIT})"
     histogram = (
@@ -102,7 +101,7 @@ def with_estimated_percentiles(
     """
     slots = 2**_SEARCH_STEPS
     quantiles = F.expr(f"array({', '.join(f'{slot / slots}D' for slot in range(1, slots))})")
-    rows = rows.withColumns({name: value.cast("double") for name, value in measures.items()})
+    rows = rows.withColumns({name: nan_as_null(value) for name, value in measures.items()})
     sketches = rows.groupBy(*within).agg(
         *(F.percentile_approx(n, quantiles, _SKETCH_ACCURACY).alias(f"{n}_cuts") for n in measures),
         *(F.count(name).alias(f"{name}_size") for name in measures),
