@@ -57,9 +57,10 @@ def test_a_stop_between_removing_and_replacing_a_partition_loses_nothing(spark,
     assert totals(table) == {"A": 1, "B": 20, "C": 3, "D": 4}
 
 
-def test_a_rebuild_that_failed_is_never_read(spark, table):
+def test_a_rebuild_that_failed_while_writing_is_never_read(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), "numbers").overwrite(spark.range(3))
     with pytest.raises(PySparkException, match="stop"):
-        table.overwrite(spark.range(3).selectExpr("date(NULL) AS month", "string(raise_error('stop')) AS code"))
+        table.overwrite(spark.range(100).selectExpr("if(id < 99, id, raise_error('stop')) AS id"))
     with pytest.raises(TableNotReady):
         table.read()
 

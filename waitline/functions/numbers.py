@@ -63,6 +63,15 @@ def growth_percent(now: Column | str, before: Column | str) -> Column:
     return (F.try_divide(now, before) - 1) * 100
 
 
+def coarse_median(column: str) -> Column:
+    """The median of logarithmic changes, to four decimals, over any number of rows.
+
+    Spark's exact median keeps one counter per distinct value, which the rounding bounds. Unlike a
+    sketch's estimate, the result does not depend on the order of the rows.
+    """
+    return F.expr(f"median(rint(`{column}` * 1e4)) / 1e4")
+
+
 def sums(*columns: str) -> list[Column]:
     """The sum of each column, under the column's own name."""
     return [F.expr(f"sum(`{name}`) AS `{name}`") for name in columns]

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from waitline.functions.numbers import coarse_median
 from waitline.operators.directory import with_directory_record
 from waitline.operators.patterns import MAD_IN_SIGMAS
 from waitline.operators.rollups import greatest_of
@@ -14,62 +15,75 @@ from waitline.sources.scratch import materialize
 _REPORTS_PER_LEVEL = 3
 _SMALLEST_NOISE = 0.005
 
+# The weights of the evidence. Even without noise, a handed-over list changes by some percent.
+_HANDOVER_NOISE = 0.05
+_CONVINCING_STEP_Z = 8.0
+_SAME_REGION_FACTOR = 2.0
+_OVERLAP_FACTOR = 0.2
+_NO_MERGER_EVIDENCE = 0.3
+
 
 def unrecorded_mergers(
     monthly: DataFrame,
     mergers: DataFrame,
     directory: DataFrame,
     min_silent_months: int = 3,
+    max_overlap_months: int = 3,
     min_step_z: float = 4.0,
-    size_tolerance: float = 1.35,
+    size_tolerance: float = 1.5,
+    min_confidence: float = 0.4,
 ) -> DataFrame:
-    """For each provider that fell silent without a merger record, its likeliest successor.
+    """For providers that fell silent without a merger record, the likely successor and the evidence.
+
+    A successor's list takes a lasting step up that no recorded merger explains, within a factor of
+    ``size_tolerance`` of the list that vanished. The step follows the last return, or comes up to
+    ``max_overlap_months`` earlier, as retired codes often report a little longer.
 
-    That is the provider whose lasting step up, in the month after the last return, is nearest in
-    size to the list that vanished, and within a factor of ``size_tolerance``. A match in the same
-    region goes before one elsewhere. Steps that a recorded merger explains are not considered, and
-    a step is given to the one closure that it suits best. ``confidence`` runs from 0 to 1; it
-    falls as the sizes differ, and as the next best step suits nearly as well.
+    The steps nearest in size compete. Each is weighed by how well its size fits given both lists'
+    usual noise; it counts more the clearer it is and in the same region, and less with an overlap.
+    ``confidence`` is the winner's share of all that evidence, some of which is kept for a plain
+    closure. A step goes to one closure only.
     """
     levels = materialize(_levels(monthly))
-    silent = levels.where(
-        F.col("next_month").isNull() & (F.add_months("month", min_silent_months) <= greatest_of(levels))
+    last_reports = levels.where(
+        (F.add_months("last_month", min_silent_months) <= greatest_of(levels))
+        & (F.add_months("month", max_overlap_months) >= F.col("last_month"))
     )
-    closures = silent.join(mergers, F.expr("provider_code = old_code AND old_code <> successor_code"), "left_anti")
-
-    is_recorded = F.expr(
-        "provider_code = successor_code AND old_code <> successor_code"
-        " AND effective_date BETWEEN add_months(month, -1) AND last_day(next_month)"
+    recorded = mergers.where("old_code <> successor_code")
+    closures = last_reports.join(recorded, F.expr("provider_code = old_code"), "left_anti").selectExpr(
+        "provider_code", "month", "last_month", "level AS size", "noise"
     )
-    steps = levels.where(F.col("step_z") >= min_step_z).join(mergers, is_recorded, "left_anti")
-
-    nearest = _nearest_steps(
-        with_directory_record(closures.selectExpr("provider_code", "month", "level AS size"), directory),
-        with_directory_record(steps.selectExpr("provider_code", "month", "step AS size", "step_z"), directory),
-        math.log(size_tolerance),
+    steps = _unexplained_steps(levels, recorded).where(F.col("step_z") >= min_step_z)
+    candidates = _nearest_steps(
+        with_directory_record(closures, directory), with_directory_record(steps, directory), math.log(size_tolerance)
     )
-    best_first = (F.desc("same_region"), "mismatch")
-    per_closure = Window.partitionBy("old_code").orderBy(*best_first, "successor_code")
-    rival = F.when(
-        F.lead("same_region").over(per_closure) == F.col("same_region"),
-        F.lead("mismatch").over(per_closure),
-    ).otherwise(1.0)
-    per_step = Window.partitionBy("successor_code", "month").orderBy(*best_first, "old_code")
+    evidence = F.expr(f"""
+        exp(-pow(ln(step / vanished) / spread, 2) / 2) / spread / (1 + pow({_CONVINCING_STEP_Z} / step_z, 2))
+        * if(same_region, {_SAME_REGION_FACTOR}, 1) * if(month < last_month, {_OVERLAP_FACTOR}, 1)""")
+    per_closure = Window.partitionBy("old_code")
+    per_step = Window.partitionBy("successor_code", "month").orderBy(F.desc("evidence"), "old_code")
     return (
-        nearest.withColumns({"choice": F.row_number().over(per_closure), "rival": rival})
-        .where("choice = 1")
+        candidates.withColumn("evidence", evidence)
+        .withColumns(
+            {
+                "choice": F.row_number().over(per_closure.orderBy(F.desc("evidence"), "successor_code", "month")),
+                "confidence": F.col("evidence") / (F.sum("evidence").over(per_closure) + _NO_MERGER_EVIDENCE),
+            }
+        )
+        .where(f"choice = 1 AND confidence >= {min_confidence}")
         .withColumn("claim", F.row_number().over(per_step))
         .where("claim = 1")
         .selectExpr(
             "old_code",
             "successor_code",
             "add_months(month, 1) AS effective_date",
+            "last_month AS last_reported_month",
             "bigint(rint(vanished)) AS vanished_waiting",
             "bigint(rint(step)) AS successor_step",
             "step / vanished AS size_ratio",
             "step_z",
             "same_region",
-            "pow(1 - mismatch, 2) / (2 - mismatch - rival) AS confidence",
+            "confidence",
         )
     )
 
@@ -78,8 +92,8 @@ def _levels(monthly: DataFrame) -> DataFrame:
     """Per report: the list's ``level`` up to it, and the ``step`` from there to the next reports.
 
     The growth that all providers share in a month, from seasons and shocks, is taken out first.
-    ``step_z`` is the step in units of the provider's usual monthly change; the step must show
-    both in the next report and in the level after it.
+    ``noise`` is the provider's usual relative change beyond that. A step must show both in the next
+    report and in the level after it.
     """
     provider = Window.partitionBy("provider_code")
     in_order = provider.orderBy("month")
@@ -88,7 +102,7 @@ def _levels(monthly: DataFrame) -> DataFrame:
     changes = materialize(monthly.select("provider_code", "month", logged.alias("logged"), change.alias("change")))
     one_row_per_month = (
         changes.groupBy("month")
-        .agg(F.expr("nvl(percentile_approx(change, 0.5), 0) AS usual"))
+        .agg(F.coalesce(coarse_median("change"), F.lit(0.0)).alias("usual"))
         .withColumn("tide", F.sum("usual").over(Window.orderBy("month")))
     )
     own = F.col("logged") - F.col("tide")
@@ -99,32 +113,69 @@ def _levels(monthly: DataFrame) -> DataFrame:
         "month",
         "tide",
         F.lead("month").over(in_order).alias("next_month"),
+        F.max("month").over(provider).alias("last_month"),
         (F.lead(own).over(in_order) - own).alias("next_change"),
         F.sort_array(F.collect_list(own).over(before)).alias("earlier"),
         F.get(F.sort_array(F.collect_list(own).over(after), asc=False), 1).alias("after"),
         (F.median(F.abs(F.col("change") - F.col("usual"))).over(provider) / MAD_IN_SIGMAS).alias("noise"),
     )
-    return measured.withColumn("before", F.expr("earlier[int((size(earlier) - 1) / 2)]")).selectExpr(
+    return measured.withColumns(
+        {"before": F.expr("earlier[int((size(earlier) - 1) / 2)]"), "noise": F.greatest("noise", F.lit(_SMALLEST_NOISE))}
+    ).selectExpr(
         "provider_code",
         "month",
         "next_month",
+        "last_month",
+        "noise",
         "exp(before + tide) AS level",
-        "exp(after + tide) - exp(before + tide) AS step",
-        f"if(next_change > (after - before) / 2, (after - before) / greatest(noise, {_SMALLEST_NOISE}), NULL) AS step_z",
+        f"""CASE WHEN size(earlier) = {_REPORTS_PER_LEVEL} AND next_change > (after - before) / 2
+                 THEN exp(after + tide) - exp(before + tide) END AS step""",
+    )
+
+
+def _unexplained_steps(levels: DataFrame, recorded: DataFrame) -> DataFrame:
+    """The steps up, less the lists that recorded mergers brought in just then.
+
+    ``step_z`` is what remains in units of the provider's usual change, and ``noise`` its inverse.
+    """
+
+    def on_the_eve(records: DataFrame, code: str) -> DataFrame:
+        is_last_report = "month < merger_month AND nvl(next_month >= merger_month, true)"
+        return records.join(levels, F.expr(f"provider_code = {code} AND {is_last_report}"))
+
+    records = recorded.selectExpr("old_code", "successor_code", "trunc(effective_date, 'month') AS merger_month")
+    handed_over = (
+        on_the_eve(records, "old_code").groupBy("successor_code", "merger_month").agg(F.sum("level").alias("lists"))
+    )
+    explained = (
+        on_the_eve(handed_over, "successor_code").groupBy("provider_code", "month").agg(F.sum("lists").alias("known"))
+    )
+    return (
+        levels.where("step > 0")
+        .join(explained, ["provider_code", "month"], "left")
+        .fillna({"known": 0})
+        .where("step > known")
+        .selectExpr(
+            "provider_code",
+            "month",
+            "step - known AS size",
+            f"(step - known) / hypot(noise * (level + known), {_HANDOVER_NOISE} * known) AS step_z",
+        )
+        .withColumn("noise", 1 / F.col("step_z"))
     )
 
 
 def _nearest_steps(closures: DataFrame, steps: DataFrame, tolerance: float) -> DataFrame:
-    """Per closure, the next smaller and next larger step of its month, nationwide and in its region.
+    """Per closure and month, the next smaller and next larger step, nationwide and in its region.
 
-    The nearest step is one of these, so no pairs are formed: closures and steps are sorted together
-    by size and each closure looks left and right. The sort is cut into size bands as wide as the
-    tolerance, and a closure also enters the two bands beside its own.
+    No pairs are formed to find them: closures and steps are sorted together by size, and each
+    closure looks left and right. The sort is cut into size bands as wide as the tolerance, and a
+    closure also enters the two bands beside its own, so the cuts hide no neighbour.
     """
     band = F.floor(F.log("size") / tolerance)
+    offer = F.struct("provider_code", "region_code", "size", "step_z", "noise")
     placed = closures.withColumn("band", F.explode(F.sequence(band - 1, band + 1))).unionByName(
-        steps.withColumns({"band": band, "offer": F.struct("provider_code", "region_code", "size", "step_z")}),
-        allowMissingColumns=True,
+        steps.withColumns({"band": band, "offer": offer}), allowMissingColumns=True
     )
     scoped = placed.withColumn("scope", F.explode(F.array_distinct(F.array(F.lit(None), "region_code"))))
     neighbours = (
@@ -139,16 +190,17 @@ def _nearest_steps(closures: DataFrame, steps: DataFrame, tolerance: float) -> D
         scoped.withColumn("neighbours", F.array(*neighbours))
         .where("offer IS NULL")
         .withColumn("found", F.explode("neighbours"))
+        .where(f"found.provider_code <> provider_code AND abs(ln(found.size / size)) < {tolerance}")
         .selectExpr(
             "provider_code AS old_code",
             "found.provider_code AS successor_code",
             "month",
+            "last_month",
             "size AS vanished",
             "found.size AS step",
             "found.step_z",
             "nvl(found.region_code = region_code, false) AS same_region",
-            f"abs(ln(found.size / size)) / {tolerance} AS mismatch",
+            f"hypot(hypot(noise, found.noise), {_HANDOVER_NOISE}) AS spread",
         )
-        .where("mismatch < 1")
         .distinct()
     )

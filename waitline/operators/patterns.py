@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from waitline.functions.months import by_calendar_month, is_winter, month_number, months_earlier
-from waitline.functions.numbers import NOISE, growth_percent
+from waitline.functions.numbers import NOISE, coarse_median, growth_percent
 from waitline.operators.rollups import monthly_totals
 from waitline.schemas import SERVICE
+from waitline.sources.scratch import materialize
 
 # The median absolute deviation of a normal distribution, in standard deviations.
 MAD_IN_SIGMAS = 0.6745
@@ -125,28 +126,22 @@ def shared_breaks(monthly: DataFrame, span: int = 3, min_agreement_pct: float =
     """The months in which the lists of most providers bend the same way: candidate changepoints.
 
     A provider's bend is its mean monthly growth over the ``span`` months after, minus that over
-    the ``span`` months before, each less its usual growth at that time of year. Every provider
+    the ``span`` months before, each less the usual growth at that time of year. Every provider
     has one vote, up or down, so no giant can make a break alone. A month is a break if enough
     votes agree, a sign test rules out chance, and no month nearby bends further that way.
     """
     calendar = by_calendar_month("provider_code")
-    time_of_year = Window.partitionBy("provider_code", F.month("month"))
     before, after = calendar.rangeBetween(1 - span, 0), calendar.rangeBetween(1, span)
     is_complete = F.count("*").over(calendar.rangeBetween(1 - span, span)) == 2 * span
-    bends = (
-        monthly.withColumn("growth", F.log(F.col("total_waiting") / months_earlier("total_waiting", 1, calendar)))
-        .where("growth IS NOT NULL")
-        .withColumn("unusual", F.col("growth") - F.median("growth").over(time_of_year))
-        .withColumn("bend", F.when(is_complete, F.avg("unusual").over(after) - F.avg("unusual").over(before)))
-        .where("bend IS NOT NULL")
-    )
+    bend = F.when(is_complete, F.avg("growth").over(after) - F.avg("growth").over(before))
+    bends = _growth_beyond_season(monthly).withColumn("bend", bend).where("bend IS NOT NULL")
     votes = (
         bends.groupBy("month")
         .agg(
             F.count("*").alias("providers_assessed"),
             F.count_if(F.col("bend") > NOISE).alias("up"),
             F.count_if(F.col("bend") < -NOISE).alias("down"),
-            F.percentile_approx("bend", 0.5).alias("typical"),
+            coarse_median("bend").alias("typical"),
         )
         .selectExpr(
             "*",
@@ -170,3 +165,29 @@ def shared_breaks(monthly: DataFrame, span: int = 3, min_agreement_pct: float =
             "sign_test_z",
         )
     )
+
+
+def _growth_beyond_season(monthly: DataFrame) -> DataFrame:
+    """Each provider's monthly log ``growth``, less what is usual at that time of year.
+
+    The season is that of the median provider in the median year. Providers' own seasons would not
+    do: over so few and noisy years, the disrupted ones pull them all the same way.
+    """
+    earlier = months_earlier("total_waiting", 1, by_calendar_month("provider_code"))
+    growth = materialize(
+        monthly.select(
+            "provider_code",
+            "month",
+            F.month("month").alias("month_of_year"),
+            F.log(F.col("total_waiting") / earlier).alias("growth"),
+        ).where("growth IS NOT NULL")
+    )
+    twelve_months = (
+        growth.groupBy("month", "month_of_year")
+        .agg(coarse_median("growth").alias("typical"))
+        .groupBy("month_of_year")
+        .agg(F.median("typical").alias("usual"))
+    )
+    return growth.join(F.broadcast(twelve_months), "month_of_year").selectExpr(
+        "provider_code", "month", "growth - usual AS growth"
+    )
