@@ -8,16 +8,18 @@ import pytest
 from tests import slow_csv
 from tests.helpers import by_key, frame, tuples
 from waitline.operators import extracts
+from waitline.operators.blocks import blocks_of_files, blocks_of_lines
 from waitline.plans.ingest import IngestReport, NoLoadableFiles, ingest
 from waitline.queries import loading, streams
 from waitline.schemas import HEADER_COLUMNS, LINE_COLUMNS
 from waitline.sources.inputs import input_path
+from waitline.sources.landing import large_file_lines
 
 KEYS = "Period,Provider Org Code,Total Waiting"
 LANDING = {
     "RTT_2019_01.csv": f"﻿{KEYS},Gt 18 Weeks,Gt 52 Weeks\r\nJanuary 2019,007,100,10,*\r\n".encode(),
     "RTT_2021_01.csv": f' >=52 Weeks\t,">=18 Weeks",{KEYS}\n\n  \n2,20,January 2021,"B, ""the""\nsecond",NA'.encode(),
-    "RTT_2022_01 +100%.csv": f"{KEYS},Gt 18 Weeks,>=52 Weeks\nJanuary 2022, C ,300,30,3\n".encode(),
+    "RTT_2022_01 [+100%].csv": f"{KEYS},Gt 18 Weeks,>=52 Weeks\nJanuary 2022, C ,300,30,3\n".encode(),
     "RTT_2023_01.csv": f"{KEYS},Gt18Weeks,Gt52Weeks,Remark\nJanuary 2023,D,400,40,4,late\nJanuary 2023,E\n".encode(),
     "RTT_header_only.csv": KEYS.encode(),
     "RTT_zero bytes+%.csv": b"",
@@ -43,15 +45,31 @@ def archived(data_dir):
     return dict(zip(table["file_path"], table["content"]))
 
 
-def assert_loads_like_brute_force(spark, files, records_per_block):
-    table = frame(spark, files.items(), "file_path string, content binary")
-    audit = extracts.audit_files(table, records_per_block)
+def random_files(count, longest):
+    chance = random.Random(count)
+    pieces = ['"', '""', '"x"', ',"', ",", "\n", "\n", "\r\n", "\r", " ", "\t", "a", "é", "𝒵", "\\", "NA", "\x85", "\0"]
+    headers = ["", f"{KEYS}\n", f'\n\n\n {KEYS},Period,"x\n\n\ny",x,x,\r\n', f"Gt18Weeks,{KEYS},Gt 18 Weeks,>=18 Weeks\n"]
+    return {
+        f"RTT_{number}.csv": (chance.choice(headers) + "".join(chance.choices(pieces, k=number % longest))).encode()
+        for number in range(count)
+    }
+
+
+def whole(spark, files, records_per_block):
+    return blocks_of_files(frame(spark, files.items(), "file_path string, content binary"), records_per_block)
+
+
+def assert_loads_like_brute_force(blocks, files, records_per_block):
+    audit = extracts.audit_files(blocks, records_per_block)
     assert sorted(tuples(audit, *extracts.AUDIT_COLUMNS)) == sorted(slow_csv.audit(files))
-    loaded = extracts.extract_lines(table, audit, records_per_block=records_per_block)
-    assert [row.asDict() for row in sorted(loaded.collect())] == slow_csv.lines(files)
+    loaded = extracts.extract_lines(blocks, audit, records_per_block=records_per_block).collect()
+    ranks = {row_id: rank for rank, row_id in enumerate(sorted({row.row_id for row in loaded}), start=1)}
+    assert [{**row.asDict(), "row_id": ranks[row.row_id]} for row in sorted(loaded)] == slow_csv.lines(files)
 
 
-def test_a_folder_of_mixed_files_becomes_one_raw_table(warehouse, tmp_path):
+@pytest.mark.parametrize("large_file_bytes", [10, 10_000])
+def test_a_folder_of_mixed_files_becomes_one_raw_table(warehouse, tmp_path, monkeypatch, large_file_bytes):
+    monkeypatch.setattr("waitline.sources.landing.LARGE_FILE_BYTES", large_file_bytes)
     report = ingest(warehouse, write_folder(tmp_path / "landing zone", LANDING))
 
     assert report == IngestReport(files_loaded=5, files_rejected=5, files_ignored=2, records_loaded=5)
@@ -70,7 +88,7 @@ def test_a_folder_of_mixed_files_becomes_one_raw_table(warehouse, tmp_path):
         "RTT_cut.csv": "malformed",
         "RTT_wide.csv": "malformed",
     }
-    mixed = by_key(extracts.header_report(warehouse.table("file_audit").read()), "file_path")["RTT_2022_01 +100%.csv"]
+    mixed = by_key(extracts.header_report(warehouse.table("file_audit").read()), "file_path")["RTT_2022_01 [+100%].csv"]
     assert (mixed.schema_version, mixed.extra_columns, mixed.is_complete) == ("V1", ">=52 Weeks", False)
     assert mixed.missing_columns.startswith("Gt52Weeks|Provider Org Name|")
 
@@ -91,21 +109,25 @@ def test_a_missing_folder_is_an_error(warehouse, tmp_path):
 
 @pytest.mark.parametrize("records_per_block", [2, 1000])
 def test_random_text_is_read_like_brute_force(spark, records_per_block):
-    chance = random.Random(records_per_block)
-    pieces = ['"', '""', '"x"', ",", ",", "\n", "\n", "\r\n", "\r", " ", "\t", "a", "é", "𝒵", "\\", "NA", " ", "\0"]
-    headers = ["", f"{KEYS}\n", f"\n {KEYS},Period,x,x,\r\n", f"Gt18Weeks,{KEYS},Gt 18 Weeks,>=18 Weeks,Gt 52 Weeks\n"]
-    files = {
-        f"RTT_{number}.csv": (chance.choice(headers) + "".join(chance.choices(pieces, k=number % 30))).encode()
-        for number in range(1500)
-    }
-    assert_loads_like_brute_force(spark, {**files, **LANDING}, records_per_block)
+    files = {**random_files(1500, 30), **LANDING}
+    assert_loads_like_brute_force(whole(spark, files, records_per_block), files, records_per_block)
+
+
+@pytest.mark.parametrize("records_per_block", [1, 3])
+def test_files_split_between_tasks_are_read_like_brute_force(spark, tmp_path, records_per_block):
+    files = {name: content + b"end" for name, content in random_files(150, 50).items()}
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "64")
+    session.conf.set("spark.sql.files.maxPartitionNum", "16")
+    lines = large_file_lines(session, write_folder(tmp_path / "landing", files), list(files))
+    assert_loads_like_brute_force(blocks_of_lines(lines, records_per_block), files, records_per_block)
 
 
 def test_long_fields_and_long_files_are_read_whole(spark):
     remark = '"' + 'a ""long"", broken\r\nremark ' * 5_000 + '"'
     body = f"{KEYS}\n" + "".join(f"May 2023,P{number},{number}\n" for number in range(5_000)) + f"May 2023,{remark},1\n"
     files = {"RTT_long.csv": body.encode(), "RTT_long_then_wide.csv": (body + "a,b,c,d").encode()}
-    assert_loads_like_brute_force(spark, files, 700)
+    assert_loads_like_brute_force(whole(spark, files, 700), files, 700)
 
 
 def test_supplied_files_are_audited_and_loaded_like_brute_force(spark, medium_dir):

@@ -9,6 +9,7 @@ import pytest
 from tests import slow_csv
 from tests.helpers import data_files, frame, line, numbered, rewritten, tuples, write_lines
 from tests.test_extracts import LANDING, write_folder
+from waitline.plans.scoring import score_providers
 from waitline.schemas import INPUT_SCHEMAS, LINE_COLUMNS
 from waitline.sources.inputs import known_mergers, watch_input
 from waitline.streaming import extracts, lines, monitors
@@ -47,9 +48,10 @@ def deliver(spark, warehouse, tmp_path):
 def test_processed_lines_are_appended_once(spark, warehouse, deliver):
     for batch in ([line("RDD"), line(period="TBC")], [line("RDD"), line(period=None), line("Q1")]):
         deliver(lambda raw: lines.start_processing(warehouse, raw, known_mergers(spark)), batch)
-    kept, dropped = (warehouse.table(name).read() for name in ("live_processed", "live_quarantine"))
+    kept, dropped = (warehouse.table(name).read() for name in ("rtt_processed", "rtt_quarantine"))
     assert sorted(tuples(kept, "row_id", "successor_org_code")) == [(0, "RDE"), (100, "RDE"), (101, None)]
     assert sorted(tuples(dropped, "row_id", "drop_reason")) == [(1, "unreadable_period"), (102, "regional_total")]
+    assert tuples(score_providers(warehouse), "provider_code") == [("A",), ("RDD",)]
 
 
 def test_national_totals_take_in_lines_that_are_years_late(warehouse, deliver):
@@ -100,7 +102,8 @@ def test_only_the_newest_issue_stays(warehouse, deliver):
     assert rewritten(before, data_files(issues)) == ["file_month=2024_01"]
 
 
-def test_a_watched_folder_loads_each_file_once(warehouse, tmp_path):
+def test_a_watched_folder_loads_each_file_once_whatever_its_size(warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr("waitline.sources.landing.LARGE_FILE_BYTES", 100)
     names = list(LANDING)
     for wave in (names[1::2], names[::2]):
         landing = write_folder(tmp_path / "landing", {name: LANDING[name] for name in wave})
@@ -111,5 +114,5 @@ def test_a_watched_folder_loads_each_file_once(warehouse, tmp_path):
     ledger = extracts.file_ledger(warehouse)
     assert sorted(tuples(ledger, "file_path", "status", "raw_rows")) == sorted(expected)
     assert sum(row.total_waiting for row in ledger.collect()) == 800
-    stored = tuples(warehouse.table("live_raw").read(), *LINE_COLUMNS)
+    stored = tuples(warehouse.table("rtt_raw").read(), *LINE_COLUMNS)
     assert set(stored) == {tuple(each[name] for name in LINE_COLUMNS) for each in slow_csv.lines(LANDING)}

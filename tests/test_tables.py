@@ -65,6 +65,12 @@ def test_a_rebuild_that_failed_while_writing_is_never_read(spark, tmp_path):
         table.read()
 
 
+def test_a_stream_cannot_append_to_a_table_that_is_laid_out_for_updates(spark, table):
+    with pytest.raises(ValueError, match="partitioned by month"):
+        table.put_batch(frame(spark, ROWS, SCHEMA), 0)
+    assert set(tuples(table.read())) == set(ROWS)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

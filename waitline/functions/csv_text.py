@@ -14,7 +14,6 @@ _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _RECORD = rf'(?:[^"\r\n]++|(?<![^,\n])"{_INSIDE_QUOTES}"?+|"|\r(?!\n))++'
 _BLANK_LINES = r"(?: *+\r?\n)*+(?! *+\z)"
 _NEXT_RECORD = rf"{_BLANK_LINES}({_RECORD})(?:\r?\n)?+"
-_CLOSED_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+'
 
 
 def first_record(text: str) -> Column:
@@ -22,6 +21,11 @@ def first_record(text: str) -> Column:
     return F.regexp_extract(text, rf"\A{_NEXT_RECORD}", 1)
 
 
+def first_record_length(text: Column) -> Column:
+    """The number of characters up to and including the end of the first record."""
+    return F.length(F.regexp_extract(text, rf"\A{_NEXT_RECORD}", 0))
+
+
 def split_records(text: str) -> Column:
     """All records of a CSV text, without blank lines and record endings."""
     return F.regexp_extract_all(text, F.lit(rf"\G{_NEXT_RECORD}"), 1)
@@ -30,19 +34,19 @@ def split_records(text: str) -> Column:
 def split_blocks(text: str, records_per_block: int) -> Column:
     """A CSV text cut at record boundaries into pieces that can be read independently."""
     block = F.lit(rf"\G(?:{_NEXT_RECORD}){{1,{records_per_block}}}+")
-    is_short = F.octet_length(text) <= records_per_block
+    is_short = _occurrences(F.col(text), "\n") < records_per_block
     return F.when(is_short, F.array(text)).otherwise(F.regexp_extract_all(text, block, 0))
 
 
-def has_open_quote(record: Column) -> Column:
-    """Whether a quoted field of the record is never closed."""
-    return ~record.rlike(rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z")
+def ends_in_open_quote(text: Column) -> Column:
+    """Whether a quoted field of the CSV text is never closed."""
+    all_closed = rf'\A(?:[^"]++|(?<![^,\n])"{_INSIDE_QUOTES}"|(?<=[^,\n])")*+\z'
+    return text.contains('"') & ~text.rlike(all_closed)
 
 
 def count_fields(record: Column) -> Column:
     """The number of fields in a record."""
-    commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
-    return F.when(record.contains('"'), F.size(_quoted_fields(record))).otherwise(commas + 1)
+    return F.when(record.contains('"'), F.size(_quoted_fields(record))).otherwise(_occurrences(record, ",") + 1)
 
 
 def split_fields(record: str) -> Column:
@@ -52,6 +56,10 @@ def split_fields(record: str) -> Column:
     return F.when(text.contains('"'), unquoted).otherwise(F.split(text, ","))
 
 
+def _occurrences(text: Column, character: str) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
+
+
 def _quoted_fields(record: Column) -> Column:
     field = F.lit(rf',((?:"{_INSIDE_QUOTES}"?+)?+[^,]*+)')
     return F.regexp_extract_all(F.concat(F.lit(","), record), field, 1)

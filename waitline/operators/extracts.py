@@ -1,8 +1,7 @@
-"""Judging and reading monthly CSV extracts, given as rows of ``file_path`` and ``content``.
+"""Judging and reading monthly CSV extracts, given as :mod:`waitline.operators.blocks`.
 
 Each file is matched to the schema by its own header, inside one Spark plan, however many
-different headers there are. Files are first cut into blocks of records and the blocks spread
-over the cluster, so one huge file is parsed by many tasks.
+different headers there are.
 """
 
 from collections.abc import Iterable
@@ -12,12 +11,11 @@ from pyspark.sql import functions as F
 
 from waitline.functions import csv_text
 from waitline.functions.text import strip_space
+from waitline.operators.blocks import RECORDS_PER_BLOCK, is_extract
 from waitline.operators.partitioning import spread
 from waitline.operators.ranking import with_running_totals
 from waitline.schemas import HEADER_COLUMNS
 
-RECORDS_PER_BLOCK = 50_000
-
 # The 18-week and 52-week headers of each generation. A file belongs to the first generation
 # whose 18-week header it has, and to the current one if it has none.
 HEADER_GENERATIONS = {
@@ -32,11 +30,11 @@ NULL_SPELLINGS = ("", "NA", "N/A", "n/a", "#N/A", "#NA", "<NA>", "NULL", "null",
 
 AUDIT_COLUMNS = ("file_path", "status", "byte_count", "record_count", "short_records")
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
-def audit_files(files: DataFrame, records_per_block: int = RECORDS_PER_BLOCK) -> DataFrame:
-    """One row per file: :data:`AUDIT_COLUMNS` and the ``header`` record.
+def audit_files(blocks: DataFrame, records_per_block: int = RECORDS_PER_BLOCK) -> DataFrame:
+    """One row per file: :data:`AUDIT_COLUMNS`, the ``header``, and the places of its records.
 
     The status is the first that applies of ``ignored`` (not a top-level ``RTT_*.csv``),
     ``bad_encoding`` (not UTF-8), ``empty``, ``malformed`` (a quote left open, or a record wider
@@ -44,40 +42,34 @@ def audit_files(files: DataFrame, records_per_block: int = RECORDS_PER_BLOCK) ->
     """
     width = F.col("width")
     checked_blocks = (
-        _blocks(files, records_per_block)
+        _placed(blocks, records_per_block)
         .withColumns(
             {
-                "records": csv_text.split_records("block"),
+                "widths": F.transform(csv_text.split_records("block"), csv_text.count_fields),
                 "width": csv_text.count_fields(F.col("header")),
             }
         )
-        .withColumn("widths", F.transform("records", csv_text.count_fields))
         .withColumns(
             {
+                "records": F.size("widths"),
                 "short": F.size(F.filter("widths", lambda fields: fields < width)),
-                "malformed": (F.array_max("widths") > width)
-                | csv_text.has_open_quote(F.try_element_at("records", F.lit(-1))),
+                "malformed": (F.array_max("widths") > width) | csv_text.ends_in_open_quote(F.col("block")),
             }
         )
     )
+    details = {
+        "record_count": "sum(records) - 1",
+        "short_records": "sum(short)",
+        "header": "header",
+        "header_place": "min(block_place) FILTER (WHERE records > 0)",
+        "last_place": "max(block_place + records - 1)",
+    }
+    status = "nvl(fault, CASE WHEN header = '' THEN 'empty' WHEN bool_or(malformed) THEN 'malformed' ELSE 'loaded' END)"
     per_file = checked_blocks.groupBy("file_path", "byte_count", "fault", "header").agg(
-        F.expr("sum(size(widths)) - 1 AS record_count"),
-        F.expr("sum(short) AS short_records"),
-        F.expr("bool_or(malformed) AS malformed"),
-    )
-    status = F.coalesce(
-        "fault",
-        F.when(F.col("header") == "", "empty").when(F.col("malformed"), "malformed"),
-        F.lit("loaded"),
-    )
-    return per_file.withColumn("status", status).selectExpr(
-        "file_path",
-        "status",
-        "byte_count",
-        "if(status = 'loaded', record_count, NULL) AS record_count",
-        "if(status = 'loaded', short_records, NULL) AS short_records",
-        "if(status = 'loaded', header, NULL) AS header",
+        F.expr(f"{status} AS status"), *(F.expr(f"{sql} AS any_{name}") for name, sql in details.items())
     )
+    of_loaded_files = (f"if(status = 'loaded', any_{name}, NULL) AS {name}" for name in details)
+    return per_file.selectExpr("file_path", "status", "byte_count", *of_loaded_files)
 
 
 def rejected_files(audit: DataFrame) -> DataFrame:
@@ -99,59 +91,49 @@ def header_report(audit: DataFrame) -> DataFrame:
 
 
 def extract_lines(
-    files: DataFrame,
-    audit: DataFrame,
-    ids_above: int = 0,
-    records_per_block: int = RECORDS_PER_BLOCK,
+    blocks: DataFrame, audit: DataFrame, ids_above: int = 0, records_per_block: int = RECORDS_PER_BLOCK
 ) -> DataFrame:
     """The raw lines of the files that the audit calls loaded, every value still text.
 
-    ``row_id`` numbers the lines by file name and position, starting above ``ids_above``. Columns
-    beyond the expected nine are kept in the map ``extra_columns``, which is null for files without
-    any: a map keeps the schema fixed whatever senders add.
+    ``row_id`` rises by file name and position, starting above ``ids_above``. Columns beyond the
+    expected nine are kept in the map ``extra_columns``, which is null for files without any: a map
+    keeps the schema fixed whatever senders add.
     """
-    loaded = audit.where("status = 'loaded' AND record_count > 0")
-    numbered = with_running_totals(
-        loaded.select("file_path", "record_count"),
+    numbered_files = with_running_totals(
+        audit.where("status = 'loaded' AND record_count > 0").select("file_path", "header_place", "last_place"),
         order=[F.col("file_path")],
-        totals={"last_id": F.col("record_count")},
+        totals={"last_id": F.col("last_place") - F.col("header_place")},
     )
-    wanted_blocks = numbered.selectExpr(
+    wanted_blocks = numbered_files.selectExpr(
         "file_path",
-        f"explode(sequence(0, int(record_count DIV {records_per_block}))) AS block_number",
-        f"last_id - record_count + {ids_above} AS header_id",
+        f"explode(sequence(0, int(last_place DIV {records_per_block}))) AS block_number",
+        "header_place",
+        f"last_id - last_place + {ids_above} AS id_offset",
     )
 
     def positions(headers: Column) -> Column:
         return F.transform(headers, lambda name: F.array_position("headers", name).cast("int") - 1)
 
-    blocks = _blocks(files.where(_is_extract()), records_per_block)
-    records = (
-        _with_headers(blocks.join(wanted_blocks, ["file_path", "block_number"]))
-        .withColumns(
-            {
-                "positions": positions(_expected_headers()),
-                "extra_positions": positions(F.col("extra_headers")),
-            }
-        )
-        .select("*", F.posexplode(csv_text.split_records("block")).alias("position", "record"))
-        .where("block_number > 0 OR position > 0")
-        .withColumn("fields", csv_text.split_fields("record"))
-    )
-
     def value_at(position: Column) -> Column:
         value = F.get("fields", position)
         return F.when(~value.isin(*NULL_SPELLINGS), value)
 
-    extras = F.map_from_arrays("extra_headers", F.transform("extra_positions", value_at))
-    return records.withColumns(
-        {
-            "values": F.transform("positions", value_at),
-            "extra_columns": F.when(F.size("extra_headers") > 0, extras),
-        }
-    ).selectExpr(
-        f"header_id + bigint(block_number) * {records_per_block} + position AS row_id",
-        *(f"`values`[{index}] AS {name}" for index, name in enumerate(HEADER_COLUMNS.values())),
+    # The hint joins on the blocks' own partitioning. Text compresses so well that Spark might
+    # otherwise take the file contents for the small side and broadcast them.
+    loadable = _placed(blocks.where(is_extract()), records_per_block).join(
+        wanted_blocks.hint("shuffle_hash"), ["file_path", "block_number"]
+    )
+    records = (
+        _with_headers(loadable)
+        .withColumns({"known_at": positions(_expected_headers()), "extra_at": positions(F.col("extra_headers"))})
+        .select("*", F.posexplode(csv_text.split_records("block")).alias("position", "record"))
+        .where("block_place + position > header_place")
+        .withColumn("fields", csv_text.split_fields("record"))
+    )
+    extras = F.when(F.size("extra_at") > 0, F.map_from_arrays("extra_headers", F.transform("extra_at", value_at)))
+    return records.withColumns({"known": F.transform("known_at", value_at), "extra_columns": extras}).selectExpr(
+        "id_offset + block_place + position AS row_id",
+        *(f"known[{index}] AS {name}" for index, name in enumerate(HEADER_COLUMNS.values())),
         "file_path AS source_file",
         "extra_columns",
     )
@@ -162,49 +144,22 @@ def promote_extra_columns(lines: DataFrame, headers: Iterable[str]) -> DataFrame
     return lines.withColumns({name: F.col("extra_columns")[name] for name in headers})
 
 
-def _is_extract() -> Column:
-    return F.col("file_path").rlike(r"\ARTT_[^/]*\.csv\z")
+def _placed(blocks: DataFrame, records_per_block: int) -> DataFrame:
+    """The blocks spread over all cores, with the place in its file of each block's first record."""
+    block_place = F.col("block_number").cast("long") * records_per_block
+    return spread(blocks, "file_path", "block_number").withColumn("block_place", block_place)
 
 
 def _expected_headers() -> Column:
     return F.lit(list(HEADER_COLUMNS))
 
 
-def _blocks(files: DataFrame, records_per_block: int) -> DataFrame:
-    """One row per block, with its file's header. An unreadable file gives one row with a fault."""
-    fault = F.when(~_is_extract(), "ignored").when(
-        ~F.is_valid_utf8(F.col("content").cast("string")), "bad_encoding"
-    )
-    unmarked = "if(startswith(content, X'EFBBBF'), substring(content, 4), content)"
-    texts = files.withColumn("fault", fault).selectExpr(
-        "file_path",
-        "bigint(length(content)) AS byte_count",
-        "fault",
-        f"if(fault IS NULL, string({unmarked}), NULL) AS text",
-    )
-    blocks = texts.withColumn("header", csv_text.first_record("text")).select(
-        "file_path",
-        "byte_count",
-        "fault",
-        "header",
-        F.posexplode_outer(csv_text.split_blocks("text", records_per_block)).alias(
-            "block_number", "block"
-        ),
-    )
-    return spread(blocks, "file_path", "block_number")
-
-
 def _with_headers(rows: DataFrame) -> DataFrame:
-    """From ``header``: ``schema_version``, the ``headers`` in today's words, ``extra_headers``."""
-    written = F.transform(
-        csv_text.split_fields("header"),
-        lambda name: strip_space(F.ltrim(name, F.lit(_BYTE_ORDER_MARK))),
-    )
+    """From ``header``: ``schema_version``, the ``headers`` in today's words, and ``extra_headers``."""
+    mark = F.lit(_BYTE_ORDER_MARK)
+    written = F.transform(csv_text.split_fields("header"), lambda name: strip_space(F.ltrim(name, mark)))
     version = F.coalesce(
-        *(
-            F.when(F.array_contains("headers", over_18), generation)
-            for generation, (over_18, _) in HEADER_GENERATIONS.items()
-        ),
+        *(F.when(F.array_contains("headers", over_18), name) for name, (over_18, _) in HEADER_GENERATIONS.items()),
         F.lit(CURRENT_GENERATION),
     )
     renames = " ".join(

@@ -1,6 +1,9 @@
-"""Spreading rows that are small in bytes but heavy in work."""
+"""Placing rows where Spark's size estimates would mislead it."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from waitline.sources.scratch import materialize
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -12,3 +15,14 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     spark = rows.sparkSession
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return rows.repartition(max(shuffle_partitions, spark.sparkContext.defaultParallelism), *keys)
+
+
+def broadcast_if_small(summary: DataFrame, max_rows: int = 500_000) -> DataFrame:
+    """Compute a summary of a large table, and mark it for broadcast if it has few enough rows.
+
+    Spark takes an aggregate to be about as large as its input, and would shuffle the other side of
+    the join before finding out better. Beyond ``max_rows`` the join is an ordinary shuffle of both
+    sides, in which adaptive execution splits hot keys.
+    """
+    summary = materialize(summary)
+    return F.broadcast(summary) if summary.count() <= max_rows else summary

@@ -8,6 +8,7 @@ from waitline.functions.months import month_of_file
 from waitline.functions.numbers import rounded_percent, sums
 from waitline.functions.text import spelling_key
 from waitline.operators.cleaning import period_status, process, with_drop_reason, with_period
+from waitline.operators.partitioning import broadcast_if_small
 from waitline.operators.rollups import dated
 from waitline.schemas import CELL, COUNTS, TOTALS
 from waitline.settings import STANDARD, Standard
@@ -86,14 +87,14 @@ def provider_quality(raw: DataFrame) -> DataFrame:
 def repeated_cells(processed: DataFrame) -> DataFrame:
     """Cells reported more than once, and what all lines but the last add to the total.
 
-    The distinct files and versions are counted only for the few cells that a first, plain count
-    finds repeated.
+    Counting distinct files and versions triples the shuffle, so a count of cell hashes first rules
+    out the great majority of cells, which have one line.
     """
-    lines = processed.select(F.struct(*CELL).alias("cell"), "row_id", "source_file", *COUNTS)
-    repeated = lines.groupBy("cell").count().where("count > 1")
+    lines = processed.withColumn("cell_hash", F.xxhash64(*CELL))
+    suspects = lines.groupBy("cell_hash").count().where("count > 1").drop("count")
     return (
-        lines.join(repeated, "cell", "left_semi")
-        .groupBy(*(F.col("cell")[name].alias(name) for name in CELL))
+        lines.join(broadcast_if_small(suspects), "cell_hash", "left_semi")
+        .groupBy(*CELL)
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct("source_file").alias("file_count"),
@@ -101,6 +102,7 @@ def repeated_cells(processed: DataFrame) -> DataFrame:
             F.max("row_id").alias("last_row_id"),
             (F.sum("total_waiting") - F.max_by("total_waiting", "row_id")).alias("excess_waiting"),
         )
+        .where("row_count > 1")
     )
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waitline.functions.numbers import nan_as_null
+from waitline.operators.partitioning import broadcast_if_small
 from waitline.sources.scratch import materialize
 
 # A value range is about 1/64 of its values' size wide, so doubles have under 100,000 ranges.
@@ -101,32 +102,29 @@ def with_estimated_percentiles(
     """
     slots = 2**_SEARCH_STEPS
     quantiles = F.expr(f"array({', '.join(f'{slot / slots}D' for slot in range(1, slots))})")
+
+    def per_measure(column: str, sql: str) -> dict[str, Column]:
+        return {column.format(m=name): F.expr(sql.format(m=name)) for name in measures}
+
     rows = rows.withColumns({name: nan_as_null(value) for name, value in measures.items()})
-    sketches = rows.groupBy(*within).agg(
-        *(F.percentile_approx(n, quantiles, _SKETCH_ACCURACY).alias(f"{n}_cuts") for n in measures),
-        *(F.count(name).alias(f"{name}_size") for name in measures),
+    sketches = (
+        rows.groupBy(*within)
+        .agg(
+            *(F.percentile_approx(name, quantiles, _SKETCH_ACCURACY).alias(f"{name}_cuts") for name in measures),
+            *(F.count(name).alias(f"{name}_size") for name in measures),
+        )
+        .withColumns(per_measure("{m}_below", "transform({m}_cuts, cut -> array_position({m}_cuts, cut) - 1)"))
     )
-    searches = {
-        f"{name}_{side}": (name, comparison)
-        for name in measures
-        for side, comparison in (("below", "<"), ("up_to", "<="))
-    }
-    placed = rows.join(sketches, list(within)).withColumns(dict.fromkeys(searches, F.lit(0)))
+    placed = rows.join(broadcast_if_small(sketches, max_rows=1_000), list(within))
+    placed = placed.withColumns(per_measure("{m}_slot", "0"))
     for step in (2**power for power in reversed(range(_SEARCH_STEPS))):
-        placed = placed.withColumns(
-            {
-                found: F.expr(f"{found} + if({name}_cuts[{found} + {step - 1}] {test} {name}, {step}, 0)")
-                for found, (name, test) in searches.items()
-            }
-        )
-    estimates = {
-        name: F.when(
-            F.col(name).isNotNull(),
-            F.expr(f"least(({name}_below + {name}_up_to + 1) / {2 * slots} + 0.5D / {name}_size, 1)"),
-        )
-        for name in measures
-    }
-    return placed.withColumns(estimates).select(*rows.columns)
+        search = f"if(get({{m}}_cuts, {{m}}_slot | {step - 1}) <= {{m}}, {{m}}_slot | {step}, {{m}}_slot)"
+        placed = placed.withColumns(per_measure("{m}_slot", search))
+
+    # A value that equals a run of cut points ranks in the middle of the run.
+    first_slot = "if(get({m}_cuts, {m}_slot - 1) = {m}, get({m}_below, {m}_slot - 1), {m}_slot)"
+    estimate = f"least(({first_slot} + {{m}}_slot + 1D) / {2 * slots} + 0.5D / {{m}}_size, 1)"
+    return placed.withColumns(per_measure("{m}", f"if({{m}} IS NULL, NULL, {estimate})")).select(*rows.columns)
 
 
 def with_running_totals(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from waitline.functions.months import monthly_file_name
 from waitline.functions.numbers import sums
 from waitline.operators.cleaning import process
+from waitline.operators.partitioning import broadcast_if_small
 from waitline.schemas import CELL, COUNTS, LINE_COLUMNS
 from waitline.settings import PUBLICATION_LAG_MONTHS
 
@@ -39,7 +40,7 @@ def newest_issues(offers: DataFrame) -> DataFrame:
     This is a join to the per-file maximum; a window would put a whole month in one task.
     """
     newest = offers.groupBy("source_file").agg(F.max("issued_at").alias("issued_at"))
-    lines = offers.join(newest, ["source_file", "issued_at"], "left_semi")
+    lines = offers.join(broadcast_if_small(newest), ["source_file", "issued_at"], "left_semi")
     return lines.dropDuplicates(["row_id"]).select(*offers.columns)
 
 
@@ -68,8 +69,9 @@ def revision_diff(held: DataFrame, offers: DataFrame) -> DataFrame:
 
     Both sides are cleaned first, so spellings make no difference, and summed in one aggregation.
     """
-    old = in_files(held, offers.select("source_file").distinct())
-    new = newest_issues(in_files(offers, held.select("source_file").distinct()))
+    held_files, offered_files = (lines.select("source_file").distinct() for lines in (held, offers))
+    shared_files = broadcast_if_small(held_files.join(offered_files, "source_file"))
+    old, new = in_files(held, shared_files), newest_issues(in_files(offers, shared_files))
     both = old.selectExpr(*LINE_COLUMNS, "'old' AS side").unionByName(
         new.selectExpr(*LINE_COLUMNS, "'new' AS side")
     )

@@ -18,7 +18,7 @@ SNAPSHOT_COLUMNS = ("provider_name", "specialty_code", "period_date", *COUNTS, "
 _LINE_ORDER = ("period_date", "specialty_code", "row_id")
 
 
-def with_backlog_growth(lines: DataFrame, block_bits: int = 18) -> DataFrame:
+def with_backlog_growth(lines: DataFrame, block_bits: int = 16) -> DataFrame:
     """Add ``backlog_mom_pct``: growth over the previous line of the same provider and specialty.
 
     One service may hold a large share of all lines, so no window spans a service's lines. They

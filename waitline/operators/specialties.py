@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from waitline.functions.months import by_calendar_month, months_earlier
 from waitline.functions.numbers import percent
+from waitline.operators.partitioning import broadcast_if_small
 from waitline.operators.rollups import monthly_totals
 from waitline.schemas import COUNTS, SERVICE
 from waitline.sources.scratch import materialize
@@ -59,8 +60,9 @@ def mix_adjusted_performance(processed: DataFrame) -> DataFrame:
         F.col("month").alias("national_month"), F.col("specialty_code").alias("national_specialty")
     ).agg(F.expr("sum(over_18_weeks) / sum(total_waiting) AS national_share"))
     expected = F.col("expected_over_18")
+    is_own = F.expr("month = national_month AND specialty_code <=> national_specialty")
     return (
-        services.join(national, F.expr("month = national_month AND specialty_code <=> national_specialty"))
+        services.join(broadcast_if_small(national), is_own)
         .groupBy("provider_code", "month")
         .agg(
             F.sum("total_waiting").alias("total_waiting"),

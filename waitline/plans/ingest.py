@@ -3,10 +3,13 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from waitline.operators.blocks import blocks_of_files, blocks_of_lines, is_extract
 from waitline.operators.extracts import audit_files, extract_lines, rejected_files
-from waitline.sources.landing import read_landing
+from waitline.sources.landing import is_archive, is_read_whole, large_file_lines, list_files, whole_files
+from waitline.sources.scratch import materialize
 from waitline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -26,15 +29,32 @@ class IngestReport:
     records_loaded: int
 
 
+def landing_blocks(spark: SparkSession, landing: str) -> DataFrame:
+    """Every file of a landing folder or archive, cut into blocks of records."""
+    blocks = blocks_of_files(whole_files(spark, landing))
+    return blocks if is_archive(landing) else with_odd_sized_files(blocks, landing, list_files(spark, landing))
+
+
+def with_odd_sized_files(blocks: DataFrame, folder: str, listing: DataFrame) -> DataFrame:
+    """Add the blocks of the listed files that are not read whole: the empty and the large ones."""
+    odd_sized = materialize(listing.where(~is_read_whole()))
+    has_lines = is_extract() & (F.col("byte_count") > 0)
+    fault = F.when(is_extract(), "empty").otherwise("ignored").alias("fault")
+    blocks = blocks.unionByName(odd_sized.where(~has_lines).select("file_path", "byte_count", fault), True)
+    # Spark's reader takes a list of paths. It has one entry for every 64 MB of input at most.
+    large = [row.file_path for row in odd_sized.where(has_lines).select("file_path").collect()]
+    return blocks.unionByName(blocks_of_lines(large_file_lines(blocks.sparkSession, folder, large))) if large else blocks
+
+
 def audit_landing(warehouse: Warehouse, landing: str) -> DataFrame:
     """Judge every file without loading any; store ``file_audit`` and ``rejected_files``."""
-    return _store_audit(warehouse, read_landing(warehouse.spark, landing))
+    return _store_audit(warehouse, landing_blocks(warehouse.spark, landing))
 
 
 def load_extracts(warehouse: Warehouse, landing: str) -> tuple[DataFrame, IngestReport]:
     """Audit the folder and return the lines of its readable files. Others are skipped whole."""
-    files = read_landing(warehouse.spark, landing)
-    audit = _store_audit(warehouse, files)
+    blocks = landing_blocks(warehouse.spark, landing)
+    audit = _store_audit(warehouse, blocks)
     report = IngestReport(
         *audit.selectExpr(
             "count_if(status = 'loaded')",
@@ -49,7 +69,7 @@ def load_extracts(warehouse: Warehouse, landing: str) -> tuple[DataFrame, Ingest
         problem = "can be read" if report.files_rejected else "is named RTT_*.csv"
         raise NoLoadableFiles(f"No file in {landing} {problem}.")
     log.info("Loading %d records from %d files", report.records_loaded, report.files_loaded)
-    return extract_lines(files, audit), report
+    return extract_lines(blocks, audit), report
 
 
 def ingest(warehouse: Warehouse, landing: str) -> IngestReport:
@@ -64,7 +84,7 @@ def hold_lines(warehouse: Warehouse, raw: DataFrame) -> None:
     warehouse.table("rtt_raw").overwrite(raw.selectExpr("*", "false AS from_reissue"))
 
 
-def _store_audit(warehouse: Warehouse, files: DataFrame) -> DataFrame:
-    audit = warehouse.table("file_audit").overwrite(audit_files(files)).read()
+def _store_audit(warehouse: Warehouse, blocks: DataFrame) -> DataFrame:
+    audit = warehouse.table("file_audit").overwrite(audit_files(blocks)).read()
     warehouse.table("rejected_files").overwrite(rejected_files(audit))
     return audit

@@ -11,7 +11,7 @@ from waitline.plans.scoring import score_providers
 from waitline.plans.transform import transform
 from waitline.settings import HORIZON_MONTHS
 from waitline.sources.inputs import known_mergers
-from waitline.sources.landing import read_landing
+from waitline.sources.landing import list_files
 from waitline.sources.storage import read_note, write_note
 from waitline.sources.warehouse import Warehouse
 
@@ -35,7 +35,7 @@ def run_month(
         "score": lambda: score_providers(warehouse),
         "forecast": lambda: forecast_nation(warehouse, horizon),
     }
-    listing = read_landing(spark, landing).select("file_path", "modified_at")
+    listing = list_files(spark, landing).select("file_path", "modified_at")
     inputs = [str(landing), _fingerprint(listing), _fingerprint(mergers), horizon]
 
     note = warehouse.progress_path("monthly_run.json")

@@ -7,7 +7,7 @@ from waitline.forecasting.predict import DETAIL_COLUMNS
 from waitline.forecasting.terms import calendar_features
 from waitline.operators import patterns
 from waitline.plans import forecasts
-from waitline.queries.common import processed_lines, provider_months
+from waitline.queries.common import processed_lines, processed_warehouse, provider_months
 from waitline.settings import HORIZON_MONTHS
 from waitline.sources.inputs import read_input
 from waitline.sources.warehouse import Warehouse
@@ -28,9 +28,9 @@ def forecast_features(spark: SparkSession, data_dir: str, horizon: int = HORIZON
 def forecast_national(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, horizon: int = HORIZON_MONTHS
 ) -> DataFrame:
-    """Store and return the forecasts of the national list and 18-week rate."""
-    warehouse = Warehouse.open(spark, output_dir)
-    forecasts.forecast_nation(warehouse, horizon, processed=processed_lines(spark, data_dir))
+    """Store the processed table, and from it the forecasts of the national list and 18-week rate."""
+    warehouse = processed_warehouse(spark, data_dir, output_dir)
+    forecasts.forecast_nation(warehouse, horizon)
     return forecasts.national_forecasts(warehouse).drop(*DETAIL_COLUMNS)
 
 

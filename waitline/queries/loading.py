@@ -13,7 +13,6 @@ from waitline.queries.common import RUN_DATE
 from waitline.schemas import LINE_COLUMNS
 from waitline.settings import HORIZON_MONTHS
 from waitline.sources.inputs import input_path, read_input
-from waitline.sources.landing import read_landing
 from waitline.sources.warehouse import Warehouse
 
 
@@ -25,7 +24,7 @@ def extract_file_audit(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def extract_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The header generation of each readable file, and its missing and extra columns."""
-    return extracts.header_report(extracts.audit_files(read_landing(spark, _landing(data_dir))))
+    return extracts.header_report(extracts.audit_files(ingest.landing_blocks(spark, _landing(data_dir))))
 
 
 def ingest_extract_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -25,7 +25,7 @@ def stream_processed(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.open(spark)
     mergers = read_input(spark, data_dir, "provider_mergers")
     lines.start_processing(warehouse, replay_table(spark, data_dir, "rtt_raw"), mergers).awaitTermination()
-    processed = warehouse.table("live_processed").read()
+    processed = warehouse.table("rtt_processed").read()
     return processed.select(
         "row_id",
         *SERVICE,

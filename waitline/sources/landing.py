@@ -1,9 +1,15 @@
-"""The landing folder, as rows of ``file_path``, ``modified_at`` and ``content``.
+"""Reading the landing folder, in which extract files arrive.
 
-Millions of small files are slow to list and open. A landing folder may therefore also be given
-as an archive: a Parquet table of those three columns, at a path that ends in ``.parquet``.
+Most files are read whole, as rows of ``file_path``, ``modified_at`` and ``content``. Large ones
+are read as lines instead, by as many tasks as their size calls for.
+
+Millions of small files are slow to list and open. A landing folder may therefore also be given as
+an archive: a Parquet table of the three columns above, at a path that ends in ``.parquet``.
 """
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -12,7 +18,10 @@ from waitline.schemas import INPUT_SCHEMAS
 from waitline.sources.inputs import file_stream_reader
 from waitline.sources.storage import exists, locate
 
+LARGE_FILE_BYTES = 64 * 2**20
+
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 
 def is_archive(landing: str) -> bool:
@@ -20,44 +29,75 @@ def is_archive(landing: str) -> bool:
     return str(landing).rstrip("/").endswith(".parquet")
 
 
-def read_landing(spark: SparkSession, landing: str) -> DataFrame:
-    """Every file of the landing folder, with its path relative to the folder."""
-    landing = str(landing)
-    if not exists(spark, landing):
-        raise FileNotFoundError(f"The landing folder {landing} does not exist.")
-    files = _load(spark.read, spark, landing)
-    return files if is_archive(landing) else files.unionByName(zero_byte_files(spark, landing))
+def is_read_whole() -> Column:
+    """Whether a loose file of ``byte_count`` bytes is among the :func:`whole_files`."""
+    return F.col("byte_count").between(1, LARGE_FILE_BYTES)
 
 
-def watch_landing(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
-    """The files of the landing folder as a stream, oldest first, but for :func:`zero_byte_files`."""
-    return _load(file_stream_reader(spark, files_per_batch), spark, str(landing))
+def whole_files(spark: SparkSession, landing: str) -> DataFrame:
+    """All files of an archive, or the files of a folder that have content and are not large."""
+    return _whole_files(spark.read, spark, str(landing))
 
 
-def zero_byte_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files without content, which Spark lists but leaves out of every scan."""
-    scan = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    listed = spark.createDataFrame(scan.inputFiles(), "string").selectExpr(
-        "url_decode(replace(value, '+', '%2B')) AS path"
-    )
-    file_path = _relative_path(spark, folder)
-    return (
-        listed.select(file_path)
-        .join(scan.select(file_path), "file_path", "left_anti")
-        .selectExpr("file_path", "cast(NULL AS TIMESTAMP_NTZ) AS modified_at", "X'' AS content")
+def watch_whole_files(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
+    """:func:`whole_files` as a stream, oldest first."""
+    return _whole_files(file_stream_reader(spark, files_per_batch), spark, str(landing))
+
+
+def list_files(spark: SparkSession, landing: str) -> DataFrame:
+    """The ``file_path``, ``modified_at`` and ``byte_count`` of every file."""
+    landing = str(landing)
+    if is_archive(landing):
+        return whole_files(spark, landing).selectExpr("file_path", "modified_at", "bigint(length(content)) AS byte_count")
+    # Spark lists files of zero bytes, but leaves them out of every scan.
+    scanned = _scan_folder(spark.read, spark, landing).drop("content")
+    listed = spark.createDataFrame(scanned.inputFiles(), "string").select(_relative(spark, landing, _decoded("value")))
+    return listed.join(scanned, "file_path", "left").fillna({"byte_count": 0})
+
+
+def large_file_lines(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
+    """The ``line`` texts of the named top-level files, with their ``file_path`` and ``byte_count``.
+
+    A file's lines are in order by ``split_start``, then by ``position``. Carriage returns and bytes
+    that are not UTF-8 are kept as they are.
+    """
+    paths = [f"{folder}/{_GLOB_CHARACTER.sub(r'\\\g<0>', name)}" for name in names]
+    return spark.read.text(paths, lineSep="\n").select(
+        _relative(spark, str(folder), _decoded("_metadata.file_path")),
+        F.col("_metadata.file_size").alias("byte_count"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("position"),
+        F.col("value").alias("line"),
     )
 
 
-def _load(reader: DataFrameReader | DataStreamReader, spark: SparkSession, landing: str) -> DataFrame:
+def _whole_files(reader: DataFrameReader | DataStreamReader, spark: SparkSession, landing: str) -> DataFrame:
     if is_archive(landing):
-        return reader.schema(INPUT_SCHEMAS["extract_files"]).parquet(landing)
-    files = reader.load(landing, "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True)
-    modified_at = F.col("modificationTime").cast("timestamp_ntz").alias("modified_at")
-    return files.select(_relative_path(spark, landing), modified_at, "content")
+        return reader.schema(INPUT_SCHEMAS["extract_files"]).parquet(_existing(spark, landing))
+    return _scan_folder(reader, spark, landing).where(is_read_whole()).drop("byte_count")
+
+
+def _scan_folder(reader: DataFrameReader | DataStreamReader, spark: SparkSession, folder: str) -> DataFrame:
+    return reader.load(_existing(spark, folder), "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True).select(
+        _relative(spark, folder, F.col("path")),
+        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
+        F.col("length").alias("byte_count"),
+        "content",
+    )
+
+
+def _existing(spark: SparkSession, landing: str) -> str:
+    if not exists(spark, landing):
+        raise FileNotFoundError(f"The landing folder {landing} does not exist.")
+    return landing
+
+
+def _decoded(url_column: str) -> Column:
+    return F.expr(f"url_decode(replace({url_column}, '+', '%2B'))")
 
 
-def _relative_path(spark: SparkSession, folder: str) -> Column:
+def _relative(spark: SparkSession, folder: str, path: Column) -> Column:
     file_system, location = locate(spark, folder)
     prefix = file_system.makeQualified(location).toUri().getPath().rstrip("/") + "/"
-    without_host = F.regexp_replace("path", r"\A[\w+.-]+:(//[^/]*)?", "")
+    without_host = F.regexp_replace(path, r"\A[\w+.-]+:(//[^/]*)?", "")
     return F.substr(without_host, F.lit(len(prefix) + 1)).alias("file_path")

@@ -38,7 +38,7 @@ class StoredTable:
 
     def is_ready(self) -> bool:
         """Whether the table has been written to the end."""
-        return read_note(self.spark, self._schema_note) is not None
+        return read_note(self.spark, self._layout_note) is not None
 
     def read(self) -> DataFrame:
         """The table, with its columns in the order in which they were written."""
@@ -46,9 +46,9 @@ class StoredTable:
         return self._scan([self.path])
 
     def overwrite(self, rows: DataFrame) -> "StoredTable":
-        """Replace the whole table. The schema is noted last, and marks the table as complete."""
+        """Replace the whole table. The layout is noted last, and marks the table as complete."""
         self._write(rows, "static")
-        write_note(self.spark, self._schema_note, rows.schema.jsonValue())
+        self._note_layout(rows.schema, self.partition_by)
         self._refresh_view()
         return self
 
@@ -60,6 +60,7 @@ class StoredTable:
         between, the next read or update completes the replacement from the staged rows, so no
         partition is lost or left half written.
         """
+        self._require_layout(self.partition_by)
         self._finish_pending_update()
         partitions = self._partitions_of(touched)
         if not partitions:
@@ -81,12 +82,15 @@ class StoredTable:
             self.overwrite(rows.where(keep))
 
     def put_batch(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Append one batch of a stream and return it as stored. A replay replaces its first try."""
+        """Append one batch of a stream and return it as stored. A replay replaces its first try.
+
+        A table that is appended to is partitioned by batch, and cannot also be updated.
+        """
+        if not self.is_ready():
+            self._note_layout(rows.schema, "batch_id")
+        self._require_layout("batch_id")
         folder = f"{self.path}/batch_id={batch_id}"
         rows.write.parquet(folder, mode="overwrite")
-        if not self.is_ready():
-            schema = StructType(list(rows.schema)).add("batch_id", "long")
-            write_note(self.spark, self._schema_note, schema.jsonValue())
         self._refresh_view()
         return self._scan([folder])
 
@@ -96,8 +100,8 @@ class StoredTable:
         self.spark.conf.set(self._registration, self.path)
 
     @property
-    def _schema_note(self) -> str:
-        return f"{self.path}/_schema.json"
+    def _layout_note(self) -> str:
+        return f"{self.path}/_layout.json"
 
     @property
     def _pending_note(self) -> str:
@@ -114,11 +118,21 @@ class StoredTable:
     def _folder(self, partition: str) -> str:
         return f"{self.path}/{self.partition_by}={partition}"
 
-    def _schema(self) -> StructType:
-        noted = read_note(self.spark, self._schema_note)
+    def _note_layout(self, schema: StructType, partition_by: str | None) -> None:
+        write_note(self.spark, self._layout_note, {"schema": schema.jsonValue(), "partition_by": partition_by})
+
+    def _layout(self) -> dict:
+        noted = read_note(self.spark, self._layout_note)
         if noted is None:
             raise TableNotReady(f"{self.path} is missing or half written; run the job that builds it.")
-        return StructType.fromJson(noted)
+        return noted
+
+    def _require_layout(self, partition_by: str | None) -> None:
+        if (actual := self._layout()["partition_by"]) != partition_by:
+            raise ValueError(f"{self.path} is partitioned by {actual}, but this job needs {partition_by}.")
+
+    def _schema(self) -> StructType:
+        return StructType.fromJson(self._layout()["schema"])
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         schema = self._schema()

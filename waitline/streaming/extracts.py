@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from waitline.functions.numbers import sums
+from waitline.operators.blocks import blocks_of_files
 from waitline.operators.cleaning import with_clean_counts
 from waitline.operators.extracts import audit_files, extract_lines
+from waitline.plans.ingest import with_odd_sized_files
 from waitline.schemas import COUNTS
-from waitline.sources.landing import is_archive, watch_landing, zero_byte_files
+from waitline.sources.landing import is_archive, list_files, watch_whole_files
 from waitline.sources.warehouse import Warehouse
 from waitline.streaming.running import start
 
@@ -20,37 +22,39 @@ def start_landing_watch(
     warehouse: Warehouse, landing: str, files_per_batch: int | None = None, every: str | None = None
 ) -> StreamingQuery:
     """Run :func:`start_extract_ingest` on the files that arrive in a landing folder."""
-    files = watch_landing(warehouse.spark, landing, files_per_batch)
+    files = watch_whole_files(warehouse.spark, landing, files_per_batch)
     return start_extract_ingest(warehouse, files, every, None if is_archive(landing) else str(landing))
 
 
 def start_extract_ingest(
     warehouse: Warehouse, files: DataFrame, every: str | None = None, folder: str | None = None
 ) -> StreamingQuery:
-    """Append each readable file's lines to ``live_raw`` and every verdict to ``live_file_audit``.
+    """Append each readable file's lines to ``rtt_raw`` and every verdict to ``file_audit``.
 
-    No stream delivers files of zero bytes. Name the watched ``folder`` to have them recorded too.
+    ``files`` is a stream of whole files. If it comes from a ``folder``, each batch also picks up that
+    folder's new empty and large files, which the stream does not deliver.
     """
-    raw, audits = warehouse.table("live_raw"), warehouse.table("live_file_audit")
+    raw, audits = warehouse.table("rtt_raw"), warehouse.table("file_audit")
 
     def store(batch: DataFrame, batch_id: int) -> None:
+        blocks = blocks_of_files(batch)
         if folder:
-            unseen = zero_byte_files(warehouse.spark, folder)
+            unseen = list_files(warehouse.spark, folder)
             if audits.is_ready():
-                unseen = unseen.join(audits.read().where(f"batch_id < {batch_id}"), "file_path", "left_anti")
-            batch = batch.unionByName(unseen)
-        audit = audits.put_batch(audit_files(batch), batch_id)
-        raw.put_batch(extract_lines(batch, audit, batch_id * _ROW_IDS_PER_BATCH), batch_id)
+                unseen = unseen.join(audits.read().where(f"delivery < {batch_id}"), "file_path", "left_anti")
+            blocks = with_odd_sized_files(blocks, folder, unseen)
+        audit = audits.put_batch(audit_files(blocks).withColumn("delivery", F.lit(batch_id).cast("long")), batch_id)
+        raw.put_batch(extract_lines(blocks, audit, batch_id * _ROW_IDS_PER_BATCH), batch_id)
 
-    return start(files, warehouse, "live_raw", store, every=every)
+    return start(files, warehouse, "rtt_raw", store, every=every)
 
 
 def file_ledger(warehouse: Warehouse) -> DataFrame:
     """Every extract that has arrived, with its status and control totals of its stored lines."""
     stored = (
-        with_clean_counts(warehouse.table("live_raw").read())
+        with_clean_counts(warehouse.table("rtt_raw").read())
         .groupBy(F.col("source_file").alias("file_path"))
         .agg(F.count("*").alias("raw_rows"), *sums(*COUNTS))
     )
-    verdicts = warehouse.table("live_file_audit").read().where("status <> 'ignored'")
+    verdicts = warehouse.table("file_audit").read().where("status <> 'ignored'")
     return verdicts.select("file_path", "status").join(stored, "file_path", "left").fillna(0)

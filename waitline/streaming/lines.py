@@ -12,13 +12,13 @@ from waitline.streaming.running import start
 def start_processing(
     warehouse: Warehouse, raw: DataFrame, mergers: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Append processed lines to ``live_processed`` and dropped ones to ``live_quarantine``."""
+    """Append processed lines to ``rtt_processed`` and dropped ones to ``rtt_quarantine``."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        warehouse.table("live_processed").put_batch(process(batch, mergers), batch_id)
-        warehouse.table("live_quarantine").put_batch(dropped_lines(batch), batch_id)
+        warehouse.table("rtt_processed").put_batch(process(batch, mergers), batch_id)
+        warehouse.table("rtt_quarantine").put_batch(dropped_lines(batch), batch_id)
 
-    return start(raw, warehouse, "live_processed", store, every=every)
+    return start(raw, warehouse, "rtt_processed", store, every=every)
 
 
 def start_latest_issues(warehouse: Warehouse, offers: DataFrame, every: str | None = None) -> StreamingQuery:

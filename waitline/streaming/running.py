@@ -19,7 +19,10 @@ def start(
     output_mode: str = "append",
     every: str | None = None,
 ) -> StreamingQuery:
-    """Hand each batch to ``store``, which may read it more than once."""
+    """Hand each batch to ``store``, which may read it more than once.
+
+    The batches of an aggregation are cached for that. Appended rows are cheaper to scan again.
+    """
 
     def store_cached(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -32,7 +35,7 @@ def start(
     return (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", warehouse.progress_path(name))
-        .foreachBatch(store_cached)
+        .foreachBatch(store if output_mode == "append" else store_cached)
         .trigger(**trigger)
         .start()
     )
