@@ -11,7 +11,7 @@ from tests.helpers import line, month, numbered, write_lines
 
 PROVIDERS = ["A", "B", "a", " A", "", "É", "𝒵", "ｚ", "q1", "Q1", "Q2", None, "OLD", "NEW", "TWIN1", "TWIN2"]
 SPECIALTIES = [("012", "Eye Care"), ("12", "Day Care"), ("999", "Unlisted"), (None, None), ("012", "EYE  care")]
-ODD_COUNTS = ["*", " * ", "**", "1*", None, "", "0", "-5", "12.7", "1,234", "1.20E+03", "5d", "inf", "7\t", "9 "]
+ODD_COUNTS = ["*", " * ", "**", "1*", None, "", "0", "-5", "12.7", "1,234", "1.20E+03", "5d", "inf", "7\t", "9\u00a0"]
 PERIOD_FORMATS = ["%B %Y", "%b %Y", " %B %Y ", "%d/%m/%Y", "%Y-%m-%d", "%Y-%m", "%m/28/%Y"]
 LAST_MONTH = 72
 SILENT_MONTH = 66
@@ -68,7 +68,8 @@ def _file(chance, number):
 
 
 def _mergers():
-    links = [("OLD", "NEW"), ("a", "NEW"), ("NEW", "C0"), ("B", "B"), ("É", "ｚ"), ("ｚ", "É"), ("q1", "É"), ("X", "A")]
+    links = [("OLD", "NEW"), ("a", "NEW"), ("NEW", "C0"), ("X", "A")]
+    links += [("B", "B"), ("É", "ｚ"), ("ｚ", "É"), ("q1", "É")]
     links += [(f"C{step}", f"C{step + 1}") for step in range(9)]
     return [
         {"old_code": old, "successor_code": new, "effective_date": month(55 + n // 2 % 5) + timedelta(days=n % 2 * 14)}

@@ -9,7 +9,7 @@ def judge(path, content):
     if "/" in path or not (path.startswith("RTT_") and path.endswith(".csv")):
         return "ignored", None
     try:
-        records = _records(content.decode("utf-8").removeprefix("﻿"))
+        records = _records(content.decode("utf-8").removeprefix("\ufeff"))
     except UnicodeDecodeError:
         return "bad_encoding", None
     if records == []:

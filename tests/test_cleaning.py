@@ -25,7 +25,7 @@ def test_every_period_form_is_read(spark):
     expected = {
         "April 2023": date(2023, 4, 1),
         "Apr 2023": date(2023, 4, 1),
-        "\tSEPTEMBER 2021 ": date(2021, 9, 1),
+        "\tSEPTEMBER 2021\u00a0": date(2021, 9, 1),
         " may 2021\n": date(2021, 5, 1),
         "02/06/2021": date(2021, 6, 2),
         "2/6/2021": date(2021, 6, 2),
@@ -54,10 +54,11 @@ def test_period_gives_date_year_and_month(spark):
 
 
 def test_counts_are_read_from_untidy_text(spark):
-    expected = {"*": 0, "**": 0, "1*": 10, " 7 ": 7, "7 ": 7, "007": 7, "+7": 7, "12.7": 12, "-5": -5, "-2.5": -2}
+    expected = {"*": 0, "**": 0, "1*": 10, " 7 ": 7, "7\u00a0": 7, "007": 7, "+7": 7, "12.7": 12, "-5": -5, "-2.5": -2}
     expected |= {"1.20E+03": 1200, "5.": 5, ".5": 0, "1e-999999999": 0, str(2**63 - 1): 2**63 - 1, "1.15e2": 115}
     expected |= {"6." + "9" * 30: 6, str(-(2**63)): -(2**63)}
-    unreadable = ["1,234", "<5", "5d", "5f", "0x10", "inf", "NaN", "1e400", str(2**63), "１２", "1 2", "-", ".", "", None]
+    unreadable = ["1,234", "<5", "5d", "5f", "0x10", "inf", "NaN", "1e400", str(2**63)]
+    unreadable += ["１２", "1 2", "-", ".", "", None]
     expected |= dict.fromkeys(unreadable)
     assert mapped(spark, parse_count("value"), expected) == expected
 

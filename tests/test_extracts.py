@@ -17,13 +17,13 @@ from waitline.sources.landing import large_file_lines
 
 KEYS = "Period,Provider Org Code,Total Waiting"
 LANDING = {
-    "RTT_2019_01.csv": f"﻿{KEYS},Gt 18 Weeks,Gt 52 Weeks\r\nJanuary 2019,007,100,10,*\r\n".encode(),
+    "RTT_2019_01.csv": f"\ufeff{KEYS},Gt 18 Weeks,Gt 52 Weeks\r\nJanuary 2019,007,100,10,*\r\n".encode(),
     "RTT_2021_01.csv": f' >=52 Weeks\t,">=18 Weeks",{KEYS}\n\n  \n2,20,January 2021,"B, ""the""\nsecond",NA'.encode(),
     "RTT_2022_01 [+100%].csv": f"{KEYS},Gt 18 Weeks,>=52 Weeks\nJanuary 2022, C ,300,30,3\n".encode(),
     "RTT_2023_01.csv": f"{KEYS},Gt18Weeks,Gt52Weeks,Remark\nJanuary 2023,D,400,40,4,late\nJanuary 2023,E\n".encode(),
     "RTT_header_only.csv": KEYS.encode(),
     "RTT_zero bytes+%.csv": b"",
-    "RTT_blank.csv": "﻿ \r\n\n ".encode(),
+    "RTT_blank.csv": "\ufeff \r\n\n ".encode(),
     "RTT_latin.csv": f"{KEYS}\nJanuary 2023,É,1\n".encode("latin-1"),
     "RTT_cut.csv": f'{KEYS}\nJanuary 2023,F,1\nJanuary 2023,"G'.encode(),
     "RTT_wide.csv": f"{KEYS}\nJanuary 2023,H,1\nJanuary 2023,I,1,234\n".encode(),
@@ -47,8 +47,10 @@ def archived(data_dir):
 
 def random_files(count, longest):
     chance = random.Random(count)
-    pieces = ['"', '""', '"x"', ',"', ",", "\n", "\n", "\r\n", "\r", " ", "\t", "a", "é", "𝒵", "\\", "NA", "\x85", "\0"]
-    headers = ["", f"{KEYS}\n", f'\n\n\n {KEYS},Period,"x\n\n\ny",x,x,\r\n', f"Gt18Weeks,{KEYS},Gt 18 Weeks,>=18 Weeks\n"]
+    pieces = ['"', '""', '"x"', ',"', ",", "\n", "\n", "\r\n", "\r"]
+    pieces += [" ", "\t", "a", "é", "𝒵", "\\", "NA", "\x85", "\0"]
+    headers = ["", f"{KEYS}\n", f'\n\n\n {KEYS},Period,"x\n\n\ny",x,x,\r\n']
+    headers += [f"Gt18Weeks,{KEYS},Gt 18 Weeks,>=18 Weeks\n"]
     return {
         f"RTT_{number}.csv": (chance.choice(headers) + "".join(chance.choices(pieces, k=number % longest))).encode()
         for number in range(count)

@@ -116,7 +116,8 @@ def test_series_do_not_influence_each_other(spark):
 
 def test_only_changepoints_strictly_inside_the_history_are_used(spark):
     model = replace(FORECAST_MODEL, changepoints=(month(-1), month(0), month(4), month(9), month(20)))
-    fitted = fit_models(series_frame(spark, {"bent": {n: 5.0 + abs(n - 4) for n in range(10)}}), ["name"], model).first()
+    series = series_frame(spark, {"bent": {n: 5.0 + abs(n - 4) for n in range(10)}})
+    fitted = fit_models(series, ["name"], model).first()
     assert [bend.change_date for bend in fitted.changepoints] == [month(4)]
     assert fitted.yearly_weights + fitted.winter_weights == [0.0] * 26
 
@@ -154,7 +155,8 @@ def test_scenario_models_predict_their_plain_curves(spark, medium_dir, tmp_path)
 
     models = pd.read_parquet(input_path(medium_dir, "scenario_models"))
     rows = predicted.toPandas().merge(models, on="model_id")
-    assert (np.minimum(rows.yhat_upper - rows.yhat, rows.yhat - rows.yhat_lower) > 1.9 * rows.sigma * rows.y_scale).all()
+    reach = np.minimum(rows.yhat_upper - rows.yhat, rows.yhat - rows.yhat_lower)
+    assert (reach > 1.9 * rows.sigma * rows.y_scale).all()
     unusable = Warehouse.open(spark, tmp_path).table("unusable_models").read()
     assert set(by_key(unusable, "model_id")) == set(models.model_id) - set(rows.model_id) != set()
 
@@ -174,7 +176,8 @@ def test_any_column_can_be_a_series(spark):
 def test_held_out_values_do_not_reach_the_fit(spark):
     series = series_frame(spark, {**ODD_SERIES, "planted": {n: planted(n)[0] for n in range(72)}})
     tampered = series.withColumn("y", F.when(F.col("ds") > month(65), 1.0).otherwise(F.col("y")))
-    honest, other = (tuples(evaluation.backtest(s, ["name"]), "name", "variant", "ds", "yhat") for s in (series, tampered))
+    columns = ("name", "variant", "ds", "yhat")
+    honest, other = (tuples(evaluation.backtest(each, ["name"]), *columns) for each in (series, tampered))
     assert honest == other and len(honest) == 2 * (6 + 4)
 
 
@@ -202,8 +205,9 @@ def test_tuning_marks_one_best_prior_that_beats_the_training_mean(spark, medium_
 
 
 def test_target_months_are_read_from_the_published_forecasts(spark, medium_dir, all_series, national):
-    published = pd.concat([all_series[all_series.level == "provider"], national]).query("metric == 'rtt_rate' and is_future")
-    paths = published.sort_values("ds").fillna({"provider_code": ""}).groupby("provider_code").yhat.agg(list)
+    published = pd.concat([all_series[all_series.level == "provider"], national])
+    rates = published.query("metric == 'rtt_rate' and is_future").sort_values("ds")
+    paths = rates.fillna({"provider_code": ""}).groupby("provider_code").yhat.agg(list)
     rows = forecasts.forecast_target_month(spark, medium_dir).collect()
     assert {row.level for row in rows} == {"national", "provider"}
     for row in rows:
@@ -216,7 +220,8 @@ def test_reconciled_forecasts_add_up_and_keep_their_proportions(spark, medium_di
     rows = forecasts.forecast_reconciled(spark, medium_dir).toPandas()
     published = national.query("metric == 'waiting_list' and is_future").sort_values("ds").yhat
     np.testing.assert_allclose(rows.groupby("ds").yhat.sum(), published)
-    np.testing.assert_allclose(rows.yhat / rows.national_yhat, rows.base_yhat / rows.groupby("ds").base_yhat.transform("sum"))
+    base_shares = rows.base_yhat / rows.groupby("ds").base_yhat.transform("sum")
+    np.testing.assert_allclose(rows.yhat / rows.national_yhat, base_shares)
 
 
 def test_with_one_month_of_returns_the_reconciled_lists_stay_as_they_are(spark):

@@ -30,6 +30,7 @@ from waitline.plans.transform import UnreadablePeriod, transform
 from waitline.queries import loading, risk
 from waitline.schemas import TOTALS
 from waitline.sources.inputs import input_path, read_input
+from waitline.sources.tables import StoredTable
 from waitline.sources.warehouse import Warehouse
 
 RUN_DATE = date(2024, 5, 31)
@@ -50,7 +51,7 @@ def unpacked_dir(medium_dir, tmp_path_factory):
     return folder
 
 
-def test_the_monthly_run_stores_every_table_and_lists_the_high_risk_providers(spark, medium_dir, unpacked_dir, tmp_path):
+def test_the_monthly_run_stores_every_table_and_lists_who_is_at_risk(spark, medium_dir, unpacked_dir, tmp_path):
     result = loading.monthly_run(spark, medium_dir, tmp_path, horizon=3)
     assert_same_rows(result, plain_result(unpacked_dir, "high_risk_providers"))
     assert_same_rows(spark.table("trust_risk_scores"), plain_result(unpacked_dir, "build_risk_table"))
@@ -130,22 +131,32 @@ def test_unreadable_periods_are_set_aside_or_stop_a_strict_run(spark, warehouse)
     assert tuples(warehouse.table("rtt_processed").read(), "row_id") == [(1,)]
 
 
-def test_published_views_follow_a_rebuild(spark, warehouse):
+def test_a_senders_own_period_format_can_be_allowed(spark, warehouse):
+    raw = raw_frame(spark, [line(period="03.2021")])
+    result = transform(warehouse, raw, save=False, strict=True, period_formats=["MM.yyyy"])
+    assert tuples(result.processed, "period_date") == [(date(2021, 3, 1),)]
+
+
+@pytest.mark.parametrize("database", [None, "default"])
+def test_published_views_follow_a_rebuild(spark, warehouse, database):
+    reader = spark.newSession() if database else spark
+
     def rebuild(lines):
         transform(warehouse, raw_frame(spark, lines))
         score_providers(warehouse)
 
     rebuild([line("A", "May 2023", 100)])
-    assert publish_views(warehouse) == publish_views(warehouse)
-    assert tuples(spark.table("v_trust_rtt_latest"), "trust_code", "risk_band") == [("A", None)]
+    assert publish_views(warehouse, database=database) == publish_views(warehouse, database=database)
+    assert tuples(reader.table("v_trust_rtt_latest"), "trust_code", "risk_band") == [("A", None)]
     rebuild([line("B", "May 2023", 100), line("B", "June 2023", 70, 60)])
-    assert tuples(spark.table("v_high_risk_trusts"), "trust_code", "total_waiting") == [("B", 70)]
+    assert tuples(reader.table("v_high_risk_trusts"), "trust_code", "total_waiting") == [("B", 70)]
 
 
 def test_months_are_added_or_replaced_without_touching_the_others(spark, warehouse):
     raw = warehouse.table("rtt_raw")
     hold_lines(warehouse, raw_frame(spark, [line(total=1), line(total=2, source_file="RTT_2020_01.csv")]))
-    offers = raw_frame(spark, issue(1, 1, 10, 11) + issue(2, 1, 20, 21) + issue(2, 2, 22) + issue(4, 1, 40), "rtt_reissues")
+    issues = issue(1, 1, 10, 11) + issue(2, 1, 20, 21) + issue(2, 2, 22) + issue(4, 1, 40)
+    offers = raw_frame(spark, issues, "rtt_reissues")
 
     def load(**options):
         before = data_files(raw)
@@ -159,9 +170,19 @@ def test_months_are_added_or_replaced_without_touching_the_others(spark, warehou
         assert load(force=True)[1:] == (["file_month=2024_01", "file_month=2024_02"], [2, 10, 11, 22])
 
 
-def test_the_first_load_creates_the_raw_table(spark, warehouse):
-    reissues.load_months(warehouse, raw_frame(spark, issue(3, 1, 5), "rtt_reissues"), RUN_DATE)
-    assert tuples(warehouse.table("rtt_raw").read(), "total_waiting", "from_reissue") == [("5", True)]
+def test_a_first_load_that_stopped_halfway_is_completed_by_the_next(spark, warehouse, monkeypatch):
+    offers = raw_frame(spark, issue(3, 1, 5, 6), "rtt_reissues")
+    write = StoredTable._write
+
+    def write_half(table, rows, mode):
+        write(table, rows.limit(1), mode)
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(StoredTable, "_write", write_half)
+        reissues.load_months(warehouse, offers, RUN_DATE)
+    reissues.load_months(warehouse, offers, RUN_DATE)
+    assert tuples(warehouse.table("rtt_raw").read(), "total_waiting", "from_reissue") == [("5", True), ("6", True)]
 
 
 def test_issues_can_be_merged_twice_and_in_any_order(spark, warehouse, awkward_dir):

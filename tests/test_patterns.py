@@ -48,7 +48,9 @@ def test_shared_breaks_are_told_from_seasons_and_from_one_giant(spark):
     chance = np.random.default_rng(5)
     n = np.arange(72)
     shared = 0.1 * np.cos(n * np.pi / 6) + 0.03 * np.maximum(n - 20, 0) - 0.03 * np.maximum(n - 29, 0)
-    lists = {f"P{k}": 5000 * np.exp(shared + chance.normal(0, 0.01, 72)) * (chance.random(72) > 0.03) for k in range(80)}
+    lists = {
+        f"P{k}": 5000 * np.exp(shared + chance.normal(0, 0.01, 72)) * (chance.random(72) > 0.03) for k in range(80)
+    }
     lists["GIANT"] = 1e9 * np.exp(0.05 * np.maximum(n - 50, 0))
     breaks = shared_breaks(monthly_frame(spark, lists))
     assert sorted(tuples(breaks, "break_month", "direction")) == [(month(20), "up"), (month(29), "down")]
@@ -68,7 +70,8 @@ def test_planted_mergers_are_found_among_decoys(spark):
 
     lists = {f"STEADY{k}": history(1000 + 100 * k) for k in range(20)}
     lists |= {"GONE": history(2000, -2000, 12), "HEIR": history(5000, 2100, 12), "FAR": history(5000, 2000, 12)}
-    lists |= {"SPIKE": history(5000) + 2000 * (n == 12), "LATER": history(5000, 2000, 16), "BIG": history(5000, 9000, 12)}
+    lists |= {"SPIKE": history(5000) + 2000 * (n == 12), "LATER": history(5000, 2000, 16)}
+    lists |= {"BIG": history(5000, 9000, 12)}
     lists |= {"KNOWN": history(700, -700, 20), "KNOWN HEIR": history(900, 700, 20), "CLOSED": history(700, -700, 20)}
     lists |= {"UNLISTED": history(300, -300, 25), "UNLISTED HEIR": history(400, 300, 25), "LATE": history(50, -50, 35)}
     recorded = frame(spark, [("KNOWN", "KNOWN HEIR", month(20))], INPUT_SCHEMAS["provider_mergers"])

@@ -43,7 +43,8 @@ def test_the_snapshot_drops_old_lines_before_the_shuffle(spark, small_dir):
 def test_latest_period_views_read_one_partition_of_the_stored_table(spark, warehouse):
     processed = cleaning.process(raw_frame(spark, [line(period=month(n)) for n in range(3)]))
     stored = warehouse.table("rtt_processed").overwrite(processed).read()
-    assert re.search(r"PartitionFilters: \[[^\]]*period_date#\d+ = Subquery", plan_of(kpi_views.specialty_latest(stored)))
+    plan = plan_of(kpi_views.specialty_latest(stored))
+    assert re.search(r"PartitionFilters: \[[^\]]*period_date#\d+ = Subquery", plan)
 
 
 @pytest.mark.parametrize(

@@ -28,8 +28,14 @@ def test_growth_does_not_depend_on_the_block_size(spark, awkward_dir, block_bits
 
 
 def test_a_snapshot_takes_each_column_from_its_own_last_line(spark):
-    unfiltered = cleaning.with_measures(cleaning.with_clean_counts(cleaning.with_period(raw_frame(spark, TWO_PROVIDERS))))
-    last = snapshot.last_known_values(snapshot.with_backlog_growth(unfiltered), [*risk.SCORED_FIGURES, "backlog_mom_pct"])
+    unfiltered = (
+        raw_frame(spark, TWO_PROVIDERS)
+        .transform(cleaning.with_period)
+        .transform(cleaning.with_clean_counts)
+        .transform(cleaning.with_measures)
+        .transform(snapshot.with_backlog_growth)
+    )
+    last = snapshot.last_known_values(unfiltered, [*risk.SCORED_FIGURES, "backlog_mom_pct"])
     scores = by_key(risk.score_snapshot(last))
 
     assert (scores["B"].total_waiting, scores["B"].pct_within_18wk, scores["B"].backlog_mom_pct) == (0, 70.0, -100.0)

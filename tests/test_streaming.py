@@ -91,7 +91,10 @@ def test_only_the_newest_issue_stays(warehouse, deliver):
     issues = warehouse.table("latest_issues")
 
     def after(*batch):
-        offered = [line(row_id=n, source_file=f"RTT_2024_0{m}.csv", issued_at=datetime(2024, 5, d)) for n, m, d in batch]
+        offered = [
+            line(row_id=row_id, source_file=f"RTT_2024_0{file_month}.csv", issued_at=datetime(2024, 5, day))
+            for row_id, file_month, day in batch
+        ]
         deliver(lambda offers: lines.start_latest_issues(warehouse, offers), offered, "rtt_reissues")
         return sorted(row.row_id for row in issues.read().collect())
 
@@ -110,7 +113,8 @@ def test_a_watched_folder_loads_each_file_once_whatever_its_size(warehouse, tmp_
         extracts.start_landing_watch(warehouse, landing).awaitTermination()
         forget_last_commit(warehouse)
 
-    expected = [(path, status, count or 0) for path, status, _, count, _ in slow_csv.audit(LANDING) if status != "ignored"]
+    audit = slow_csv.audit(LANDING)
+    expected = [(path, status, count or 0) for path, status, _, count, _ in audit if status != "ignored"]
     ledger = extracts.file_ledger(warehouse)
     assert sorted(tuples(ledger, "file_path", "status", "raw_rows")) == sorted(expected)
     assert sum(row.total_waiting for row in ledger.collect()) == 800

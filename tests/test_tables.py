@@ -54,7 +54,9 @@ def test_a_stop_between_removing_and_replacing_a_partition_loses_nothing(spark,
     with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
         patched.setattr(StoredTable, "_write", stop_halfway)
         table.upsert(frame(spark, [(month(1), "B", 20)], SCHEMA), ["code"])
-    assert totals(table) == {"A": 1, "B": 20, "C": 3, "D": 4}
+    with pytest.raises(TableNotReady):
+        table.read()
+    assert totals(table.finish_update()) == {"A": 1, "B": 20, "C": 3, "D": 4}
 
 
 def test_a_rebuild_that_failed_while_writing_is_never_read(spark, tmp_path):

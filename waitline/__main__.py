@@ -33,6 +33,7 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     clean = commands.add_parser("transform", help="rebuild the processed table from the raw table")
     commands.add_parser("score", help="rebuild the risk table from the processed table")
     forecast = commands.add_parser("forecast", help="rebuild the national forecasts from the processed table")
+    publish = commands.add_parser("publish", help="create the views in a database of the catalog")
     ask = commands.add_parser("sql", help="query the published tables and views")
 
     for command in (monthly, load, watch):
@@ -47,6 +48,7 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     fetch.add_argument("--months", type=int, default=12)
     fetch.add_argument("--force", action="store_true", help="replace held months too")
     clean.add_argument("--strict", action="store_true", help="stop on an unreadable period")
+    publish.add_argument("database")
     ask.add_argument("statement")
     return parser.parse_args(argv)
 
@@ -74,6 +76,8 @@ def run(options: argparse.Namespace, warehouse: Warehouse) -> None:
             score_providers(warehouse)
         case "forecast":
             forecast_nation(warehouse, options.horizon)
+        case "publish":
+            publish_views(warehouse, database=options.database)
         case "sql":
             publish_views(warehouse)
             warehouse.spark.sql(options.statement).show(truncate=40)

@@ -47,8 +47,8 @@ def blocks_of_lines(lines: DataFrame, records_per_block: int = RECORDS_PER_BLOCK
     in_order = "transform(sort_array(collect_list(struct(position, text))), piece -> piece.text)"
     joined = F.expr(f"array_join({in_order}, '')")
     chunks = materialize(
-        lines.selectExpr("*", r"concat(line, '\n') AS text", f"struct(split_start, position DIV {records_per_block}) AS chunk")
-        .groupBy("file_path", "byte_count", "chunk")
+        lines.withColumn("text", F.concat("line", F.lit("\n")))
+        .groupBy("file_path", "byte_count", F.expr(f"struct(split_start, position DIV {records_per_block}) AS chunk"))
         .agg(joined.alias("text"))
     )
     pieces = chunks.join(_record_starts(chunks).hint("shuffle_hash"), ["file_path", "chunk"]).selectExpr(
@@ -96,12 +96,12 @@ def _record_starts(chunks: DataFrame) -> DataFrame:
         F.max_by("ends_open", "chunk").over(file), "malformed"
     )
     begins_inside = F.col("fault").isNull() & F.lag("ends_open", default=False).over(so_far)
-    starts_a_block = F.col("carried") < F.col("length")
+    blocks_started = F.count_if(F.col("carried") < F.col("length"))
     return (
         readings.withColumn("settlings", F.count_if(F.col("opens") == F.col("stays_open")).over(so_far))
         .withColumn("ends_open", F.count_if("opens").over(since_settled) % 2 == 1)
         .withColumn("fault", fault)
         .withColumn("carried", F.when(begins_inside, F.col("remainder")).otherwise(0))
-        .withColumn("earlier_blocks", F.count_if(starts_a_block).over(so_far.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("earlier_blocks", blocks_started.over(so_far.rowsBetween(Window.unboundedPreceding, -1)))
         .selectExpr("file_path", "chunk", "fault", "carried", "int(earlier_blocks) AS earlier_blocks")
     )

@@ -19,9 +19,9 @@ from waitline.settings import STANDARD, Standard
 REGION_PREFIX = "Q"
 
 
-def with_period(lines: DataFrame, more_formats: Sequence[str] = ()) -> DataFrame:
+def with_period(lines: DataFrame, period_formats: Sequence[str] = ()) -> DataFrame:
     """Add ``period_date``, ``period_year`` and ``period_month``; null without a readable period."""
-    return _parsed_once(lines, "period_date", parse_period("period", more_formats)).withColumns(
+    return _parsed_once(lines, "period_date", parse_period("period", period_formats)).withColumns(
         {"period_year": F.year("period_date"), "period_month": F.month("period_date")}
     )
 
@@ -86,7 +86,7 @@ def is_regional_total() -> Column:
 
 
 def process(
-    raw: DataFrame, mergers: DataFrame | None = None, standard: Standard = STANDARD
+    raw: DataFrame, mergers: DataFrame | None = None, standard: Standard = STANDARD, period_formats: Sequence[str] = ()
 ) -> DataFrame:
     """The processed lines: providers' returns, typed and measured. Works on streams too.
 
@@ -95,16 +95,14 @@ def process(
     The two merger columns are added only if a map is given.
     """
     providers = raw.where(F.col("provider_code").isNotNull() & ~is_regional_total())
-    readable = with_period(providers).where(F.col("period_date").isNotNull() | is_blank("period"))
-    kept = _parsed_once(readable, "total_waiting", clean_count("total_waiting")).where(
-        "total_waiting > 0"
-    )
+    readable = with_period(providers, period_formats).where(F.col("period_date").isNotNull() | is_blank("period"))
+    kept = _parsed_once(readable, "total_waiting", clean_count("total_waiting")).where("total_waiting > 0")
     counted = kept.withColumns({name: clean_count(name) for name in COUNTS[1:]})
     measured = with_measures(counted, standard)
     return measured if mergers is None else with_merger_flags(measured, mergers)
 
 
-def with_drop_reason(raw: DataFrame) -> DataFrame:
+def with_drop_reason(raw: DataFrame, period_formats: Sequence[str] = ()) -> DataFrame:
     """Add ``period_date`` and the first reason why :func:`process` drops the line, else null."""
     reason = (
         F.when(period_status() == "unreadable", "unreadable_period")
@@ -112,13 +110,13 @@ def with_drop_reason(raw: DataFrame) -> DataFrame:
         .when(is_regional_total(), "regional_total")
         .when(clean_count("total_waiting") <= 0, "no_waiting")
     )
-    dated = with_period(raw).drop("period_year", "period_month")
+    dated = with_period(raw, period_formats).drop("period_year", "period_month")
     return _parsed_once(dated, "drop_reason", reason)
 
 
-def dropped_lines(raw: DataFrame) -> DataFrame:
+def dropped_lines(raw: DataFrame, period_formats: Sequence[str] = ()) -> DataFrame:
     """The lines that :func:`process` leaves out, unchanged, with their ``drop_reason``."""
-    return with_drop_reason(raw).where("drop_reason IS NOT NULL").drop("period_date")
+    return with_drop_reason(raw, period_formats).where("drop_reason IS NOT NULL").drop("period_date")
 
 
 def _parsed_once(lines: DataFrame, name: str, value: Column) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waitline.functions.numbers import coarse_median
@@ -14,12 +14,14 @@ from waitline.sources.scratch import materialize
 # A level is the median of this many reports, so that one doubled or partial return is ignored.
 _REPORTS_PER_LEVEL = 3
 _SMALLEST_NOISE = 0.005
+_BAND_RESOLUTION = 10**9
 
 # The weights of the evidence. Even without noise, a handed-over list changes by some percent.
 _HANDOVER_NOISE = 0.05
 _CONVINCING_STEP_Z = 8.0
 _SAME_REGION_FACTOR = 2.0
 _OVERLAP_FACTOR = 0.2
+_RIVAL_EVIDENCE = 1.0
 _NO_MERGER_EVIDENCE = 0.3
 
 
@@ -41,8 +43,8 @@ def unrecorded_mergers(
 
     The steps nearest in size compete. Each is weighed by how well its size fits given both lists'
     usual noise; it counts more the clearer it is and in the same region, and less with an overlap.
-    ``confidence`` is the winner's share of all that evidence, some of which is kept for a plain
-    closure. A step goes to one closure only.
+    All other steps within the tolerance are counted as rivals. ``confidence`` is the winner's share
+    of the evidence for every step and for a plain closure. A step goes to one closure only.
     """
     levels = materialize(_levels(monthly))
     last_reports = levels.where(
@@ -57,17 +59,25 @@ def unrecorded_mergers(
     candidates = _nearest_steps(
         with_directory_record(closures, directory), with_directory_record(steps, directory), math.log(size_tolerance)
     )
-    evidence = F.expr(f"""
-        exp(-pow(ln(step / vanished) / spread, 2) / 2) / spread / (1 + pow({_CONVINCING_STEP_Z} / step_z, 2))
-        * if(same_region, {_SAME_REGION_FACTOR}, 1) * if(month < last_month, {_OVERLAP_FACTOR}, 1)""")
+    fit = "exp(-pow(ln(step / vanished) / spread, 2) / 2) / spread"
+    clarity = f"1 / (1 + pow({_CONVINCING_STEP_Z} / step_z, 2))"
+    timing = f"if(month < last_month, {_OVERLAP_FACTOR}D, 1)"
+    region = f"if(same_region, {_SAME_REGION_FACTOR}D, 1)"
+    rivals_per_candidate = F.col("steps_in_reach") / F.count("*").over(Window.partitionBy("old_code", "month")) - 1
+    weighed = candidates.withColumns(
+        {
+            "evidence": F.expr(f"{fit} * {clarity} * {timing} * {region}"),
+            "for_rivals": rivals_per_candidate * F.expr(timing) * _RIVAL_EVIDENCE,
+        }
+    )
     per_closure = Window.partitionBy("old_code")
+    all_evidence = F.sum(F.col("evidence") + F.col("for_rivals")).over(per_closure) + _NO_MERGER_EVIDENCE
     per_step = Window.partitionBy("successor_code", "month").orderBy(F.desc("evidence"), "old_code")
     return (
-        candidates.withColumn("evidence", evidence)
-        .withColumns(
+        weighed.withColumns(
             {
                 "choice": F.row_number().over(per_closure.orderBy(F.desc("evidence"), "successor_code", "month")),
-                "confidence": F.col("evidence") / (F.sum("evidence").over(per_closure) + _NO_MERGER_EVIDENCE),
+                "confidence": F.col("evidence") / all_evidence,
             }
         )
         .where(f"choice = 1 AND confidence >= {min_confidence}")
@@ -119,14 +129,12 @@ def _levels(monthly: DataFrame) -> DataFrame:
         F.get(F.sort_array(F.collect_list(own).over(after), asc=False), 1).alias("after"),
         (F.median(F.abs(F.col("change") - F.col("usual"))).over(provider) / MAD_IN_SIGMAS).alias("noise"),
     )
-    return measured.withColumns(
-        {"before": F.expr("earlier[int((size(earlier) - 1) / 2)]"), "noise": F.greatest("noise", F.lit(_SMALLEST_NOISE))}
-    ).selectExpr(
+    return measured.withColumn("before", F.expr("earlier[int((size(earlier) - 1) / 2)]")).selectExpr(
         "provider_code",
         "month",
         "next_month",
         "last_month",
-        "noise",
+        f"greatest(noise, {_SMALLEST_NOISE}D) AS noise",
         "exp(before + tide) AS level",
         f"""CASE WHEN size(earlier) = {_REPORTS_PER_LEVEL} AND next_change > (after - before) / 2
                  THEN exp(after + tide) - exp(before + tide) END AS step""",
@@ -168,9 +176,10 @@ def _unexplained_steps(levels: DataFrame, recorded: DataFrame) -> DataFrame:
 def _nearest_steps(closures: DataFrame, steps: DataFrame, tolerance: float) -> DataFrame:
     """Per closure and month, the next smaller and next larger step, nationwide and in its region.
 
-    No pairs are formed to find them: closures and steps are sorted together by size, and each
-    closure looks left and right. The sort is cut into size bands as wide as the tolerance, and a
-    closure also enters the two bands beside its own, so the cuts hide no neighbour.
+    ``steps_in_reach`` counts all steps within the tolerance. No pairs are formed: closures and steps
+    are sorted together by size, and each closure looks left and right. The sort is cut into size
+    bands as wide as the tolerance, and a closure also enters the two bands beside its own, so the
+    cuts hide no step.
     """
     band = F.floor(F.log("size") / tolerance)
     offer = F.struct("provider_code", "region_code", "size", "step_z", "noise")
@@ -178,17 +187,21 @@ def _nearest_steps(closures: DataFrame, steps: DataFrame, tolerance: float) -> D
         steps.withColumns({"band": band, "offer": offer}), allowMissingColumns=True
     )
     scoped = placed.withColumn("scope", F.explode(F.array_distinct(F.array(F.lit(None), "region_code"))))
+    in_band = Window.partitionBy("month", "scope", "band")
     neighbours = (
-        F.last("offer", ignorenulls=True).over(
-            Window.partitionBy("month", "scope", "band")
-            .orderBy(direction("size"), direction("provider_code"))
-            .rowsBetween(Window.unboundedPreceding, 0)
-        )
+        F.last("offer", ignorenulls=True).over(in_band.orderBy(direction("size"), direction("provider_code")))
         for direction in (F.asc, F.desc)
     )
+
+    def steps_up_to(tolerances: int) -> Column:
+        by_size = in_band.orderBy(F.floor(F.log("size") / tolerance * _BAND_RESOLUTION))
+        return F.count("offer").over(by_size.rangeBetween(Window.unboundedPreceding, tolerances * _BAND_RESOLUTION))
+
+    nationwide = F.when(F.col("scope").isNull(), F.col("in_reach"))
     return (
-        scoped.withColumn("neighbours", F.array(*neighbours))
+        scoped.withColumns({"neighbours": F.array(*neighbours), "in_reach": steps_up_to(1) - steps_up_to(-1)})
         .where("offer IS NULL")
+        .withColumn("steps_in_reach", F.sum(nationwide).over(Window.partitionBy("provider_code", "month")))
         .withColumn("found", F.explode("neighbours"))
         .where(f"found.provider_code <> provider_code AND abs(ln(found.size / size)) < {tolerance}")
         .selectExpr(
@@ -199,6 +212,7 @@ def _nearest_steps(closures: DataFrame, steps: DataFrame, tolerance: float) -> D
             "size AS vanished",
             "found.size AS step",
             "found.step_z",
+            "steps_in_reach",
             "nvl(found.region_code = region_code, false) AS same_region",
             f"hypot(hypot(noise, found.noise), {_HANDOVER_NOISE}) AS spread",
         )

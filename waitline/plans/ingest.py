@@ -40,10 +40,12 @@ def with_odd_sized_files(blocks: DataFrame, folder: str, listing: DataFrame) ->
     odd_sized = materialize(listing.where(~is_read_whole()))
     has_lines = is_extract() & (F.col("byte_count") > 0)
     fault = F.when(is_extract(), "empty").otherwise("ignored").alias("fault")
-    blocks = blocks.unionByName(odd_sized.where(~has_lines).select("file_path", "byte_count", fault), True)
+    unread = odd_sized.where(~has_lines).select("file_path", "byte_count", fault)
+    blocks = blocks.unionByName(unread, allowMissingColumns=True)
     # Spark's reader takes a list of paths. It has one entry for every 64 MB of input at most.
-    large = [row.file_path for row in odd_sized.where(has_lines).select("file_path").collect()]
-    return blocks.unionByName(blocks_of_lines(large_file_lines(blocks.sparkSession, folder, large))) if large else blocks
+    if large := [row.file_path for row in odd_sized.where(has_lines).select("file_path").collect()]:
+        blocks = blocks.unionByName(blocks_of_lines(large_file_lines(blocks.sparkSession, folder, large)))
+    return blocks
 
 
 def audit_landing(warehouse: Warehouse, landing: str) -> DataFrame:

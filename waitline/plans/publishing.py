@@ -11,18 +11,20 @@ from waitline.sources.warehouse import Warehouse
 PUBLISHED_TABLES = ("rtt_processed", "trust_risk_scores")
 
 
-def publish_views(warehouse: Warehouse, standard: Standard = STANDARD) -> list[str]:
-    """Register the two stored tables and create or replace the five views; return the views' names.
+def publish_views(warehouse: Warehouse, standard: Standard = STANDARD, database: str | None = None) -> list[str]:
+    """Name the two stored tables in SQL and create or replace the five views; return the views' names.
 
-    The views hold no data and refer to the tables by name, so they follow every rebuild.
+    They last for the session, or for good in an existing ``database`` of the catalog. The views
+    hold no data and refer to the tables by name, so they follow every rebuild.
     """
     definitions = view_definitions(standard)
-    names = {name: name for name in (*PUBLISHED_TABLES, *definitions)}
-    for table in PUBLISHED_TABLES:
-        warehouse.table(table).register()
+    names = {name: f"{database}.{name}" if database else name for name in (*PUBLISHED_TABLES, *definitions)}
+    for name in PUBLISHED_TABLES:
+        warehouse.table(name).register(database)
+    kind = "VIEW" if database else "TEMPORARY VIEW"
     for view, query in definitions.items():
-        warehouse.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS {query.format(**names)}")
-    return list(definitions)
+        warehouse.spark.sql(f"CREATE OR REPLACE {kind} {names[view]} AS {query.format(**names)}")
+    return [names[view] for view in definitions]
 
 
 def describe_views(spark: SparkSession, views: list[str]) -> DataFrame:

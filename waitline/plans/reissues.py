@@ -39,10 +39,9 @@ def load_months(
     With ``force``, held months are replaced whole as well. A month that is neither held nor on
     offer is reported and does not stop the run.
     """
-    raw = warehouse.table("rtt_raw")
+    raw = warehouse.table("rtt_raw").finish_update()
     offered_lines = offers.selectExpr(*RAW_COLUMNS, "true AS from_reissue", "issued_at")
-    if not raw.is_ready():
-        raw.overwrite(offered_lines.drop("issued_at").limit(0))
+    raw.create_if_absent(offered_lines.drop("issued_at").schema)
 
     wanted = _wanted_files(warehouse, run_date, months)
     held, offered = _files_present(raw.read(), wanted), _files_present(offers, wanted)
@@ -65,7 +64,7 @@ def rescore_reissued_months(
     mergers: DataFrame | None = None,
 ) -> DataFrame:
     """Carry a forced reload into ``rtt_processed`` and ``risk_history``; return the scores that moved."""
-    processed = warehouse.table("rtt_processed")
+    processed = warehouse.table("rtt_processed").finish_update()
     files = _files_present(offers, _wanted_files(warehouse, run_date, months))
     if files:
         mergers = known_mergers(warehouse.spark) if mergers is None else mergers

@@ -34,7 +34,7 @@ def refresh_risk_history(warehouse: Warehouse, model: RiskModel = RISK_MODEL) ->
     The history keeps the figures that it was scored on. Only months in which any of them differs
     are ranked and written again, which gives the same table as a rebuild under the same model.
     """
-    history = warehouse.table("risk_history")
+    history = warehouse.table("risk_history").finish_update()
     old = history.read()
     figures = materialize(risk.monthly_figures(provider_monthly(warehouse.table("rtt_processed").read())))
     both = figures.unionByName(old.select(*figures.columns))

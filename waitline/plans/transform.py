@@ -1,6 +1,7 @@
 """From raw lines to the processed table."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -29,9 +30,9 @@ class TransformResult:
     unreadable_periods: int
 
 
-def quarantine(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
+def quarantine(warehouse: Warehouse, raw: DataFrame, period_formats: Sequence[str] = ()) -> DataFrame:
     """Store as ``rtt_quarantine`` every line that processing drops, unchanged, with its reason."""
-    return warehouse.table("rtt_quarantine").overwrite(dropped_lines(raw)).read()
+    return warehouse.table("rtt_quarantine").overwrite(dropped_lines(raw, period_formats)).read()
 
 
 def transform(
@@ -41,14 +42,16 @@ def transform(
     save: bool = True,
     strict: bool = False,
     standard: Standard = STANDARD,
+    period_formats: Sequence[str] = (),
 ) -> TransformResult:
     """Process raw lines, by default the stored ones, and with ``save`` replace ``rtt_processed``.
 
     Lines with an unreadable period are counted and set aside in the quarantine. In ``strict`` mode
-    they stop the run, before the previous processed table is touched.
+    they stop the run, before the previous processed table is touched. ``period_formats`` are read
+    in addition to the usual ones.
     """
     raw = warehouse.table("rtt_raw").read().drop("from_reissue") if raw is None else raw
-    dropped = quarantine(warehouse, raw) if save else dropped_lines(raw)
+    dropped = quarantine(warehouse, raw, period_formats) if save else dropped_lines(raw, period_formats)
     rows_dropped, unreadable, example = dropped.selectExpr(
         "count(*)",
         "count_if(drop_reason = 'unreadable_period')",
@@ -60,7 +63,8 @@ def transform(
             raise UnreadablePeriod(problem)
         log.warning("%s; they are set aside", problem)
 
-    processed = process(raw, known_mergers(warehouse.spark) if mergers is None else mergers, standard)
+    mergers = known_mergers(warehouse.spark) if mergers is None else mergers
+    processed = process(raw, mergers, standard, period_formats)
     if save:
         processed = warehouse.table("rtt_processed").overwrite(processed).read()
     rows_read = raw.count()

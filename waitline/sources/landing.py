@@ -48,7 +48,7 @@ def list_files(spark: SparkSession, landing: str) -> DataFrame:
     """The ``file_path``, ``modified_at`` and ``byte_count`` of every file."""
     landing = str(landing)
     if is_archive(landing):
-        return whole_files(spark, landing).selectExpr("file_path", "modified_at", "bigint(length(content)) AS byte_count")
+        return whole_files(spark, landing).selectExpr("*", "bigint(length(content)) AS byte_count").drop("content")
     # Spark lists files of zero bytes, but leaves them out of every scan.
     scanned = _scan_folder(spark.read, spark, landing).drop("content")
     listed = spark.createDataFrame(scanned.inputFiles(), "string").select(_relative(spark, landing, _decoded("value")))

@@ -13,7 +13,7 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class TableNotReady(FileNotFoundError):
-    """The table was never written, or its last rebuild did not finish."""
+    """The table was never written, or its last rebuild or update has not finished."""
 
 
 @dataclass(frozen=True, eq=False)
@@ -42,9 +42,15 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The table, with its columns in the order in which they were written."""
-        self._finish_pending_update()
+        if read_note(self.spark, self._pending_note):
+            raise TableNotReady(f"An update of {self.path} has not finished; if it stopped, run it again.")
         return self._scan([self.path])
 
+    def create_if_absent(self, schema: StructType) -> None:
+        """Start an empty table, unless anything at all lies at its path."""
+        if not exists(self.spark, self.path):
+            self._note_layout(schema, self.partition_by)
+
     def overwrite(self, rows: DataFrame) -> "StoredTable":
         """Replace the whole table. The layout is noted last, and marks the table as complete."""
         self._write(rows, "static")
@@ -57,11 +63,11 @@ class StoredTable:
 
         ``change`` turns the stored rows of those partitions into their new rows. These are staged
         beside the table and noted as pending before a partition is replaced. If the job stops in
-        between, the next read or update completes the replacement from the staged rows, so no
+        between, :meth:`finish_update` completes the replacement from the staged rows, so no
         partition is lost or left half written.
         """
         self._require_layout(self.partition_by)
-        self._finish_pending_update()
+        self.finish_update()
         partitions = self._partitions_of(touched)
         if not partitions:
             return
@@ -69,7 +75,19 @@ class StoredTable:
         rows = change(self._scan([self._folder(value) for value in stored]))
         rows.write.parquet(self._staging, mode="overwrite")
         write_note(self.spark, self._pending_note, {"replaces": stored})
-        self._finish_pending_update()
+        self.finish_update()
+
+    def finish_update(self) -> "StoredTable":
+        """Complete the pending update, if any. A job that updates a table calls this before reading it."""
+        if pending := read_note(self.spark, self._pending_note):
+            staged = self.spark.read.schema(self._schema()).parquet(self._staging)
+            self._write(staged, "dynamic")
+            # A dynamic overwrite leaves alone the partitions for which it has no rows.
+            for emptied in set(pending["replaces"]) - set(self._partitions_of(staged)):
+                staged.drop(self.partition_by).limit(0).write.parquet(self._folder(emptied), mode="overwrite")
+            write_note(self.spark, self._pending_note, None)
+            self._refresh_view()
+        return self
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], keep: str = "true") -> None:
         """Put ``rows`` in place of the stored rows with their keys. Rows that fail ``keep`` only delete.
@@ -94,10 +112,20 @@ class StoredTable:
         self._refresh_view()
         return self._scan([folder])
 
-    def register(self) -> None:
-        """Make the table available to SQL under its name, now and after every later write."""
-        self.read().createOrReplaceTempView(self.name)
-        self.spark.conf.set(self._registration, self.path)
+    def register(self, database: str | None = None) -> None:
+        """Make the table available to SQL under its name.
+
+        Within the session, its files are listed now and after each of the session's own writes. In
+        a ``database`` they are listed for every query, as any other application may write them.
+        """
+        rows = self.read()
+        if database:
+            columns = ", ".join(f"`{name}`" for name in rows.columns)
+            files = f"parquet.`{self.path}`"
+            self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{self.name} AS SELECT {columns} FROM {files}")
+        else:
+            rows.createOrReplaceTempView(self.name)
+            self.spark.conf.set(self._registration, self.path)
 
     @property
     def _layout_note(self) -> str:
@@ -153,18 +181,6 @@ class StoredTable:
         writer = rows.write.option("partitionOverwriteMode", overwrite_mode)
         writer.parquet(self.path, mode="overwrite", partitionBy=self.partition_by)
 
-    def _finish_pending_update(self) -> None:
-        pending = read_note(self.spark, self._pending_note)
-        if not pending:
-            return
-        staged = self.spark.read.schema(self._schema()).parquet(self._staging)
-        self._write(staged, "dynamic")
-        # A dynamic overwrite leaves alone the partitions for which it has no rows.
-        for emptied in set(pending["replaces"]) - set(self._partitions_of(staged)):
-            staged.drop(self.partition_by).limit(0).write.parquet(self._folder(emptied), mode="overwrite")
-        write_note(self.spark, self._pending_note, None)
-        self._refresh_view()
-
     def _refresh_view(self) -> None:
         if self.spark.conf.get(self._registration, None) == self.path:
             self.register()

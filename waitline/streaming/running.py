@@ -2,11 +2,13 @@
 
 import math
 from collections.abc import Callable
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from waitline.sources.inputs import read_input, watch_input
+from waitline.sources.inputs import input_path, read_input, watch_input
 from waitline.sources.scratch import scratch_folder
 from waitline.sources.warehouse import Warehouse
 
@@ -46,20 +48,25 @@ def replay_table(
 ) -> DataFrame:
     """A stored input table as a stream of about so many batches, to backfill a stream's tables.
 
-    The rows are copied unchanged into a feed folder: in order of the timestamp column ``arrival``
-    if there is one, else in no particular order.
+    Rows come in order of the timestamp column ``arrival`` if there is one, else in no particular
+    order. A table of enough files is streamed where it lies. Otherwise its rows are copied,
+    unchanged, into a feed folder.
     """
-    rows = read_input(spark, data_dir, table)
-    feed = f"{scratch_folder(spark)}/{table}"
-    if arrival:
-        time = f"unix_micros(timestamp({arrival}))"
-        shares = [number / batches for number in range(1, batches)]
-        limits = rows.selectExpr(f"{time} AS time").approxQuantile("time", shares, 0.01)
-        wave = " + ".join(["0", *(f"int({time} > {limit})" for limit in limits)])
-        for number in range(len(limits) + 1):
-            rows.where(f"{wave} = {number}").write.parquet(feed, mode="append")
-    else:
-        files = batches * spark.sparkContext.defaultParallelism
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / files)).parquet(feed)
-    written = len(spark.read.schema(rows.schema).parquet(feed).inputFiles())
-    return watch_input(spark, feed, table, math.ceil(written / batches))
+    rows, feed = read_input(spark, data_dir, table), input_path(data_dir, table)
+    if arrival or len(rows.inputFiles()) < max(batches, 2):
+        feed = f"{scratch_folder(spark)}/{table}"
+        if arrival:
+            _write_in_waves(rows, feed, arrival, batches)
+        else:
+            files = batches * spark.sparkContext.defaultParallelism
+            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / files)).parquet(feed)
+    file_count = len(spark.read.schema(rows.schema).parquet(feed).inputFiles())
+    return watch_input(spark, feed, table, math.ceil(file_count / batches))
+
+
+def _write_in_waves(rows: DataFrame, feed: str, arrival: str, waves: int) -> None:
+    """Write about equal shares of the rows one after the other; a stream takes older files first."""
+    time = F.unix_micros(F.col(arrival).cast("timestamp"))
+    limits = rows.select(time.alias("time")).approxQuantile("time", [n / waves for n in range(1, waves)], 0.01)
+    for after, up_to in pairwise([-math.inf, *limits, math.inf]):
+        rows.where((time > after) & (time <= up_to)).write.parquet(feed, mode="append")
