@@ -149,6 +149,18 @@ def test_national_forecasts_and_their_reported_accuracy(spark, medium_dir, natio
         assert (history.yhat_upper - history.yhat_lower).mean() < 6 * errors.model[metric]
 
 
+def test_discovered_breaks_give_the_same_forecast_as_the_hand_set_ones(spark, medium_dir, national):
+    discovered = forecasts.forecast_with_discovered_breaks(spark, medium_dir).toPandas()
+    pd.testing.assert_frame_equal(*(rows.set_index(["metric", "ds"]).sort_index() for rows in (discovered, national)))
+
+
+def test_long_waits_are_forecast_per_specialty(spark, awkward_dir):
+    rows = forecasts.long_wait_forecast(spark, awkward_dir).toPandas()
+    assert_laws(rows, ["specialty_code"])
+    expected = plain_frame(awkward_dir, "dated_lines").groupby(["specialty_code", "month"]).over_52_weeks.sum()
+    assert rows[~rows.is_future].set_index(["specialty_code", "ds"]).y.to_dict() == expected.to_dict()
+
+
 def test_scenario_models_predict_their_plain_curves(spark, medium_dir, tmp_path):
     predicted = forecasts.forecast_from_models(spark, medium_dir, tmp_path)
     assert_same_rows(predicted.drop("yhat_lower", "yhat_upper"), plain_result(medium_dir, "scenario_curves"))

@@ -1,12 +1,15 @@
-"""Planning figures read from the forecasts of the country and its providers."""
+"""Forecasts put to use for planning."""
+
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waitline.forecasting.fit import MIN_MONTHS, fit_packed, pack
-from waitline.forecasting.predict import predict_at
-from waitline.forecasting.series import monthly_series
+from waitline.forecasting.predict import forecast, predict_at
+from waitline.forecasting.series import monthly_series, summed_series
 from waitline.forecasting.terms import future_points
+from waitline.operators.patterns import shared_breaks
 from waitline.operators.rollups import greatest_of
 from waitline.settings import FORECAST_MODEL, HORIZON_MONTHS, STANDARD, ForecastModel, Standard
 from waitline.sources.scratch import materialize
@@ -77,6 +80,20 @@ def reconciled_lists(
     )
 
 
+def long_wait_forecast(
+    processed: DataFrame, horizon: int = HORIZON_MONTHS, model: ForecastModel = FORECAST_MODEL
+) -> DataFrame:
+    """Each specialty's waits over 52 weeks, fitted over its history and forecast beyond it."""
+    lines = processed.where("specialty_code IS NOT NULL")
+    return forecast(summed_series(lines, "over_52_weeks", ["specialty_code"]), ["specialty_code"], horizon, model)
+
+
+def with_discovered_changepoints(monthly: DataFrame, model: ForecastModel = FORECAST_MODEL) -> ForecastModel:
+    """The model with the breaks that providers share in place of its hand-set changepoints."""
+    calendar_months = shared_breaks(monthly).agg(F.collect_set("break_month")).first()[0]
+    return replace(model, changepoints=tuple(sorted(calendar_months)))
+
+
 def _still_reported(processed: DataFrame, metric: str) -> DataFrame:
     """The packed national and provider series that reach the latest month, with their ``last_y``."""
     packed = materialize(pack(monthly_series(processed, ["national", "provider"], [metric]), _SUBJECT))

@@ -1,12 +1,12 @@
 """Providers over time. ``monthly`` is :func:`waitline.operators.rollups.provider_monthly`."""
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from waitline.functions.months import by_calendar_month, month_number, months_earlier
 from waitline.functions.numbers import percent, round_half_away
 from waitline.operators.ranking import with_running_totals
-from waitline.operators.rollups import dated, greatest_of
+from waitline.operators.rollups import dated, greatest_of, in_latest_month
 from waitline.settings import STANDARD, Standard
 from waitline.sources.scratch import materialize
 
@@ -15,7 +15,7 @@ def provider_progress(monthly: DataFrame) -> DataFrame:
     """Changes over exactly one and twelve calendar months; null if that month was not reported."""
     calendar = by_calendar_month("provider_code")
 
-    def change(column: str, months: int):
+    def change(column: str, months: int) -> Column:
         return F.col(column) - months_earlier(column, months, calendar)
 
     return monthly.select(
@@ -134,5 +134,26 @@ def long_wait_concentration(monthly: DataFrame) -> DataFrame:
     )
 
 
+def backlog_clearance(monthly: DataFrame, standard: Standard = STANDARD) -> DataFrame:
+    """Per provider of the latest month, the fewest long waits it must end to meet the standard.
+
+    Ending a long wait also shortens the list, so this is more than the excess over today's
+    allowance. ``clearance_pct`` puts it in percent of the list.
+    """
+    longest_allowed = f"greatest(within_18_weeks, 0) * 10000 DIV {round(standard.target_pct * 100)}"
+    return (
+        in_latest_month(monthly)
+        .selectExpr(
+            "provider_code",
+            "month",
+            "total_waiting",
+            "over_18_weeks",
+            "pct_within_18wk",
+            f"greatest(total_waiting - {longest_allowed}, 0) AS waits_to_clear",
+        )
+        .withColumn("clearance_pct", percent("waits_to_clear", "total_waiting"))
+    )
+
+
 def _own_months() -> WindowSpec:
     return Window.partitionBy("provider_code").orderBy("month")

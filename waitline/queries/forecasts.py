@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from waitline.forecasting import evaluation, outlook, series
-from waitline.forecasting.predict import DETAIL_COLUMNS
+from waitline.forecasting.predict import DETAIL_COLUMNS, forecast
 from waitline.forecasting.terms import calendar_features
 from waitline.operators import patterns
 from waitline.plans import forecasts
@@ -94,6 +94,18 @@ def forecast_reconciled(spark: SparkSession, data_dir: str) -> DataFrame:
     return outlook.reconciled_lists(processed_lines(spark, data_dir))
 
 
+def long_wait_forecast(spark: SparkSession, data_dir: str, horizon: int = HORIZON_MONTHS) -> DataFrame:
+    """Each specialty's waits over 52 weeks, with their forecast."""
+    return outlook.long_wait_forecast(processed_lines(spark, data_dir), horizon).drop(*DETAIL_COLUMNS)
+
+
+def forecast_with_discovered_breaks(spark: SparkSession, data_dir: str, horizon: int = HORIZON_MONTHS) -> DataFrame:
+    """The national forecasts with changepoints found in the returns instead of set by hand."""
+    model = outlook.with_discovered_changepoints(provider_months(spark, data_dir))
+    national = series.monthly_series(processed_lines(spark, data_dir), ["national"])
+    return forecast(national, ["metric"], horizon, model).drop(*DETAIL_COLUMNS)
+
+
 def seasonal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider's seasonal index for every month of the year."""
     return patterns.seasonal_profile(provider_months(spark, data_dir))

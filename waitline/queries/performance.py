@@ -79,6 +79,11 @@ def long_wait_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return providers.long_wait_concentration(provider_months(spark, data_dir))
 
 
+def backlog_clearance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many long waits each provider would have to end today to meet the standard."""
+    return providers.backlog_clearance(provider_months(spark, data_dir))
+
+
 def specialty_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """How specialties rank on long waits month by month, per pathway stage."""
     return specialties.specialty_trend(processed_lines(spark, data_dir))
