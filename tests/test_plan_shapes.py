@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tests.helpers import line, month, raw_frame
+from tests.helpers import assert_same_rows, line, month, plain_result, raw_frame
 from waitline.operators import cleaning, kpi_views
 from waitline.queries import mergers, performance, risk
 from waitline.sources.inputs import read_input
@@ -21,11 +21,14 @@ def test_processing_is_one_stage_that_parses_each_period_once(spark, small_dir):
     assert plan.count("make_date") == 1
 
 
-def test_a_large_merger_map_is_not_broadcast(spark, small_dir):
+def test_a_large_merger_map_is_salted_and_not_broadcast(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("waitline.operators.partitioning.MAX_BROADCAST_ROWS", 3)
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "100")
-    tables = (read_input(session, small_dir, name) for name in ("rtt_raw", "provider_mergers"))
-    assert "Broadcast" not in plan_of(cleaning.process(*tables))
+    processed = cleaning.process(*(read_input(session, awkward_dir, name) for name in ("rtt_raw", "provider_mergers")))
+    assert "Broadcast" not in plan_of(processed)
+    assert re.search(r"hashpartitioning\(provider_code#\d+, salt#", plan_of(processed))
+    assert_same_rows(processed, plain_result(awkward_dir, "build_processed"))
 
 
 def test_reports_read_only_their_columns_and_push_the_provider_filter_down(spark, small_dir):

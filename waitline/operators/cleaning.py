@@ -12,6 +12,7 @@ from waitline.functions.counts import clean_count
 from waitline.functions.numbers import round_half_even
 from waitline.functions.periods import parse_period
 from waitline.functions.text import is_blank
+from waitline.operators.partitioning import look_up
 from waitline.schemas import COUNTS
 from waitline.settings import STANDARD, Standard
 
@@ -65,16 +66,11 @@ def with_measures(counted: DataFrame, standard: Standard = STANDARD) -> DataFram
 
 
 def with_merger_flags(lines: DataFrame, mergers: DataFrame) -> DataFrame:
-    """Mark the lines of retired codes and name their direct successor, whatever the dates.
-
-    The map grows with the providers, so it gets no broadcast hint. Spark broadcasts it while it
-    is under the session's threshold; beyond that, adaptive execution splits hot providers.
-    """
-    successors = mergers.selectExpr(
-        "old_code AS provider_code", "successor_code AS successor_org_code"
-    )
-    return lines.join(successors, "provider_code", "left").select(
-        lines["*"],
+    """Mark the rows of retired codes and name their direct successor, whatever the dates."""
+    successors = mergers.selectExpr("old_code AS provider_code", "successor_code AS successor_org_code")
+    scatter_by = ["row_id"] if "row_id" in lines.columns else lines.columns
+    return look_up(lines, successors, "provider_code", scatter_by).select(
+        *lines.columns,
         F.col("successor_org_code").isNotNull().alias("is_pre_merger_code"),
         "successor_org_code",
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from waitline.functions.numbers import percent, rounded_percent, sums
 from waitline.operators.cleaning import is_regional_total, process, with_clean_counts, with_period
+from waitline.operators.partitioning import look_up
 from waitline.operators.rollups import dated, monthly_totals
 from waitline.schemas import COUNTS
 
@@ -84,8 +85,7 @@ def regional_cube(processed: DataFrame, directory: DataFrame, specialty_codes: D
     provider_month = ["provider_code", "month"]
     by_group = [*provider_month, "specialty_group"]
     per_provider = (
-        dated(processed)
-        .join(groups, "specialty_code", "left")
+        look_up(dated(processed), groups, "specialty_code", scatter_by=["row_id"])
         .fillna({"specialty_group": UNKNOWN})
         .groupingSets([by_group, provider_month], *by_group)
         .agg(*sums(*COUNTS))

@@ -59,28 +59,10 @@ def unrecorded_mergers(
     candidates = _nearest_steps(
         with_directory_record(closures, directory), with_directory_record(steps, directory), math.log(size_tolerance)
     )
-    fit = "exp(-pow(ln(step / vanished) / spread, 2) / 2) / spread"
-    clarity = f"1 / (1 + pow({_CONVINCING_STEP_Z} / step_z, 2))"
-    timing = f"if(month < last_month, {_OVERLAP_FACTOR}D, 1)"
-    region = f"if(same_region, {_SAME_REGION_FACTOR}D, 1)"
-    rivals_per_candidate = F.col("steps_in_reach") / F.count("*").over(Window.partitionBy("old_code", "month")) - 1
-    weighed = candidates.withColumns(
-        {
-            "evidence": F.expr(f"{fit} * {clarity} * {timing} * {region}"),
-            "for_rivals": rivals_per_candidate * F.expr(timing) * _RIVAL_EVIDENCE,
-        }
-    )
-    per_closure = Window.partitionBy("old_code")
-    all_evidence = F.sum(F.col("evidence") + F.col("for_rivals")).over(per_closure) + _NO_MERGER_EVIDENCE
     per_step = Window.partitionBy("successor_code", "month").orderBy(F.desc("evidence"), "old_code")
     return (
-        weighed.withColumns(
-            {
-                "choice": F.row_number().over(per_closure.orderBy(F.desc("evidence"), "successor_code", "month")),
-                "confidence": F.col("evidence") / all_evidence,
-            }
-        )
-        .where(f"choice = 1 AND confidence >= {min_confidence}")
+        _best_per_closure(candidates)
+        .where(F.col("confidence") >= min_confidence)
         .withColumn("claim", F.row_number().over(per_step))
         .where("claim = 1")
         .selectExpr(
@@ -218,3 +200,22 @@ def _nearest_steps(closures: DataFrame, steps: DataFrame, tolerance: float) -> D
         )
         .distinct()
     )
+
+
+def _best_per_closure(candidates: DataFrame) -> DataFrame:
+    """Each closure's candidate with the most ``evidence``, and its share of all as ``confidence``."""
+    fit = "exp(-pow(ln(step / vanished) / spread, 2) / 2) / spread"
+    clarity = f"1 / (1 + pow({_CONVINCING_STEP_Z} / step_z, 2))"
+    timing = f"if(month < last_month, {_OVERLAP_FACTOR}D, 1)"
+    region = f"if(same_region, {_SAME_REGION_FACTOR}D, 1)"
+    rivals_per_candidate = F.col("steps_in_reach") / F.count("*").over(Window.partitionBy("old_code", "month")) - 1
+    weighed = candidates.withColumns(
+        {
+            "evidence": F.expr(f"{fit} * {clarity} * {timing} * {region}"),
+            "for_rivals": rivals_per_candidate * F.expr(timing) * _RIVAL_EVIDENCE,
+        }
+    )
+    per_closure = Window.partitionBy("old_code")
+    all_evidence = F.sum(F.col("evidence") + F.col("for_rivals")).over(per_closure) + _NO_MERGER_EVIDENCE
+    choice = F.row_number().over(per_closure.orderBy(F.desc("evidence"), "successor_code", "month"))
+    return weighed.withColumns({"choice": choice, "confidence": F.col("evidence") / all_evidence}).where("choice = 1")

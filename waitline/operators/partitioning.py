@@ -1,10 +1,17 @@
 """Placing rows where Spark's size estimates would mislead it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waitline.sources.scratch import materialize
 
+# Of narrow rows, such as a code and a few numbers; some tens of megabytes in memory.
+MAX_BROADCAST_ROWS = 500_000
+
+_SALTS = 32
+
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Hash the rows over all cores.
@@ -17,7 +24,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(max(shuffle_partitions, spark.sparkContext.defaultParallelism), *keys)
 
 
-def broadcast_if_small(summary: DataFrame, max_rows: int = 500_000) -> DataFrame:
+def broadcast_if_small(summary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Compute a summary of a large table, and mark it for broadcast if it has few enough rows.
 
     Spark takes an aggregate to be about as large as its input, and would shuffle the other side of
@@ -26,3 +33,16 @@ def broadcast_if_small(summary: DataFrame, max_rows: int = 500_000) -> DataFrame
     """
     summary = materialize(summary)
     return F.broadcast(summary) if summary.count() <= max_rows else summary
+
+
+def look_up(rows: DataFrame, table: DataFrame, key: str, scatter_by: Sequence[str]) -> DataFrame:
+    """Left-join a table that grows with the data to rows in which one key may be very frequent.
+
+    A table of few enough rows is broadcast. A larger one is copied once per salt, and each key's
+    rows are shared out among the copies by the columns ``scatter_by``.
+    """
+    if table.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), key, "left")
+    salted = rows.withColumn("salt", F.pmod(F.hash(*scatter_by), F.lit(_SALTS)))
+    copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    return salted.join(copies, [key, "salt"], "left").drop("salt")

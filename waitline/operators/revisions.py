@@ -29,9 +29,10 @@ def publication_window(
     )
 
 
-def in_files(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """The lines that came in one of the given files, whatever period they report."""
-    return lines.join(files.select("source_file"), "source_file", "left_semi").select(*lines.columns)
+def in_window(lines: DataFrame, window: DataFrame) -> DataFrame:
+    """The lines that came in the files of a :func:`publication_window`, whatever period they report."""
+    one_row_per_month = window.select("source_file")
+    return _in_files(lines, F.broadcast(one_row_per_month))
 
 
 def newest_issues(offers: DataFrame) -> DataFrame:
@@ -46,9 +47,9 @@ def newest_issues(offers: DataFrame) -> DataFrame:
 
 def window_coverage(window: DataFrame, held: DataFrame, offers: DataFrame) -> DataFrame:
     """For each month of a :func:`publication_window`: ``held``, ``on_offer`` or ``missing``."""
-    held_counts = in_files(held, window).groupBy("source_file").agg(F.count("*").alias("held_rows"))
+    held_counts = in_window(held, window).groupBy("source_file").agg(F.count("*").alias("held_rows"))
     offer_counts = (
-        in_files(offers, window)
+        in_window(offers, window)
         .groupBy("source_file", "issued_at")
         .agg(F.count_distinct("row_id").alias("lines"))
         .groupBy("source_file")
@@ -71,7 +72,7 @@ def revision_diff(held: DataFrame, offers: DataFrame) -> DataFrame:
     """
     held_files, offered_files = (lines.select("source_file").distinct() for lines in (held, offers))
     shared_files = broadcast_if_small(held_files.join(offered_files, "source_file"))
-    old, new = in_files(held, shared_files), newest_issues(in_files(offers, shared_files))
+    old, new = _in_files(held, shared_files), newest_issues(_in_files(offers, shared_files))
     both = old.selectExpr(*LINE_COLUMNS, "'old' AS side").unionByName(
         new.selectExpr(*LINE_COLUMNS, "'new' AS side")
     )
@@ -127,3 +128,7 @@ def merge_cells(cells: DataFrame, issued: DataFrame) -> DataFrame:
     )
     newest = (f"newest.{name}" for name in (*COUNTS, "issued_at"))
     return merged.select(*CELL, *newest, action.alias("action"))
+
+
+def _in_files(lines: DataFrame, files: DataFrame) -> DataFrame:
+    return lines.join(files, "source_file", "left_semi").select(*lines.columns)

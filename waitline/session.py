@@ -16,6 +16,13 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Returns compress to some 8 bytes a line, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": str(256 * 1024),
+    # A monthly run generates a few hundred classes; evicting one throws its compiled code away.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Stream state grows with the providers, so it is kept off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
