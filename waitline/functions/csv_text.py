@@ -2,16 +2,17 @@
 
 Spark's CSV source binds columns by position, pads or cuts odd records silently and replaces bad
 bytes, so it can neither align files by their own headers nor judge them. These patterns do the
-cutting in its place. Their quantifiers never backtrack, so time is linear in the text.
+cutting in its place. Their repeated groups are possessive, so time is linear in the text and no
+length overflows the stack.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+_INSIDE_QUOTES = r'(?:[^"]+|"")*+'
 
 # A quote opens a quoted field only at the start of a field. If never closed, it runs to the end.
-_RECORD = rf'(?:[^"\r\n]++|(?<![^,\n])"{_INSIDE_QUOTES}"?+|"|\r(?!\n))++'
+_RECORD = rf'(?:[^"\r\n]+|(?<![^,\n])"{_INSIDE_QUOTES}"?+|"|\r(?!\n))++'
 _BLANK_LINES = r"(?: *+\r?\n)*+(?! *+\z)"
 _NEXT_RECORD = rf"{_BLANK_LINES}({_RECORD})(?:\r?\n)?+"
 
@@ -40,7 +41,7 @@ def split_blocks(text: str, records_per_block: int) -> Column:
 
 def ends_in_open_quote(text: Column) -> Column:
     """Whether a quoted field of the CSV text is never closed."""
-    all_closed = rf'\A(?:[^"]++|(?<![^,\n])"{_INSIDE_QUOTES}"|(?<=[^,\n])")*+\z'
+    all_closed = rf'\A(?:[^"]+|(?<![^,\n])"{_INSIDE_QUOTES}"|(?<=[^,\n])")*+\z'
     return text.contains('"') & ~text.rlike(all_closed)
 
 
@@ -61,7 +62,7 @@ def _occurrences(text: Column, character: str) -> Column:
 
 
 def _quoted_fields(record: Column) -> Column:
-    field = F.lit(rf',((?:"{_INSIDE_QUOTES}"?+)?+[^,]*+)')
+    field = F.lit(rf',((?:"{_INSIDE_QUOTES}"?+)?+[^,]*)')
     return F.regexp_extract_all(F.concat(F.lit(","), record), field, 1)
 
 
@@ -69,4 +70,9 @@ def _unquote(field: Column) -> Column:
     parts = rf'(?s)\A"({_INSIDE_QUOTES})"(.*)'
     inside = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
     after = F.regexp_extract(field, parts, 2)
-    return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
+    between_quotes = F.substr(field, F.lit(2), F.length(field) - 2)
+    return (
+        F.when(~field.startswith('"'), field)
+        .when(~between_quotes.contains('"'), between_quotes)
+        .otherwise(F.concat(inside, after))
+    )

@@ -30,8 +30,6 @@ NULL_SPELLINGS = ("", "NA", "N/A", "n/a", "#N/A", "#NA", "<NA>", "NULL", "null",
 
 AUDIT_COLUMNS = ("file_path", "status", "byte_count", "record_count", "short_records")
 
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-
 
 def audit_files(blocks: DataFrame, records_per_block: int = RECORDS_PER_BLOCK) -> DataFrame:
     """One row per file: :data:`AUDIT_COLUMNS`, the ``header``, and the places of its records.
@@ -114,9 +112,9 @@ def extract_lines(
     def positions(headers: Column) -> Column:
         return F.transform(headers, lambda name: F.array_position("headers", name).cast("int") - 1)
 
-    def value_at(position: Column) -> Column:
-        value = F.get("fields", position)
-        return F.when(~value.isin(*NULL_SPELLINGS), value)
+    def value_at(position: str) -> str:
+        value = f"get(fields, {position})"
+        return f"if({value} IN {NULL_SPELLINGS}, NULL, {value})"
 
     # The hint joins on the blocks' own partitioning. Text compresses so well that Spark might
     # otherwise take the file contents for the small side and broadcast them.
@@ -130,12 +128,12 @@ def extract_lines(
         .where("block_place + position > header_place")
         .withColumn("fields", csv_text.split_fields("record"))
     )
-    extras = F.when(F.size("extra_at") > 0, F.map_from_arrays("extra_headers", F.transform("extra_at", value_at)))
-    return records.withColumns({"known": F.transform("known_at", value_at), "extra_columns": extras}).selectExpr(
+    extras = f"map_from_arrays(extra_headers, transform(extra_at, place -> {value_at('place')}))"
+    return records.selectExpr(
         "id_offset + block_place + position AS row_id",
-        *(f"known[{index}] AS {name}" for index, name in enumerate(HEADER_COLUMNS.values())),
+        *(f"{value_at(f'known_at[{index}]')} AS {name}" for index, name in enumerate(HEADER_COLUMNS.values())),
         "file_path AS source_file",
-        "extra_columns",
+        f"if(size(extra_at) > 0, {extras}, NULL) AS extra_columns",
     )
 
 
@@ -156,8 +154,7 @@ def _expected_headers() -> Column:
 
 def _with_headers(rows: DataFrame) -> DataFrame:
     """From ``header``: ``schema_version``, the ``headers`` in today's words, and ``extra_headers``."""
-    mark = F.lit(_BYTE_ORDER_MARK)
-    written = F.transform(csv_text.split_fields("header"), lambda name: strip_space(F.ltrim(name, mark)))
+    written = F.transform(csv_text.split_fields("header"), lambda name: strip_space(F.btrim(name, F.lit("\ufeff"))))
     version = F.coalesce(
         *(F.when(F.array_contains("headers", over_18), name) for name, (over_18, _) in HEADER_GENERATIONS.items()),
         F.lit(CURRENT_GENERATION),

@@ -10,6 +10,7 @@ an archive: a Parquet table of the three columns above, at a path that ends in `
 import re
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -51,7 +52,8 @@ def list_files(spark: SparkSession, landing: str) -> DataFrame:
         return whole_files(spark, landing).selectExpr("*", "bigint(length(content)) AS byte_count").drop("content")
     # Spark lists files of zero bytes, but leaves them out of every scan.
     scanned = _scan_folder(spark.read, spark, landing).drop("content")
-    listed = spark.createDataFrame(scanned.inputFiles(), "string").select(_relative(spark, landing, _decoded("value")))
+    urls = spark.createDataFrame(pa.table({"url": pa.array(scanned.inputFiles(), pa.string())}))
+    listed = urls.select(_relative(spark, landing, _decoded("url")))
     return listed.join(scanned, "file_path", "left").fillna({"byte_count": 0})
 
 
