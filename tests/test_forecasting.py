@@ -94,6 +94,22 @@ def test_a_planted_curve_is_recovered_and_continued(spark):
     assert (result.trend_upper - result.trend_lower)[result.is_future].sort_index().diff().dropna().gt(0).all()
 
 
+def test_a_dip_in_one_leap_year_is_not_taken_for_a_season(spark):
+    dipped = {n: 1000.0 - 150 * (date(2020, 3, 1) <= month(n) < date(2021, 3, 1)) for n in range(-9, 73)}
+    result = forecast(series_frame(spark, {"dipped": dipped})).toPandas().set_index("ds")
+    julys = result.multiplicative_terms[[date(year, 7, 1) for year in range(2020, 2025)]]
+    assert np.ptp(julys) < 0.005
+    assert result[["yearly", "winter_pressure"]].abs().max(axis=None) < 0.1
+
+
+def test_a_tighter_prior_gives_a_stiffer_trend(spark):
+    noise = np.random.default_rng(6).normal(1, 0.05, 72)
+    series = series_frame(spark, {"planted": {n: planted(n)[0] * noise[n] for n in range(72)}})
+    models = (replace(FORECAST_MODEL, changepoint_prior=prior) for prior in (1e-5, 0.05, 50))
+    bends = [sum(abs(bend.delta) for bend in fit_models(series, [], model).first().changepoints) for model in models]
+    assert bends[0] < 0.01 < bends[1] < bends[2]
+
+
 def test_changepoints_pay_off_where_the_trend_bends(spark):
     series = series_frame(spark, {"planted": {n: planted(n)[0] for n in range(72)}})
     scores = by_key(evaluation.accuracy(evaluation.backtest(series, ["name"]), ["variant"]), "variant")
