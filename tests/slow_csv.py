@@ -4,7 +4,7 @@ from waitline.operators.extracts import NULL_SPELLINGS
 from waitline.schemas import HEADER_COLUMNS
 
 
-def judge(path, content):
+def classify(path, content):
     """The status of a file and, if it loads, its records with the header first."""
     if "/" in path or not (path.startswith("RTT_") and path.endswith(".csv")):
         return "ignored", None
@@ -22,7 +22,7 @@ def judge(path, content):
 def audit(files):
     rows = []
     for path, content in files.items():
-        status, records = judge(path, content)
+        status, records = classify(path, content)
         counts = (len(records) - 1, sum(len(each) < len(records[0]) for each in records)) if records else (None, None)
         rows.append((path, status, len(content), *counts))
     return rows
@@ -42,7 +42,7 @@ def lines(files):
     """The raw lines of all loadable files, numbered by file name and position."""
     rows = []
     for path in sorted(files):
-        _, records = judge(path, files[path])
+        _, records = classify(path, files[path])
         names = headers(records[0])[1] if records else []
         for record in (records or [])[1:]:
             padded = record + [""] * len(names)

@@ -1,4 +1,4 @@
-"""Judging and loading CSV extracts. The broken files here are made up for the tests."""
+"""Validating and loading CSV extracts. The broken files here are made up for the tests."""
 
 import random
 
@@ -142,7 +142,7 @@ def test_supplied_files_are_audited_and_loaded_like_brute_force(spark, medium_di
 def test_supplied_headers_are_reported_like_brute_force(spark, medium_dir):
     expected = []
     for path, content in archived(medium_dir).items():
-        if records := slow_csv.judge(path, content)[1]:
+        if records := slow_csv.classify(path, content)[1]:
             version, names = slow_csv.headers(records[0])
             missing, extra = sorted(set(HEADER_COLUMNS) - set(names)), sorted(set(names) - set(HEADER_COLUMNS))
             expected.append((path, version, "|".join(missing), "|".join(extra), not missing))

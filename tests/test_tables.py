@@ -67,6 +67,14 @@ def test_a_rebuild_that_failed_while_writing_is_never_read(spark, tmp_path):
         table.read()
 
 
+def test_a_folder_of_someone_else_is_never_replaced(spark, tmp_path):
+    (tmp_path / "numbers").mkdir()
+    (tmp_path / "numbers" / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError):
+        StoredTable(spark, str(tmp_path), "numbers").overwrite(spark.range(3))
+    assert (tmp_path / "numbers" / "notes.txt").read_text() == "mine"
+
+
 def test_a_stream_cannot_append_to_a_table_that_is_laid_out_for_updates(spark, table):
     with pytest.raises(ValueError, match="partitioned by month"):
         table.put_batch(frame(spark, ROWS, SCHEMA), 0)

@@ -1,4 +1,4 @@
-"""Judging and reading monthly CSV extracts, given as :mod:`waitline.operators.blocks`.
+"""Validating and reading monthly CSV extracts, given as :mod:`waitline.operators.blocks`.
 
 Each file is matched to the schema by its own header, inside one Spark plan, however many
 different headers there are.

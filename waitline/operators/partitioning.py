@@ -1,8 +1,8 @@
-"""Placing rows where Spark's size estimates would mislead it."""
+"""Placing rows: spreading heavy work, broadcasting what is small, and salting hot keys."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waitline.sources.scratch import materialize
@@ -13,15 +13,20 @@ MAX_BROADCAST_ROWS = 500_000
 _SALTS = 32
 
 
+def salt_of(*columns: str) -> Column:
+    """A small number that shares a frequent key's rows out. A retried task draws the same ones."""
+    return F.pmod(F.xxhash64(*columns), F.lit(_SALTS))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Hash the rows over all cores.
+    """Hash the rows over all cores, or over the session's shuffle partitions if it was given more.
 
     Adaptive execution sizes tasks by bytes and would merge these into a few. Naming the number
     of partitions prevents that.
     """
     spark = rows.sparkSession
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(shuffle_partitions, spark.sparkContext.defaultParallelism), *keys)
+    chosen = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
+    return rows.repartition(max(chosen, spark.sparkContext.defaultParallelism), *keys)
 
 
 def broadcast_if_small(summary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -43,6 +48,6 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, scatter_by: Sequence[st
     """
     if table.count() <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(table), key, "left")
-    salted = rows.withColumn("salt", F.pmod(F.hash(*scatter_by), F.lit(_SALTS)))
+    salted = rows.withColumn("salt", salt_of(*scatter_by))
     copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
     return salted.join(copies, [key, "salt"], "left").drop("salt")

@@ -66,7 +66,7 @@ def trend_breaks(monthly: DataFrame, min_months: int = 24, margin: int = 6) -> D
 
     A bend at month c adds the hinge ``max(x - c, 0)`` to the straight line. What that gains
     follows from the line's residuals and five sums over the later months, so one running window
-    judges all candidates without refitting any. A candidate has ``margin`` reports on both sides.
+    weighs all candidates without refitting any. A candidate has ``margin`` reports on both sides.
     """
     provider = Window.partitionBy("provider_code")
     later = provider.orderBy(F.desc("month")).rowsBetween(Window.unboundedPreceding, -1)

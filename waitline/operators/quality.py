@@ -138,7 +138,7 @@ def suppression_bounds(raw: DataFrame, standard: Standard = STANDARD) -> DataFra
 
 
 def code_list_check(processed: DataFrame, specialty_codes: DataFrame) -> DataFrame:
-    """Every reported pair of specialty code and name, judged against the official list."""
+    """Every reported pair of specialty code and name, checked against the official list."""
     pairs = processed.groupBy("specialty_code", "specialty_name").agg(
         F.count("*").alias("row_count"),
         F.count_distinct("provider_code").alias("provider_count"),

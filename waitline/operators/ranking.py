@@ -11,22 +11,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waitline.functions.numbers import nan_as_null
-from waitline.operators.partitioning import broadcast_if_small
+from waitline.operators.partitioning import broadcast_if_small, salt_of
 from waitline.sources.scratch import materialize
 
 # A value range is about 1/64 of its values' size wide, so doubles have under 100,000 ranges.
 _RANGES_PER_LOG_UNIT = 64
-_TIE_SALTS = 32
 
 _SEARCH_STEPS = 8
 _SKETCH_ACCURACY = 500
 
 
 def with_percentiles(
-    rows: DataFrame,
-    keys: Sequence[str],
-    measures: Mapping[str, Column],
-    within: Sequence[str] = (),
+    rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Column], within: Sequence[str] = ()
 ) -> DataFrame:
     """Add each measure's exact percentile among the rows that share the ``within`` columns.
 
@@ -37,74 +33,33 @@ def with_percentiles(
     Only distinct values are sorted. Ties are salted, so a value that most rows share, such as
     zero growth, is spread over many tasks when the ranks are joined back.
     """
-    identity = [*keys, *within]
-    population = [*within, "measure"]
+    identity, population = [*keys, *within], [*within, "measure"]
     values = rows.select(
         *identity,
-        F.pmod(F.xxhash64(*keys), F.lit(_TIE_SALTS)).alias("salt"),
+        salt_of(*keys).alias("salt"),
         F.posexplode(F.array(*map(nan_as_null, measures.values()))).alias("measure", "value"),
     ).where("value IS NOT NULL")
-
-    value_range = f"floor(signum(value) * log1p(abs(value)) * {_RANGES_PER_LOG_UNIT})"
-    histogram = (
-        values.groupBy(*population, "value", "salt")
-        .agg(F.count("*").alias("n"))
-        .withColumn("value_range", F.expr(value_range))
-    )
-    whole = Window.partitionBy(*population)
-    ranges = (
-        histogram.groupBy(*population, "value_range")
-        .agg(F.sum("n").alias("n"))
-        .select(
-            *population,
-            "value_range",
-            (F.sum("n").over(whole.orderBy("value_range")) - F.col("n")).alias("before_range"),
-            F.sum("n").over(whole).alias("population_size"),
-        )
-    )
-    in_range = Window.partitionBy(*population, "value_range").orderBy("value")
-    percentiles = (
-        histogram.withColumns(
-            {
-                "up_to_value": F.sum("n").over(in_range),
-                "ties": F.sum("n").over(in_range.rangeBetween(0, 0)),
-            }
-        )
-        .join(ranges, [*population, "value_range"])
-        .selectExpr(
-            *population,
-            "value",
-            "salt",
-            "(before_range + up_to_value - (ties - 1) / 2) / population_size AS percentile",
-        )
-    )
-    per_row = (
-        values.join(percentiles, [*population, "value", "salt"])
-        .groupBy(*identity)
-        .agg(
-            *(
-                F.expr(f"max(if(measure = {index}, percentile, NULL))").alias(name)
-                for index, name in enumerate(measures)
-            )
-        )
+    # Both sides grow with the rows, by more than Spark estimates after an explode.
+    ranked = values.join(_percentile_per_value(values, population).hint("merge"), [*population, "value", "salt"])
+    per_row = ranked.groupBy(*identity).agg(
+        *(F.expr(f"max(if(measure = {index}, percentile, NULL))").alias(name) for index, name in enumerate(measures))
     )
     return rows.join(per_row, identity, "left")
 
 
-def with_estimated_percentiles(
-    rows: DataFrame, measures: Mapping[str, Column], within: Sequence[str]
-) -> DataFrame:
-    """Like :func:`with_percentiles` to within 0.005, without sorting the rows.
+def with_estimated_percentiles(rows: DataFrame, measures: Mapping[str, Column], within: Sequence[str]) -> DataFrame:
+    """Like :func:`with_percentiles` to within 0.005, without sorting or shuffling the rows.
 
     A mergeable quantile sketch gives 255 cut points per population and measure, and each row
-    finds its place among them by binary search. Equal values get equal percentiles, and a
-    greater value never gets a smaller one.
+    finds its slot among them by binary search. Equal values get equal percentiles, and a greater
+    value never gets a smaller one.
     """
     slots = 2**_SEARCH_STEPS
     quantiles = F.expr(f"array({', '.join(f'{slot / slots}D' for slot in range(1, slots))})")
 
     def per_measure(column: str, sql: str) -> dict[str, Column]:
-        return {column.format(m=name): F.expr(sql.format(m=name)) for name in measures}
+        """One column per measure, with the measure's name in place of every @."""
+        return {column.replace("@", name): F.expr(sql.replace("@", name)) for name in measures}
 
     rows = rows.withColumns({name: nan_as_null(value) for name, value in measures.items()})
     sketches = (
@@ -113,25 +68,22 @@ def with_estimated_percentiles(
             *(F.percentile_approx(name, quantiles, _SKETCH_ACCURACY).alias(f"{name}_cuts") for name in measures),
             *(F.count(name).alias(f"{name}_size") for name in measures),
         )
-        .withColumns(per_measure("{m}_below", "transform({m}_cuts, cut -> array_position({m}_cuts, cut) - 1)"))
+        .withColumns(per_measure("@_first_equal", "transform(@_cuts, cut -> array_position(@_cuts, cut) - 1)"))
     )
     placed = rows.join(broadcast_if_small(sketches, max_rows=1_000), list(within))
-    placed = placed.withColumns(per_measure("{m}_slot", "0"))
+    placed = placed.withColumns(per_measure("@_slot", "0"))
     for step in (2**power for power in reversed(range(_SEARCH_STEPS))):
-        search = f"if(get({{m}}_cuts, {{m}}_slot | {step - 1}) <= {{m}}, {{m}}_slot | {step}, {{m}}_slot)"
-        placed = placed.withColumns(per_measure("{m}_slot", search))
+        search = f"if(get(@_cuts, @_slot | {step - 1}) <= @, @_slot | {step}, @_slot)"
+        placed = placed.withColumns(per_measure("@_slot", search))
 
     # A value that equals a run of cut points ranks in the middle of the run.
-    first_slot = "if(get({m}_cuts, {m}_slot - 1) = {m}, get({m}_below, {m}_slot - 1), {m}_slot)"
-    estimate = f"least(({first_slot} + {{m}}_slot + 1D) / {2 * slots} + 0.5D / {{m}}_size, 1)"
-    return placed.withColumns(per_measure("{m}", f"if({{m}} IS NULL, NULL, {estimate})")).select(*rows.columns)
+    first_slot = "if(get(@_cuts, @_slot - 1) = @, get(@_first_equal, @_slot - 1), @_slot)"
+    estimate = f"least(({first_slot} + @_slot + 1D) / {2 * slots} + 0.5D / @_size, 1)"
+    return placed.withColumns(per_measure("@", f"if(@ IS NULL, NULL, {estimate})")).select(*rows.columns)
 
 
 def with_running_totals(
-    rows: DataFrame,
-    order: Sequence[Column],
-    totals: Mapping[str, Column],
-    within: Sequence[str] = (),
+    rows: DataFrame, order: Sequence[Column], totals: Mapping[str, Column], within: Sequence[str] = ()
 ) -> DataFrame:
     """Add each total's sum up to and including the row, and as ``<name>_overall`` its full sum.
 
@@ -139,23 +91,41 @@ def with_running_totals(
     picks the ranges from a sample, so they are even whatever the values are. They are
     checkpointed because a recomputation could draw another sample.
     """
-    ranged = materialize(
-        rows.repartitionByRange(*within, *order).withColumn("order_range", F.spark_partition_id())
+    ranged = materialize(rows.repartitionByRange(*within, *order).withColumn("range", F.spark_partition_id()))
+    so_far = Window.partitionBy(*within, "range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    running = {name: F.col(f"{name}_before") + F.sum(value).over(so_far) for name, value in totals.items()}
+    return (
+        ranged.join(_range_offsets(ranged, within, totals), [*within, "range"])
+        .withColumns(running)
+        .drop("range", *(f"{name}_before" for name in totals))
     )
-    range_key = [*within, "order_range"]
-    whole = Window.partitionBy(*within)
-    offsets = (
-        ranged.groupBy(*range_key)
-        .agg(*(F.sum(value).alias(name) for name, value in totals.items()))
-        .select(
-            *range_key,
-            *(
-                (F.sum(name).over(whole.orderBy("order_range")) - F.col(name)).alias(name)
-                for name in totals
-            ),
-            *(F.sum(name).over(whole).alias(f"{name}_overall") for name in totals),
+
+
+def _percentile_per_value(values: DataFrame, population: Sequence[str]) -> DataFrame:
+    """The ``percentile`` of each distinct ``value`` and ``salt`` in each population."""
+    ranged = values.withColumn("range", F.expr(f"floor(signum(value) * log1p(abs(value)) * {_RANGES_PER_LOG_UNIT})"))
+    in_range = Window.partitionBy(*population, "range").orderBy("value")
+    return (
+        ranged.groupBy(*population, "range", "value", "salt")
+        .count()
+        .withColumns({"up_to": F.sum("count").over(in_range), "ties": F.sum("count").over(in_range.rangeBetween(0, 0))})
+        .join(_range_offsets(ranged, population, {"values": F.lit(1)}), [*population, "range"])
+        .selectExpr(
+            *population, "value", "salt", "(values_before + up_to - (ties - 1) / 2) / values_overall AS percentile"
         )
     )
-    in_range = Window.partitionBy(*range_key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running = {name: F.col(name) + F.sum(value).over(in_range) for name, value in totals.items()}
-    return ranged.join(offsets, range_key).withColumns(running).drop("order_range")
+
+
+def _range_offsets(ranged: DataFrame, within: Sequence[str], totals: Mapping[str, Column]) -> DataFrame:
+    """Per ``range``, each total's sum ``_before`` it and ``_overall``.
+
+    The hint makes the join back reuse the rows' partitioning by range.
+    """
+    all_ranges = Window.partitionBy(*within)
+    per_range = ranged.groupBy(*within, "range").agg(*(F.sum(value).alias(name) for name, value in totals.items()))
+    return per_range.select(
+        *within,
+        "range",
+        *((F.sum(name).over(all_ranges.orderBy("range")) - F.col(name)).alias(f"{name}_before") for name in totals),
+        *(F.sum(name).over(all_ranges).alias(f"{name}_overall") for name in totals),
+    ).hint("shuffle_hash")

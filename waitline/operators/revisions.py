@@ -111,7 +111,7 @@ def issued_cells(offers: DataFrame) -> DataFrame:
 def merge_cells(cells: DataFrame, issued: DataFrame) -> DataFrame:
     """Let the newest issue of each cell win; cells that no issue mentions stay.
 
-    The winner is a maximum, so merging issues again or in another order changes nothing.
+    The winner is a maximum, so merging whole issues again or in another order changes nothing.
     """
     merged = (
         cells.unionByName(issued)

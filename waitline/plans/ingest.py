@@ -49,7 +49,7 @@ def with_odd_sized_files(blocks: DataFrame, folder: str, listing: DataFrame) ->
 
 
 def audit_landing(warehouse: Warehouse, landing: str) -> DataFrame:
-    """Judge every file without loading any; store ``file_audit`` and ``rejected_files``."""
+    """Check every file without loading any; store ``file_audit`` and ``rejected_files``."""
     return _store_audit(warehouse, landing_blocks(warehouse.spark, landing))
 
 

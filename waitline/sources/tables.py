@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from waitline.sources.storage import exists, read_note, write_note
+from waitline.sources.storage import exists, read_note, write_bytes, write_note
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -49,10 +49,12 @@ class StoredTable:
     def create_if_absent(self, schema: StructType) -> None:
         """Start an empty table, unless anything at all lies at its path."""
         if not exists(self.spark, self.path):
+            self._claim_folder()
             self._note_layout(schema, self.partition_by)
 
     def overwrite(self, rows: DataFrame) -> "StoredTable":
         """Replace the whole table. The layout is noted last, and marks the table as complete."""
+        self._claim_folder()
         self._write(rows, "static")
         self._note_layout(rows.schema, self.partition_by)
         self._refresh_view()
@@ -105,6 +107,7 @@ class StoredTable:
         A table that is appended to is partitioned by batch, and cannot also be updated.
         """
         if not self.is_ready():
+            self._claim_folder()
             self._note_layout(rows.schema, "batch_id")
         self._require_layout("batch_id")
         folder = f"{self.path}/batch_id={batch_id}"
@@ -146,6 +149,14 @@ class StoredTable:
     def _folder(self, partition: str) -> str:
         return f"{self.path}/{self.partition_by}={partition}"
 
+    def _claim_folder(self) -> None:
+        """Mark the folder as this table's before the first write, so no one else's files are replaced."""
+        claim = f"{self.root}/_tables/{self.name}"
+        if not exists(self.spark, claim):
+            if exists(self.spark, self.path):
+                raise FileExistsError(f"{self.path} was not written by these jobs, and will not be replaced.")
+            write_bytes(self.spark, claim, b"")
+
     def _note_layout(self, schema: StructType, partition_by: str | None) -> None:
         write_note(self.spark, self._layout_note, {"schema": schema.jsonValue(), "partition_by": partition_by})
 

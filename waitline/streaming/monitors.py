@@ -73,13 +73,13 @@ def start_growth_alerts(
 
     def store(changed: DataFrame, _: int) -> None:
         key = ["provider_code", "month"]
-        judged = (
+        explained = (
             changed.withColumn("growth_pct", growth_percent("total_waiting", "previous_waiting"))
             .join(merger_months, key, "left")
             .fillna({"merger_in_month": False})
         )
         is_alert = f"total_waiting * 100 >= previous_waiting * {100 + min_rise_pct}"
-        warehouse.table("growth_alerts").upsert(judged, key, keep=is_alert)
+        warehouse.table("growth_alerts").upsert(explained, key, keep=is_alert)
 
     return start(comparisons, warehouse, "growth_alerts", store, "update", every)
 

@@ -1,7 +1,8 @@
 """Starting streams, and replaying stored history through them."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,13 +35,14 @@ def start(
             batch.unpersist()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
+    writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", warehouse.progress_path(name))
         .foreachBatch(store if output_mode == "append" else store_cached)
         .trigger(**trigger)
-        .start()
     )
+    with _state_sized_to_the_cluster(stream.sparkSession):
+        return writer.start()
 
 
 def replay_table(
@@ -64,6 +66,24 @@ def replay_table(
     return watch_input(spark, feed, table, math.ceil(file_count / batches))
 
 
+@contextmanager
+def _state_sized_to_the_cluster(spark: SparkSession) -> Iterator[None]:
+    """Give a new stream one state partition per core, unless the session has chosen a number.
+
+    A stream keeps for life the number that it starts with, and Spark's default of 200 suits
+    neither one machine nor a large cluster.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    is_unset = spark.conf.get(setting, None) is None
+    if is_unset:
+        spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(setting)
+
+
 def _write_in_waves(rows: DataFrame, feed: str, arrival: str, waves: int) -> None:
     """Write about equal shares of the rows one after the other; a stream takes older files first."""
     time = F.unix_micros(F.col(arrival).cast("timestamp"))
