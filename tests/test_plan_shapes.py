@@ -3,9 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, line, month, plain_result, raw_frame
+from tests.helpers import assert_same_rows, frame, line, month, plain_result, raw_frame
 from waitline.operators import cleaning, kpi_views
+from waitline.operators.blocks import blocks_of_files
+from waitline.operators.extracts import audit_files, extract_lines
+from waitline.operators.snapshot import with_backlog_growth
 from waitline.queries import mergers, performance, risk
 from waitline.sources.inputs import read_input
 
@@ -14,6 +18,14 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.fixture
+def uncoalesced(spark):
+    """A session that keeps small partitions apart, as they would be on a large table."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
 def test_processing_is_one_stage_that_parses_each_period_once(spark, small_dir):
     tables = (read_input(spark, small_dir, name) for name in ("rtt_raw", "provider_mergers"))
     plan = plan_of(cleaning.process(*tables).where("period_date > DATE '2020-01-01'"))
@@ -43,6 +55,30 @@ def test_the_snapshot_drops_old_lines_before_the_shuffle(spark, small_dir):
     assert "WindowGroupLimit" in below_the_first_shuffle
 
 
+def largest_task_share(rows):
+    """The share of the result that the busiest task of the last stage produces."""
+    sizes = rows.select(F.spark_partition_id().alias("task"), F.hash("*")).toPandas().task.value_counts()
+    return sizes.max() / sizes.sum()
+
+
+def test_growth_within_one_huge_cell_is_shared_between_tasks(uncoalesced):
+    lines = uncoalesced.range(200_000, numPartitions=1).selectExpr(
+        "id AS row_id",
+        "'HOT' AS provider_code",
+        "'100' AS specialty_code",
+        "DATE '2024-01-01' AS period_date",
+        "id + 1 AS total_waiting",
+    )
+    assert largest_task_share(with_backlog_growth(lines, block_bits=10)) < 0.25
+
+
+def test_one_huge_file_is_parsed_by_many_tasks(uncoalesced):
+    content = ("Period,Total Waiting\n" + "May 2023,5\n" * 20_000).encode()
+    blocks = blocks_of_files(frame(uncoalesced, [("RTT_huge.csv", content)], "file_path string, content binary"), 100)
+    lines = extract_lines(blocks, audit_files(blocks, 100), records_per_block=100)
+    assert largest_task_share(lines.drop("extra_columns")) < 0.25
+
+
 def test_latest_period_views_read_one_partition_of_the_stored_table(spark, warehouse):
     processed = cleaning.process(raw_frame(spark, [line(period=month(n)) for n in range(3)]))
     stored = warehouse.table("rtt_processed").overwrite(processed).read()

@@ -1,6 +1,6 @@
 """Seasons, outliers and bends in waiting lists.
 
-Every window here spans the months of one provider or service, so the calendar bounds it.
+Every window here has at most one row per month, so the calendar bounds it.
 ``monthly`` is :func:`waitline.operators.rollups.provider_monthly`.
 """
 
@@ -71,29 +71,12 @@ def trend_breaks(monthly: DataFrame, min_months: int = 24, margin: int = 6) -> D
     provider = Window.partitionBy("provider_code")
     later = provider.orderBy(F.desc("month")).rowsBetween(Window.unboundedPreceding, -1)
 
-    def summed(window: WindowSpec, **terms: str) -> dict[str, Column]:
-        return {name: F.sum(F.expr(term)).over(window) for name, term in terms.items()}
-
     def rmse(error: str) -> str:
         return f"if(sqrt({error} / n_months) < largest * 1e-6, 0, sqrt({error} / n_months))"
 
-    number = month_number("month")
-    line = (
-        monthly.select(
-            "provider_code",
-            "month",
-            F.count("*").over(provider).alias("n_months"),
-            F.max("total_waiting").over(provider).alias("largest"),
-            (number - F.avg(number).over(provider)).alias("x"),
-            (F.col("total_waiting") - F.avg("total_waiting").over(provider)).alias("y"),
-        )
-        .where(F.col("n_months") >= min_months)
-        .withColumns(summed(provider, xx="x * x", xy="x * y"))
-        .selectExpr("*", "xy / xx AS slope", "y - xy / xx * x AS r")
-        .withColumns(summed(provider, line_error="r * r"))
-    )
     candidates = (
-        line.withColumns(summed(later, n_later="1", x_later="x", xx_later="x * x", r_later="r", xr_later="x * r"))
+        _straight_lines(monthly, min_months)
+        .withColumns(_summed(later, n_later="1", x_later="x", xx_later="x * x", r_later="r", xr_later="x * r"))
         .where(f"n_later >= {margin} AND n_months - n_later > {margin}")
         .selectExpr(
             "*",
@@ -167,6 +150,30 @@ def shared_breaks(monthly: DataFrame, span: int = 3, min_agreement_pct: float =
     )
 
 
+def _straight_lines(monthly: DataFrame, min_months: int) -> DataFrame:
+    """Each provider's least-squares ``slope`` and ``line_error``, with centred time ``x`` and residual ``r``."""
+    provider = Window.partitionBy("provider_code")
+    number = month_number("month")
+    return (
+        monthly.select(
+            "provider_code",
+            "month",
+            F.count("*").over(provider).alias("n_months"),
+            F.max("total_waiting").over(provider).alias("largest"),
+            (number - F.avg(number).over(provider)).alias("x"),
+            (F.col("total_waiting") - F.avg("total_waiting").over(provider)).alias("y"),
+        )
+        .where(F.col("n_months") >= min_months)
+        .withColumns(_summed(provider, xx="x * x", xy="x * y"))
+        .selectExpr("*", "xy / xx AS slope", "y - xy / xx * x AS r")
+        .withColumns(_summed(provider, line_error="r * r"))
+    )
+
+
+def _summed(window: WindowSpec, **terms: str) -> dict[str, Column]:
+    return {name: F.sum(F.expr(term)).over(window) for name, term in terms.items()}
+
+
 def _growth_beyond_season(monthly: DataFrame) -> DataFrame:
     """Each provider's monthly log ``growth``, less what is usual at that time of year.
 
