@@ -3,14 +3,16 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import by_key, frame, month, plain_frame, tuples
 from waitline.operators.merger_search import unrecorded_mergers
 from waitline.operators.mergers import final_successors
 from waitline.operators.patterns import shared_breaks
+from waitline.operators.rollups import monthly_totals
 from waitline.queries import forecasts, mergers
-from waitline.queries.common import provider_months
-from waitline.schemas import INPUT_SCHEMAS
+from waitline.queries.common import processed_lines
+from waitline.schemas import INPUT_SCHEMAS, SERVICE
 from waitline.settings import PANDEMIC_CHANGEPOINTS
 from waitline.sources.inputs import read_input
 
@@ -74,29 +76,36 @@ def test_planted_mergers_are_found_among_decoys(spark):
     lists |= {"BIG": history(5000, 9000, 12)}
     lists |= {"KNOWN": history(700, -700, 20), "KNOWN HEIR": history(900, 700, 20), "CLOSED": history(700, -700, 20)}
     lists |= {"UNLISTED": history(300, -300, 25), "UNLISTED HEIR": history(400, 300, 25), "LATE": history(50, -50, 35)}
+    lists |= {"STRAY": 2000 * (n == 15), "NARROW/1": history(200, 300, 25), "NARROW/2": history(200)}
     recorded = frame(spark, [("KNOWN", "KNOWN HEIR", month(20))], INPUT_SCHEMAS["provider_mergers"])
     regions = {"GONE": "Q1", "HEIR": "Q1", "SPIKE": "Q1", "LATER": "Q1", "BIG": "Q1", "FAR": "Q2"}
     records = [{"record_id": k, "provider_code": code, "region_code": regions[code]} for k, code in enumerate(regions)]
     directory = frame(spark, records, INPUT_SCHEMAS["provider_directory"])
 
-    found = unrecorded_mergers(monthly_frame(spark, lists), recorded, directory)
-    assert tuples(found, "old_code", "successor_code", "effective_date", "same_region") == [
-        ("GONE", "HEIR", month(12), True),
-        ("UNLISTED", "UNLISTED HEIR", month(25), False),
+    services = monthly_frame(spark, lists).withColumns(
+        {"specialty_code": F.col("provider_code"), "provider_code": F.substring_index("provider_code", "/", 1)}
+    )
+    found = unrecorded_mergers(services, recorded, directory)
+    assert tuples(found, "old_code", "verdict", "successor_code", "effective_date", "same_region") == [
+        ("CLOSED", "no_candidate", None, None, None),
+        ("GONE", "likely_merger", "HEIR", month(12), True),
+        ("UNLISTED", "likely_merger", "UNLISTED HEIR", month(25), False),
     ]
 
 
 def test_recorded_mergers_are_found_again_when_the_map_is_withheld(spark, medium_dir):
     recorded = read_input(spark, medium_dir, "provider_mergers")
     directory = read_input(spark, medium_dir, "provider_directory")
-    found = unrecorded_mergers(provider_months(spark, medium_dir), recorded.limit(0), directory).toPandas()
-    checked = pd.merge(found, recorded.toPandas(), on="old_code", suffixes=("", "_recorded"))
+    services = monthly_totals(processed_lines(spark, medium_dir), *SERVICE)
+    found = unrecorded_mergers(services, recorded.limit(0), directory).toPandas()
+    likely = found[found.verdict == "likely_merger"]
+    checked = pd.merge(likely, recorded.toPandas(), on="old_code", suffixes=("", "_recorded"))
     assert len(checked) >= recorded.count() / 4
     assert (checked.successor_code == checked.successor_code_recorded).mean() >= 0.8
-    assert found.confidence.between(0, 1).all()
+    assert found.confidence.dropna().between(0, 1).all()
 
-    suggested = by_key(mergers.unrecorded_merger_detection(spark, medium_dir), "old_code")
-    assert suggested and not suggested.keys() & by_key(recorded, "old_code").keys()
+    unexplained = by_key(mergers.unrecorded_merger_detection(spark, medium_dir), "old_code")
+    assert unexplained and not unexplained.keys() & by_key(recorded, "old_code").keys()
 
 
 def test_long_chains_resolve_and_long_loops_end(spark):

@@ -62,7 +62,7 @@ def largest_task_share(rows):
 
 
 def test_growth_within_one_huge_cell_is_shared_between_tasks(uncoalesced):
-    lines = uncoalesced.range(200_000, numPartitions=1).selectExpr(
+    lines = uncoalesced.range(200_000, numPartitions=2).selectExpr(
         "id AS row_id",
         "'HOT' AS provider_code",
         "'100' AS specialty_code",

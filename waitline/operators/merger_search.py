@@ -5,10 +5,11 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waitline.functions.numbers import coarse_median
+from waitline.functions.numbers import coarse_median, sums
 from waitline.operators.directory import with_directory_record
 from waitline.operators.patterns import MAD_IN_SIGMAS
 from waitline.operators.rollups import greatest_of
+from waitline.schemas import SERVICE
 from waitline.sources.scratch import materialize
 
 # A level is the median of this many reports, so that one doubled or partial return is ignored.
@@ -21,12 +22,13 @@ _HANDOVER_NOISE = 0.05
 _CONVINCING_STEP_Z = 8.0
 _SAME_REGION_FACTOR = 2.0
 _OVERLAP_FACTOR = 0.2
+_NARROW_STEP_FACTOR = 0.02
 _RIVAL_EVIDENCE = 1.0
 _NO_MERGER_EVIDENCE = 0.3
 
 
 def unrecorded_mergers(
-    monthly: DataFrame,
+    services: DataFrame,
     mergers: DataFrame,
     directory: DataFrame,
     min_silent_months: int = 3,
@@ -35,21 +37,26 @@ def unrecorded_mergers(
     size_tolerance: float = 1.5,
     min_confidence: float = 0.4,
 ) -> DataFrame:
-    """For providers that fell silent without a merger record, the likely successor and the evidence.
+    """Every provider that fell silent without a merger record, with its likeliest successor, if any.
+
+    ``services`` has the ``total_waiting`` of each provider, specialty and month.
 
     A successor's list takes a lasting step up that no recorded merger explains, within a factor of
     ``size_tolerance`` of the list that vanished. The step follows the last return, or comes up to
     ``max_overlap_months`` earlier, as retired codes often report a little longer.
 
     The steps nearest in size compete. Each is weighed by how well its size fits given both lists'
-    usual noise; it counts more the clearer it is and in the same region, and less with an overlap.
-    All other steps within the tolerance are counted as rivals. ``confidence`` is the winner's share
-    of the evidence for every step and for a plain closure. A step goes to one closure only.
+    usual noise. It counts more the clearer it is and in the same region, and less with an overlap
+    or if most of the successor's specialties do not show it. All other steps within the tolerance
+    are counted as rivals. ``confidence`` is the winner's share of the evidence for every step and
+    for a plain closure. The ``verdict`` is ``likely_merger`` from ``min_confidence`` on, unless the
+    step suits another closure better; otherwise it is ``doubtful``, or ``no_candidate``.
     """
-    levels = materialize(_levels(monthly))
+    levels = materialize(_levels(services))
     last_reports = levels.where(
         (F.add_months("last_month", min_silent_months) <= greatest_of(levels))
         & (F.add_months("month", max_overlap_months) >= F.col("last_month"))
+        & F.col("is_established")
     )
     recorded = mergers.where("old_code <> successor_code")
     closures = last_reports.join(recorded, F.expr("provider_code = old_code"), "left_anti").selectExpr(
@@ -60,16 +67,18 @@ def unrecorded_mergers(
         with_directory_record(closures, directory), with_directory_record(steps, directory), math.log(size_tolerance)
     )
     per_step = Window.partitionBy("successor_code", "month").orderBy(F.desc("evidence"), "old_code")
+    is_likely = (F.row_number().over(per_step) == 1) & (F.col("confidence") >= min_confidence)
+    best = _best_per_closure(candidates).withColumn("verdict", F.when(is_likely, "likely_merger").otherwise("doubtful"))
     return (
-        _best_per_closure(candidates)
-        .where(F.col("confidence") >= min_confidence)
-        .withColumn("claim", F.row_number().over(per_step))
-        .where("claim = 1")
+        closures.where("month = last_month")
+        .selectExpr("provider_code AS old_code", "month AS last_reported_month")
+        .join(best, "old_code", "left")
         .selectExpr(
             "old_code",
+            "last_reported_month",
+            "nvl(verdict, 'no_candidate') AS verdict",
             "successor_code",
             "add_months(month, 1) AS effective_date",
-            "last_month AS last_reported_month",
             "bigint(rint(vanished)) AS vanished_waiting",
             "bigint(rint(step)) AS successor_step",
             "step / vanished AS size_ratio",
@@ -80,7 +89,7 @@ def unrecorded_mergers(
     )
 
 
-def _levels(monthly: DataFrame) -> DataFrame:
+def _levels(services: DataFrame) -> DataFrame:
     """Per report: the list's ``level`` up to it, and the ``step`` from there to the next reports.
 
     The growth that all providers share in a month, from seasons and shocks, is taken out first.
@@ -89,9 +98,7 @@ def _levels(monthly: DataFrame) -> DataFrame:
     """
     provider = Window.partitionBy("provider_code")
     in_order = provider.orderBy("month")
-    logged = F.log("total_waiting")
-    change = logged - F.lag(logged).over(in_order)
-    changes = materialize(monthly.select("provider_code", "month", logged.alias("logged"), change.alias("change")))
+    changes = materialize(_log_changes(services))
     one_row_per_month = (
         changes.groupBy("month")
         .agg(F.coalesce(coarse_median("change"), F.lit(0.0)).alias("usual"))
@@ -107,6 +114,7 @@ def _levels(monthly: DataFrame) -> DataFrame:
         F.lead("month").over(in_order).alias("next_month"),
         F.max("month").over(provider).alias("last_month"),
         (F.lead(own).over(in_order) - own).alias("next_change"),
+        F.lead(F.col("service_change") - F.col("usual")).over(in_order).alias("next_service_change"),
         F.sort_array(F.collect_list(own).over(before)).alias("earlier"),
         F.get(F.sort_array(F.collect_list(own).over(after), asc=False), 1).alias("after"),
         (F.median(F.abs(F.col("change") - F.col("usual"))).over(provider) / MAD_IN_SIGMAS).alias("noise"),
@@ -117,9 +125,25 @@ def _levels(monthly: DataFrame) -> DataFrame:
         "next_month",
         "last_month",
         f"greatest(noise, {_SMALLEST_NOISE}D) AS noise",
+        f"size(earlier) = {_REPORTS_PER_LEVEL} AS is_established",
         "exp(before + tide) AS level",
-        f"""CASE WHEN size(earlier) = {_REPORTS_PER_LEVEL} AND next_change > (after - before) / 2
-                 THEN exp(after + tide) - exp(before + tide) END AS step""",
+        "if(next_change > (after - before) / 2, exp(after + tide) - exp(before + tide), NULL) AS step",
+        "nvl(next_service_change > (after - before) / 2, false) AS is_broad",
+    )
+
+
+def _log_changes(services: DataFrame) -> DataFrame:
+    """Per provider and month: the ``logged`` list, its ``change``, and its median specialty's change."""
+    logged = F.log("total_waiting")
+
+    def change(*keys: str) -> Column:
+        return logged - F.lag(logged).over(Window.partitionBy(*keys).orderBy("month"))
+
+    return (
+        services.withColumn("change", change(*SERVICE))
+        .groupBy("provider_code", "month")
+        .agg(*sums("total_waiting"), F.percentile_approx("change", 0.5).alias("service_change"))
+        .withColumns({"logged": logged, "change": change("provider_code")})
     )
 
 
@@ -141,13 +165,14 @@ def _unexplained_steps(levels: DataFrame, recorded: DataFrame) -> DataFrame:
         on_the_eve(handed_over, "successor_code").groupBy("provider_code", "month").agg(F.sum("lists").alias("known"))
     )
     return (
-        levels.where("step > 0")
+        levels.where("is_established AND step > 0")
         .join(explained, ["provider_code", "month"], "left")
         .fillna({"known": 0})
         .where("step > known")
         .selectExpr(
             "provider_code",
             "month",
+            "is_broad",
             "step - known AS size",
             f"(step - known) / hypot(noise * (level + known), {_HANDOVER_NOISE} * known) AS step_z",
         )
@@ -164,7 +189,7 @@ def _nearest_steps(closures: DataFrame, steps: DataFrame, tolerance: float) -> D
     cuts hide no step.
     """
     band = F.floor(F.log("size") / tolerance)
-    offer = F.struct("provider_code", "region_code", "size", "step_z", "noise")
+    offer = F.struct("provider_code", "region_code", "size", "step_z", "is_broad", "noise")
     placed = closures.withColumn("band", F.explode(F.sequence(band - 1, band + 1))).unionByName(
         steps.withColumns({"band": band, "offer": offer}), allowMissingColumns=True
     )
@@ -194,6 +219,7 @@ def _nearest_steps(closures: DataFrame, steps: DataFrame, tolerance: float) -> D
             "size AS vanished",
             "found.size AS step",
             "found.step_z",
+            "found.is_broad",
             "steps_in_reach",
             "nvl(found.region_code = region_code, false) AS same_region",
             f"hypot(hypot(noise, found.noise), {_HANDOVER_NOISE}) AS spread",
@@ -205,7 +231,7 @@ def _nearest_steps(closures: DataFrame, steps: DataFrame, tolerance: float) -> D
 def _best_per_closure(candidates: DataFrame) -> DataFrame:
     """Each closure's candidate with the most ``evidence``, and its share of all as ``confidence``."""
     fit = "exp(-pow(ln(step / vanished) / spread, 2) / 2) / spread"
-    clarity = f"1 / (1 + pow({_CONVINCING_STEP_Z} / step_z, 2))"
+    clarity = f"if(is_broad, 1, {_NARROW_STEP_FACTOR}D) / (1 + pow({_CONVINCING_STEP_Z} / step_z, 2))"
     timing = f"if(month < last_month, {_OVERLAP_FACTOR}D, 1)"
     region = f"if(same_region, {_SAME_REGION_FACTOR}D, 1)"
     rivals_per_candidate = F.col("steps_in_reach") / F.count("*").over(Window.partitionBy("old_code", "month")) - 1

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waitline.operators import mergers
 from waitline.operators.merger_search import unrecorded_mergers
+from waitline.operators.rollups import monthly_totals
 from waitline.queries.common import processed_lines, provider_months
+from waitline.schemas import SERVICE
 from waitline.sources.inputs import read_input
 
 
@@ -36,7 +38,7 @@ def post_merger_double_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def unrecorded_merger_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggested additions to the merger map, each with its evidence."""
     return unrecorded_mergers(
-        provider_months(spark, data_dir),
+        monthly_totals(processed_lines(spark, data_dir), *SERVICE),
         _merger_map(spark, data_dir),
         read_input(spark, data_dir, "provider_directory"),
     )
