@@ -13,6 +13,7 @@ from waitline.plans.scoring import score_providers
 from waitline.schemas import INPUT_SCHEMAS, LINE_COLUMNS
 from waitline.sources.inputs import known_mergers, watch_input
 from waitline.streaming import extracts, lines, monitors
+from waitline.streaming.running import replay_table
 
 MARCH, APRIL, MAY, JUNE = (date(2023, number, 1) for number in (3, 4, 5, 6))
 
@@ -105,6 +106,15 @@ def test_only_the_newest_issue_stays(warehouse, deliver):
     assert rewritten(before, data_files(issues)) == ["file_month=2024_01"]
 
 
+def test_a_table_of_many_files_is_replayed_in_several_batches(spark, warehouse, tmp_path):
+    for number in range(5):
+        write_lines(tmp_path / "rtt_raw.parquet" / f"{number}.parquet", numbered([line(period=MAY)], start=number))
+    query = monitors.start_national_totals(warehouse, replay_table(spark, tmp_path, "rtt_raw", batches=3))
+    query.awaitTermination()
+    assert [progress.numInputRows for progress in query.recentProgress] == [2, 2, 1]
+    assert tuples(warehouse.table("national_totals").read(), "month", "total_waiting") == [(MAY, 500)]
+
+
 def test_a_watched_folder_loads_each_file_once_whatever_its_size(warehouse, tmp_path, monkeypatch):
     monkeypatch.setattr("waitline.sources.landing.LARGE_FILE_BYTES", 100)
     names = list(LANDING)

@@ -53,15 +53,8 @@ def unrecorded_mergers(
     step suits another closure better; otherwise it is ``doubtful``, or ``no_candidate``.
     """
     levels = materialize(_levels(services))
-    last_reports = levels.where(
-        (F.add_months("last_month", min_silent_months) <= greatest_of(levels))
-        & (F.add_months("month", max_overlap_months) >= F.col("last_month"))
-        & F.col("is_established")
-    )
     recorded = mergers.where("old_code <> successor_code")
-    closures = last_reports.join(recorded, F.expr("provider_code = old_code"), "left_anti").selectExpr(
-        "provider_code", "month", "last_month", "level AS size", "noise"
-    )
+    closures = _closures(levels, recorded, min_silent_months, max_overlap_months)
     steps = _unexplained_steps(levels, recorded).where(F.col("step_z") >= min_step_z)
     candidates = _nearest_steps(
         with_directory_record(closures, directory), with_directory_record(steps, directory), math.log(size_tolerance)
@@ -147,6 +140,17 @@ def _log_changes(services: DataFrame) -> DataFrame:
     )
 
 
+def _closures(levels: DataFrame, recorded: DataFrame, min_silent_months: int, max_overlap_months: int) -> DataFrame:
+    """The last reports of providers that fell silent unexplained: the possible eves of a handover."""
+    last_reports = levels.where(
+        (F.add_months("last_month", min_silent_months) <= greatest_of(levels))
+        & (F.add_months("month", max_overlap_months) >= F.col("last_month"))
+        & F.col("is_established")
+    )
+    unexplained = last_reports.join(recorded, F.expr("provider_code = old_code"), "left_anti")
+    return unexplained.selectExpr("provider_code", "month", "last_month", "level AS size", "noise")
+
+
 def _unexplained_steps(levels: DataFrame, recorded: DataFrame) -> DataFrame:
     """The steps up, less the lists that recorded mergers brought in just then.
 

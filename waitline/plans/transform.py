@@ -67,9 +67,9 @@ def transform(
     processed = process(raw, mergers, standard, period_formats)
     if save:
         processed = warehouse.table("rtt_processed").overwrite(processed).read()
-    rows_read = raw.count()
-    log.info("Kept %d of %d lines", rows_read - rows_dropped, rows_read)
-    return TransformResult(processed, rows_read, rows_read - rows_dropped, unreadable)
+    rows_kept = processed.count()
+    log.info("Kept %d of %d lines", rows_kept, rows_kept + rows_dropped)
+    return TransformResult(processed, rows_kept + rows_dropped, rows_kept, unreadable)
 
 
 def transform_landing(warehouse: Warehouse, landing: str, mergers: DataFrame | None = None) -> TransformResult:

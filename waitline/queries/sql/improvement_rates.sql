@@ -1,5 +1,5 @@
 WITH means AS (
-    SELECT provider_code, period_date, sum(round(pct_within_18wk * 100)::BIGINT) / count(*) / 100 AS mean_pct
+    SELECT provider_code, period_date, sum(round(pct_within_18wk * 100)::HUGEINT) / count(*) / 100 AS mean_pct
     FROM {{dated_lines}} GROUP BY ALL
 ), steps AS (
     SELECT *, if(abs(mean_pct - lag(mean_pct) OVER w) <= 1e-9, 0, mean_pct - lag(mean_pct) OVER w) AS mean_step
