@@ -2,8 +2,8 @@
 
 Spark's CSV source binds columns by position, pads or cuts odd records silently and replaces bad
 bytes, so it can neither align files by their own headers nor validate them. These patterns do the
-cutting in its place. Their repeated groups are possessive, so time is linear in the text and no
-length overflows the stack.
+cutting in its place. Their repeated groups are possessive, so time is linear in the text and even
+very long fields cannot overflow the stack.
 """
 
 from pyspark.sql import Column

@@ -10,34 +10,39 @@ from pyspark.sql import SparkSession
 from waitline.sources.scratch import scratch_folder
 from waitline.sources.storage import write_bytes
 
-SESSION_SETTINGS = {
+# These can only be set when the application starts.
+STARTUP_SETTINGS = {
+    # A monthly run generates a few hundred classes; evicting one throws its compiled code away.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column expression slows plan building.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
+# These give way to whatever the cluster or the caller has chosen.
+DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even where that costs a shuffle: one provider can dwarf all others.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Returns compress to some 8 bytes a line, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": str(256 * 1024),
-    # A monthly run generates a few hundred classes; evicting one throws its compiled code away.
-    "spark.sql.codegen.cache.maxEntries": "2000",
     # Stream state grows with the providers, so it is kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column expression slows plan building severalfold.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
 }
 
 
-def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Leave ``master`` out under ``spark-submit``."""
-    builder = SparkSession.builder.appName("waitline")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    builder = SparkSession.builder.appName("waitline").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in DEFAULT_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def ship_package(spark: SparkSession) -> None:

@@ -21,7 +21,10 @@ _ROW_IDS_PER_BATCH = 2**40
 def start_landing_watch(
     warehouse: Warehouse, landing: str, files_per_batch: int | None = None, every: str | None = None
 ) -> StreamingQuery:
-    """Run :func:`start_extract_ingest` on the files that arrive in a landing folder."""
+    """Run :func:`start_extract_ingest` on the files that arrive in a landing folder.
+
+    Each name is read once, so a file must get its name only when it is complete.
+    """
     files = watch_whole_files(warehouse.spark, landing, files_per_batch)
     return start_extract_ingest(warehouse, files, every, None if is_archive(landing) else str(landing))
 
