@@ -43,11 +43,15 @@ def broadcast_if_small(summary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -
 def look_up(rows: DataFrame, table: DataFrame, key: str, scatter_by: Sequence[str]) -> DataFrame:
     """Left-join a table that grows with the data to rows in which one key may be very frequent.
 
-    A table of few enough rows is broadcast. A larger one is copied once per salt, and each key's
-    rows are shared out among the copies by the columns ``scatter_by``.
+    A table of few enough rows is broadcast; a larger one goes through :func:`salted_left_join`.
     """
     if table.count() <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(table), key, "left")
+    return salted_left_join(rows, table, key, scatter_by)
+
+
+def salted_left_join(rows: DataFrame, table: DataFrame, key: str, scatter_by: Sequence[str]) -> DataFrame:
+    """Copy the table once per salt, and share each key's rows out among the copies by the columns ``scatter_by``."""
     salted = rows.withColumn("salt", salt_of(*scatter_by))
     copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
     return salted.join(copies, [key, "salt"], "left").drop("salt")
