@@ -119,7 +119,7 @@ class BytePairCodec:
     @cached_property
     def _cached_encoder(self) -> CachedEncoder:
         normalizer, splitter = self._text_steps.normalizer, self._text_steps.pre_tokenizer
-        word_ids = Memo(self._encode_word, capacity=150_000)
+        word_ids = Memo(self._encode_word, capacity=100_000)
 
         def encode_text(text: str) -> list[int]:
             ids = []

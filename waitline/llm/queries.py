@@ -4,10 +4,22 @@ A data folder holds ``documents``, ``labels``, ``benchmark`` and ``pages`` as ``
 Tokenizer files are taken from the folder that ``TOKENIZER_DIR`` names.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waitline.llm import bpe, decontamination, line_dedup, quality, token_files
+from waitline.llm import (
+    bpe,
+    decontamination,
+    html_templates,
+    line_dedup,
+    near_dedup,
+    quality,
+    secret_scan,
+    substring_dedup,
+    token_files,
+    warc,
+    warc_derivatives,
+)
 from waitline.llm.word_cache import tokenizer_file
 from waitline.sources.inputs import input_path
 from waitline.sources.scratch import scratch_folder
@@ -64,3 +76,53 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     verdicts = quality.judge_quality(docs, quality.fit_quality_model(docs, read_table(spark, data_dir, "labels")))
     first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     return verdicts.select(*first, *(name for name in verdicts.columns if name not in first))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies, and whether it is the one that stays."""
+    return near_dedup.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document lies in repeated passages of 400 bytes, and a digest of the rest."""
+    return substring_dedup.remove_repeated_passages(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id", "n_bytes", "n_removed", "bigint(size(spans)) AS n_spans", "sha2(kept, 256) AS kept_sha256"
+    )
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, without what its site's template puts around it."""
+    return html_templates.extract_main_text(read_table(spark, data_dir, "pages"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's secrets: those of the fixed patterns counted and digested, and all of them listed."""
+    docs = read_table(spark, data_dir, "documents")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return secret_scan.scan_secrets(docs, secret_scan.train_on_corpus(docs)).select(
+        "doc_id",
+        *(F.expr(f"bigint(size(filter(spans, s -> s.kind = '{kind}'))) AS n_{kind}") for kind in secret_scan.PATTERNS),
+        F.sha2(listed(F.filter("spans", lambda span: span.kind != secret_scan.LEARNED)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def derivative_index(responses: DataFrame, folder: str) -> DataFrame:
+    """Write the derivatives of some response records to an empty folder, and list the records found in the files."""
+    manifest = warc.write_archives(warc_derivatives.build_derivatives(responses), folder)
+    return warc.read_archives(manifest).select(
+        warc.header_field("WARC-Type").alias("warc_type"),
+        warc.header_field("WARC-Record-ID").alias("record_id"),
+        warc.header_field("WARC-Refers-To").alias("refers_to"),
+        warc.header_field("WARC-Concurrent-To").alias("concurrent_to"),
+        warc.header_field("WARC-Target-URI").alias("url"),
+        warc.header_field("WARC-Date").alias("warc_date"),
+        warc.header_field("WARC-Source-Payload-Digest").alias("source_payload_digest"),
+        warc.header_field("WARC-Block-Digest").alias("block_digest"),
+        F.length("block").cast("bigint").alias("n_bytes"),
+        F.col("block").cast("string").alias("content"),
+        "fault",
+    )

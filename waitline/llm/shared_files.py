@@ -12,16 +12,25 @@ from pyspark.sql import DataFrame, SparkSession
 from waitline.sources.scratch import scratch_folder
 from waitline.sources.storage import locate
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(rows: DataFrame) -> DataFrame:
     """Write the rows as Parquet below ``spark.checkpoint.dir`` and read them from there.
 
     Unlike a checkpoint, the table is compressed and each reader takes only the columns it needs.
-    It lasts until the application ends.
+    It lasts until the application ends. The shuffles behind it are never read again, so Spark is
+    told to release them at once.
     """
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark)}/rows"
+    usual = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        rows.select("*").write.parquet(path)
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, usual)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def full_address(spark: SparkSession, path: str) -> str:
@@ -55,9 +64,9 @@ def open_to_write(address: str) -> pa.NativeFile:
 
 
 def open_to_read(address: str) -> pa.NativeFile:
-    """A stream out of a file, usable inside a task. A name ending in ``.gz`` is decompressed."""
+    """A stream out of a file, usable inside a task."""
     file_system, path = _resolve(address)
-    return file_system.open_input_stream(path)
+    return file_system.open_input_stream(path, compression=None)
 
 
 def _resolve(address: str) -> tuple[pyarrow.fs.FileSystem, str]:

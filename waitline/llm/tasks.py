@@ -1,8 +1,10 @@
 """Running Python over Arrow batches while only a few texts at a time are Python objects."""
 
-from collections.abc import Callable, Iterable, Iterator, Sized
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from waitline.session import ship_package
 
 _ROWS_CONVERTED_AT_ONCE = 256
 _OUTPUT_BATCH_SIZE = 2 * 1024 * 1024
+_VARIABLE_SIZE = (str, bytes, list, np.ndarray)
 
 
 def text_or_empty(column: str) -> Column:
@@ -63,5 +66,25 @@ def map_rows(rows: DataFrame, transform: Callable[[Iterator[tuple]], Iterable[tu
     return rows.mapInArrow(run, schema)
 
 
+def map_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    transform: Callable[[Iterator[Iterator[tuple]]], Iterable[tuple]],
+    schema: str,
+) -> DataFrame:
+    """Like :func:`map_rows`, but the generator gets whole groups of rows, without their keys.
+
+    Unlike ``applyInArrow`` it sends many groups in one batch, which matters when most are tiny.
+    """
+    others = [name for name in rows.columns if name not in keys]
+    together = rows.select(*keys, *others).repartition(*keys).sortWithinPartitions(*keys)
+
+    def by_group(partition: Iterator[tuple]) -> Iterable[tuple]:
+        groups = groupby(partition, key=lambda row: row[: len(keys)])
+        return transform((row[len(keys) :] for row in group) for _, group in groups)
+
+    return map_rows(together, by_group, schema)
+
+
 def _rough_size(row: tuple) -> int:
-    return 128 + sum(len(value) for value in row if isinstance(value, Sized))
+    return 128 + sum(len(value) for value in row if isinstance(value, _VARIABLE_SIZE))

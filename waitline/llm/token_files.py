@@ -23,7 +23,7 @@ from os import PathLike
 from pathlib import Path
 
 import numpy as np
-from pyspark import Broadcast
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -52,20 +52,20 @@ def write_token_files(
     """Tokenize every ``text``, append ``end_id``, write the files to an empty folder, and return the manifest.
 
     Ranks come from exact counts over all documents; equal counts rank by id. A null or empty text
-    gives the end id alone. Every row is written: rows with the same ``doc_id`` in the order of their
-    texts, rows without one first. A document is never split, so a long one makes its block long.
+    gives the end id alone. Every row is written: rows with the same ``doc_id`` one after the
+    other, rows without one first. A document is never split, so a long one makes its block long.
     Without documents there are no shards.
     """
     spark = docs.sparkSession
     folder = claim_folder(spark, folder)
-    texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty("text").alias("text"))
-    encoder = spark.sparkContext.broadcast(_DocumentEncoder(Path(tokenizer_path).read_text("utf-8"), end_id))
-    ids_by_rank = np.argsort(-_count_ids(texts, encoder, block_tokens), kind="stable")
+    encoder = _DocumentEncoder(Path(tokenizer_path).read_text("utf-8"), end_id)
+    tokenized = stored(_tokenized(docs, encoder))
+    ids_by_rank = np.argsort(-_count_ids(tokenized, encoder.n_ids, block_tokens), kind="stable")
     write_bytes(spark, f"{folder}/{_RANK_TABLE}", ids_by_rank.astype(ID_TYPE).tobytes())
     rank_of = np.argsort(ids_by_rank).astype(ID_TYPE)
 
     def write_shards(rows: Iterator[tuple]) -> Iterator[tuple]:
-        blocks = enumerate(encoder.value.blocks(rows, block_tokens))
+        blocks = enumerate(_blocks(rows, block_tokens))
         for number, shard in groupby(blocks, key=lambda numbered: numbered[0] // blocks_per_shard):
             name, n_docs, n_tokens, n_bytes = attempt_file_name(number, ".svb"), 0, 0, 0
             with open_to_write(f"{folder}/{name}") as file:
@@ -74,7 +74,7 @@ def write_token_files(
                     n_docs, n_tokens = n_docs + len(documents), n_tokens + len(ids)
             yield name, n_docs, n_tokens, n_bytes
 
-    in_order = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    in_order = tokenized.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
     shards = stored(map_rows(in_order, write_shards, "file string, n_docs bigint, n_tokens bigint, n_bytes bigint"))
     placed = with_running_totals(shards, [F.col("file")], {"stop": F.col("n_tokens")})
     placed.selectExpr(*shards.columns, "stop - n_tokens AS start").write.parquet(f"{folder}/manifest")
@@ -127,6 +127,9 @@ class _DocumentEncoder:
         self._definition, self._end = definition, np.array([end_id], ID_TYPE)
         self.n_ids = max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) + 1
 
+    def __call__(self, text: str) -> np.ndarray:
+        return np.concatenate([self._encode(text), self._end])
+
     @cached_property
     def _encode(self) -> CachedEncoder:
         tokenizer = Tokenizer.from_str(self._definition)
@@ -134,25 +137,40 @@ class _DocumentEncoder:
         tokenizer.no_padding()
         return CachedEncoder(lambda text: tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def blocks(self, rows: Iterator[tuple], block_tokens: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Runs of whole documents: their index entries and their ids, end ids included."""
-        encoded = ((doc_id, self._encode(text)) for doc_id, text in rows)
-        for block in in_portions(encoded, lambda document: len(document[1]) + 1, block_tokens):
-            documents = np.array([(doc_id or 0, doc_id is not None, len(ids) + 1) for doc_id, ids in block], _DOCUMENT)
-            yield documents, np.concatenate([part for _, ids in block for part in (ids, self._end)])
+
+def _tokenized(docs: DataFrame, encoder: _DocumentEncoder) -> DataFrame:
+    """``doc_id`` and the ``ids``, compressed byte plane by byte plane for their wait until the ranks are known."""
+    shared = docs.sparkSession.sparkContext.broadcast(encoder)
+
+    def tokenize(rows: Iterator[tuple]) -> Iterator[tuple]:
+        compress = zstandard.ZstdCompressor(level=1).compress
+        for doc_id, text in rows:
+            yield doc_id, compress(shared.value(text).view(np.uint8).reshape(-1, 4).T.tobytes())
+
+    texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty("text").alias("text"))
+    return map_rows(texts, tokenize, "doc_id bigint, ids binary")
+
+
+def _blocks(tokenized: Iterator[tuple], block_tokens: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Runs of whole documents: their index entries and their ids."""
+    decompress = zstandard.ZstdDecompressor().decompress
+    planes = ((doc_id, np.frombuffer(decompress(ids), np.uint8).reshape(4, -1)) for doc_id, ids in tokenized)
+    for block in in_portions(planes, lambda document: document[1].shape[1], block_tokens):
+        documents = np.array([(doc_id or 0, doc_id is not None, ids.shape[1]) for doc_id, ids in block], _DOCUMENT)
+        yield documents, np.column_stack(list(np.hstack([ids for _, ids in block]))).view(ID_TYPE).ravel()
 
 
-def _count_ids(texts: DataFrame, encoder: Broadcast, block_tokens: int) -> np.ndarray:
+def _count_ids(tokenized: DataFrame, n_ids: int, block_tokens: int) -> np.ndarray:
     """How often each id occurs. Tasks send one count per id, and the vocabulary bounds what is collected."""
 
     def count(rows: Iterator[tuple]) -> Iterator[tuple]:
-        counts = np.zeros(encoder.value.n_ids, np.int64)
-        for _, ids in encoder.value.blocks(rows, block_tokens):
-            counts += np.bincount(ids, minlength=len(counts))
+        counts = np.zeros(n_ids, np.int64)
+        for _, ids in _blocks(rows, block_tokens):
+            counts += np.bincount(ids, minlength=n_ids)
         return zip(np.flatnonzero(counts).tolist(), counts[counts > 0].tolist())
 
-    sums = map_rows(texts, count, "id int, n bigint").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
-    totals = np.zeros(encoder.value.n_ids, np.int64)
+    sums = map_rows(tokenized, count, "id int, n bigint").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
+    totals = np.zeros(n_ids, np.int64)
     totals[sums["id"].to_numpy()] = sums["n"].to_numpy()
     return totals
 

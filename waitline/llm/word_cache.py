@@ -16,7 +16,10 @@ _PROBE = "It's one of the 12 tests.\nOf a  kind, \n\n in New York "
 
 
 class Memo(dict):
-    """A function's recent results, looked up at the speed of a dictionary. When full it starts anew."""
+    """A function's results for short keys, looked up at the speed of a dictionary.
+
+    When full it forgets its newest quarter: the frequent keys were met early, the latest are mostly rare.
+    """
 
     def __init__(self, compute: Callable[[Any], Any], capacity: int):
         super().__init__()
@@ -26,7 +29,8 @@ class Memo(dict):
         value = self._compute(key)
         if len(key) <= 64:
             if len(self) >= self._capacity:
-                self.clear()
+                for _ in range(self._capacity // 4 + 1):
+                    self.popitem()
             self[key] = value
         return value
 
@@ -39,9 +43,9 @@ class CachedEncoder:
     on a probe sentence and gets whole texts.
     """
 
-    def __init__(self, encode: Callable[[str], list[int]], capacity: int = 400_000):
+    def __init__(self, encode: Callable[[str], list[int]], capacity: int = 600_000):
         self._encode = encode
-        self._opening = Memo(self._packed, capacity // 4)
+        self._opening = Memo(self._packed, capacity // 8)
         self._following = Memo(lambda word: self._packed(f" {word}"), capacity)
         self._may_cut = self._by_words(_PROBE) == self._packed(_PROBE)
 
