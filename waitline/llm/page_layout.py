@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Hashable, Mapping
+from collections.abc import Container, Mapping
 from functools import cached_property, lru_cache
 from itertools import accumulate
 from typing import NamedTuple
@@ -91,50 +91,62 @@ class Layout:
         return orders
 
     def slot_texts(self, members: Mapping[int, Member]) -> list[tuple[int, int, float]]:
-        """Per slot with text of its own: its id, a hash of that text and its weight."""
-        slots = self._template_slots(members)
-        filled = self._fill(slots, self._variable_blocks(members))
+        """Per slot with text of its own: its id, a hash of that text and its weight.
+
+        The weight of an inset goes to the slot around it.
+        """
+        slots, blocks = self._template_slots(members), self._variable_blocks(members)
+        insets = {inset: key for inset, key in self._insets(slots).items() if self._roles[inset] in members}
+
+        def text_hash(own: list[int]) -> int:
+            return _hash("\n".join(self._page.blocks[at].text for at in own))
+
+        coarse, fine = self._fill(slots, blocks).items(), self._fill(slots | insets, blocks).items()
         return [
-            (slots[slot], _hash("\n".join(self._page.blocks[at].text for at in own)), self._weight(slot, own))
-            for slot, own in filled.items()
+            *((slots[slot], text_hash(own), self._weight(slot, own)) for slot, own in coarse if slot in slots),
+            *((insets[inset], text_hash(own), 0.0) for inset, own in fine if inset in insets),
         ]
 
     def main_text(self, members: Mapping[int, Member], site_slots: Mapping[int, Slot]) -> tuple[str, bool]:
         """The article, and whether the template placed it. Where it has no slot with text, the page alone decides."""
-        slots = self._template_slots(members)
-        filled = self._fill(slots, self._variable_blocks(members))
-        known = {slot: site_slots[slots[slot]] for slot in filled if slots.get(slot) in site_slots}
-        if known:
-            return self._article(filled, known), True
-        holders = {element.parent for element in self._page.elements}
-        containers = {e: 0 for e in self._page.elements if e.tag in _CONTAINERS - {"section"} and e in holders}
-        filled = self._fill(containers, self._variable_blocks({}))
-        return self._article(filled, {slot: Slot(self._weight(slot, own), 1) for slot, own in filled.items()}), False
-
-    def _article(self, filled: dict[Element, list[int]], known: dict[Element, Slot]) -> str:
-        """The first slot that weighs at least half as much as any, widened to its article or back to its headline.
-
-        Slots in that stretch that mostly repeat texts from other pages hold adverts or notices.
-        """
-        if not known:
-            return ""
-        headlined = {slot: known[slot] for slot in known if self._articles[slot] in self._headlined}
-        candidates = headlined or known
-        heaviest = max(slot.weight for slot in candidates.values())
-        main = next(slot for slot in candidates if 2 * candidates[slot].weight >= heaviest)
+        slots, blocks = self._template_slots(members), self._variable_blocks(members)
+        parts = slots | self._insets(slots)
+        known = {part: site_slots[key] for part, key in parts.items() if key in site_slots}
+        if weights := {slot: known[slot].weight for slot in self._fill(slots, blocks) if slot in known}:
+            main = self._main_slot(weights)
+            # What mostly repeats texts from other pages is an advert or a notice.
+            stale = {part for part in known if 2 * known[part].novelty <= known[main].novelty}
+            filled = self._fill(parts, blocks).items()
+            fresh = [at for part, own in filled for at in own if part not in stale or self._is_headline(at)]
+            return self._article(main, fresh), True
+
+        holders, blocks = {element.parent for element in self._page.elements}, self._variable_blocks({})
+        containers = {element for element in holders if element and element.tag in _CONTAINERS - {"section"}}
+        weights = {slot: self._weight(slot, own) for slot, own in self._fill(containers, blocks).items()}
+        return self._article(self._main_slot(weights), blocks) if weights else "", False
+
+    def _main_slot(self, weights: Mapping[Element, float]) -> Element:
+        """The first slot that weighs at least half as much as any. Those in articles with a headline go first."""
+        candidates = [slot for slot in weights if self._articles[slot] in self._headlined] or list(weights)
+        heaviest = max(map(weights.get, candidates))
+        return next(slot for slot in candidates if 2 * weights[slot] >= heaviest)
+
+    def _article(self, main: Element, blocks: list[int]) -> str:
+        """The given blocks within the slot, or the article around it, after the last headline before if it has none."""
         region = self._articles[main] or main
-        own = [
-            at
-            for slot, blocks in filled.items()
-            for at in blocks
-            if slot not in known or 2 * known[slot].novelty > known[main].novelty or self._is_headline(at)
-        ]
-        first = region.first
+        chosen = sorted(at for at in blocks if region.first <= at < region.stop)
         if region not in self._headlined:
-            first = max((at for at in own if at < first and self._is_headline(at)), default=first)
-        chosen = sorted(at for at in own if at == first or region.first <= at < region.stop)
+            chosen[:0] = sorted(at for at in blocks if at < region.first and self._is_headline(at))[-1:]
         return "\n".join(self._page.blocks[at].text for at in chosen)
 
+    def _insets(self, slots: Mapping[Element, int]) -> dict[Element, int]:
+        """The containers directly within slots that come in varying numbers, with ids that depend on the slot."""
+        return {
+            element: slots[element.parent] ^ self._roles[element]
+            for element in self._page.elements
+            if element.tag in _CONTAINERS and element.parent in slots and element not in slots
+        }
+
     def _template_slots(self, members: Mapping[int, Member]) -> dict[Element, int]:
         """The containers that are fixed parts of the template. Their order tells those with one path apart."""
         slots, seen = {}, Counter()
@@ -153,7 +165,7 @@ class Layout:
             if block.parent not in self._furniture and self._text_token(block) not in members
         ]
 
-    def _fill(self, slots: Mapping[Element, Hashable], blocks: list[int]) -> dict[Element, list[int]]:
+    def _fill(self, slots: Container[Element], blocks: list[int]) -> dict[Element, list[int]]:
         """Give each block to the innermost slot around it. The slots come in the order of their first blocks."""
         nearest, filled = {}, defaultdict(list)
         for element in self._page.elements:

@@ -27,6 +27,28 @@ from waitline.sources.scratch import scratch_folder
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 
+# What cross_site_lines computes, in DuckDB's SQL and without sketches.
+CROSS_SITE_LINES_SQL = """
+WITH split AS (
+    SELECT doc_id, source, unnest(parts) AS line, generate_subscripts(parts, 1) AS place
+    FROM (SELECT doc_id, source, string_split(text, chr(10)) AS parts FROM documents)
+), lines AS (
+    SELECT *, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS trimmed FROM split
+), judged AS (
+    SELECT *, trimmed IN (
+        SELECT trimmed FROM lines WHERE trimmed <> '' GROUP BY trimmed HAVING count(DISTINCT source) >= 10
+    ) AS removed
+    FROM lines
+)
+SELECT doc_id,
+       CASE WHEN count(line) > 0
+            THEN coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT removed), '') END AS text,
+       count(line) AS n_lines,
+       count(*) FILTER (removed) AS n_removed
+FROM (SELECT doc_id FROM documents) LEFT JOIN judged USING (doc_id)
+GROUP BY doc_id
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One table of a data folder."""

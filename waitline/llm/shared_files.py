@@ -71,4 +71,5 @@ def open_to_read(address: str) -> pa.NativeFile:
 
 def _resolve(address: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """Hadoop leaves paths unescaped and has its own name for S3; Arrow wants a proper URI."""
-    return pyarrow.fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", address), safe="/:@"))
+    with_scheme = f"file:{address}" if address.startswith("/") else re.sub("^s3a:", "s3:", address)
+    return pyarrow.fs.FileSystem.from_uri(quote(with_scheme, safe="/:@"))
