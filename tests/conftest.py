@@ -10,6 +10,12 @@ from waitline.session import build_session
 from waitline.sources.warehouse import Warehouse
 
 
+def supplied_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
@@ -27,13 +33,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def small_dir():
     """The supplied tables of some twenty providers."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return supplied_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
     """The supplied tables of some two hundred providers, enough for statistical claims."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return supplied_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 
 from waitline.queries.sql import plain_sql
 from waitline.schemas import INPUT_SCHEMAS, RAW_COLUMNS
+from waitline.sources import storage
 
 
 def month(number):
@@ -97,6 +98,18 @@ def data_files(table):
     return {folder.name: sorted(file.name for file in folder.glob("*.parquet")) for folder in folders}
 
 
+def stop_after_moves(patched, count):
+    """Make a table's next switch stop after so many of its moves."""
+    moves = iter(range(count))
+
+    def move_or_stop(*arguments):
+        if next(moves, None) is None:
+            raise KeyboardInterrupt
+        storage.move(*arguments)
+
+    patched.setattr("waitline.sources.tables.move", move_or_stop)
+
+
 def rewritten(before, after):
     """The partition folders that differ between two results of :func:`data_files`."""
     return sorted(name for name in before.keys() | after.keys() if before.get(name) != after.get(name))

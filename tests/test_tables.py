@@ -1,6 +1,5 @@
 """Stored tables: partial updates, and what a stop at the worst moment leaves behind."""
 
-import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.helpers import data_files, frame, month, rewritten, tuples
+from tests.helpers import data_files, frame, month, rewritten, stop_after_moves, tuples
 from waitline.sources.scratch import shared_folder
 from waitline.sources.tables import StoredTable, TableNotReady
 
@@ -46,25 +45,50 @@ def test_an_update_that_fails_while_computing_changes_nothing(spark, table):
     assert set(tuples(table.read())) == set(ROWS)
 
 
-def test_a_stop_between_removing_and_replacing_a_partition_loses_nothing(spark, table, monkeypatch):
-    def stop_halfway(self, *_):
-        shutil.rmtree(Path(self.path) / "month=2018-02-01")
-        raise KeyboardInterrupt
-
+@pytest.mark.parametrize("moves", [0, 1])
+def test_a_stop_between_removing_and_replacing_a_partition_loses_nothing(spark, table, monkeypatch, moves):
     with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
-        patched.setattr(StoredTable, "_write", stop_halfway)
+        stop_after_moves(patched, moves)
         table.upsert(frame(spark, [(month(1), "B", 20)], SCHEMA), ["code"])
     with pytest.raises(TableNotReady):
         table.read()
     assert totals(table.finish_update()) == {"A": 1, "B": 20, "C": 3, "D": 4}
 
 
-def test_a_rebuild_that_failed_while_writing_is_never_read(spark, tmp_path):
+def test_a_rebuild_that_fails_while_writing_leaves_the_table_and_its_catalog_view_as_they_were(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), "numbers").overwrite(spark.range(3))
+    table.register("default")
     with pytest.raises(PySparkException, match="stop"):
         table.overwrite(spark.range(100).selectExpr("if(id < 99, id, raise_error('stop')) AS id"))
-    with pytest.raises(TableNotReady):
-        table.read()
+    assert tuples(table.read()) == tuples(spark.newSession().table("default.numbers")) == [(0,), (1,), (2,)]
+
+
+def test_an_update_by_key_rewrites_only_the_files_that_hold_the_keys(spark, tmp_path):
+    rows = spark.range(1000, numPartitions=1).selectExpr("id", "0 AS total")
+    table = StoredTable(spark, str(tmp_path), "board", rows_per_file=10).overwrite(rows)
+
+    def files():
+        return set(Path(table.path).glob("*.parquet"))
+
+    before = files()
+    table.upsert(spark.sql("VALUES (5L, 1), (777L, 1), (1000L, 1) AS t(id, total)"), ["id"])
+    assert (len(before), len(before - files())) == (100, 2)
+    assert table.read().selectExpr("count(*)", "sum(total)").first() == (1001, 3)
+
+
+def test_withdrawing_what_is_not_there_rewrites_nothing(spark, table):
+    before = data_files(table)
+    table.upsert(frame(spark, [(month(1), "X", 0)], SCHEMA), ["code"], keep="total > 0")
+    assert data_files(table) == before
+
+
+def test_replaced_files_are_deleted_only_by_the_run_that_wrote_them(spark, table, tmp_path, monkeypatch):
+    table.overwrite(frame(spark, ROWS[:1], SCHEMA))
+    assert not list(tmp_path.glob("retired/*")) and not list(tmp_path.glob("staging/*"))
+    monkeypatch.setattr("waitline.sources.tables._placed", set())
+    table.overwrite(frame(spark, ROWS[1:], SCHEMA))
+    (earlier,) = tmp_path.glob("retired/*")
+    assert tuples(spark.read.parquet(str(earlier)), "code") == [("A",)]
 
 
 def test_a_folder_of_someone_else_is_never_replaced(spark, tmp_path):

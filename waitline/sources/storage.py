@@ -18,6 +18,22 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's data files and subfolders, without the markers and checksums beside them."""
+    file_system, location = locate(spark, folder)
+    names = (status.getPath().getName() for status in file_system.listStatus(location))
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder, unless an earlier try has already done so."""
+    file_system, destination = locate(spark, target)
+    if not file_system.exists(destination):
+        file_system.mkdirs(destination.getParent())
+        if not file_system.rename(locate(spark, source)[1], destination):
+            raise OSError(f"{source} could not be moved to {target}.")
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Store a small file."""
     file_system, location = locate(spark, path)

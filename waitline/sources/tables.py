@@ -1,19 +1,30 @@
-"""A stored table: a folder of plain Parquet that a job can rebuild or update, and stop at any time."""
+"""A stored table: a folder of plain Parquet that a job can rebuild or update, and stop at any time.
 
+New rows are first written in full beside the table, then moved into place. What they replace is
+moved to the warehouse's ``retired`` folder. It is deleted there only if the same application wrote
+it; the versions of earlier runs stay until their owner clears that folder.
+"""
+
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from pathlib import PurePosixPath
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from waitline.sources.storage import exists, read_note, write_bytes, write_note
+from waitline.sources.storage import exists, locate, move, names_in, read_note, write_bytes, write_note
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_LAYOUT_NOTE = "_layout.json"
+
+# The tables, partitions and files that this process has written and put in place.
+_placed: set[PurePosixPath] = set()
 
 
 class TableNotReady(FileNotFoundError):
-    """The table was never written, or its last rebuild or update has not finished."""
+    """The table was never written, or a job stopped while it moved new files into place."""
 
 
 @dataclass(frozen=True, eq=False)
@@ -21,8 +32,8 @@ class StoredTable:
     """The table ``name`` inside the folder ``root``.
 
     It is partitioned by ``partition_by``, which is one of its columns unless ``partition_value``
-    derives it from them. Partition values are dates, months or bucket numbers, so there are few
-    enough of them to list, however large the table.
+    derives it from them. A table that gets small updates limits its ``rows_per_file``, because an
+    update by key rewrites only the files that hold those keys.
     """
 
     spark: SparkSession
@@ -30,6 +41,7 @@ class StoredTable:
     name: str
     partition_by: str | None = None
     partition_value: Callable[[], Column] | None = None
+    rows_per_file: int = 0
 
     @property
     def path(self) -> str:
@@ -38,7 +50,11 @@ class StoredTable:
 
     def is_ready(self) -> bool:
         """Whether the table has been written to the end."""
-        return read_note(self.spark, self._layout_note) is not None
+        return read_note(self.spark, f"{self.path}/{_LAYOUT_NOTE}") is not None
+
+    def schema(self) -> StructType:
+        """The table's columns, without a look at its files."""
+        return StructType.fromJson(self._layout()["schema"])
 
     def read(self) -> DataFrame:
         """The table, with its columns in the order in which they were written."""
@@ -50,43 +66,44 @@ class StoredTable:
         """Start an empty table, unless anything at all lies at its path."""
         if not exists(self.spark, self.path):
             self._claim_folder()
-            self._note_layout(schema, self.partition_by)
+            self._note_layout(self.path, schema, self.partition_by)
 
     def overwrite(self, rows: DataFrame) -> "StoredTable":
-        """Replace the whole table. The layout is noted last, and marks the table as complete."""
+        """Replace the whole table. Until the new rows are all written, readers get the old ones."""
         self._claim_folder()
-        self._write(rows, "static")
-        self._note_layout(rows.schema, self.partition_by)
-        self._refresh_view()
-        return self
+        self.finish_update()
+        change_id = self._stage(rows)
+        self._note_layout(self._staged(change_id), rows.schema, self.partition_by)
+        return self._switch(change_id, retire=[""] if exists(self.spark, self.path) else [], add=[""])
 
-    def update(self, touched: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+    def update(self, touched: DataFrame, change: Callable[[DataFrame], DataFrame], keys: Sequence[str] = ()) -> None:
         """Rewrite only the partitions that hold, or would hold, the ``touched`` rows.
 
-        ``change`` turns the stored rows of those partitions into their new rows. These are staged
-        beside the table and noted as pending before a partition is replaced. If the job stops in
-        between, :meth:`finish_update` completes the replacement from the staged rows, so no
-        partition is lost or left half written.
+        With ``keys``, only those of their files are rewritten that share a key with a touched row.
+        ``change`` turns the stored rows of those partitions or files into their new rows.
         """
         self._require_layout(self.partition_by)
         self.finish_update()
-        partitions = self._partitions_of(touched)
-        if not partitions:
+        if not (folders := self._folders_of(touched)):
             return
-        stored = [value for value in partitions if exists(self.spark, self._folder(value))]
-        rows = change(self._scan([self._folder(value) for value in stored]))
-        rows.write.parquet(self._staging, mode="overwrite")
-        write_note(self.spark, self._pending_note, {"replaces": stored})
-        self.finish_update()
+        old = [folder for folder in folders if exists(self.spark, self.path + folder)]
+        if keys or not self.partition_by:
+            old = self._files_holding(old, touched, keys)
+        change_id = self._stage(change(self._scan([self.path + part for part in old])))
+        staged = self._staged(change_id)
+        new = [f"/{name}" for name in names_in(self.spark, staged)]
+        if keys and self.partition_by:
+            new = [f"{folder}/{name}" for folder in new for name in names_in(self.spark, staged + folder)]
+        self._switch(change_id, retire=old, add=new)
 
     def finish_update(self) -> "StoredTable":
-        """Complete the pending update, if any. A job that updates a table calls this before reading it."""
+        """Complete the moves of a job that stopped, if any. A job that updates a table calls this before reading it."""
         if pending := read_note(self.spark, self._pending_note):
-            staged = self.spark.read.schema(self._schema()).parquet(self._staging)
-            self._write(staged, "dynamic")
-            # A dynamic overwrite leaves alone the partitions for which it has no rows.
-            for emptied in set(pending["replaces"]) - set(self._partitions_of(staged)):
-                staged.drop(self.partition_by).limit(0).write.parquet(self._folder(emptied), mode="overwrite")
+            staged, retired = self._staged(pending["id"]), self._retired(pending["id"])
+            for part in pending["retire"]:
+                move(self.spark, self.path + part, retired + part)
+            for part in pending["add"]:
+                move(self.spark, staged + part, self.path + part)
             write_note(self.spark, self._pending_note, None)
             self._refresh_view()
         return self
@@ -94,22 +111,31 @@ class StoredTable:
     def upsert(self, rows: DataFrame, keys: Sequence[str], keep: str = "true") -> None:
         """Put ``rows`` in place of the stored rows with their keys. Rows that fail ``keep`` only delete.
 
-        A key must always fall in the same partition. The first call creates the table.
+        Null keys equal each other, and a key must always fall in the same partition. The first call
+        creates the table.
         """
-        if self.is_ready():
-            self.update(rows, lambda stored: stored.join(rows, list(keys), "left_anti").unionByName(rows.where(keep)))
+
+        def merge(stored: DataFrame) -> DataFrame:
+            return _join_on_keys(stored, rows, keys, "left_anti").unionByName(rows.where(keep))
+
+        if self.finish_update().is_ready():
+            self.update(rows, merge, keys)
         else:
             self.overwrite(rows.where(keep))
 
     def put_batch(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Append one batch of a stream and return it as stored. A replay replaces its first try.
 
-        A table that is appended to is partitioned by batch, and cannot also be updated.
+        Columns that are new are added to the table, null in its earlier rows. A table that is
+        appended to is partitioned by batch, and cannot also be updated.
         """
         if not self.is_ready():
             self._claim_folder()
-            self._note_layout(rows.schema, "batch_id")
+            self._note_layout(self.path, rows.schema, "batch_id")
         self._require_layout("batch_id")
+        known = self.schema()
+        if added := [field for field in rows.schema if field.name not in known.names]:
+            self._note_layout(self.path, StructType([*known, *added]), "batch_id")
         folder = f"{self.path}/batch_id={batch_id}"
         rows.write.parquet(folder, mode="overwrite")
         self._refresh_view()
@@ -130,24 +156,43 @@ class StoredTable:
             rows.createOrReplaceTempView(self.name)
             self.spark.conf.set(self._registration, self.path)
 
-    @property
-    def _layout_note(self) -> str:
-        return f"{self.path}/_layout.json"
-
     @property
     def _pending_note(self) -> str:
-        return f"{self.path}/_pending.json"
-
-    @property
-    def _staging(self) -> str:
-        return f"{self.root}/staging/{self.name}"
+        return f"{self.root}/_tables/{self.name}.pending.json"
 
     @property
     def _registration(self) -> str:
         return f"waitline.registered.{self.name}"
 
-    def _folder(self, partition: str) -> str:
-        return f"{self.path}/{self.partition_by}={partition}"
+    def _staged(self, change_id: str) -> str:
+        return f"{self.root}/staging/{self.name}-{change_id}"
+
+    def _retired(self, change_id: str) -> str:
+        return f"{self.root}/retired/{self.name}-{change_id}"
+
+    def _stage(self, rows: DataFrame) -> str:
+        """Write rows beside the table, in its layout, and return the id of the change."""
+        change_id = uuid.uuid4().hex
+        if self.partition_by:
+            # Without this, every task would write a small file into every partition. Unlike a
+            # repartition, a rebalance splits a large partition over many tasks.
+            rows = self._with_partition(rows).hint("rebalance", self.partition_by)
+        writer = rows.write.option("maxRecordsPerFile", self.rows_per_file)
+        writer.parquet(self._staged(change_id), partitionBy=self.partition_by)
+        return change_id
+
+    def _switch(self, change_id: str, retire: list[str], add: list[str]) -> "StoredTable":
+        """Exchange parts of the table, each named by its path within it, for the staged ones."""
+        write_note(self.spark, self._pending_note, {"id": change_id, "retire": retire, "add": add})
+        self.finish_update()
+        file_system, staged = locate(self.spark, self._staged(change_id))
+        file_system.delete(staged, True)
+        replaced = [PurePosixPath(self.path + part) for part in retire]
+        if all(not _placed.isdisjoint([path, *path.parents]) for path in replaced):
+            file_system.delete(locate(self.spark, self._retired(change_id))[1], True)
+        _placed.difference_update(replaced)
+        _placed.update(PurePosixPath(self.path + part) for part in add)
+        return self
 
     def _claim_folder(self) -> None:
         """Mark the folder as this table's before the first write, so no one else's files are replaced."""
@@ -157,11 +202,11 @@ class StoredTable:
                 raise FileExistsError(f"{self.path} was not written by these jobs, and will not be replaced.")
             write_bytes(self.spark, claim, b"")
 
-    def _note_layout(self, schema: StructType, partition_by: str | None) -> None:
-        write_note(self.spark, self._layout_note, {"schema": schema.jsonValue(), "partition_by": partition_by})
+    def _note_layout(self, folder: str, schema: StructType, partition_by: str | None) -> None:
+        write_note(self.spark, f"{folder}/{_LAYOUT_NOTE}", {"schema": schema.jsonValue(), "partition_by": partition_by})
 
     def _layout(self) -> dict:
-        noted = read_note(self.spark, self._layout_note)
+        noted = read_note(self.spark, f"{self.path}/{_LAYOUT_NOTE}")
         if noted is None:
             raise TableNotReady(f"{self.path} is missing or half written; run the job that builds it.")
         return noted
@@ -170,28 +215,36 @@ class StoredTable:
         if (actual := self._layout()["partition_by"]) != partition_by:
             raise ValueError(f"{self.path} is partitioned by {actual}, but this job needs {partition_by}.")
 
-    def _schema(self) -> StructType:
-        return StructType.fromJson(self._layout()["schema"])
+    def _reader(self, paths: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema()).option("basePath", self.path).parquet(*paths)
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        schema = self._schema()
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).to(schema.toNullable())
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        return self._reader(paths).to(self.schema().toNullable())
 
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self.partition_by, self.partition_value()) if self.partition_value else rows
 
-    def _partitions_of(self, rows: DataFrame) -> list[str]:
-        label = F.expr(f"nvl(string({self.partition_by}), '{_NULL_PARTITION}')")
-        return sorted(self._with_partition(rows).agg(F.collect_set(label)).first()[0])
+    def _folder(self) -> Column:
+        """The path, within the table, of the partition that a row belongs in."""
+        if not self.partition_by:
+            return F.lit("")
+        value = self.partition_value() if self.partition_value else F.col(self.partition_by)
+        return F.concat(F.lit(f"/{self.partition_by}="), F.nvl(value.cast("string"), F.lit(_NULL_PARTITION)))
 
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        if self.partition_by:
-            # Without this, every task would write a small file into every partition. Unlike a
-            # repartition, a rebalance splits a large partition over many tasks.
-            rows = self._with_partition(rows).hint("rebalance", self.partition_by)
-        writer = rows.write.option("partitionOverwriteMode", overwrite_mode)
-        writer.parquet(self.path, mode="overwrite", partitionBy=self.partition_by)
+    def _folders_of(self, rows: DataFrame) -> list[str]:
+        return sorted(rows.agg(F.collect_set(self._folder())).first()[0])
+
+    def _files_holding(self, folders: Sequence[str], touched: DataFrame, keys: Sequence[str]) -> list[str]:
+        file = F.concat_ws("/", self._folder(), "_metadata.file_name").alias("file")
+        stored = self._reader([self.path + folder for folder in folders]).select(*keys, file)
+        holding = _join_on_keys(stored, touched, keys, "left_semi") if keys else stored
+        return sorted(holding.agg(F.collect_set("file")).first()[0]) if folders else []
 
     def _refresh_view(self) -> None:
         if self.spark.conf.get(self._registration, None) == self.path:
             self.register()
+
+
+def _join_on_keys(stored: DataFrame, rows: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    wanted = rows.select(F.struct(*keys).alias("key"))
+    return stored.join(wanted, F.struct(*(stored[key] for key in keys)) == wanted["key"], how)

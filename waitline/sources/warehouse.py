@@ -3,27 +3,36 @@
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from waitline.functions.months import file_month_label
 from waitline.sources.scratch import scratch_folder
 from waitline.sources.tables import StoredTable
 
-BOARD_BUCKETS = 16
-
-_BY_FILE_MONTH = ("file_month", partial(file_month_label, "source_file"))
-
-# Each table is partitioned by what its updates replace and its readers filter on. Tables that are
-# not listed are small or always rebuilt whole.
-PARTITIONING = {
-    "rtt_raw": _BY_FILE_MONTH,
-    "latest_issues": _BY_FILE_MONTH,
-    "rtt_processed": ("period_date",),
-    "rtt_cells": ("period_date",),
-    "risk_history": ("month",),
-    "growth_alerts": ("alert_year", partial(F.year, "month")),
-    "provider_board": ("bucket", partial(F.expr, f"pmod(xxhash64(provider_code), {BOARD_BUCKETS})")),
+# A changed row of the board or the alerts costs the rewrite of at most this many.
+ROWS_PER_LIVE_FILE = 20_000
+
+
+def _one_partition_per_file() -> Column:
+    """A name may hold any character, so its digest stands for it."""
+    return F.concat_ws("_", file_month_label("source_file"), F.md5("source_file"))
+
+
+# Each table is laid out by what its updates replace and its readers filter on. Tables that are not
+# listed are small or always rebuilt whole.
+LAYOUTS = {
+    "rtt_raw": {"partition_by": "file_month", "partition_value": partial(file_month_label, "source_file")},
+    "latest_issues": {"partition_by": "issued_file", "partition_value": _one_partition_per_file},
+    "rtt_processed": {"partition_by": "period_date"},
+    "rtt_cells": {"partition_by": "period_date"},
+    "risk_history": {"partition_by": "month"},
+    "growth_alerts": {
+        "partition_by": "alert_year",
+        "partition_value": partial(F.year, "month"),
+        "rows_per_file": ROWS_PER_LIVE_FILE,
+    },
+    "provider_board": {"rows_per_file": ROWS_PER_LIVE_FILE},
 }
 
 
@@ -44,7 +53,7 @@ class Warehouse:
 
     def table(self, name: str) -> StoredTable:
         """The table of that name, whether or not it has been written yet."""
-        return StoredTable(self.spark, self.root, name, *PARTITIONING.get(name, ()))
+        return StoredTable(self.spark, self.root, name, **LAYOUTS.get(name, {}))
 
     def progress_path(self, job: str) -> str:
         """Where a job records how far it has come."""

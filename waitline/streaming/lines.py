@@ -1,5 +1,7 @@
 """Streams that store return lines: all processed ones, or those of the newest issues."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,13 +12,20 @@ from waitline.streaming.running import start
 
 
 def start_processing(
-    warehouse: Warehouse, raw: DataFrame, mergers: DataFrame, every: str | None = None
+    warehouse: Warehouse,
+    raw: DataFrame,
+    mergers: DataFrame,
+    every: str | None = None,
+    period_formats: Sequence[str] = (),
 ) -> StreamingQuery:
-    """Append processed lines to ``rtt_processed`` and dropped ones to ``rtt_quarantine``."""
+    """Append processed lines to ``rtt_processed`` and dropped ones to ``rtt_quarantine``.
+
+    ``period_formats`` are read in addition to the usual ones.
+    """
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        warehouse.table("rtt_processed").put_batch(process(batch, mergers), batch_id)
-        warehouse.table("rtt_quarantine").put_batch(dropped_lines(batch), batch_id)
+        warehouse.table("rtt_processed").put_batch(process(batch, mergers, period_formats=period_formats), batch_id)
+        warehouse.table("rtt_quarantine").put_batch(dropped_lines(batch, period_formats), batch_id)
 
     return start(raw, warehouse, "rtt_processed", store, every=every)
 
@@ -24,7 +33,7 @@ def start_processing(
 def start_latest_issues(warehouse: Warehouse, offers: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep in ``latest_issues`` the lines of each file's newest issue, each once.
 
-    The table itself is the state. A batch is merged with the stored lines of the months it touches,
+    The table itself is the state. A batch is merged with the stored lines of the files it touches,
     so copies and superseded lines are recognised however far apart they arrive.
     """
     issues = warehouse.table("latest_issues")

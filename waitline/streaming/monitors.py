@@ -1,9 +1,12 @@
 """Live figures from a stream of raw lines: national totals, a status board and growth alerts.
 
 Spark's state holds the running sums and emits the full new sum of whatever a batch changed. The
-sinks therefore set values and never add to them, which makes a replayed batch harmless.
+sinks therefore set values and never add to them, which makes a replayed batch harmless. Every
+stream reads ``period_formats`` in addition to the usual ones.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,9 +21,11 @@ from waitline.streaming.running import start
 _MONTH_FIGURES = ("total_waiting", "pct_within_18wk", "performance_status")
 
 
-def start_national_totals(warehouse: Warehouse, raw: DataFrame, every: str | None = None) -> StreamingQuery:
+def start_national_totals(
+    warehouse: Warehouse, raw: DataFrame, every: str | None = None, period_formats: Sequence[str] = ()
+) -> StreamingQuery:
     """Keep ``national_totals``, one row per reported month, current."""
-    totals = monthly_totals(process(raw)).withColumn(
+    totals = monthly_totals(process(raw, period_formats=period_formats)).withColumn(
         "pct_within_18wk", rounded_percent("within_18_weeks", "total_waiting")
     )
 
@@ -31,7 +36,11 @@ def start_national_totals(warehouse: Warehouse, raw: DataFrame, every: str | Non
 
 
 def start_provider_board(
-    warehouse: Warehouse, raw: DataFrame, standard: Standard = STANDARD, every: str | None = None
+    warehouse: Warehouse,
+    raw: DataFrame,
+    standard: Standard = STANDARD,
+    every: str | None = None,
+    period_formats: Sequence[str] = (),
 ) -> StreamingQuery:
     """Keep on ``provider_board`` each provider's newest month, its status and the status before.
 
@@ -39,13 +48,13 @@ def start_provider_board(
     changed, so no history is read.
     """
     board = warehouse.table("provider_board")
-    months = provider_monthly(process(raw), standard).selectExpr(
+    months = provider_monthly(process(raw, period_formats=period_formats), standard).selectExpr(
         "provider_code", "month", *_MONTH_FIGURES, "true AS is_fresh"
     )
 
     def store(changed: DataFrame, _: int) -> None:
         if board.is_ready():
-            board.update(changed, lambda stored: _to_board(_from_board(stored).unionByName(changed)))
+            board.update(changed, lambda rows: _to_board(_from_board(rows).unionByName(changed)), ["provider_code"])
         else:
             board.overwrite(_to_board(changed))
 
@@ -53,19 +62,24 @@ def start_provider_board(
 
 
 def start_growth_alerts(
-    warehouse: Warehouse, raw: DataFrame, mergers: DataFrame, min_rise_pct: int = 20, every: str | None = None
+    warehouse: Warehouse,
+    raw: DataFrame,
+    mergers: DataFrame,
+    min_rise_pct: int = 20,
+    every: str | None = None,
+    period_formats: Sequence[str] = (),
 ) -> StreamingQuery:
     """Keep in ``growth_alerts`` the months in which a provider's list rose by ``min_rise_pct`` or more.
 
     A line counts for its own month, and as the base of the next. One state row thus holds both
     sides of a comparison, and a late line on either side raises, changes or withdraws the alert.
     """
-    both_sides = dated(process(raw)).selectExpr(
+    both_sides = dated(process(raw, period_formats=period_formats)).selectExpr(
         "provider_code",
         "stack(2, month, total_waiting, NULL, add_months(month, 1), NULL, total_waiting) AS (month, own, base)",
     )
     comparisons = both_sides.groupBy("provider_code", "month").agg(
-        F.sum("own").alias("total_waiting"), F.sum("base").alias("previous_waiting")
+        F.try_sum("own").alias("total_waiting"), F.try_sum("base").alias("previous_waiting")
     )
     merger_months = mergers.selectExpr(
         "successor_code AS provider_code", "trunc(effective_date, 'month') AS month", "true AS merger_in_month"
@@ -78,7 +92,7 @@ def start_growth_alerts(
             .join(merger_months, key, "left")
             .fillna({"merger_in_month": False})
         )
-        is_alert = f"total_waiting * 100 >= previous_waiting * {100 + min_rise_pct}"
+        is_alert = f"total_waiting * 100BD >= previous_waiting * {100 + min_rise_pct}BD"
         warehouse.table("growth_alerts").upsert(explained, key, keep=is_alert)
 
     return start(comparisons, warehouse, "growth_alerts", store, "update", every)
