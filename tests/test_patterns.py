@@ -89,10 +89,31 @@ def test_planted_mergers_are_found_among_decoys(spark):
     assert tuples(found, "old_code", "verdict", "successor_code", "effective_date", "same_region") == [
         ("CLOSED", "no_candidate", None, None, None),
         ("GONE", "likely_merger", "HEIR", month(12), True),
+        ("STRAY", "likely_merger", "LATER", month(16), False),
         ("UNLISTED", "likely_merger", "UNLISTED HEIR", month(25), False),
     ]
 
 
+def test_an_heir_is_found_behind_decoys_nearer_in_size_and_young_providers_get_a_row(spark):
+    chance, n = np.random.default_rng(3), np.arange(30)
+
+    def history(size, step=0):
+        return (size + step * (n >= 12)) * chance.normal(1, 0.001, 30)
+
+    lists = {f"STEADY{k}": history(1000 + 100 * k) for k in range(30)}
+    lists |= {"GONE": history(2000, -2000), "HEIR": history(5000, 2100), "YOUNG": 77 * np.isin(n, [20, 21])}
+    for k, step in enumerate([1950, 1990, 2010, 2050]):
+        lists |= {f"DECOY{k}/1": history(900, step), f"DECOY{k}/2": history(900), f"DECOY{k}/3": history(900)}
+    services = monthly_frame(spark, lists).withColumns(
+        {"specialty_code": F.col("provider_code"), "provider_code": F.substring_index("provider_code", "/", 1)}
+    )
+    nothing = (frame(spark, [], INPUT_SCHEMAS[name]) for name in ("provider_mergers", "provider_directory"))
+    assert tuples(unrecorded_mergers(services, *nothing), "old_code", "verdict", "successor_code") == [
+        ("GONE", "likely_merger", "HEIR"),
+        ("YOUNG", "no_candidate", None),
+    ]
+
+
 def test_recorded_mergers_are_found_again_when_the_map_is_withheld(spark, medium_dir):
     recorded = read_input(spark, medium_dir, "provider_mergers")
     directory = read_input(spark, medium_dir, "provider_directory")

@@ -15,15 +15,16 @@ from waitline.sources.scratch import materialize
 # A level is the median of this many reports, so that one doubled or partial return is ignored.
 _REPORTS_PER_LEVEL = 3
 _SMALLEST_NOISE = 0.005
-_BAND_RESOLUTION = 10**9
+# Sizes are compared to within about one percent.
+_SIZE_CLASSES_PER_LOG_UNIT = 50
 
 # The weights of the evidence. Even without noise, a handed-over list changes by some percent.
 _HANDOVER_NOISE = 0.05
 _CONVINCING_STEP_Z = 8.0
-_SAME_REGION_FACTOR = 2.0
+_SAME_REGION_WEIGHT = 1.0
+_SHARED_AREA_ODDS = 4.0
 _OVERLAP_FACTOR = 0.2
 _NARROW_STEP_FACTOR = 0.02
-_RIVAL_EVIDENCE = 1.0
 _NO_MERGER_EVIDENCE = 0.3
 
 
@@ -31,6 +32,7 @@ def unrecorded_mergers(
     services: DataFrame,
     mergers: DataFrame,
     directory: DataFrame,
+    catchments: DataFrame | None = None,
     min_silent_months: int = 3,
     max_overlap_months: int = 3,
     min_step_z: float = 4.0,
@@ -45,20 +47,21 @@ def unrecorded_mergers(
     ``size_tolerance`` of the list that vanished. The step follows the last return, or comes up to
     ``max_overlap_months`` earlier, as retired codes often report a little longer.
 
-    The steps nearest in size compete. Each is weighed by how well its size fits given both lists'
-    usual noise. It counts more the clearer it is and in the same region, and less with an overlap
-    or if most of the successor's specialties do not show it. All other steps within the tolerance
-    are counted as rivals. ``confidence`` is the winner's share of the evidence for every step and
-    for a plain closure. The ``verdict`` is ``likely_merger`` from ``min_confidence`` on, unless the
-    step suits another closure better; otherwise it is ``doubtful``, or ``no_candidate``.
+    All such steps compete. Each is weighed by how well its size fits given both lists' usual noise.
+    It counts more the clearer it is, in the same region, and for each catchment area that the two
+    providers share; less with an overlap, or if most of the successor's specialties do not show it.
+    ``confidence`` is the winner's share of the evidence for every step and for a plain closure. The
+    ``verdict`` is ``likely_merger`` from ``min_confidence`` on, unless the step suits another
+    closure better; otherwise it is ``doubtful``, or ``no_candidate``.
     """
     levels = materialize(_levels(services))
     recorded = mergers.where("old_code <> successor_code")
     closures = _closures(levels, recorded, min_silent_months, max_overlap_months)
     steps = _unexplained_steps(levels, recorded).where(F.col("step_z") >= min_step_z)
-    candidates = _nearest_steps(
-        with_directory_record(closures, directory), with_directory_record(steps, directory), math.log(size_tolerance)
-    )
+    # Whoever is about to fall silent has taken over nobody, least of all itself.
+    steps = steps.join(closures, ["provider_code", "month"], "left_anti")
+    scoped = (_in_scopes(with_directory_record(side, directory), catchments) for side in (closures, steps))
+    candidates = _weighed_classes(*scoped, math.log(size_tolerance))
     per_step = Window.partitionBy("successor_code", "month").orderBy(F.desc("evidence"), "old_code")
     is_likely = (F.row_number().over(per_step) == 1) & (F.col("confidence") >= min_confidence)
     best = _best_per_closure(candidates).withColumn("verdict", F.when(is_likely, "likely_merger").otherwise("doubtful"))
@@ -118,7 +121,6 @@ def _levels(services: DataFrame) -> DataFrame:
         "next_month",
         "last_month",
         f"greatest(noise, {_SMALLEST_NOISE}D) AS noise",
-        f"size(earlier) = {_REPORTS_PER_LEVEL} AS is_established",
         "exp(before + tide) AS level",
         "if(next_change > (after - before) / 2, exp(after + tide) - exp(before + tide), NULL) AS step",
         "nvl(next_service_change > (after - before) / 2, false) AS is_broad",
@@ -145,7 +147,6 @@ def _closures(levels: DataFrame, recorded: DataFrame, min_silent_months: int, ma
     last_reports = levels.where(
         (F.add_months("last_month", min_silent_months) <= greatest_of(levels))
         & (F.add_months("month", max_overlap_months) >= F.col("last_month"))
-        & F.col("is_established")
     )
     unexplained = last_reports.join(recorded, F.expr("provider_code = old_code"), "left_anti")
     return unexplained.selectExpr("provider_code", "month", "last_month", "level AS size", "noise")
@@ -169,7 +170,7 @@ def _unexplained_steps(levels: DataFrame, recorded: DataFrame) -> DataFrame:
         on_the_eve(handed_over, "successor_code").groupBy("provider_code", "month").agg(F.sum("lists").alias("known"))
     )
     return (
-        levels.where("is_established AND step > 0")
+        levels.where("step > 0")
         .join(explained, ["provider_code", "month"], "left")
         .fillna({"known": 0})
         .where("step > known")
@@ -184,68 +185,72 @@ def _unexplained_steps(levels: DataFrame, recorded: DataFrame) -> DataFrame:
     )
 
 
-def _nearest_steps(closures: DataFrame, steps: DataFrame, tolerance: float) -> DataFrame:
-    """Per closure and month, the next smaller and next larger step, nationwide and in its region.
+def _in_scopes(events: DataFrame, catchments: DataFrame | None) -> DataFrame:
+    """Each closure or step once per ``scope`` that it lies in: the nation, its region, and each catchment area.
 
-    ``steps_in_reach`` counts all steps within the tolerance. No pairs are formed: closures and steps
-    are sorted together by size, and each closure looks left and right. The sort is cut into size
-    bands as wide as the tolerance, and a closure also enters the two bands beside its own, so the
-    cuts hide no step.
+    A scope that two providers share counts with the product of their ``closeness``. For an area that
+    is the larger the less likely they are to share it by chance, so a nationwide network gains little.
     """
-    band = F.floor(F.log("size") / tolerance)
-    offer = F.struct("provider_code", "region_code", "size", "step_z", "is_broad", "noise")
-    placed = closures.withColumn("band", F.explode(F.sequence(band - 1, band + 1))).unionByName(
-        steps.withColumns({"band": band, "offer": offer}), allowMissingColumns=True
-    )
-    scoped = placed.withColumn("scope", F.explode(F.array_distinct(F.array(F.lit(None), "region_code"))))
-    in_band = Window.partitionBy("month", "scope", "band")
-    neighbours = (
-        F.last("offer", ignorenulls=True).over(in_band.orderBy(direction("size"), direction("provider_code")))
-        for direction in (F.asc, F.desc)
+    events = materialize(events)
+    wide = events.selectExpr(
+        "*", f"stack(2, 'nation', 1D, 'region ' || region_code, sqrt({_SAME_REGION_WEIGHT})) AS (scope, closeness)"
+    ).where("scope IS NOT NULL")
+    if catchments is None:
+        return wide
+    areas = catchments.select("provider_code", "area_id").dropna().distinct()
+    odds = areas.agg(F.count_distinct("area_id") * _SHARED_AREA_ODDS).scalar()
+    local = areas.join(areas.groupBy("provider_code").count(), "provider_code").select(
+        "provider_code", F.expr("'area ' || area_id AS scope"), (F.sqrt(odds) / F.col("count")).alias("closeness")
     )
+    return wide.unionByName(events.join(local, "provider_code"))
+
 
-    def steps_up_to(tolerances: int) -> Column:
-        by_size = in_band.orderBy(F.floor(F.log("size") / tolerance * _BAND_RESOLUTION))
-        return F.count("offer").over(by_size.rangeBetween(Window.unboundedPreceding, tolerances * _BAND_RESOLUTION))
+def _weighed_classes(closures: DataFrame, steps: DataFrame, tolerance: float) -> DataFrame:
+    """Per closure and class of steps within reach: the ``evidence`` for its best step and ``for_all`` of them.
 
-    nationwide = F.when(F.col("scope").isNull(), F.col("in_reach"))
+    Steps of one month and scope that are alike in size and in noise fit any closure equally well.
+    They are summed before the join, so every step is weighed, and yet a closure meets a bounded
+    number of rows however many providers there are.
+    """
+    size_class = F.round(F.log("size") * _SIZE_CLASSES_PER_LOG_UNIT).cast("int")
+    clarity = F.expr(f"if(is_broad, 1, {_NARROW_STEP_FACTOR}D) / (1 + pow({_CONVINCING_STEP_Z} / step_z, 2))")
+    classes = (
+        steps.withColumns({"weight": clarity * F.col("closeness"), "size_class": size_class})
+        .groupBy("month", "scope", "size_class", F.expr("pow(2, round(log2(noise) * 2) / 2) AS class_noise"))
+        .agg(
+            F.sum("weight").alias("class_weight"),
+            F.max(F.struct("weight", "provider_code", "region_code", "size", "step_z")).alias("best"),
+        )
+    )
+    reach = int(tolerance * _SIZE_CLASSES_PER_LOG_UNIT)
+    spread = f"hypot(hypot(noise, class_noise), {_HANDOVER_NOISE})"
+    misfit = f"(size_class / {_SIZE_CLASSES_PER_LOG_UNIT} - ln(size)) / {spread}"
+    timing = f"if(month < last_month, {_OVERLAP_FACTOR}D, 1)"
     return (
-        scoped.withColumns({"neighbours": F.array(*neighbours), "in_reach": steps_up_to(1) - steps_up_to(-1)})
-        .where("offer IS NULL")
-        .withColumn("steps_in_reach", F.sum(nationwide).over(Window.partitionBy("provider_code", "month")))
-        .withColumn("found", F.explode("neighbours"))
-        .where(f"found.provider_code <> provider_code AND abs(ln(found.size / size)) < {tolerance}")
+        closures.withColumn("size_class", F.explode(F.sequence(size_class - reach, size_class + reach)))
+        .join(classes, ["month", "scope", "size_class"])
+        .withColumn("fit", F.expr(f"exp(-pow({misfit}, 2) / 2) / {spread} * {timing} * closeness"))
         .selectExpr(
             "provider_code AS old_code",
-            "found.provider_code AS successor_code",
+            "best.provider_code AS successor_code",
             "month",
-            "last_month",
             "size AS vanished",
-            "found.size AS step",
-            "found.step_z",
-            "found.is_broad",
-            "steps_in_reach",
-            "nvl(found.region_code = region_code, false) AS same_region",
-            f"hypot(hypot(noise, found.noise), {_HANDOVER_NOISE}) AS spread",
+            "best.size AS step",
+            "best.step_z",
+            "nvl(best.region_code = region_code, false) AS same_region",
+            "fit * best.weight AS evidence",
+            "fit * class_weight AS for_all",
         )
-        .distinct()
     )
 
 
 def _best_per_closure(candidates: DataFrame) -> DataFrame:
-    """Each closure's candidate with the most ``evidence``, and its share of all as ``confidence``."""
-    fit = "exp(-pow(ln(step / vanished) / spread, 2) / 2) / spread"
-    clarity = f"if(is_broad, 1, {_NARROW_STEP_FACTOR}D) / (1 + pow({_CONVINCING_STEP_Z} / step_z, 2))"
-    timing = f"if(month < last_month, {_OVERLAP_FACTOR}D, 1)"
-    region = f"if(same_region, {_SAME_REGION_FACTOR}D, 1)"
-    rivals_per_candidate = F.col("steps_in_reach") / F.count("*").over(Window.partitionBy("old_code", "month")) - 1
-    weighed = candidates.withColumns(
-        {
-            "evidence": F.expr(f"{fit} * {clarity} * {timing} * {region}"),
-            "for_rivals": rivals_per_candidate * F.expr(timing) * _RIVAL_EVIDENCE,
-        }
+    """Each closure's step with the most ``evidence`` over all scopes, and its share of all as ``confidence``."""
+    step = ["successor_code", "month", "vanished", "step", "step_z", "same_region"]
+    return (
+        candidates.groupBy("old_code", *step)
+        .agg(*sums("evidence", "for_all"))
+        .groupBy("old_code")
+        .agg(F.max(F.struct("evidence", *step)).alias("best"), *sums("for_all"))
+        .selectExpr("old_code", "best.*", f"best.evidence / (for_all + {_NO_MERGER_EVIDENCE}) AS confidence")
     )
-    per_closure = Window.partitionBy("old_code")
-    all_evidence = F.sum(F.col("evidence") + F.col("for_rivals")).over(per_closure) + _NO_MERGER_EVIDENCE
-    choice = F.row_number().over(per_closure.orderBy(F.desc("evidence"), "successor_code", "month"))
-    return weighed.withColumns({"choice": choice, "confidence": F.col("evidence") / all_evidence}).where("choice = 1")

@@ -7,7 +7,8 @@ from waitline.operators.merger_search import unrecorded_mergers
 from waitline.operators.rollups import monthly_totals
 from waitline.queries.common import processed_lines, provider_months
 from waitline.schemas import SERVICE
-from waitline.sources.inputs import read_input
+from waitline.sources.inputs import input_path, read_input
+from waitline.sources.storage import exists
 
 
 def merger_final_successors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,11 +37,13 @@ def post_merger_double_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unrecorded_merger_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggested additions to the merger map, each with its evidence."""
+    """Suggested additions to the merger map, each with its evidence. Catchments count if the folder has them."""
+    has_catchments = exists(spark, input_path(data_dir, "provider_catchments"))
     return unrecorded_mergers(
         monthly_totals(processed_lines(spark, data_dir), *SERVICE),
         _merger_map(spark, data_dir),
         read_input(spark, data_dir, "provider_directory"),
+        read_input(spark, data_dir, "provider_catchments") if has_catchments else None,
     )
 
 

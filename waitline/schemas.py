@@ -23,6 +23,12 @@ HEADER_COLUMNS = {
 LINE_COLUMNS = (*HEADER_COLUMNS.values(), "source_file")
 RAW_COLUMNS = ("row_id", *LINE_COLUMNS)
 
+# What the jobs add to a line, for good or on its way into a table.
+DERIVED_COLUMNS = tuple(
+    """record_no from_reissue period_date period_year period_month within_18_weeks pct_within_18wk meets_92_standard
+    pct_over_52wk is_pre_merger_code successor_org_code drop_reason file_month batch_id month salt""".split()
+)
+
 _RAW = "row_id bigint, " + ", ".join(f"{name} string" for name in LINE_COLUMNS)
 
 INPUT_SCHEMAS = {
@@ -34,6 +40,7 @@ INPUT_SCHEMAS = {
         "record_id bigint, provider_code string, provider_name string, provider_type string, "
         "region_code string, valid_from date, valid_to date"
     ),
+    "provider_catchments": "catchment_id bigint, provider_code string, area_id bigint, referrals bigint",
     "planner_forecasts": (
         "forecast_id bigint, provider_code string, metric string, issued_on date, ds date, "
         "yhat double, yhat_lower double, yhat_upper double"
