@@ -44,12 +44,13 @@ def lines(files):
     for path in sorted(files):
         _, records = classify(path, files[path])
         names = headers(records[0])[1] if records else []
-        for record in (records or [])[1:]:
+        for record_no, record in enumerate((records or [])[1:], start=1):
             padded = record + [""] * len(names)
             values = {name: padded[names.index(name)] for name in names}
             values = {name: None if value in NULL_SPELLINGS else value for name, value in values.items()}
             known = {column: values.pop(header, None) for header, column in HEADER_COLUMNS.items()}
-            rows.append({"row_id": len(rows) + 1, **known, "source_file": path, "extra_columns": values or None})
+            place = {"row_id": len(rows) + 1, "source_file": path, "record_no": record_no}
+            rows.append({**place, **known, "extra": values})
     return rows
 
 

@@ -6,14 +6,17 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests import slow_csv
-from tests.helpers import by_key, frame, tuples
-from waitline.operators import extracts
+from tests.helpers import by_key, frame, plain_frame, tuples, write_lines
+from waitline.operators import extra_columns, extracts
 from waitline.operators.blocks import blocks_of_files, blocks_of_lines
-from waitline.plans.ingest import IngestReport, NoLoadableFiles, ingest
+from waitline.plans.ingest import IngestReport, NoLoadableFiles, ingest, load_named_files, recover_stray_files
+from waitline.plans.scoring import score_providers
+from waitline.plans.transform import transform
 from waitline.queries import loading, streams
 from waitline.schemas import HEADER_COLUMNS, LINE_COLUMNS
 from waitline.sources.inputs import input_path
-from waitline.sources.landing import large_file_lines
+from waitline.sources.landing import large_file_lines, with_byte_count
+from waitline.sources.scratch import stored
 
 KEYS = "Period,Provider Org Code,Total Waiting"
 LANDING = {
@@ -57,16 +60,31 @@ def random_files(count, longest):
     }
 
 
-def whole(spark, files, records_per_block):
-    return blocks_of_files(frame(spark, files.items(), "file_path string, content binary"), records_per_block)
+def whole(spark, files, records_per_block, one_block_bytes=20):
+    rows = with_byte_count(frame(spark, files.items(), "file_path string, content binary"))
+    return blocks_of_files(rows, records_per_block, one_block_bytes)
 
 
-def assert_loads_like_brute_force(blocks, files, records_per_block):
-    audit = extracts.audit_files(blocks, records_per_block)
+def extra_values(lines):
+    """Every extra value of lines read by brute force, with its file, record and header."""
+    values = ((each["source_file"], each["record_no"], *entry) for each in lines for entry in each["extra"].items())
+    return sorted(value for value in values if value[-1] is not None)
+
+
+def assert_loads_like_brute_force(blocks, files):
+    parsed, expected = stored(extracts.parse_blocks(blocks)), slow_csv.lines(files)
+    audit = extracts.audit_files(parsed)
     assert sorted(tuples(audit, *extracts.AUDIT_COLUMNS)) == sorted(slow_csv.audit(files))
-    loaded = extracts.extract_lines(blocks, audit, records_per_block=records_per_block).collect()
-    ranks = {row_id: rank for rank, row_id in enumerate(sorted({row.row_id for row in loaded}), start=1)}
-    assert [{**row.asDict(), "row_id": ranks[row.row_id]} for row in sorted(loaded)] == slow_csv.lines(files)
+    loaded = extracts.extract_lines(parsed, extra_columns.name_columns(extracts.extra_headers(audit)))
+    columns = ["source_file", "record_no", *HEADER_COLUMNS.values()]
+    assert sorted(tuples(loaded, *columns)) == [tuple(each[name] for name in columns) for each in expected]
+    assert sorted(tuples(extra_columns.list_values(loaded, *columns[:2]))) == extra_values(expected)
+
+
+@pytest.fixture
+def few_columns(monkeypatch):
+    """Random headers are many; all but five must then go to the shared map column."""
+    monkeypatch.setattr(extra_columns, "MAX_EXTRA_COLUMNS", 5)
 
 
 @pytest.mark.parametrize("large_file_bytes", [10, 10_000])
@@ -75,13 +93,14 @@ def test_a_folder_of_mixed_files_becomes_one_raw_table(warehouse, tmp_path, monk
     report = ingest(warehouse, write_folder(tmp_path / "landing zone", LANDING))
 
     assert report == IngestReport(files_loaded=5, files_rejected=5, files_ignored=2, records_loaded=5)
-    raw = extracts.promote_extra_columns(warehouse.table("rtt_raw").read(), ["Remark"])
-    assert tuples(raw, "row_id", "provider_code", "total_waiting", "over_18_weeks", "over_52_weeks", "Remark") == [
+    raw = warehouse.spark.read.parquet(warehouse.table("rtt_raw").path).orderBy("source_file", "record_no")
+    shown = raw.select("record_no", "provider_code", "total_waiting", "over_18_weeks", "over_52_weeks", "Remark")
+    assert shown.collect() == [
         (1, "007", "100", "10", "*", None),
-        (2, 'B, "the"\nsecond', None, "20", "2", None),
-        (3, " C ", "300", "30", None, None),
-        (4, "D", "400", "40", "4", "late"),
-        (5, "E", None, None, None, None),
+        (1, 'B, "the"\nsecond', None, "20", "2", None),
+        (1, " C ", "300", "30", None, None),
+        (1, "D", "400", "40", "4", "late"),
+        (2, "E", None, None, None, None),
     ]
     assert dict(tuples(warehouse.table("rejected_files").read(), "file_path", "reason")) == {
         "RTT_zero bytes+%.csv": "empty",
@@ -110,26 +129,29 @@ def test_a_missing_folder_is_an_error(warehouse, tmp_path):
 
 
 @pytest.mark.parametrize("records_per_block", [2, 1000])
-def test_random_text_is_read_like_brute_force(spark, records_per_block):
+def test_random_text_is_read_like_brute_force(spark, few_columns, records_per_block):
     files = {**random_files(1500, 30), **LANDING}
-    assert_loads_like_brute_force(whole(spark, files, records_per_block), files, records_per_block)
+    assert_loads_like_brute_force(whole(spark, files, records_per_block), files)
 
 
 @pytest.mark.parametrize("records_per_block", [1, 3])
-def test_files_split_between_tasks_are_read_like_brute_force(spark, tmp_path, records_per_block):
+def test_files_split_between_tasks_are_read_like_brute_force(
+    spark, tmp_path, monkeypatch, few_columns, records_per_block
+):
+    monkeypatch.setattr("waitline.sources.landing.LARGE_FILE_BYTES", 0)
     files = {name: content + b"end" for name, content in random_files(150, 50).items()}
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "64")
     session.conf.set("spark.sql.files.maxPartitionNum", "16")
-    lines = large_file_lines(session, write_folder(tmp_path / "landing", files), list(files))
-    assert_loads_like_brute_force(blocks_of_lines(lines, records_per_block), files, records_per_block)
+    lines = large_file_lines(session, write_folder(tmp_path / "landing", files))
+    assert_loads_like_brute_force(blocks_of_lines(lines, records_per_block), files)
 
 
 def test_long_fields_and_long_files_are_read_whole(spark):
     remark = '"' + 'a ""long"", broken\r\nremark ' * 5_000 + '"'
     body = f"{KEYS}\n" + "".join(f"May 2023,P{number},{number}\n" for number in range(5_000)) + f"May 2023,{remark},1\n"
     files = {"RTT_long.csv": body.encode(), "RTT_long_then_wide.csv": (body + "a,b,c,d").encode()}
-    assert_loads_like_brute_force(whole(spark, files, 700), files, 700)
+    assert_loads_like_brute_force(whole(spark, files, 700), files)
 
 
 def test_supplied_files_are_audited_and_loaded_like_brute_force(spark, medium_dir):
@@ -154,3 +176,57 @@ def test_the_stream_ledger_agrees_with_the_audit(spark, medium_dir):
     expected = [(path, status, records or 0) for path, status, _, records, _ in audit if status != "ignored"]
     ledger = streams.stream_extract_ingest(spark, medium_dir)
     assert sorted(tuples(ledger, "file_path", "status", "raw_rows")) == sorted(expected)
+
+
+def test_extra_columns_with_clashing_names_are_all_kept(warehouse, tmp_path):
+    headers = ["Remark", "remark", "period", "PERIOD_DATE", "a.b`", "", "age"]
+    files = {"RTT_1.csv": f"{KEYS},{','.join(headers)}\nMay 2023,A,5,0,1,2,3,4,5,6".encode()}
+    ingest(warehouse, write_folder(tmp_path / "landing", {**files, "RTT_2.csv": f"{KEYS}\nJune 2023,A,6".encode()}))
+    transform(warehouse)
+    names = dict(tuples(warehouse.table("extra_columns").read(), "column_name", "stored_as"))
+    stored_as = ["Remark", "remark (2)", "period (2)", "PERIOD_DATE (2)", "a_b_", "unnamed", "age"]
+    assert names == dict(zip(headers, stored_as))
+    plain = warehouse.spark.read.parquet(warehouse.table("rtt_processed").path)
+    assert set(tuples(plain, "period", *stored_as)) == {("May 2023", *"0123456"), ("June 2023", *[None] * 7)}
+    assert tuples(score_providers(warehouse), "total_waiting") == [(6,)]
+
+
+def test_supplied_extra_values_are_listed_like_brute_force(spark, medium_dir, tmp_path):
+    lines = slow_csv.lines(archived(medium_dir))
+    write_lines(tmp_path / "rtt_raw.parquet", lines)
+    kept = set(plain_frame(tmp_path, "kept_lines").row_id)
+    listed = tuples(loading.extra_source_columns(spark, medium_dir), "source_file", "record_no", "column_name", "value")
+    assert listed and sorted(listed) == extra_values(each for each in lines if each["row_id"] in kept)
+
+
+def test_files_of_any_name_are_loaded_on_request(warehouse, tmp_path):
+    landing = write_folder(tmp_path / "landing", {**LANDING, ".hidden.tmp": LANDING["RTT_2019_01.csv"]})
+    names = ["rtt_lower.csv", "RTT_old/RTT_2018_01.csv", ".hidden.tmp", "RTT_cut.csv", "RTT_zero bytes+%.csv"]
+    lines, report = load_named_files(warehouse, landing, names)
+    assert set(tuples(lines, "source_file", "provider_code")) == set(zip(names, ["J", "K", "007"]))
+    assert report == IngestReport(files_loaded=3, files_rejected=2, files_ignored=0, records_loaded=3)
+    assert tuples(warehouse.table("named_rejected_files").read(), "reason") == [("empty",), ("malformed",)]
+    assert tuples(load_named_files(warehouse, landing, ".hidden.tmp")[0], "over_18_weeks") == [("10",)]
+
+
+def test_supplied_stray_files_are_recovered_like_brute_force(spark, medium_dir):
+    def values(each):
+        return tuple(each[name] for name in HEADER_COLUMNS.values())
+
+    files = archived(medium_dir)
+    held = set(map(values, slow_csv.lines(files)))
+    expected = [
+        (path, each["record_no"], *values(each), values(each) in held)
+        for path, status, *_ in sorted(slow_csv.audit(files))
+        if status == "ignored"
+        for each in slow_csv.lines({"RTT_.csv": files[path]})
+    ]
+    assert expected and sorted(tuples(loading.recover_stray_files(spark, medium_dir))) == expected
+
+
+def test_only_an_equal_line_of_an_extract_counts_as_held(warehouse, tmp_path):
+    stray = f"{KEYS}\nMay 2023,A,\n\nMay 2023,a,\nMay 2023,,A".encode()
+    files = {"RTT_1.csv": f"{KEYS}\nMay 2023,A,NA".encode(), "x/notes.txt": stray, "y/notes.txt": stray}
+    lines = recover_stray_files(warehouse, write_folder(tmp_path / "landing", files))
+    expected = [(f"{folder}/notes.txt", number, number == 1) for folder in "xy" for number in (1, 2, 3)]
+    assert tuples(lines, "source_file", "record_no", "already_held") == expected

@@ -14,23 +14,23 @@ from tests.helpers import (
     plain_result,
     raw_frame,
     rewritten,
+    stop_after_moves,
     tuples,
     write_lines,
 )
 from tests.test_extracts import LANDING, archived, write_folder
-from waitline.__main__ import parse_arguments, run
+from waitline.__main__ import deliver, parse_arguments, run
 from waitline.operators.cleaning import process
 from waitline.operators.risk import risk_history
 from waitline.operators.rollups import provider_monthly
 from waitline.plans import monthly, reissues
 from waitline.plans.ingest import hold_lines
 from waitline.plans.publishing import publish_views
-from waitline.plans.scoring import score_providers
-from waitline.plans.transform import UnreadablePeriod, transform
+from waitline.plans.scoring import build_risk_history, refresh_risk_history, score_providers
+from waitline.plans.transform import ReplayReport, UnreadablePeriod, replay_quarantine, transform
 from waitline.queries import loading, risk
 from waitline.schemas import TOTALS
 from waitline.sources.inputs import input_path, read_input
-from waitline.sources.tables import StoredTable
 from waitline.sources.warehouse import Warehouse
 
 RUN_DATE = date(2024, 5, 31)
@@ -56,7 +56,7 @@ def test_the_monthly_run_stores_every_table_and_lists_who_is_at_risk(spark, medi
     assert_same_rows(result, plain_result(unpacked_dir, "high_risk_providers"))
     assert_same_rows(spark.table("trust_risk_scores"), plain_result(unpacked_dir, "build_risk_table"))
     assert_same_rows(spark.table("v_recovery_progress"), plain_result(unpacked_dir, "recovery_progress"))
-    assert spark.sql("SELECT count(extra_columns) FROM rtt_processed").first()[0] > 0
+    assert spark.sql("SELECT count(`Sender Remark`) FROM rtt_processed").first()[0] > 0
     for name in ("forecast_waiting_list", "forecast_rtt_rate"):
         assert spark.read.parquet(str(tmp_path / name)).where("is_future").count() == 3
 
@@ -171,15 +171,9 @@ def test_months_are_added_or_replaced_without_touching_the_others(spark, warehou
 
 
 def test_a_first_load_that_stopped_halfway_is_completed_by_the_next(spark, warehouse, monkeypatch):
-    offers = raw_frame(spark, issue(3, 1, 5, 6), "rtt_reissues")
-    write = StoredTable._write
-
-    def write_half(table, rows, mode):
-        write(table, rows.limit(1), mode)
-        raise KeyboardInterrupt
-
+    offers = raw_frame(spark, issue(2, 1, 5) + issue(3, 1, 6), "rtt_reissues")
     with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
-        patched.setattr(StoredTable, "_write", write_half)
+        stop_after_moves(patched, 1)
         reissues.load_months(warehouse, offers, RUN_DATE)
     reissues.load_months(warehouse, offers, RUN_DATE)
     assert tuples(warehouse.table("rtt_raw").read(), "total_waiting", "from_reissue") == [("5", True), ("6", True)]
@@ -201,3 +195,53 @@ def test_a_refreshed_risk_history_equals_a_rebuilt_one(spark, small_dir, tmp_pat
     warehouse = Warehouse.open(spark, tmp_path)
     assert_same_rows(warehouse.table("rtt_processed").read().select(reloaded.columns), reloaded)
     assert_same_rows(warehouse.table("risk_history").read(), risk_history(provider_monthly(reloaded)))
+
+
+def test_a_refresh_reads_only_the_lines_of_the_changed_months(spark, warehouse):
+    transform(warehouse, raw_frame(spark, [line(period=f"2024-0{n}", total=100 * n) for n in (1, 2, 3)]))
+    build_risk_history(warehouse)
+    before = tuples(warehouse.table("risk_history").read())
+    # Spoilt on purpose: reading January would now fail.
+    for file in Path(warehouse.table("rtt_processed").path).glob("period_date=2024-01-01/*.parquet"):
+        file.write_bytes(b"not Parquet")
+    assert refresh_risk_history(warehouse, [date(2024, 2, 1)]).isEmpty()
+    assert tuples(warehouse.table("risk_history").read()) == before
+
+
+def test_a_replay_that_stopped_neither_loses_nor_doubles_a_line(spark, warehouse, monkeypatch):
+    periods = ["May 2023", " 1 MARCH 2021 ", "01 March 2021", "winter 2021", "May 2023"]
+    periods += ["001 March 2021", "1 Mar 2021", "31 April 2021", "Winter 0000", "TBC"]
+    raw = raw_frame(spark, [*(line(period=period) for period in periods), line("Q1", "Winter 2021")])
+    formats = loading.FURTHER_PERIOD_FORMATS
+    transform(warehouse, raw)
+    for moves in (1, 4):
+        with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+            stop_after_moves(patched, moves)
+            replay_quarantine(warehouse, formats)
+    assert replay_quarantine(warehouse, formats) == ReplayReport(recovered=3, still_unreadable=5)
+    assert replay_quarantine(warehouse, formats) == ReplayReport(recovered=0, still_unreadable=5)
+    rebuilt = transform(warehouse, raw, save=False, period_formats=formats).processed
+    assert_same_rows(warehouse.table("rtt_processed").read(), rebuilt)
+    assert tuples(warehouse.table("rtt_quarantine").read().where("row_id = 11"), "drop_reason") == [("regional_total",)]
+
+
+def test_the_monthly_run_takes_further_period_formats(warehouse, tmp_path):
+    header = b"Period,Provider Org Code,Treatment Function Code,Total Waiting,Gt18Weeks"
+    content = header + b"\n1 March 2021,A,100,50,40\n1 April 2021,A,100,60,50"
+    landing = write_folder(tmp_path / "landing", {"RTT_1.csv": content})
+    command = ["monthly", landing, "--period-format", "d MMMM yyyy", "--output", str(tmp_path / "list")]
+    run(parse_arguments(["--warehouse", warehouse.root, *command]), warehouse)
+    assert tuples(warehouse.spark.read.parquet(str(tmp_path / "list")), "trust_code", "total_waiting") == [("A", 60)]
+
+
+def test_a_printed_result_is_whole(spark, capsys):
+    deliver(spark.range(500).selectExpr("id", "repeat('x', 200) AS remark"), None)
+    assert capsys.readouterr().out.splitlines() == ["id,remark", *(f"{n},{'x' * 200}" for n in range(500))]
+
+
+def test_an_overflowing_line_is_reported_and_stops_nothing(spark, warehouse):
+    raw = raw_frame(spark, [line(total=2**63 - 1, over_18=-5), line(), line(period="May 2023")])
+    assert transform(warehouse, raw).overflowing_lines == 1
+    score_providers(warehouse)
+    publish_views(warehouse)
+    assert tuples(spark.table("v_national_rtt_trend"), "period_year", "total_waiting") == [(2023, 100), (2024, None)]

@@ -20,13 +20,22 @@ def processed(spark, lines):
     return cleaning.process(raw_frame(spark, lines))
 
 
-@pytest.mark.parametrize("block_bits", [0, 22, 63])
-def test_growth_does_not_depend_on_the_block_size(spark, awkward_dir, block_bits):
+@pytest.mark.parametrize("blocks", [1, 7, 50_000])
+def test_growth_does_not_depend_on_the_block_size(spark, awkward_dir, blocks):
     expected = plain_result(awkward_dir, "backlog_growth")
-    grown = snapshot.with_backlog_growth(processed_lines(spark, awkward_dir), block_bits)
+    grown = snapshot.with_backlog_growth(processed_lines(spark, awkward_dir), blocks)
     assert_same_rows(grown.select(*expected.column_names), expected)
 
 
+def test_a_table_without_row_ids_is_ordered_by_stage_with_nulls_last(spark):
+    stages = [(None, 400), ("b", 200), ("a", 100)]
+    lines = processed(spark, [line(total=total, rtt_part=stage) for stage, total in stages]).drop("row_id")
+    grown = snapshot.with_backlog_growth(lines)
+    assert dict(tuples(grown, "total_waiting", "backlog_mom_pct")) == {100: None, 200: 100.0, 400: 100.0}
+    assert tuples(snapshot.latest_snapshot(lines), "total_waiting", "backlog_mom_pct") == [(400, 100.0)]
+    assert tuples(risk.risk_scores(lines), "composite_risk_score") == [(60.0,)]
+
+
 def test_a_snapshot_takes_each_column_from_its_own_last_line(spark):
     unfiltered = (
         raw_frame(spark, TWO_PROVIDERS)

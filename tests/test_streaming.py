@@ -2,6 +2,7 @@
 
 import os
 from datetime import date, datetime
+from hashlib import md5
 from pathlib import Path
 
 import pytest
@@ -9,9 +10,12 @@ import pytest
 from tests import slow_csv
 from tests.helpers import data_files, frame, line, numbered, rewritten, tuples, write_lines
 from tests.test_extracts import LANDING, write_folder
+from waitline.plans.ingest import ingest
 from waitline.plans.scoring import score_providers
+from waitline.plans.transform import transform
 from waitline.schemas import INPUT_SCHEMAS, LINE_COLUMNS
 from waitline.sources.inputs import known_mergers, watch_input
+from waitline.sources.warehouse import Warehouse
 from waitline.streaming import extracts, lines, monitors
 from waitline.streaming.running import replay_table
 
@@ -93,8 +97,8 @@ def test_only_the_newest_issue_stays(warehouse, deliver):
 
     def after(*batch):
         offered = [
-            line(row_id=row_id, source_file=f"RTT_2024_0{file_month}.csv", issued_at=datetime(2024, 5, day))
-            for row_id, file_month, day in batch
+            line(row_id=row_id, source_file=f"RTT_2024_01_{sender}.csv", issued_at=datetime(2024, 5, day))
+            for row_id, sender, day in batch
         ]
         deliver(lambda offers: lines.start_latest_issues(warehouse, offers), offered, "rtt_reissues")
         return sorted(row.row_id for row in issues.read().collect())
@@ -103,7 +107,8 @@ def test_only_the_newest_issue_stays(warehouse, deliver):
     assert after((4, 1, 2)) == [4, 9]
     before = data_files(issues)
     assert after((3, 1, 1), (4, 1, 2), (5, 1, 2)) == [4, 5, 9]
-    assert rewritten(before, data_files(issues)) == ["file_month=2024_01"]
+    assert len(before) == 2
+    assert rewritten(before, data_files(issues)) == [f"issued_file=2024_01_{md5(b'RTT_2024_01_1.csv').hexdigest()}"]
 
 
 def test_a_table_of_many_files_is_replayed_in_several_batches(spark, warehouse, tmp_path):
@@ -130,3 +135,24 @@ def test_a_watched_folder_loads_each_file_once_whatever_its_size(warehouse, tmp_
     assert sum(row.total_waiting for row in ledger.collect()) == 800
     stored = tuples(warehouse.table("rtt_raw").read(), *LINE_COLUMNS)
     assert set(stored) == {tuple(each[name] for name in LINE_COLUMNS) for each in slow_csv.lines(LANDING)}
+
+
+def test_scores_depend_neither_on_how_files_were_loaded_nor_on_their_order_or_size(spark, tmp_path, monkeypatch):
+    header = "Period,Provider Org Code,Treatment Function Code,Total Waiting,Gt18Weeks"
+    files = {"RTT_a.csv": f"{header}\nMay 2023,A,1,100,1", "RTT_b.csv": f"{header},Remark\nMay 2023,A,1,900,800,late"}
+
+    def scores(warehouse):
+        assert tuples(transform(warehouse).processed, "total_waiting", "Remark") == [(100, None), (900, "late")]
+        return tuples(score_providers(warehouse))
+
+    landing = write_folder(tmp_path / "landing", {name: text.encode() for name, text in files.items()})
+    ingest(rebuilt := Warehouse.open(spark, tmp_path / "rebuilt"), landing)
+    expected = scores(rebuilt)
+    for large_file_bytes, arrivals in ((10_000, sorted(files)), (100, sorted(files, reverse=True))):
+        monkeypatch.setattr("waitline.sources.landing.LARGE_FILE_BYTES", large_file_bytes)
+        for number, name in enumerate(arrivals):
+            os.utime(Path(landing, name), (0, 1.6e9 + number))
+        watched = Warehouse.open(spark, tmp_path / f"watched {large_file_bytes}")
+        extracts.start_landing_watch(watched, landing, files_per_batch=1).awaitTermination()
+        assert tuples(watched.table("file_audit").read(), "delivery", "file_path") == list(enumerate(arrivals))
+        assert scores(watched) == expected

@@ -1,19 +1,21 @@
 """The command line: ``python -m waitline``, or this file under ``spark-submit``."""
 
 import argparse
+import csv
 import logging
+import sys
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from waitline.plans.forecasts import forecast_nation
-from waitline.plans.ingest import ingest
+from waitline.plans.ingest import ingest, load_named_files
 from waitline.plans.monthly import run_month
 from waitline.plans.publishing import publish_views
 from waitline.plans.reissues import load_months
 from waitline.plans.scoring import score_providers
-from waitline.plans.transform import transform
+from waitline.plans.transform import replay_quarantine, transform
 from waitline.schemas import INPUT_SCHEMAS
 from waitline.session import build_session
 from waitline.settings import HORIZON_MONTHS
@@ -26,20 +28,27 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="waitline", description="Hospital waiting-list analytics on Spark.")
     parser.add_argument("--warehouse", required=True, help="folder of the stored tables")
     commands = parser.add_subparsers(dest="command", required=True)
-    monthly = commands.add_parser("monthly", help="run every stage and show the top of the intervention list")
+    monthly = commands.add_parser("monthly", help="run every stage and give the intervention list")
     load = commands.add_parser("ingest", help="rebuild the raw table from the landing folder")
     watch = commands.add_parser("watch", help="load extracts as they land")
     fetch = commands.add_parser("load-months", help="add recently published months to the raw table")
     clean = commands.add_parser("transform", help="rebuild the processed table from the raw table")
+    replay = commands.add_parser("replay", help="recover quarantined lines with further period formats")
+    named = commands.add_parser("read-files", help="give the lines of files of any name, without storing them")
     commands.add_parser("score", help="rebuild the risk table from the processed table")
     forecast = commands.add_parser("forecast", help="rebuild the national forecasts from the processed table")
     publish = commands.add_parser("publish", help="create the views in a database of the catalog")
     ask = commands.add_parser("sql", help="query the published tables and views")
 
-    for command in (monthly, load, watch):
+    for command in (monthly, load, watch, named):
         command.add_argument("landing", help="folder of RTT_*.csv files, or a .parquet archive of one")
-    for command in (monthly, clean):
+    for command in (monthly, clean, replay):
         command.add_argument("--mergers", help="Parquet merger map; by default the built-in one")
+        command.add_argument(
+            "--period-format", action="append", default=[], help="a further format, such as 'd MMMM yyyy'; repeatable"
+        )
+    for command in (monthly, ask, named):
+        command.add_argument("--output", help="a new folder to write the result to as Parquet, instead of printing it")
     for command in (monthly, forecast):
         command.add_argument("--horizon", type=int, default=HORIZON_MONTHS, help="months to forecast")
     watch.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
@@ -48,6 +57,7 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     fetch.add_argument("--months", type=int, default=12)
     fetch.add_argument("--force", action="store_true", help="replace held months too")
     clean.add_argument("--strict", action="store_true", help="stop on an unreadable period")
+    named.add_argument("names", nargs="+", help="paths within the folder")
     publish.add_argument("database")
     ask.add_argument("statement")
     return parser.parse_args(argv)
@@ -62,7 +72,8 @@ def run(options: argparse.Namespace, warehouse: Warehouse) -> None:
     match options.command:
         case "monthly":
             mergers = read(options.mergers, "provider_mergers")
-            run_month(warehouse, options.landing, options.horizon, mergers).show(truncate=40)
+            at_risk = run_month(warehouse, options.landing, options.horizon, mergers, options.period_format)
+            deliver(at_risk, options.output)
         case "ingest":
             ingest(warehouse, options.landing)
         case "watch":
@@ -71,7 +82,12 @@ def run(options: argparse.Namespace, warehouse: Warehouse) -> None:
             offers = read(options.offers, "rtt_reissues")
             load_months(warehouse, offers, options.run_date, options.months, options.force)
         case "transform":
-            transform(warehouse, mergers=read(options.mergers, "provider_mergers"), strict=options.strict)
+            mergers = read(options.mergers, "provider_mergers")
+            transform(warehouse, mergers=mergers, strict=options.strict, period_formats=options.period_format)
+        case "replay":
+            replay_quarantine(warehouse, options.period_format, read(options.mergers, "provider_mergers"))
+        case "read-files":
+            deliver(load_named_files(warehouse, options.landing, options.names)[0], options.output)
         case "score":
             score_providers(warehouse)
         case "forecast":
@@ -80,7 +96,17 @@ def run(options: argparse.Namespace, warehouse: Warehouse) -> None:
             publish_views(warehouse, database=options.database)
         case "sql":
             publish_views(warehouse)
-            warehouse.spark.sql(options.statement).show(truncate=40)
+            deliver(warehouse.spark.sql(options.statement), options.output)
+
+
+def deliver(result: DataFrame, folder: str | None) -> None:
+    """Write a whole result to a new folder as Parquet, or else print all of it as CSV, a partition at a time."""
+    if folder:
+        result.write.parquet(folder)
+    else:
+        writer = csv.writer(sys.stdout, lineterminator="\n")
+        writer.writerow(result.columns)
+        writer.writerows(result.toLocalIterator())
 
 
 def main() -> None:

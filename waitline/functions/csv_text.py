@@ -45,16 +45,10 @@ def ends_in_open_quote(text: Column) -> Column:
     return text.contains('"') & ~text.rlike(all_closed)
 
 
-def count_fields(record: Column) -> Column:
-    """The number of fields in a record."""
-    return F.when(record.contains('"'), F.size(_quoted_fields(record))).otherwise(_occurrences(record, ",") + 1)
-
-
-def split_fields(record: str) -> Column:
+def split_fields(record: Column) -> Column:
     """The values of a record, unquoted and otherwise exactly as written."""
-    text = F.col(record)
-    unquoted = F.transform(_quoted_fields(text), _unquote)
-    return F.when(text.contains('"'), unquoted).otherwise(F.split(text, ","))
+    unquoted = F.transform(_quoted_fields(record), _unquote)
+    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
 
 
 def _occurrences(text: Column, character: str) -> Column:

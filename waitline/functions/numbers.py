@@ -73,5 +73,5 @@ def coarse_median(column: str) -> Column:
 
 
 def sums(*columns: str) -> list[Column]:
-    """The sum of each column, under the column's own name."""
-    return [F.expr(f"sum(`{name}`) AS `{name}`") for name in columns]
+    """The sum of each column under its own name; null where it overflows, so that one absurd count stops no job."""
+    return [F.expr(f"try_sum(`{name}`) AS `{name}`") for name in columns]

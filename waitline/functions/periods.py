@@ -1,5 +1,6 @@
 """Reading reporting periods, which every sender writes in a format of their own."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -44,4 +45,11 @@ def parse_period(column: str, more_formats: Sequence[str] = ()) -> Column:
              WHEN {text} RLIKE {hyphenated} THEN try_cast(regexp_extract({text}, {hyphenated}) AS DATE)
              WHEN {text} RLIKE {named} THEN try_to_date(regexp_replace({text}, {named}, '$1 $2'), 'MMM yyyy')
         END""")
-    return F.coalesce(parsed, *(F.try_to_date(strip_space(F.col(column)), pattern) for pattern in more_formats))
+    return F.coalesce(parsed, *(_in_format(strip_space(F.col(column)), pattern) for pattern in more_formats))
+
+
+def _in_format(text: Column, pattern: str) -> Column:
+    """Spark would also take signed years, the year 0, and any number of zeros before a day or month."""
+    day = F.try_to_date(text, pattern)
+    at_its_widest = re.sub(r"'[^']*'|\b([dM])\b", lambda part: part[0] + (part[1] or ""), pattern)
+    return F.when((F.length(text) <= F.length(F.date_format(day, at_its_widest))) & F.year(day).between(1, 9999), day)

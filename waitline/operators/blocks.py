@@ -1,7 +1,7 @@
 """Cutting extract files into blocks of whole records, so that many tasks can parse one file.
 
 A block row has its file's ``file_path``, ``byte_count`` and ``header`` record, a ``block_number``
-from 0, and the text ``block`` of at most ``records_per_block`` records. The header is the first
+from 0, the text ``block``, and ``is_whole`` if that is all of the file. The header is the first
 record of the file's text. A file that cannot be read at all has a ``fault`` instead.
 """
 
@@ -13,6 +13,7 @@ from waitline.operators.partitioning import broadcast_if_small
 from waitline.sources.scratch import materialize
 
 RECORDS_PER_BLOCK = 10_000
+ONE_BLOCK_BYTES = 2**20
 
 
 def is_extract() -> Column:
@@ -20,22 +21,29 @@ def is_extract() -> Column:
     return F.col("file_path").rlike(r"\ARTT_[^/]*\.csv\z")
 
 
-def blocks_of_files(files: DataFrame, records_per_block: int = RECORDS_PER_BLOCK) -> DataFrame:
-    """The blocks of files that come whole, as rows of ``file_path`` and ``content``."""
+def blocks_of_files(
+    files: DataFrame,
+    records_per_block: int = RECORDS_PER_BLOCK,
+    one_block_bytes: int = ONE_BLOCK_BYTES,
+    any_name: bool = False,
+) -> DataFrame:
+    """The blocks of files that come whole, as rows of ``file_path``, ``byte_count`` and ``content``.
+
+    A file of up to ``one_block_bytes`` is one block and stays in the task that read it. Only the
+    blocks of larger files are shuffled. Without ``any_name``, a file that is no extract is ``ignored``.
+    """
     is_utf8 = F.is_valid_utf8(F.col("content").cast("string"))
     unmarked = "if(startswith(content, X'EFBBBF'), substring(content, 4), content)"
-    return (
-        files.withColumn("fault", F.when(~is_extract(), "ignored").when(~is_utf8, "bad_encoding"))
+    texts = (
+        files.withColumn("fault", F.when(~(is_extract() | any_name), "ignored").when(~is_utf8, "bad_encoding"))
         .withColumn("text", F.expr(f"if(fault IS NULL, string({unmarked}), NULL)"))
-        .withColumns({"byte_count": F.length("content").cast("long"), "header": csv_text.first_record("text")})
-        .select(
-            "file_path",
-            "byte_count",
-            "fault",
-            "header",
-            F.posexplode_outer(csv_text.split_blocks("text", records_per_block)).alias("block_number", "block"),
-        )
+        .withColumns({"header": csv_text.first_record("text"), "is_whole": F.col("byte_count") <= one_block_bytes})
     )
+    of_file = ["file_path", "byte_count", "fault", "header", "is_whole"]
+    small = texts.where("is_whole").selectExpr(*of_file, "0 AS block_number", "text AS block")
+    pieces = F.posexplode_outer(csv_text.split_blocks("text", records_per_block)).alias("block_number", "block")
+    cut = texts.where("NOT is_whole").select(*of_file, pieces)
+    return small.unionByName(cut.hint("rebalance", "file_path", "block_number"))
 
 
 def blocks_of_lines(lines: DataFrame, records_per_block: int = RECORDS_PER_BLOCK) -> DataFrame:
@@ -69,7 +77,8 @@ def blocks_of_lines(lines: DataFrame, records_per_block: int = RECORDS_PER_BLOCK
         .groupBy("file_path")
         .agg(F.expr("min_by(first_record, struct(first_record = '', block_number)) AS header"))
     )
-    return blocks.join(broadcast_if_small(headers, max_rows=50_000), "file_path", "left")
+    headed = blocks.join(broadcast_if_small(headers, max_rows=50_000), "file_path", "left")
+    return headed.withColumn("is_whole", F.lit(False))
 
 
 def _record_starts(chunks: DataFrame) -> DataFrame:

@@ -46,10 +46,10 @@ def with_measures(counted: DataFrame, standard: Standard = STANDARD) -> DataFram
     """Measure each row's three counts against the standard.
 
     Percentages are null unless somebody is waiting. Impossible counts show as they are, so a
-    percentage can lie outside 0 to 100.
+    percentage can lie outside 0 to 100; where even their difference overflows, it and the rate are null.
     """
     total = F.col("total_waiting")
-    within = total - F.col("over_18_weeks")
+    within = F.try_subtract(total, F.col("over_18_weeks"))
 
     def share(part: Column) -> Column:
         return F.when(total > 0, round_half_even(part / total * 100))

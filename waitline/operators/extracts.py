@@ -1,19 +1,19 @@
 """Validating and reading monthly CSV extracts, given as :mod:`waitline.operators.blocks`.
 
-Each file is matched to the schema by its own header, inside one Spark plan, however many
-different headers there are.
+Blocks are parsed once. Both the audit and the lines are derived from the parsed blocks, so a job
+that needs both stores those in between. Each file is matched to the schema by its own header,
+inside one Spark plan, however many different headers there are.
 """
 
-from collections.abc import Iterable
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waitline.functions import csv_text
 from waitline.functions.text import strip_space
-from waitline.operators.blocks import RECORDS_PER_BLOCK, is_extract
-from waitline.operators.partitioning import spread
-from waitline.operators.ranking import with_running_totals
+from waitline.operators.extra_columns import as_stored_columns
+from waitline.operators.partitioning import broadcast_if_small
 from waitline.schemas import HEADER_COLUMNS
 
 # The 18-week and 52-week headers of each generation. A file belongs to the first generation
@@ -31,40 +31,45 @@ NULL_SPELLINGS = ("", "NA", "N/A", "n/a", "#N/A", "#NA", "<NA>", "NULL", "null",
 AUDIT_COLUMNS = ("file_path", "status", "byte_count", "record_count", "short_records")
 
 
-def audit_files(blocks: DataFrame, records_per_block: int = RECORDS_PER_BLOCK) -> DataFrame:
-    """One row per file: :data:`AUDIT_COLUMNS`, the ``header``, and the places of its records.
-
-    The status is the first that applies of ``ignored`` (not a top-level ``RTT_*.csv``),
-    ``bad_encoding`` (not UTF-8), ``empty``, ``malformed`` (a quote left open, or a record wider
-    than the header) and ``loaded``. Records are counted for loaded files only.
-    """
-    width = F.col("width")
-    checked_blocks = (
-        _placed(blocks, records_per_block)
-        .withColumns(
+def parse_blocks(blocks: DataFrame) -> DataFrame:
+    """In place of each block's text: its ``records`` as lists of values, their counts, and its own ``status``."""
+    width = F.size(csv_text.split_fields(F.col("header")))
+    is_malformed = F.expr("exists(records, fields -> size(fields) > width)") | F.col("is_open")
+    status = F.when(F.col("header") == "", "empty").when(is_malformed, "malformed").otherwise("loaded")
+    return (
+        blocks.withColumns(
             {
-                "widths": F.transform(csv_text.split_records("block"), csv_text.count_fields),
-                "width": csv_text.count_fields(F.col("header")),
+                "records": F.transform(csv_text.split_records("block"), csv_text.split_fields),
+                "width": width,
+                "is_open": csv_text.ends_in_open_quote(F.col("block")),
             }
         )
         .withColumns(
             {
-                "records": F.size("widths"),
-                "short": F.size(F.filter("widths", lambda fields: fields < width)),
-                "malformed": (F.array_max("widths") > width) | csv_text.ends_in_open_quote(F.col("block")),
+                "status": F.coalesce("fault", status),
+                "n_records": F.size("records"),
+                "n_short": F.expr("size(filter(records, fields -> size(fields) < width))"),
             }
         )
+        .drop("block", "fault", "width", "is_open")
     )
-    details = {
-        "record_count": "sum(records) - 1",
-        "short_records": "sum(short)",
-        "header": "header",
-        "header_place": "min(block_place) FILTER (WHERE records > 0)",
-        "last_place": "max(block_place + records - 1)",
-    }
-    status = "nvl(fault, CASE WHEN header = '' THEN 'empty' WHEN bool_or(malformed) THEN 'malformed' ELSE 'loaded' END)"
-    per_file = checked_blocks.groupBy("file_path", "byte_count", "fault", "header").agg(
-        F.expr(f"{status} AS status"), *(F.expr(f"{sql} AS any_{name}") for name, sql in details.items())
+
+
+def audit_files(parsed: DataFrame) -> DataFrame:
+    """One row per file of the parsed blocks: :data:`AUDIT_COLUMNS` and the ``header``.
+
+    The status is the first that applies of ``ignored`` (not a top-level ``RTT_*.csv``),
+    ``bad_encoding`` (not UTF-8), ``empty``, ``malformed`` (a quote left open, or a record wider
+    than the header) and ``loaded``. Records are counted for loaded files only.
+    """
+    details = {"record_count": "sum(n_records) - 1", "short_records": "sum(n_short)", "header": "header"}
+    per_file = (
+        parsed.withColumn("of_file", F.expr("if(status = 'malformed', 'loaded', status)"))
+        .groupBy("file_path", "byte_count", "of_file", "header")
+        .agg(
+            F.expr("if(bool_or(status = 'malformed'), 'malformed', of_file) AS status"),
+            *(F.expr(f"{sql} AS any_{name}") for name, sql in details.items()),
+        )
     )
     of_loaded_files = (f"if(status = 'loaded', any_{name}, NULL) AS {name}" for name in details)
     return per_file.selectExpr("file_path", "status", "byte_count", *of_loaded_files)
@@ -88,26 +93,23 @@ def header_report(audit: DataFrame) -> DataFrame:
     )
 
 
-def extract_lines(
-    blocks: DataFrame, audit: DataFrame, ids_above: int = 0, records_per_block: int = RECORDS_PER_BLOCK
-) -> DataFrame:
+def extra_headers(audit: DataFrame) -> DataFrame:
+    """Each ``column_name`` beyond the expected nine, with the ``file_count`` of loaded files that have it."""
+    names = _with_headers(audit.where("status = 'loaded'")).select(F.explode("extra_headers").alias("column_name"))
+    return names.groupBy("column_name").agg(F.count("*").alias("file_count"))
+
+
+def extract_lines(parsed: DataFrame, stored_names: Mapping[str | None, str]) -> DataFrame:
     """The raw lines of the files that the audit calls loaded, every value still text.
 
-    ``row_id`` rises by file name and position, starting above ``ids_above``. Columns beyond the
-    expected nine are kept in the map ``extra_columns``, which is null for files without any: a map
-    keeps the schema fixed whatever senders add.
+    A line is known by its ``source_file`` and its ``record_no`` there, which do not depend on when
+    or how the file was loaded; its ``row_id`` is null. ``stored_names`` comes from
+    :func:`waitline.operators.extra_columns.name_columns`. No record is shuffled, unless the large
+    files have more blocks than can be broadcast.
     """
-    numbered_files = with_running_totals(
-        audit.where("status = 'loaded' AND record_count > 0").select("file_path", "header_place", "last_place"),
-        order=[F.col("file_path")],
-        totals={"last_id": F.col("last_place") - F.col("header_place")},
-    )
-    wanted_blocks = numbered_files.selectExpr(
-        "file_path",
-        f"explode(sequence(0, int(last_place DIV {records_per_block}))) AS block_number",
-        "header_place",
-        f"last_id - last_place + {ids_above} AS id_offset",
-    )
+    whole = parsed.where("is_whole AND status = 'loaded'").withColumn("records_before", F.lit(0))
+    cut = parsed.where("NOT is_whole")
+    loadable = whole.unionByName(cut.join(broadcast_if_small(_block_offsets(cut)), ["file_path", "block_number"]))
 
     def positions(headers: Column) -> Column:
         return F.transform(headers, lambda name: F.array_position("headers", name).cast("int") - 1)
@@ -116,36 +118,35 @@ def extract_lines(
         value = f"get(fields, {position})"
         return f"if({value} IN {NULL_SPELLINGS}, NULL, {value})"
 
-    # The hint joins on the blocks' own partitioning. Text compresses so well that Spark might
-    # otherwise take the file contents for the small side and broadcast them.
-    loadable = _placed(blocks.where(is_extract()), records_per_block).join(
-        wanted_blocks.hint("shuffle_hash"), ["file_path", "block_number"]
-    )
-    records = (
+    extras = f"map_from_arrays(extra_headers, transform(extra_at, place -> {value_at('place')}))"
+    known = (F.expr(value_at(f"known_at[{index}]")).alias(name) for index, name in enumerate(HEADER_COLUMNS.values()))
+    return (
         _with_headers(loadable)
         .withColumns({"known_at": positions(_expected_headers()), "extra_at": positions(F.col("extra_headers"))})
-        .select("*", F.posexplode(csv_text.split_records("block")).alias("position", "record"))
-        .where("block_place + position > header_place")
-        .withColumn("fields", csv_text.split_fields("record"))
-    )
-    extras = f"map_from_arrays(extra_headers, transform(extra_at, place -> {value_at('place')}))"
-    return records.selectExpr(
-        "id_offset + block_place + position AS row_id",
-        *(f"{value_at(f'known_at[{index}]')} AS {name}" for index, name in enumerate(HEADER_COLUMNS.values())),
-        "file_path AS source_file",
-        f"if(size(extra_at) > 0, {extras}, NULL) AS extra_columns",
+        .select("*", F.posexplode("records").alias("position", "fields"))
+        .withColumn("record_no", F.col("records_before") + F.col("position"))
+        .where("record_no > 0")
+        .withColumn("extras", F.expr(f"if(size(extra_at) > 0, {extras}, NULL)"))
+        .select(
+            F.lit(None).cast("bigint").alias("row_id"),
+            *known,
+            F.col("file_path").alias("source_file"),
+            "record_no",
+            *as_stored_columns(F.col("extras"), stored_names),
+        )
     )
 
 
-def promote_extra_columns(lines: DataFrame, headers: Iterable[str]) -> DataFrame:
-    """Turn the named entries of ``extra_columns`` into columns, null where a file lacks them."""
-    return lines.withColumns({name: F.col("extra_columns")[name] for name in headers})
-
-
-def _placed(blocks: DataFrame, records_per_block: int) -> DataFrame:
-    """The blocks spread over all cores, with the place in its file of each block's first record."""
-    block_place = F.col("block_number").cast("long") * records_per_block
-    return spread(blocks, "file_path", "block_number").withColumn("block_place", block_place)
+def _block_offsets(cut: DataFrame) -> DataFrame:
+    """The ``records_before`` each block of the sound files. The window spans one small row per block."""
+    file = Window.partitionBy("file_path")
+    placed = cut.select(
+        "file_path",
+        "block_number",
+        (F.sum("n_records").over(file.orderBy("block_number")) - F.col("n_records")).alias("records_before"),
+        F.bool_and(F.col("status") == "loaded").over(file).alias("is_sound"),
+    )
+    return placed.where("is_sound").drop("is_sound")
 
 
 def _expected_headers() -> Column:
@@ -154,7 +155,8 @@ def _expected_headers() -> Column:
 
 def _with_headers(rows: DataFrame) -> DataFrame:
     """From ``header``: ``schema_version``, the ``headers`` in today's words, and ``extra_headers``."""
-    written = F.transform(csv_text.split_fields("header"), lambda name: strip_space(F.btrim(name, F.lit("\ufeff"))))
+    names = csv_text.split_fields(F.col("header"))
+    written = F.transform(names, lambda name: strip_space(F.btrim(name, F.lit("\ufeff"))))
     version = F.coalesce(
         *(F.when(F.array_contains("headers", over_18), name) for name, (over_18, _) in HEADER_GENERATIONS.items()),
         F.lit(CURRENT_GENERATION),

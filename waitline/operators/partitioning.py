@@ -1,5 +1,6 @@
 """Placing rows: spreading heavy work, broadcasting what is small, and salting hot keys."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -18,15 +19,23 @@ def salt_of(*columns: str) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(_SALTS))
 
 
+def partitions_for(rows: DataFrame) -> int:
+    """One partition per split of the files behind the rows; at least the cores and the session's own number."""
+    spark = rows.sparkSession
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    scans = (leaves.apply(index) for index in range(leaves.size()))
+    input_bytes = sum(scan.relation().sizeInBytes() for scan in scans if scan.nodeName() == "LogicalRelation")
+    splits = math.ceil(input_bytes / spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes())
+    return max(splits, spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Hash the rows over all cores, or over the session's shuffle partitions if it was given more.
+    """Hash rows that are small but costly over :func:`partitions_for` them.
 
     Adaptive execution sizes tasks by bytes and would merge these into a few. Naming the number
     of partitions prevents that.
     """
-    spark = rows.sparkSession
-    chosen = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
-    return rows.repartition(max(chosen, spark.sparkContext.defaultParallelism), *keys)
+    return rows.repartition(partitions_for(rows), *keys)
 
 
 def broadcast_if_small(summary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:

@@ -10,6 +10,7 @@ from waitline.functions.text import spelling_key
 from waitline.operators.cleaning import period_status, process, with_drop_reason, with_period
 from waitline.operators.partitioning import broadcast_if_small
 from waitline.operators.rollups import dated
+from waitline.operators.snapshot import arrival_order
 from waitline.schemas import CELL, COUNTS, TOTALS
 from waitline.settings import STANDARD, Standard
 
@@ -90,7 +91,8 @@ def repeated_cells(processed: DataFrame) -> DataFrame:
     Counting distinct files and versions triples the shuffle, so a count of cell hashes first rules
     out the great majority of cells, which have one line.
     """
-    lines = processed.withColumn("cell_hash", F.xxhash64(*CELL))
+    arrival = F.struct(*map(F.expr, arrival_order(processed)))
+    lines = processed.withColumns({"cell_hash": F.xxhash64(*CELL), "arrival": arrival})
     suspects = lines.groupBy("cell_hash").count().where("count > 1").drop("count")
     return (
         lines.join(broadcast_if_small(suspects), "cell_hash", "left_semi")
@@ -100,7 +102,7 @@ def repeated_cells(processed: DataFrame) -> DataFrame:
             F.count_distinct("source_file").alias("file_count"),
             F.count_distinct(*COUNTS).alias("version_count"),
             F.max("row_id").alias("last_row_id"),
-            (F.sum("total_waiting") - F.max_by("total_waiting", "row_id")).alias("excess_waiting"),
+            (F.sum("total_waiting") - F.max_by("total_waiting", "arrival")).alias("excess_waiting"),
         )
         .where("row_count > 1")
     )

@@ -13,7 +13,7 @@ from waitline.functions.months import monthly_file_name
 from waitline.functions.numbers import sums
 from waitline.operators.cleaning import process
 from waitline.operators.partitioning import broadcast_if_small
-from waitline.schemas import CELL, COUNTS, LINE_COLUMNS
+from waitline.schemas import CELL, COUNTS, HEADER_COLUMNS, LINE_COLUMNS
 from waitline.settings import PUBLICATION_LAG_MONTHS
 
 
@@ -132,3 +132,15 @@ def merge_cells(cells: DataFrame, issued: DataFrame) -> DataFrame:
 
 def _in_files(lines: DataFrame, files: DataFrame) -> DataFrame:
     return lines.join(files, "source_file", "left_semi").select(*lines.columns)
+
+
+def with_already_held(lines: DataFrame, held: DataFrame) -> DataFrame:
+    """Add ``already_held``: whether a held line is equal in all nine values, null equalling null.
+
+    The lines are taken to be few. Held ones are first sifted by hash, so that hardly any are shuffled.
+    """
+    values = F.struct(*HEADER_COLUMNS.values()).alias("values")
+    hashes = broadcast_if_small(lines.select(F.xxhash64(values).alias("hash")).distinct())
+    twins = held.select(values, F.xxhash64(values).alias("hash")).join(hashes, "hash", "left_semi").distinct()
+    matched = lines.select("*", values).join(twins, "values", "left")
+    return matched.select(*lines.columns, F.col("hash").isNotNull().alias("already_held"))

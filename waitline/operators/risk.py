@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from waitline.functions.labels import UNSCORED, risk_band
 from waitline.functions.numbers import clip, growth_percent, percent, round_half_even
+from waitline.operators import extra_columns
+from waitline.operators.cleaning import with_measures
 from waitline.operators.ranking import with_estimated_percentiles, with_percentiles
 from waitline.operators.rollups import greatest_of, monthly_totals, with_performance
 from waitline.operators.snapshot import latest_snapshot
@@ -42,9 +44,16 @@ def risk_scores(processed: DataFrame, model: RiskModel = RISK_MODEL) -> DataFram
     return scored.select("provider_code", *SCORE_COLUMNS)
 
 
+def score_cells(cells: DataFrame, model: RiskModel = RISK_MODEL) -> DataFrame:
+    """Each provider's last known figures and scores, from counts per period, specialty and stage."""
+    measured = with_measures(cells, model.standard)
+    return score_snapshot(latest_snapshot(measured, ["period_date", *SCORED_FIGURES]), model)
+
+
 def risk_table(processed: DataFrame, model: RiskModel = RISK_MODEL) -> DataFrame:
     """Per provider: the last known value of every figure, its scores and its time to target."""
-    figures = [c for c in processed.columns if c not in ("row_id", "provider_code", "extra_columns")]
+    no_figures = {"row_id", "record_no", "provider_code", *extra_columns.names_in(processed.schema).values()}
+    figures = [name for name in processed.columns if name not in no_figures]
     outlook = recovery_trajectory(processed, model.standard).select(
         "provider_code", "months_to_92pct", "on_track_by_mar_2025"
     )

@@ -1,7 +1,7 @@
 """Line-to-line backlog growth, and each provider's last known figures.
 
-Lines are ordered by period, then specialty, then ``row_id``, with nulls last. A snapshot
-therefore describes single lines and not a provider's totals; :mod:`waitline.operators.risk`
+Lines are ordered by period, then specialty, with nulls last, and then by :func:`arrival_order`. A
+snapshot therefore describes single lines and not a provider's totals; :mod:`waitline.operators.risk`
 also offers scores from totals.
 """
 
@@ -11,32 +11,52 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from waitline.functions.numbers import growth_percent
+from waitline.operators.partitioning import partitions_for
 from waitline.schemas import COUNTS, SERVICE
+from waitline.sources.scratch import materialize
 
 SNAPSHOT_COLUMNS = ("provider_name", "specialty_code", "period_date", *COUNTS, "pct_within_18wk")
 
-_LINE_ORDER = ("period_date", "specialty_code", "row_id")
+_BLOCKS_PER_PARTITION = 16
+_MAX_BLOCKS = 2**16
 
 
-def with_backlog_growth(lines: DataFrame, block_bits: int = 16) -> DataFrame:
+def arrival_order(lines: DataFrame) -> list[str]:
+    """The SQL expressions that order a service's lines within one period, each ascending with nulls first.
+
+    Lines from extract files go by file name and position, whenever they were loaded; numbered lines
+    follow by ``row_id``. A table with neither goes by stage, file and counts, with nulls last.
+    """
+    present = set(lines.columns)
+    if "record_no" in present:
+        return [name for name in ("row_id", "source_file", "record_no") if name in present]
+    if "row_id" in present:
+        return ["row_id"]
+    names = (name for name in ("rtt_part", "source_file", *COUNTS) if name in present)
+    return [term for name in names for term in (f"{name} IS NULL", name)]
+
+
+def with_backlog_growth(lines: DataFrame, blocks: int | None = None) -> DataFrame:
     """Add ``backlog_mom_pct``: growth over the previous line of the same provider and specialty.
 
-    One service may hold a large share of all lines, so no window spans a service's lines. They
-    are cut into blocks of one period and at most ``2 ** block_bits`` row ids. A line finds its
-    predecessor within its block; only the first line of each block goes on to a second window,
-    where it meets the total that closed the block before.
+    One service may hold a large share of all lines, so no window spans a service's lines. The order
+    of arrival is cut into so many ``blocks``, by default a number that grows with the input. A line
+    finds its predecessor within its period and block; only the first line of each goes on to a
+    second window, where it meets the total that closed the block before.
     """
-    block = Window.partitionBy(*SERVICE, "period_date", "id_block").orderBy("row_id")
+    order = arrival_order(lines)
+    blocks = blocks or min(_BLOCKS_PER_PARTITION * partitions_for(lines), _MAX_BLOCKS)
+    block = Window.partitionBy(*SERVICE, "period_date", "arrival_block").orderBy(*map(F.expr, order))
     whole_block = block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    in_blocks = lines.withColumn("id_block", F.shiftright("row_id", block_bits)).withColumns(
+    in_blocks = _with_arrival_block(lines, order, blocks).withColumns(
         {
-            "opens_block": F.lag("row_id").over(block).isNull(),
+            "opens_block": F.lag("arrival_block").over(block).isNull(),
             "previous_total": F.lag("total_waiting").over(block),
             "closing_total": F.last("total_waiting").over(whole_block),
         }
     )
     openers = in_blocks.where("opens_block").withColumn(
-        "previous_total", F.lag("closing_total").over(_service_history())
+        "previous_total", F.lag("closing_total").over(_service_history(["arrival_block"]))
     )
     linked = in_blocks.where("NOT opens_block").unionByName(openers)
     return linked.select(*lines.columns, _growth_over(F.col("previous_total")))
@@ -44,11 +64,10 @@ def with_backlog_growth(lines: DataFrame, block_bits: int = 16) -> DataFrame:
 
 def last_known_values(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per provider, the last non-null value of each column. One row may mix several lines."""
-    order = [name for name in _LINE_ORDER if name in lines.columns]
-    position = ", ".join(f"{name} IS NULL, {name}" for name in order)
+    leading = [f"{name} IS NULL, {name}" for name in ("period_date", "specialty_code") if name in lines.columns]
     return (
         lines.where("provider_code IS NOT NULL")
-        .withColumn("position", F.expr(f"struct({position})"))
+        .select("provider_code", *columns, _as_key([*leading, *arrival_order(lines)]).alias("position"))
         .groupBy("provider_code")
         .agg(*(F.expr(f"max_by({c}, if({c} IS NULL, NULL, position)) AS {c}") for c in columns))
     )
@@ -60,18 +79,34 @@ def latest_snapshot(processed: DataFrame, columns: Sequence[str] = SNAPSHOT_COLU
     Only two lines per service and pattern of nulls can matter: the last, and the one before for
     its growth. Spark applies that limit before the shuffle, so the history never moves.
     """
-    needed = dict.fromkeys(["provider_code", *_LINE_ORDER, "total_waiting", *columns])
+    order = arrival_order(processed)
     null_pattern = " + ".join(f"if({name} IS NULL, {2**bit}L, 0)" for bit, name in enumerate(columns))
     newest_first = Window.partitionBy(*SERVICE, F.expr(null_pattern)).orderBy(
-        F.desc_nulls_first("period_date"), F.desc("row_id")
+        F.desc_nulls_first("period_date"), *(F.expr(term).desc() for term in order)
     )
-    closing = processed.select(*needed, F.row_number().over(newest_first).alias("age")).where("age <= 2")
-    grown = closing.select("*", _growth_over(F.lag("total_waiting").over(_service_history())))
+    closing = processed.withColumn("age", F.row_number().over(newest_first)).where("age <= 2")
+    grown = closing.withColumn("backlog_mom_pct", _growth_over(F.lag("total_waiting").over(_service_history(order))))
     return last_known_values(grown, [*columns, "backlog_mom_pct"])
 
 
-def _service_history() -> WindowSpec:
-    return Window.partitionBy(*SERVICE).orderBy(F.asc_nulls_last("period_date"), "row_id")
+def _with_arrival_block(lines: DataFrame, order: Sequence[str], blocks: int) -> DataFrame:
+    """Cut the order at lines drawn by hash, so that the blocks are about even however the ids are spaced."""
+    key = _as_key(order)
+    drawn = lines.select(key.alias("cut")).orderBy(F.xxhash64("cut"), "cut").limit(blocks - 1)
+    cuts = materialize(drawn.agg(F.sort_array(F.collect_list("cut")))).scalar()
+    passed, placed = F.col("arrival_block"), lines.withColumn("arrival_block", F.lit(0))
+    for step in (2**power for power in reversed(range((blocks - 1).bit_length()))):
+        is_beyond = F.get(cuts, passed + step - 1) <= key
+        placed = placed.withColumn("arrival_block", F.when(is_beyond, passed + step).otherwise(passed))
+    return placed
+
+
+def _as_key(terms: Sequence[str]) -> Column:
+    return F.expr(f"struct({', '.join(terms)})")
+
+
+def _service_history(order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*SERVICE).orderBy(F.asc_nulls_last("period_date"), *map(F.expr, order))
 
 
 def _growth_over(previous_total: Column) -> Column:

@@ -1,15 +1,19 @@
 """From the landing folder to the raw table."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waitline.operators import extra_columns
 from waitline.operators.blocks import blocks_of_files, blocks_of_lines, is_extract
-from waitline.operators.extracts import audit_files, extract_lines, rejected_files
-from waitline.sources.landing import is_archive, is_read_whole, large_file_lines, list_files, whole_files
-from waitline.sources.scratch import materialize
+from waitline.operators.extracts import audit_files, extra_headers, extract_lines, parse_blocks, rejected_files
+from waitline.operators.revisions import with_already_held
+from waitline.sources import landing as landings
+from waitline.sources.scratch import materialize, stored
 from waitline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -29,49 +33,74 @@ class IngestReport:
     records_loaded: int
 
 
-def landing_blocks(spark: SparkSession, landing: str) -> DataFrame:
-    """Every file of a landing folder or archive, cut into blocks of records."""
-    blocks = blocks_of_files(whole_files(spark, landing))
-    return blocks if is_archive(landing) else with_odd_sized_files(blocks, landing, list_files(spark, landing))
+def landing_blocks(
+    spark: SparkSession, landing: str, names: Sequence[str] | None = None, any_name: bool = False
+) -> DataFrame:
+    """Every file of a landing folder or archive, or the named ones, cut into blocks of records.
 
+    Without ``any_name``, the files that are no extracts are marked as ignored.
+    """
+    blocks = blocks_of_files(landings.whole_files(spark, landing, names), any_name=any_name)
+    if landings.is_archive(landing):
+        return blocks
+    odd_sized = materialize(landings.list_files(spark, landing, names).where(~landings.is_read_whole()))
+    has_lines = (is_extract() | any_name) & (F.col("byte_count") > 0)
+    blocks = blocks.unionByName(unread_blocks(odd_sized.where(~has_lines), any_name), allowMissingColumns=True)
+    if odd_sized.where(has_lines).isEmpty():
+        return blocks
+    return blocks.unionByName(blocks_of_lines(landings.large_file_lines(spark, landing, names).where(has_lines)))
 
-def with_odd_sized_files(blocks: DataFrame, folder: str, listing: DataFrame) -> DataFrame:
-    """Add the blocks of the listed files that are not read whole: the empty and the large ones."""
-    odd_sized = materialize(listing.where(~is_read_whole()))
-    has_lines = is_extract() & (F.col("byte_count") > 0)
-    fault = F.when(is_extract(), "empty").otherwise("ignored").alias("fault")
-    unread = odd_sized.where(~has_lines).select("file_path", "byte_count", fault)
-    blocks = blocks.unionByName(unread, allowMissingColumns=True)
-    # Spark's reader takes a list of paths. It has one entry for every 64 MB of input at most.
-    if large := [row.file_path for row in odd_sized.where(has_lines).select("file_path").collect()]:
-        blocks = blocks.unionByName(blocks_of_lines(large_file_lines(blocks.sparkSession, folder, large)))
-    return blocks
+
+def unread_blocks(listing: DataFrame, any_name: bool = False) -> DataFrame:
+    """What stands for the blocks of listed files that are empty or ignored."""
+    fault = F.when(is_extract() | any_name, "empty").otherwise("ignored")
+    return listing.select("file_path", "byte_count", fault.alias("fault"), F.lit(True).alias("is_whole"))
 
 
 def audit_landing(warehouse: Warehouse, landing: str) -> DataFrame:
     """Check every file without loading any; store ``file_audit`` and ``rejected_files``."""
-    return _store_audit(warehouse, landing_blocks(warehouse.spark, landing))
+    return _store_audit(warehouse, parse_blocks(landing_blocks(warehouse.spark, landing)))
 
 
 def load_extracts(warehouse: Warehouse, landing: str) -> tuple[DataFrame, IngestReport]:
-    """Audit the folder and return the lines of its readable files. Others are skipped whole."""
-    blocks = landing_blocks(warehouse.spark, landing)
-    audit = _store_audit(warehouse, blocks)
-    report = IngestReport(
-        *audit.selectExpr(
-            "count_if(status = 'loaded')",
-            "count_if(status NOT IN ('loaded', 'ignored'))",
-            "count_if(status = 'ignored')",
-            "nvl(sum(record_count), 0)",
-        ).first()
-    )
-    if report.files_rejected:
-        log.warning("Skipped %d files; see %s", report.files_rejected, warehouse.table("rejected_files").path)
+    """Audit the folder and return the lines of its readable files. Others are skipped whole.
+
+    The table ``extra_columns`` tells under which name each column that a sender added is stored.
+    """
+    lines, report = _load(warehouse, landing_blocks(warehouse.spark, landing))
     if not report.files_loaded:
         problem = "can be read" if report.files_rejected else "is named RTT_*.csv"
         raise NoLoadableFiles(f"No file in {landing} {problem}.")
-    log.info("Loading %d records from %d files", report.records_loaded, report.files_loaded)
-    return extract_lines(blocks, audit), report
+    return lines, report
+
+
+def load_named_files(warehouse: Warehouse, landing: str, names: str | Sequence[str]) -> tuple[DataFrame, IngestReport]:
+    """The lines of one file or several, by their paths within the folder, whatever they are called.
+
+    Unreadable files are skipped whole. The reports are stored like those of :func:`load_extracts`,
+    with ``named_`` before each table's name; the raw table is left alone.
+    """
+    spark, names = warehouse.spark, {names} if isinstance(names, str) else set(names)
+    hidden = set() if landings.is_archive(landing) else set(filter(landings.is_hidden, names))
+    parts = [landing_blocks(spark, landing, sorted(names - hidden), any_name=True)]
+    for name in hidden:
+        copy = landing_blocks(spark, landings.visible_copy(spark, f"{landing}/{name}"), any_name=True)
+        parts.append(copy.withColumn("file_path", F.lit(name)))
+    lines, report = _load(warehouse, reduce(DataFrame.unionByName, parts), "named_")
+    if missing := len(names) - report.files_loaded - report.files_rejected:
+        raise FileNotFoundError(f"{missing} of the named files are not in {landing}.")
+    return lines, report
+
+
+def recover_stray_files(warehouse: Warehouse, landing: str) -> DataFrame:
+    """The lines of the files that ingest ignores, and whether an extract has each one ``already_held``.
+
+    Nothing is added to the raw table. Stray files that cannot be read go to ``named_rejected_files``.
+    """
+    parsed = stored(parse_blocks(landing_blocks(warehouse.spark, landing, any_name=True)))
+    strays, extracts = parsed.where(~is_extract()), parsed.where(is_extract())
+    _report(warehouse, _store_audit(warehouse, strays, "named_"), "named_")
+    return with_already_held(extract_lines(strays, {}), extract_lines(extracts, {}))
 
 
 def ingest(warehouse: Warehouse, landing: str) -> IngestReport:
@@ -86,7 +115,31 @@ def hold_lines(warehouse: Warehouse, raw: DataFrame) -> None:
     warehouse.table("rtt_raw").overwrite(raw.selectExpr("*", "false AS from_reissue"))
 
 
-def _store_audit(warehouse: Warehouse, blocks: DataFrame) -> DataFrame:
-    audit = warehouse.table("file_audit").overwrite(audit_files(blocks)).read()
-    warehouse.table("rejected_files").overwrite(rejected_files(audit))
+def _load(warehouse: Warehouse, blocks: DataFrame, prefix: str = "") -> tuple[DataFrame, IngestReport]:
+    parsed = stored(parse_blocks(blocks))
+    audit = _store_audit(warehouse, parsed, prefix)
+    headers = extra_headers(audit)
+    names = extra_columns.name_columns(headers)
+    warehouse.table(f"{prefix}extra_columns").overwrite(extra_columns.with_stored_names(headers, names))
+    return extract_lines(parsed, names), _report(warehouse, audit, prefix)
+
+
+def _store_audit(warehouse: Warehouse, parsed: DataFrame, prefix: str = "") -> DataFrame:
+    audit = warehouse.table(f"{prefix}file_audit").overwrite(audit_files(parsed)).read()
+    warehouse.table(f"{prefix}rejected_files").overwrite(rejected_files(audit))
     return audit
+
+
+def _report(warehouse: Warehouse, audit: DataFrame, prefix: str) -> IngestReport:
+    report = IngestReport(
+        *audit.selectExpr(
+            "count_if(status = 'loaded')",
+            "count_if(status NOT IN ('loaded', 'ignored'))",
+            "count_if(status = 'ignored')",
+            "nvl(sum(record_count), 0)",
+        ).first()
+    )
+    if report.files_rejected:
+        log.warning("Skipped %d files; see %s", report.files_rejected, warehouse.table(f"{prefix}rejected_files").path)
+    log.info("Loading %d records from %d files", report.records_loaded, report.files_loaded)
+    return report

@@ -1,6 +1,7 @@
 """The monthly run: from the landing folder to stored tables, forecasts and views."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -19,24 +20,28 @@ log = logging.getLogger(__name__)
 
 
 def run_month(
-    warehouse: Warehouse, landing: str, horizon: int = HORIZON_MONTHS, mergers: DataFrame | None = None
+    warehouse: Warehouse,
+    landing: str,
+    horizon: int = HORIZON_MONTHS,
+    mergers: DataFrame | None = None,
+    period_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Run every stage, publish the views and return the intervention list.
 
     Each stage reads only what the one before has stored, so it can also be called alone. A run
-    that stopped continues after its last finished stage, unless the files, the mergers or the
-    horizon have changed since.
+    that stopped continues after its last finished stage, unless the files, the mergers, the
+    horizon or the further ``period_formats`` have changed since.
     """
     spark = warehouse.spark
     mergers = known_mergers(spark) if mergers is None else mergers
     stages = {
         "ingest": lambda: ingest(warehouse, landing),
-        "transform": lambda: transform(warehouse, mergers=mergers),
+        "transform": lambda: transform(warehouse, mergers=mergers, period_formats=period_formats),
         "score": lambda: score_providers(warehouse),
         "forecast": lambda: forecast_nation(warehouse, horizon),
     }
     listing = list_files(spark, landing).select("file_path", "modified_at")
-    inputs = [str(landing), _fingerprint(listing), _fingerprint(mergers), horizon]
+    inputs = [str(landing), _fingerprint(listing), _fingerprint(mergers), horizon, list(period_formats)]
 
     note = warehouse.progress_path("monthly_run.json")
     stopped = read_note(spark, note)

@@ -16,6 +16,7 @@ from waitline.plans.scoring import refresh_risk_history
 from waitline.schemas import RAW_COLUMNS
 from waitline.sources.inputs import known_mergers
 from waitline.sources.scratch import materialize
+from waitline.sources.storage import read_note, write_note
 from waitline.sources.tables import StoredTable
 from waitline.sources.warehouse import Warehouse
 
@@ -63,16 +64,23 @@ def rescore_reissued_months(
     months: int = 12,
     mergers: DataFrame | None = None,
 ) -> DataFrame:
-    """Carry a forced reload into ``rtt_processed`` and ``risk_history``; return the scores that moved."""
+    """Carry a forced reload into ``rtt_processed`` and ``risk_history``; return the scores that moved.
+
+    The months whose lines change are noted first, so that a run that stopped still rescores them all.
+    """
+    spark, note = warehouse.spark, warehouse.progress_path("months_to_rescore.json")
     processed = warehouse.table("rtt_processed").finish_update()
-    files = _files_present(offers, _wanted_files(warehouse, run_date, months))
-    if files:
-        mergers = known_mergers(warehouse.spark) if mergers is None else mergers
-        incoming = process(_newest_lines(offers, files), mergers)
+    changed_months = set(read_note(spark, note) or [])
+    if files := _files_present(offers, _wanted_files(warehouse, run_date, months)):
+        incoming = process(_newest_lines(offers, files), known_mergers(spark) if mergers is None else mergers)
         outgoing = processed.read().where(F.col("source_file").isin(files))
-        periods = incoming.select("period_date").union(outgoing.select("period_date"))
+        periods = materialize(incoming.select("period_date").union(outgoing.select("period_date")).distinct())
+        changed_months.update(periods.selectExpr("collect_set(string(trunc(period_date, 'month')))").first()[0])
+        write_note(spark, note, sorted(changed_months))
         _replace_files(processed, files, incoming, touched=periods)
-    return refresh_risk_history(warehouse)
+    changes = refresh_risk_history(warehouse, [date.fromisoformat(month) for month in changed_months])
+    write_note(spark, note, None)
+    return changes
 
 
 def build_cells(warehouse: Warehouse, held: DataFrame) -> None:

@@ -1,6 +1,8 @@
 """From the processed table to the stored risk tables and the breach model."""
 
 import logging
+from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,15 +30,19 @@ def build_risk_history(warehouse: Warehouse, model: RiskModel = RISK_MODEL) -> N
     warehouse.table("risk_history").overwrite(risk.risk_history(monthly, model))
 
 
-def refresh_risk_history(warehouse: Warehouse, model: RiskModel = RISK_MODEL) -> DataFrame:
-    """Bring ``risk_history`` in line with the processed table, and return the ``risk_changes``.
+def refresh_risk_history(warehouse: Warehouse, months: Collection[date], model: RiskModel = RISK_MODEL) -> DataFrame:
+    """Bring ``risk_history`` in line with changes to some months' processed lines; return the ``risk_changes``.
 
-    The history keeps the figures that it was scored on. Only months in which any of them differs
-    are ranked and written again, which gives the same table as a rebuild under the same model.
+    Only those months' lines are read: the history keeps the figures that the others were scored on.
+    Months in which any figure differs, growth included, are ranked and written again, which gives
+    the same table as a rebuild under the same model.
     """
     history = warehouse.table("risk_history").finish_update()
     old = history.read()
-    figures = materialize(risk.monthly_figures(provider_monthly(warehouse.table("rtt_processed").read())))
+    lines = warehouse.table("rtt_processed").read().where(F.trunc("period_date", "month").isin(list(months)))
+    totals = ["provider_code", "month", *risk.SCORED_FIGURES]
+    unchanged = old.where(~F.col("month").isin(list(months))).select(*totals)
+    figures = materialize(risk.monthly_figures(provider_monthly(lines).select(*totals).union(unchanged)))
     both = figures.unionByName(old.select(*figures.columns))
     unmatched = both.groupBy(*figures.columns).count().where("count = 1")
     one_row_per_month = materialize(unmatched.select("month").distinct())

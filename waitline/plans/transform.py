@@ -28,6 +28,15 @@ class TransformResult:
     rows_read: int
     rows_kept: int
     unreadable_periods: int
+    overflowing_lines: int
+
+
+@dataclass(frozen=True)
+class ReplayReport:
+    """What became of the lines that were set aside for an unreadable period."""
+
+    recovered: int
+    still_unreadable: int
 
 
 def quarantine(warehouse: Warehouse, raw: DataFrame, period_formats: Sequence[str] = ()) -> DataFrame:
@@ -67,12 +76,39 @@ def transform(
     processed = process(raw, mergers, standard, period_formats)
     if save:
         processed = warehouse.table("rtt_processed").overwrite(processed).read()
-    rows_kept = processed.count()
+    rows_kept, overflowing = processed.selectExpr("count(*)", "count_if(within_18_weeks IS NULL)").first()
+    if overflowing:
+        log.warning("%d lines have counts too large to subtract; their within_18_weeks is null", overflowing)
     log.info("Kept %d of %d lines", rows_kept, rows_kept + rows_dropped)
-    return TransformResult(processed, rows_kept + rows_dropped, rows_kept, unreadable)
+    return TransformResult(processed, rows_kept + rows_dropped, rows_kept, unreadable, overflowing)
 
 
-def transform_landing(warehouse: Warehouse, landing: str, mergers: DataFrame | None = None) -> TransformResult:
+def transform_landing(
+    warehouse: Warehouse, landing: str, mergers: DataFrame | None = None, period_formats: Sequence[str] = ()
+) -> TransformResult:
     """Replace ``rtt_processed`` straight from the landing folder, keeping no raw table."""
     lines, _ = load_extracts(warehouse, landing)
-    return transform(warehouse, materialize(lines), mergers)
+    return transform(warehouse, lines, mergers, period_formats=period_formats)
+
+
+def replay_quarantine(
+    warehouse: Warehouse, period_formats: Sequence[str], mergers: DataFrame | None = None, standard: Standard = STANDARD
+) -> ReplayReport:
+    """Move the lines that further period formats make readable from ``rtt_quarantine`` to ``rtt_processed``.
+
+    Both tables end up as a rebuild with those formats would leave them. Lines are put in by their
+    identity and leave the quarantine only afterwards, so a run that stopped can simply be repeated.
+    """
+    set_aside = warehouse.table("rtt_quarantine").finish_update().read()
+    unreadable = set_aside.where("drop_reason = 'unreadable_period'").drop("drop_reason")
+    mergers = known_mergers(warehouse.spark) if mergers is None else mergers
+    recovered = materialize(process(unreadable, mergers, standard, period_formats))
+    identity = [name for name in ("row_id", "source_file", "record_no", "period") if name in recovered.columns]
+    warehouse.table("rtt_processed").upsert(recovered, identity)
+
+    remaining = quarantine(warehouse, set_aside.drop("drop_reason"), period_formats)
+    report = ReplayReport(recovered.count(), remaining.where("drop_reason = 'unreadable_period'").count())
+    log.info("Recovered %d lines", report.recovered)
+    if report.still_unreadable:
+        log.warning("%d lines still have an unreadable period; they stay set aside", report.still_unreadable)
+    return report

@@ -1,20 +1,25 @@
 """Getting returns in: extract files, monthly issues, the processed table and the monthly run."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from waitline.operators import extracts, revisions
+from waitline.functions.periods import parse_period
+from waitline.operators import extra_columns, extracts, revisions
 from waitline.operators.quality import control_totals
-from waitline.plans import ingest, reissues
+from waitline.plans import ingest, reissues, transform
 from waitline.plans.monthly import run_month
-from waitline.plans.transform import transform, transform_landing
 from waitline.queries.common import RUN_DATE
-from waitline.schemas import LINE_COLUMNS
+from waitline.schemas import COUNTS, HEADER_COLUMNS, LINE_COLUMNS, SERVICE
 from waitline.settings import HORIZON_MONTHS
 from waitline.sources.inputs import input_path, read_input
 from waitline.sources.warehouse import Warehouse
 
+# Such as "1 March 2021", and "Winter 2021" for the first of January.
+FURTHER_PERIOD_FORMATS = ("d MMMM yyyy", "'Winter' yyyy")
+
 
 def extract_file_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Whether each file of the landing folder can be loaded, and why not."""
@@ -24,7 +29,8 @@ def extract_file_audit(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def extract_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The header generation of each readable file, and its missing and extra columns."""
-    return extracts.header_report(extracts.audit_files(ingest.landing_blocks(spark, _landing(data_dir))))
+    parsed = extracts.parse_blocks(ingest.landing_blocks(spark, _landing(data_dir)))
+    return extracts.header_report(extracts.audit_files(parsed))
 
 
 def ingest_extract_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -38,16 +44,45 @@ def build_processed(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Store the typed, filtered and measured lines that all analysis reads."""
     raw = read_input(spark, data_dir, "rtt_raw")
     mergers = read_input(spark, data_dir, "provider_mergers")
-    return transform(Warehouse.open(spark, output_dir), raw, mergers).processed
+    return transform.transform(Warehouse.open(spark, output_dir), raw, mergers).processed
 
 
 def files_to_processed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the processed table straight from the landing folder; return its control totals."""
     mergers = read_input(spark, data_dir, "provider_mergers")
-    result = transform_landing(Warehouse.open(spark, output_dir), _landing(data_dir), mergers)
+    result = transform.transform_landing(Warehouse.open(spark, output_dir), _landing(data_dir), mergers)
     return control_totals(result.processed)
 
 
+def extra_source_columns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build the processed table from the landing folder, and list the values in the columns that senders added."""
+    mergers = read_input(spark, data_dir, "provider_mergers")
+    processed = transform.transform_landing(Warehouse.open(spark, output_dir), _landing(data_dir), mergers).processed
+    return extra_columns.list_values(processed, "source_file", "record_no", *SERVICE, "period_date", "total_waiting")
+
+
+def recover_stray_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The records of the files that ingest ignores, and whether each is already held."""
+    lines = ingest.recover_stray_files(Warehouse.open(spark, output_dir), _landing(data_dir))
+    return lines.selectExpr("source_file AS file_path", "record_no", *HEADER_COLUMNS.values(), "already_held")
+
+
+def replay_quarantine(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    period_formats: Sequence[str] = FURTHER_PERIOD_FORMATS,
+) -> DataFrame:
+    """The processed table after taking in the quarantined lines that further period formats make readable."""
+    warehouse = Warehouse.open(spark, output_dir)
+    if not warehouse.table("rtt_processed").is_ready():
+        build_processed(spark, data_dir, warehouse.root)
+    transform.replay_quarantine(warehouse, period_formats, read_input(spark, data_dir, "provider_mergers"))
+    recovered = F.col("period_date").isNotNull() & parse_period("period").isNull()
+    shown = ["row_id", "period", *SERVICE, "period_date", *COUNTS, "pct_within_18wk", "successor_org_code"]
+    return warehouse.table("rtt_processed").read().select(*shown, recovered.alias("recovered"))
+
+
 def monthly_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, horizon: int = HORIZON_MONTHS
 ) -> DataFrame:

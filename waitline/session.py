@@ -55,7 +55,7 @@ def ship_package(spark: SparkSession) -> None:
         return
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
-        for module in sorted([*package.rglob("*.py"), *package.rglob("*.sql")]):
+        for module in sorted(package.rglob("*.py")):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
     path = f"{scratch_folder(spark)}/{archive_name}"
     write_bytes(spark, path, content.getvalue())

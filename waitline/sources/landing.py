@@ -1,22 +1,22 @@
 """Reading the landing folder, in which extract files arrive.
 
-Most files are read whole, as rows of ``file_path``, ``modified_at`` and ``content``. Large ones
-are read as lines instead, by as many tasks as their size calls for.
+Most files are read whole, as rows of ``file_path``, ``modified_at``, ``byte_count`` and ``content``.
+Large ones are read as lines instead, by as many tasks as their size calls for.
 
 Millions of small files are slow to list and open. A landing folder may therefore also be given as
-an archive: a Parquet table of the three columns above, at a path that ends in ``.parquet``.
+an archive: a Parquet table of those columns but the count, at a path that ends in ``.parquet``.
 """
 
 import re
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from waitline.schemas import INPUT_SCHEMAS
 from waitline.sources.inputs import file_stream_reader
+from waitline.sources.scratch import scratch_folder
 from waitline.sources.storage import exists, locate
 
 LARGE_FILE_BYTES = 64 * 2**20
@@ -35,36 +35,51 @@ def is_read_whole() -> Column:
     return F.col("byte_count").between(1, LARGE_FILE_BYTES)
 
 
-def whole_files(spark: SparkSession, landing: str) -> DataFrame:
-    """All files of an archive, or the files of a folder that have content and are not large."""
-    return _whole_files(spark.read, spark, str(landing))
+def whole_files(spark: SparkSession, landing: str, names: Sequence[str] | None = None) -> DataFrame:
+    """All files of an archive, or the files of a folder that have content and are not large.
 
+    With ``names``, paths within the folder, only those files are listed and read.
+    """
+    if not is_archive(landing):
+        return _scan_folder(spark.read, spark, str(landing), names).where(is_read_whole())
+    files = with_byte_count(spark.read.schema(INPUT_SCHEMAS["extract_files"]).parquet(_existing(spark, str(landing))))
+    return files if names is None else files.where(F.col("file_path").isin(list(names)))
+
+
+def with_byte_count(files: DataFrame) -> DataFrame:
+    """Add the ``byte_count`` to the rows of an archive."""
+    return files.withColumn("byte_count", F.length("content").cast("long"))
 
-def watch_whole_files(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
-    """:func:`whole_files` as a stream, oldest first."""
-    return _whole_files(file_stream_reader(spark, files_per_batch), spark, str(landing))
+
+def watch_files(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
+    """A stream, oldest first, of an archive's rows, or of the names and sizes of a folder's non-empty files."""
+    reader = file_stream_reader(spark, files_per_batch)
+    if is_archive(landing):
+        return reader.schema(INPUT_SCHEMAS["extract_files"]).parquet(_existing(spark, str(landing)))
+    return _scan_folder(reader, spark, str(landing)).drop("content")
 
 
-def list_files(spark: SparkSession, landing: str) -> DataFrame:
-    """The ``file_path``, ``modified_at`` and ``byte_count`` of every file."""
+def list_files(spark: SparkSession, landing: str, names: Sequence[str] | None = None) -> DataFrame:
+    """The ``file_path``, ``modified_at`` and ``byte_count`` of every file, or of the named ones."""
     landing = str(landing)
     if is_archive(landing):
-        return whole_files(spark, landing).selectExpr("*", "bigint(length(content)) AS byte_count").drop("content")
-    # Spark lists files of zero bytes, but leaves them out of every scan.
-    scanned = _scan_folder(spark.read, spark, landing).drop("content")
-    urls = spark.createDataFrame(pa.table({"url": pa.array(scanned.inputFiles(), pa.string())}))
-    listed = urls.select(_relative(spark, landing, _decoded("url")))
+        return whole_files(spark, landing, names).drop("content")
+    # Spark lists files of zero bytes, but leaves them out of every scan. Its list stays in the JVM.
+    scanned, jvm = _scan_folder(spark.read, spark, landing, names).drop("content"), spark._jvm
+    files = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scanned._jdf.inputFiles())
+    urls = spark._jsparkSession.createDataset(files, jvm.org.apache.spark.sql.Encoders.STRING())
+    listed = DataFrame(urls.toDF(), spark).select(_relative(spark, landing, _decoded("value")))
     return listed.join(scanned, "file_path", "left").fillna({"byte_count": 0})
 
 
-def large_file_lines(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
-    """The ``line`` texts of the named top-level files, with their ``file_path`` and ``byte_count``.
+def large_file_lines(spark: SparkSession, folder: str, names: Sequence[str] | None = None) -> DataFrame:
+    """The ``line`` texts of all, or the named, large files, with their ``file_path`` and ``byte_count``.
 
     A file's lines are in order by ``split_start``, then by ``position``. Carriage returns and bytes
-    that are not UTF-8 are kept as they are.
+    that are not UTF-8 are kept as they are. Other files are left out by their listed size, unread.
     """
-    paths = [f"{folder}/{_GLOB_CHARACTER.sub(r'\\\g<0>', name)}" for name in names]
-    return spark.read.text(paths, lineSep="\n").select(
+    lines = spark.read.text(_paths(spark, str(folder), names), lineSep="\n", recursiveFileLookup=True)
+    return lines.where(F.col("_metadata.file_size") > LARGE_FILE_BYTES).select(
         _relative(spark, str(folder), _decoded("_metadata.file_path")),
         F.col("_metadata.file_size").alias("byte_count"),
         F.col("_metadata.file_block_start").alias("split_start"),
@@ -73,14 +88,24 @@ def large_file_lines(spark: SparkSession, folder: str, names: Sequence[str]) ->
     )
 
 
-def _whole_files(reader: DataFrameReader | DataStreamReader, spark: SparkSession, landing: str) -> DataFrame:
-    if is_archive(landing):
-        return reader.schema(INPUT_SCHEMAS["extract_files"]).parquet(_existing(spark, landing))
-    return _scan_folder(reader, spark, landing).where(is_read_whole()).drop("byte_count")
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers pass over a file even when they are given its name."""
+    return name.rpartition("/")[2].startswith(("_", ".")) or name.endswith("._COPYING_")
+
+
+def visible_copy(spark: SparkSession, path: str) -> str:
+    """A scratch folder that holds nothing but a copy of the file, under a name that Spark reads."""
+    folder = scratch_folder(spark)
+    source, target = locate(spark, path), locate(spark, f"{folder}/copy")
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*source, *target, False, spark._jsc.hadoopConfiguration())
+    return folder
 
 
-def _scan_folder(reader: DataFrameReader | DataStreamReader, spark: SparkSession, folder: str) -> DataFrame:
-    return reader.load(_existing(spark, folder), "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True).select(
+def _scan_folder(
+    reader: DataFrameReader | DataStreamReader, spark: SparkSession, folder: str, names: Sequence[str] | None = None
+) -> DataFrame:
+    files = reader.load(_paths(spark, folder, names), "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True)
+    return files.select(
         _relative(spark, folder, F.col("path")),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
         F.col("length").alias("byte_count"),
@@ -88,6 +113,12 @@ def _scan_folder(reader: DataFrameReader | DataStreamReader, spark: SparkSession
     )
 
 
+def _paths(spark: SparkSession, folder: str, names: Sequence[str] | None) -> str | list[str]:
+    if names is None:
+        return _existing(spark, folder)
+    return [f"{folder}/{_GLOB_CHARACTER.sub(r'\\\g<0>', name)}" for name in names]
+
+
 def _existing(spark: SparkSession, landing: str) -> str:
     if not exists(spark, landing):
         raise FileNotFoundError(f"The landing folder {landing} does not exist.")

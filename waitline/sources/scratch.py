@@ -3,11 +3,18 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from waitline.sources.storage import locate
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every machine can reach: the session's ``spark.checkpoint.dir``.
@@ -34,6 +41,37 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end of the block what this thread has :func:`stored` within it."""
+    folder = scratch_folder(spark)
+    outer = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        file_system, location = locate(spark, folder)
+        file_system.cancelDeleteOnExit(location)
+        file_system.delete(location, True)
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """Write the rows as Parquet in a scratch folder, and read them from there.
+
+    Unlike a checkpoint, the table is compressed and each reader takes only the columns it needs.
+    The shuffles behind it are never read again, so Spark is told to release them at once.
+    """
+    spark = rows.sparkSession
+    path = f"{_scope_folder.get() or scratch_folder(spark)}/{uuid.uuid4().hex}"
+    usual = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, usual)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now, once, for a plan that reads them several times or loops over them."""
     shared_folder(rows.sparkSession)

@@ -5,59 +5,70 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from waitline.functions.numbers import sums
+from waitline.operators import extra_columns
 from waitline.operators.blocks import blocks_of_files
 from waitline.operators.cleaning import with_clean_counts
-from waitline.operators.extracts import audit_files, extract_lines
-from waitline.plans.ingest import with_odd_sized_files
+from waitline.operators.extracts import audit_files, extra_headers, extract_lines, parse_blocks
+from waitline.plans.ingest import landing_blocks, unread_blocks
 from waitline.schemas import COUNTS
-from waitline.sources.landing import is_archive, list_files, watch_whole_files
+from waitline.sources.landing import is_archive, list_files, watch_files, with_byte_count
+from waitline.sources.scratch import scratch_scope, stored
 from waitline.sources.warehouse import Warehouse
 from waitline.streaming.running import start
 
-# Each batch numbers its lines within a range of its own.
-_ROW_IDS_PER_BATCH = 2**40
+FILES_PER_BATCH = 10_000
 
 
 def start_landing_watch(
-    warehouse: Warehouse, landing: str, files_per_batch: int | None = None, every: str | None = None
+    warehouse: Warehouse, landing: str, files_per_batch: int = FILES_PER_BATCH, every: str | None = None
 ) -> StreamingQuery:
-    """Run :func:`start_extract_ingest` on the files that arrive in a landing folder.
+    """Load the files that arrive in a landing folder, oldest first and so many at a time, whatever their size.
 
-    Each name is read once, so a file must get its name only when it is complete.
+    The stream delivers names, and each batch reads its files as a rebuild would. Each name is read
+    once, so a file must get its name only when it is complete.
     """
-    files = watch_whole_files(warehouse.spark, landing, files_per_batch)
-    return start_extract_ingest(warehouse, files, every, None if is_archive(landing) else str(landing))
+    spark, audits = warehouse.spark, warehouse.table("file_audit")
+    arrivals = watch_files(spark, landing, files_per_batch)
+    if is_archive(landing):
+        return start_extract_ingest(warehouse, arrivals, every)
 
+    def store(batch: DataFrame, batch_id: int) -> None:
+        blocks = landing_blocks(spark, landing, [row.file_path for row in batch.select("file_path").collect()])
+        # A file of zero bytes starts a batch but is no row of it.
+        empty = list_files(spark, landing).where("byte_count = 0")
+        if audits.is_ready():
+            empty = empty.join(audits.read().where(f"delivery < {batch_id}"), "file_path", "left_anti")
+        _append(warehouse, blocks.unionByName(unread_blocks(empty), allowMissingColumns=True), batch_id)
 
-def start_extract_ingest(
-    warehouse: Warehouse, files: DataFrame, every: str | None = None, folder: str | None = None
-) -> StreamingQuery:
-    """Append each readable file's lines to ``rtt_raw`` and every verdict to ``file_audit``.
+    return start(arrivals, warehouse, "rtt_raw", store, every=every)
 
-    ``files`` is a stream of whole files. If it comes from a ``folder``, each batch also picks up that
-    folder's new empty and large files, which the stream does not deliver.
-    """
-    raw, audits = warehouse.table("rtt_raw"), warehouse.table("file_audit")
+
+def start_extract_ingest(warehouse: Warehouse, files: DataFrame, every: str | None = None) -> StreamingQuery:
+    """From a stream of whole files, append the lines to ``rtt_raw`` and every verdict to ``file_audit``."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        blocks = blocks_of_files(batch)
-        if folder:
-            unseen = list_files(warehouse.spark, folder)
-            if audits.is_ready():
-                unseen = unseen.join(audits.read().where(f"delivery < {batch_id}"), "file_path", "left_anti")
-            blocks = with_odd_sized_files(blocks, folder, unseen)
-        audit = audits.put_batch(audit_files(blocks).withColumn("delivery", F.lit(batch_id).cast("long")), batch_id)
-        raw.put_batch(extract_lines(blocks, audit, batch_id * _ROW_IDS_PER_BATCH), batch_id)
+        _append(warehouse, blocks_of_files(with_byte_count(batch)), batch_id)
 
     return start(files, warehouse, "rtt_raw", store, every=every)
 
 
 def file_ledger(warehouse: Warehouse) -> DataFrame:
     """Every extract that has arrived, with its status and control totals of its stored lines."""
-    stored = (
+    totals = (
         with_clean_counts(warehouse.table("rtt_raw").read())
         .groupBy(F.col("source_file").alias("file_path"))
         .agg(F.count("*").alias("raw_rows"), *sums(*COUNTS))
     )
     verdicts = warehouse.table("file_audit").read().where("status <> 'ignored'")
-    return verdicts.select("file_path", "status").join(stored, "file_path", "left").fillna(0)
+    return verdicts.select("file_path", "status").join(totals, "file_path", "left").fillna(0)
+
+
+def _append(warehouse: Warehouse, blocks: DataFrame, batch_id: int) -> None:
+    raw = warehouse.table("rtt_raw")
+    with scratch_scope(warehouse.spark):
+        parsed = stored(parse_blocks(blocks))
+        verdicts = audit_files(parsed).withColumn("delivery", F.lit(batch_id).cast("long"))
+        headers = extra_headers(warehouse.table("file_audit").put_batch(verdicts, batch_id))
+        names = extra_columns.name_columns(headers, extra_columns.names_in(raw.schema()) if raw.is_ready() else {})
+        warehouse.table("extra_columns").put_batch(extra_columns.with_stored_names(headers, names), batch_id)
+        raw.put_batch(extract_lines(parsed, names), batch_id)
