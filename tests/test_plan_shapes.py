@@ -7,11 +7,16 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, frame, line, month, plain_result, raw_frame
 from waitline.operators import cleaning, kpi_views
-from waitline.operators.blocks import blocks_of_files
-from waitline.operators.extracts import audit_files, extract_lines
+from waitline.operators.blocks import ONE_BLOCK_BYTES, blocks_of_files
+from waitline.operators.extracts import extract_lines, parse_blocks
+from waitline.operators.partitioning import partitions_for
 from waitline.operators.snapshot import with_backlog_growth
+from waitline.plans.ingest import landing_blocks
 from waitline.queries import mergers, performance, risk
-from waitline.sources.inputs import read_input
+from waitline.queries.common import processed_lines
+from waitline.sources.inputs import input_path, read_input
+from waitline.sources.landing import with_byte_count
+from waitline.sources.scratch import stored
 
 
 def plan_of(rows):
@@ -61,22 +66,54 @@ def largest_task_share(rows):
     return sizes.max() / sizes.sum()
 
 
-def test_growth_within_one_huge_cell_is_shared_between_tasks(uncoalesced):
+@pytest.mark.parametrize("periods", [1, 80])
+@pytest.mark.parametrize("row_id", ["id", "id * 70000", "xxhash64(id)"])
+def test_growth_within_one_huge_service_is_shared_between_tasks(uncoalesced, row_id, periods):
     lines = uncoalesced.range(200_000, numPartitions=2).selectExpr(
-        "id AS row_id",
+        f"{row_id} AS row_id",
         "'HOT' AS provider_code",
         "'100' AS specialty_code",
-        "DATE '2024-01-01' AS period_date",
+        f"add_months(DATE '2018-01-01', int(id % {periods})) AS period_date",
         "id + 1 AS total_waiting",
     )
-    assert largest_task_share(with_backlog_growth(lines, block_bits=10)) < 0.25
+    assert largest_task_share(with_backlog_growth(lines)) < 0.25
+
+
+def parsed_file(spark, records):
+    content = ("Period,Total Waiting\n" + "May 2023,5\n" * records).encode()
+    files = with_byte_count(frame(spark, [("RTT_1.csv", content)], "file_path string, content binary"))
+    return parse_blocks(blocks_of_files(files, records_per_block=500))
 
 
 def test_one_huge_file_is_parsed_by_many_tasks(uncoalesced):
-    content = ("Period,Total Waiting\n" + "May 2023,5\n" * 20_000).encode()
-    blocks = blocks_of_files(frame(uncoalesced, [("RTT_huge.csv", content)], "file_path string, content binary"), 100)
-    lines = extract_lines(blocks, audit_files(blocks, 100), records_per_block=100)
-    assert largest_task_share(lines.drop("extra_columns")) < 0.25
+    assert largest_task_share(parsed_file(uncoalesced, 100_000)) < 0.25
+
+
+def test_only_large_files_enter_a_shuffle(spark, small_dir):
+    parsed = parse_blocks(landing_blocks(spark, input_path(small_dir, "extract_files")))
+    in_place, shuffled = plan_of(parsed).split("Exchange")
+    assert re.search(rf"Filter .* <= {ONE_BLOCK_BYTES}", in_place) and "FileScan" in in_place
+    assert re.search(rf"Filter .* > {ONE_BLOCK_BYTES}", shuffled)
+    assert "Exchange hash" not in plan_of(extract_lines(stored(parsed), {}))
+
+
+def test_spread_work_gets_more_partitions_as_the_input_grows(spark, small_dir, medium_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    small, medium = (partitions_for(processed_lines(session, folder)) for folder in (small_dir, medium_dir))
+    assert medium > 5 * small
+
+
+@pytest.mark.parametrize(
+    ("query", "scans"),
+    [(performance.specialty_latest, 1), (performance.backlog_clearance, 1), (performance.provider_latest, 2)],
+)
+def test_latest_period_reports_do_not_scan_again_for_the_latest_period(spark, small_dir, monkeypatch, query, scans):
+    plans, frames = [], type(spark.range(0))
+    checkpoint = frames.checkpoint
+    monkeypatch.setattr(frames, "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows))
+    plans.append(plan_of(query(spark, small_dir)))
+    assert "".join(plans).count("FileScan") == scans
 
 
 def test_latest_period_views_read_one_partition_of_the_stored_table(spark, warehouse):

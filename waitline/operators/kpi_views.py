@@ -10,8 +10,10 @@ The unpartitioned windows run over one row per period.
 from pyspark.sql import DataFrame
 
 from waitline.functions.labels import performance_status_sql, size_band_sql
+from waitline.functions.numbers import sums
 from waitline.schemas import TOTALS
 from waitline.settings import STANDARD, Standard
+from waitline.sources.scratch import materialize
 
 _IS_LATEST = "period_date = (SELECT max(period_date) FROM {rtt_processed})"
 
@@ -27,6 +29,14 @@ def view_definitions(standard: Standard = STANDARD) -> dict[str, str]:
     }
 
 
+def period_totals(processed: DataFrame, *keys: str) -> DataFrame:
+    """Stands in for lines that are parsed on the fly, so that a latest-period view reads them only once.
+
+    The stored table does not need it: there a view reads just the latest partition.
+    """
+    return materialize(processed.groupBy(*keys, "period_date").agg(*sums(*TOTALS)))
+
+
 def national_trend(processed: DataFrame, standard: Standard = STANDARD) -> DataFrame:
     """National totals, rate, gap to the standard and three-period mean; newest period first."""
     lines = processed.select("period_date", *TOTALS)
@@ -68,7 +78,7 @@ def _share(part: str) -> str:
 
 
 def _totals_by(keys: str, condition: str = "true") -> str:
-    summed = ", ".join(f"sum({name}) AS {name}" for name in TOTALS)
+    summed = ", ".join(f"try_sum({name}) AS {name}" for name in TOTALS)
     return f"(SELECT {keys}, {summed} FROM {{rtt_processed}} WHERE {condition} GROUP BY {keys})"
 
 

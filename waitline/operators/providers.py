@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from waitline.functions.months import by_calendar_month, month_number, months_earlier
-from waitline.functions.numbers import percent, round_half_away
+from waitline.functions.numbers import percent, round_half_away, rounded_percent
 from waitline.operators.ranking import with_running_totals
 from waitline.operators.rollups import dated, greatest_of, in_latest_month
+from waitline.schemas import COUNTS
 from waitline.settings import STANDARD, Standard
 from waitline.sources.scratch import materialize
 
@@ -137,23 +138,53 @@ def long_wait_concentration(monthly: DataFrame) -> DataFrame:
 def backlog_clearance(monthly: DataFrame, standard: Standard = STANDARD) -> DataFrame:
     """Per provider of the latest month, the fewest long waits it must end to meet the standard.
 
-    Ending a long wait also shortens the list, so this is more than the excess over today's
-    allowance. ``clearance_pct`` puts it in percent of the list.
+    The standard is judged on the rate as reported, to two decimals. Ending a long wait also shortens
+    the list, so this is more than the excess over today's allowance. ``clearance_pct`` puts it in
+    percent of the list.
     """
-    longest_allowed = f"greatest(within_18_weeks, 0) * 10000 DIV {round(standard.target_pct * 100)}"
+    # A rate from half a hundredth below the target rounds up to it; at exactly that, the doubles decide.
+    longest = F.expr(f"decimal_within * 20000 DIV {round(standard.target_pct * 200) - 1}")
+    falls_short = rounded_percent("within_18_weeks", longest) < standard.target_pct
+    excess = F.col("total_waiting") - F.when(falls_short, longest - 1).otherwise(longest)
     return (
         in_latest_month(monthly)
-        .selectExpr(
+        .withColumn("decimal_within", F.greatest("within_18_weeks", F.lit(0)).cast("decimal(20)"))
+        .select(
             "provider_code",
             "month",
             "total_waiting",
             "over_18_weeks",
             "pct_within_18wk",
-            f"greatest(total_waiting - {longest_allowed}, 0) AS waits_to_clear",
+            F.greatest(excess, F.lit(0)).alias("waits_to_clear"),
         )
         .withColumn("clearance_pct", percent("waits_to_clear", "total_waiting"))
     )
 
 
+def with_estimated_months(monthly: DataFrame, mergers: DataFrame, max_age_months: int = 6) -> DataFrame:
+    """The reported months, and each missing one filled with the last report if that is recent enough.
+
+    Estimates reach up to the latest month of all, and end where a recorded merger hands the list to
+    a successor. Each report yields its own estimates, so no grid of providers and months is built.
+    """
+    figures = [*COUNTS, "pct_within_18wk"]
+    monthly = materialize(monthly.select("provider_code", "month", *figures))
+    handovers = mergers.where("old_code <> successor_code").selectExpr(
+        "old_code AS provider_code", "trunc(effective_date, 'month') AS handover"
+    )
+    reach = F.least(
+        F.add_months("month", max_age_months),
+        F.add_months(F.least("next_report", "handover"), -1),
+        greatest_of(monthly),
+    )
+    return (
+        monthly.withColumn("next_report", F.lead("month").over(_own_months()))
+        .join(handovers, "provider_code", "left")
+        .withColumns({"source_month": F.col("month"), "last_month": F.greatest("month", reach)})
+        .withColumn("month", F.expr("explode(sequence(source_month, last_month, INTERVAL 1 MONTH))"))
+        .selectExpr("provider_code", "month", "month > source_month AS is_estimated", "source_month", *figures)
+    )
+
+
 def _own_months() -> WindowSpec:
     return Window.partitionBy("provider_code").orderBy("month")

@@ -11,6 +11,7 @@ from waitline.functions.labels import performance_status
 from waitline.functions.numbers import rounded_percent, sums
 from waitline.schemas import TOTALS
 from waitline.settings import STANDARD, Standard
+from waitline.sources.scratch import materialize
 
 
 def dated(lines: DataFrame) -> DataFrame:
@@ -45,4 +46,5 @@ def greatest_of(rows: DataFrame, column: Column | str = "month") -> Column:
 
 def in_latest_month(monthly: DataFrame) -> DataFrame:
     """The rows of the greatest month of all. Whoever did not report then is left out."""
+    monthly = materialize(monthly)
     return monthly.where(F.col("month") == greatest_of(monthly))

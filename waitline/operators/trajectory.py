@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from waitline.functions.months import by_calendar_month, month_number
 from waitline.functions.numbers import NOISE, denoise
+from waitline.operators.rollups import greatest_of
 from waitline.settings import STANDARD, Standard
+from waitline.sources.scratch import materialize
 
 # Stands for the months to the standard of a provider that is not improving.
 NOT_IMPROVING = 999.0
@@ -30,24 +33,60 @@ def improvement_rates(processed: DataFrame) -> DataFrame:
 
 def recovery_trajectory(processed: DataFrame, standard: Standard = STANDARD) -> DataFrame:
     """Per provider: the gap in its last period, and the months that closing it will take."""
-    shortfall = standard.target_pct - F.col("mean_pct")
-    months = F.rint(F.round(F.col("gap_to_target") / F.col("improvement_rate"), 6))
     return (
-        improvement_rates(processed)
+        _outlooks(processed, standard)
         .withColumn("next_period", F.lead("period_date").over(_provider_history()))
         .where("next_period IS NULL")
-        .select(
+        .selectExpr(
             "provider_code",
             "period_date",
-            F.col("mean_pct").alias("pct_within_18wk"),
+            "mean_pct AS pct_within_18wk",
             "improvement_rate",
-            F.when(shortfall < NOISE, 0.0).otherwise(shortfall).alias("gap_to_target"),
+            "gap_to_target",
+            "months_to_92pct",
+            "on_track AS on_track_by_mar_2025",
         )
-        .withColumn(
+    )
+
+
+def trajectory_backtest(processed: DataFrame, standard: Standard = STANDARD) -> DataFrame:
+    """What :func:`recovery_trajectory` would have said in each past period, and the ``outcome`` by its deadline.
+
+    Periods whose deadline lies beyond the latest month of all cannot be judged yet and are left out.
+    """
+    follow_up = by_calendar_month("provider_code", month="period_date").rangeBetween(1, standard.deadline_months)
+    meets, month = F.col("mean_pct") >= standard.target_pct - NOISE, month_number("period_date")
+    was_met = F.col("months_taken").isNotNull()
+    outcome = (
+        F.when(meets, "already_met")
+        .when(F.col("periods_observed") == 0, "unobserved")
+        .when(F.col("on_track"), F.when(was_met, "met_as_predicted").otherwise("false_hope"))
+        .otherwise(F.when(was_met, "met_unexpectedly").otherwise("missed_as_predicted"))
+    )
+    followed = materialize(
+        _outlooks(processed, standard).select(
+            "provider_code",
+            "period_date",
+            "mean_pct",
             "months_to_92pct",
-            F.when(F.col("improvement_rate") > 0, months).otherwise(NOT_IMPROVING),
+            "on_track",
+            F.count("*").over(follow_up).cast("int").alias("periods_observed"),
+            (F.min(F.when(meets, month)).over(follow_up) - month).alias("months_taken"),
         )
-        .withColumn("on_track_by_mar_2025", F.col("months_to_92pct") <= standard.deadline_months)
+    )
+    is_due = month + standard.deadline_months <= greatest_of(followed, month)
+    return followed.where(is_due).withColumn("outcome", outcome)
+
+
+def _outlooks(processed: DataFrame, standard: Standard) -> DataFrame:
+    """The :func:`improvement_rates` with each period's gap, the months to close it, and whether that is in time."""
+    shortfall = standard.target_pct - F.col("mean_pct")
+    months = F.rint(F.round(F.col("gap_to_target") / F.col("improvement_rate"), 6))
+    return (
+        improvement_rates(processed)
+        .withColumn("gap_to_target", F.when(shortfall < NOISE, 0.0).otherwise(shortfall))
+        .withColumn("months_to_92pct", F.when(F.col("improvement_rate") > 0, months).otherwise(NOT_IMPROVING))
+        .withColumn("on_track", F.col("months_to_92pct") <= standard.deadline_months)
     )
 
 

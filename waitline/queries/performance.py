@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waitline.operators import dashboard, directory, kpi_views, providers, rollups, sketches, specialties
+from waitline.operators import attribution, dashboard, directory, kpi_views, providers, rollups, sketches, specialties
 from waitline.operators.risk import risk_scores
 from waitline.plans.publishing import describe_views, publish_views
 from waitline.plans.scoring import score_providers
@@ -23,12 +23,13 @@ def recovery_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 def provider_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider's totals, status and risk in the latest period, lowest rate first."""
     processed = processed_lines(spark, data_dir)
-    return kpi_views.provider_latest(processed, risk_scores(processed))
+    totals = kpi_views.period_totals(processed, "provider_code", "provider_name")
+    return kpi_views.provider_latest(totals, risk_scores(processed))
 
 
 def specialty_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Specialties ranked by their share of waits over 18 weeks in the latest period."""
-    return kpi_views.specialty_latest(processed_lines(spark, data_dir))
+    return kpi_views.specialty_latest(kpi_views.period_totals(processed_lines(spark, data_dir), "specialty_name"))
 
 
 def high_risk_providers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,6 +85,17 @@ def backlog_clearance(spark: SparkSession, data_dir: str) -> DataFrame:
     return providers.backlog_clearance(provider_months(spark, data_dir))
 
 
+def estimate_missing_returns(spark: SparkSession, data_dir: str, max_age_months: int = 6) -> DataFrame:
+    """Providers' months with the gaps filled, so that an absent return does not look like a falling list."""
+    mergers = read_input(spark, data_dir, "provider_mergers")
+    return providers.with_estimated_months(provider_months(spark, data_dir), mergers, max_age_months)
+
+
+def rate_change_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each provider and specialty contributed to each month's change in the national 18-week rate."""
+    return attribution.rate_change_attribution(processed_lines(spark, data_dir))
+
+
 def specialty_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """How specialties rank on long waits month by month, per pathway stage."""
     return specialties.specialty_trend(processed_lines(spark, data_dir))

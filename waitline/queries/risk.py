@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from waitline.operators import peers, risk, snapshot, trajectory
 from waitline.plans import scoring
 from waitline.plans.reissues import rescore_reissued_months
+from waitline.queries import loading
 from waitline.queries.common import RUN_DATE, processed_lines, processed_warehouse, provider_months
 from waitline.schemas import SERVICE
 from waitline.sources.inputs import read_input
@@ -39,6 +40,16 @@ def recovery_trajectory(spark: SparkSession, data_dir: str) -> DataFrame:
     return trajectory.recovery_trajectory(processed_lines(spark, data_dir))
 
 
+def trajectory_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the providers that would have been called on track reached the standard in time."""
+    return trajectory.trajectory_backtest(processed_lines(spark, data_dir))
+
+
+def score_revised_cells(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Risk scores from the stored cells, so that they reflect every reissued figure."""
+    return risk.score_cells(loading.upsert_revised_cells(spark, data_dir, output_dir))
+
+
 def build_risk_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the processed table, and from it the provider risk table."""
     mergers = read_input(spark, data_dir, "provider_mergers")
