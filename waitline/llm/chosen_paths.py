@@ -93,13 +93,17 @@ class ChosenPaths:
         """Compare some full sets exactly. For each, the index of the first that it is connected to."""
         sizes = np.array([len(members) for members in sets])
         shared = _intersection_sizes(sets, sizes)
-        linked = (shared > 0) & (100 * shared >= self.threshold_pct * (sizes[:, None] + sizes - shared))
-        first = np.arange(len(sets))
-        while True:
-            reached = np.where(linked, first, first[:, None]).min(axis=1)
-            if np.array_equal(reached, first):
-                return first
-            first = reached[reached]
+        return first_connected((shared > 0) & (100 * shared >= self.threshold_pct * (sizes[:, None] + sizes - shared)))
+
+
+def first_connected(linked: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix of links, the first row that it is connected to."""
+    first = np.arange(len(linked), dtype=np.int32)
+    while True:
+        reached = np.where(linked, first, first[:, None]).min(axis=1).clip(max=first)
+        if np.array_equal(reached, first):
+            return first
+        first = reached[reached]
 
 
 def minwise_tokens(shingles: np.ndarray) -> np.ndarray:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from waitline.llm.chosen_paths import N_TOKENS, ChosenPaths, minwise_tokens, token_matrix
+from waitline.llm.chosen_paths import N_TOKENS, ChosenPaths, first_connected, minwise_tokens, token_matrix
 from waitline.llm.components import connected_components
 from waitline.llm.shared_files import stored
 from waitline.llm.tasks import bytes_or_empty, in_portions, map_groups, map_rows
@@ -87,10 +87,10 @@ def _links(texts: DataFrame, sets: DataFrame, paths: ChosenPaths) -> DataFrame:
     suspects = stored(texts.join(broadcast_if_small(members.select("doc_id").distinct()), "doc_id", "left_semi"))
 
     known = connected_components(_confirm(_around_pivots(members, sets, paths), suspects, paths))
-    grouped = stored(_with_groups(sets.join(suspects, "doc_id", "left_semi"), known))
-    guests = stored(_candidates(_leaves(members.drop("pivot"), grouped, paths), grouped, paths))
-    hosts = grouped.selectExpr("component_id AS meeting", "doc_id", "n_shingles").join(guests, "meeting", "left_semi")
-    return known.union(_confirm(_meetings(hosts, guests), suspects, paths))
+    labelled = sets.join(suspects, "doc_id", "left_semi").join(known, "doc_id", "left")
+    grouped = stored(labelled.withColumn("component_id", F.coalesce("component_id", "doc_id")))
+    leaves = _leaves(members.drop("pivot"), grouped, paths)
+    return known.union(_confirm(_across_groups(leaves, grouped, paths), suspects, paths))
 
 
 def _descend(starts: DataFrame, paths: ChosenPaths, levels: int) -> DataFrame:
@@ -134,14 +134,6 @@ def _around_pivots(members: DataFrame, sets: DataFrame, paths: ChosenPaths) -> D
     return _meetings(hosts, guests)
 
 
-def _with_groups(sets: DataFrame, known: DataFrame) -> DataFrame:
-    """The sets with the ``component_id`` and ``group_size`` of what they are known to be connected to."""
-    sizes = known.groupBy("component_id").agg((F.count("*") + 1).alias("group_size"))
-    groups = known.join(sizes, "component_id").unionByName(sizes.withColumn("doc_id", F.col("component_id")))
-    labelled = sets.join(groups, "doc_id", "left")
-    return labelled.withColumn("component_id", F.coalesce("component_id", "doc_id")).fillna({"group_size": 1})
-
-
 def _leaves(members: DataFrame, grouped: DataFrame, paths: ChosenPaths) -> DataFrame:
     """The members of the unfinished nodes that are small or lie at the last depth."""
     is_large, leaves = F.col("n_outsiders") > paths.node_limit, []
@@ -163,7 +155,10 @@ def _unfinished(members: DataFrame, grouped: DataFrame) -> DataFrame:
         labelled.groupBy("node", "component_id")
         .count()
         .groupBy("node")
-        .agg(F.max_by("component_id", "count").alias("largest"), F.expr("sum(count) - max(count) AS n_outsiders"))
+        .agg(
+            F.expr("max_by(component_id, struct(count, ~component_id)) AS largest"),
+            F.expr("sum(count) - max(count) AS n_outsiders"),
+        )
         .where("n_outsiders > 0")
     )
     return stored(
@@ -171,30 +166,37 @@ def _unfinished(members: DataFrame, grouped: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(leaves: DataFrame, grouped: DataFrame, paths: ChosenPaths) -> DataFrame:
-    """Compare each leaf's outsiders with all its members by their tokens.
+def _across_groups(leaves: DataFrame, grouped: DataFrame, paths: ChosenPaths) -> DataFrame:
+    """Compare each leaf's outsiders with all its members by their tokens, and call meetings for what is near.
 
-    A near pair is reported as the document of the smaller group and, as its ``meeting``, the larger
-    group. So a stray document beside a million copies makes one row.
+    Near pairs are never listed. An outsider near any member of the largest group becomes that
+    group's guest. Outsiders near each other form a circle, in which everyone is guest and host.
     """
 
     def compare(cells: Iterator[Iterator[tuple]]) -> Iterator[tuple]:
         for cell in cells:
-            is_guest, doc_ids, sizes, tokens, groups, group_sizes = zip(*cell)
-            tokens, hosting = token_matrix(tokens), ~np.array(is_guest)
-            doc_ids, sizes, groups, group_sizes = np.array([doc_ids, sizes, groups, group_sizes])
-            standing = np.argsort(np.lexsort((~groups, group_sizes)))
+            doc_ids, sizes, groups, is_guest, outside, tokens = zip(*sorted(cell))
+            set_sizes, groups, is_guest, outside = map(np.array, (sizes, groups, is_guest, outside))
+            tokens, near = token_matrix(tokens), np.zeros((len(doc_ids), len(doc_ids)), bool)
             for guest in np.flatnonzero(is_guest):
-                near = hosting & (groups != groups[guest]) & paths.may_link(tokens[guest], sizes[guest], tokens, sizes)
-                for meeting in set(groups[near & (standing > standing[guest])].tolist()):
-                    yield meeting, doc_ids[guest], sizes[guest]
-                for other in np.flatnonzero(near & (standing < standing[guest])):
-                    yield groups[guest], doc_ids[other], sizes[other]
+                is_open = ~is_guest & (groups != groups[guest])
+                near[guest] = is_open & paths.may_link(tokens[guest], sizes[guest], tokens, set_sizes)
+            for guest in np.flatnonzero(near[:, ~outside].any(axis=1)):
+                yield groups[outside.argmin()], False, doc_ids[guest], sizes[guest]
+            if (near := near & outside).any():
+                near |= near.T
+                firsts, circled = first_connected(near), np.flatnonzero(near.any(axis=1))
+                yield from {(doc_ids[firsts[own]], True, doc_ids[own], sizes[own]) for own in circled}
 
     seats = leaves.selectExpr("node AS meeting", "doc_id", "outside")
     cells = _cells(_meetings(seats, seats.where("outside")), F.lit(1), paths.node_limit).join(grouped, "doc_id")
-    cells = cells.select("cell", "is_guest", "doc_id", "n_shingles", "tokens", "component_id", "group_size")
-    return map_groups(cells, ["cell"], compare, "meeting bigint, doc_id bigint, n_shingles bigint").distinct()
+    cells = cells.select("cell", "doc_id", "n_shingles", "component_id", "is_guest", "outside", "tokens")
+    called = map_groups(cells, ["cell"], compare, "first bigint, is_circle boolean, doc_id bigint, n_shingles bigint")
+    called = stored(called.distinct().withColumn("meeting", F.xxhash64("first", "is_circle")))
+    seat = ["meeting", "doc_id", "n_shingles"]
+    at_home = grouped.withColumn("meeting", F.xxhash64("component_id", F.lit(False))).select(*seat)
+    hosts = at_home.join(called, "meeting", "left_semi").union(called.where("is_circle").select(*seat))
+    return _meetings(hosts, called.select(*seat))
 
 
 def _confirm(meetings: DataFrame, texts: DataFrame, paths: ChosenPaths) -> DataFrame:
@@ -207,7 +209,8 @@ def _confirm(meetings: DataFrame, texts: DataFrame, paths: ChosenPaths) -> DataF
             yield from ((doc_ids[own], doc_ids[first]) for own, first in enumerate(firsts) if own != first)
 
     cells = _cells(meetings, F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)), _BLOCK_SHINGLES)
-    filled = texts.join(cells.hint("shuffle_hash"), "doc_id").select("cell", "doc_id", "text")
+    seats = cells.select("cell", "doc_id").distinct()
+    filled = texts.join(seats.hint("shuffle_hash"), "doc_id").select("cell", "doc_id", "text")
     return map_groups(filled, ["cell"], confirm, "doc_id bigint, other_id bigint")
 
 
@@ -225,7 +228,6 @@ def _cells(meetings: DataFrame, weight: Column, block_weight: int) -> DataFrame:
         meetings.join(meetings.groupBy("meeting").agg(*n_blocks), "meeting")
         .withColumn("own", F.expr("pmod(xxhash64(doc_id), if(is_guest, n_guest_blocks, n_host_blocks))"))
         .withColumn("other", F.expr("explode(sequence(0, if(is_guest, n_host_blocks, n_guest_blocks) - 1))"))
-        .selectExpr(
-            "if(is_guest, xxhash64(meeting, own, other), xxhash64(meeting, other, own)) AS cell", "is_guest", "doc_id"
-        )
+        .withColumn("cell", F.expr("if(is_guest, xxhash64(meeting, own, other), xxhash64(meeting, other, own))"))
+        .select("cell", *meetings.columns)
     )
