@@ -56,7 +56,8 @@ def test_words_ignore_case_and_punctuation_and_split_unspaced_scripts():
 
 def test_quotations_are_found_up_to_the_budget_in_any_number_of_blocks(spark):
     question, other = prose("question", 40), prose("other", 20)
-    quoted = [question.upper().replace(" ", "\n"), edited(question, 8, 1), edited(question, 9, 1), f"{other} {question}"]
+    shouted = question.upper().replace(" ", "\n")
+    quoted = [shouted, edited(question, 8, 1), edited(question, 9, 1), f"{other} {question}"]
     docs = documents(spark, [(n, f"{prose(n, 50)} {text} {prose(-n - 1, 50)}") for n, text in enumerate(quoted)])
     items = benchmark(spark, [(7, question), (8, other), (9, prose("unused", 30))])
     for block_chars in (10**6, 300):

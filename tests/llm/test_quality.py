@@ -49,7 +49,7 @@ def test_the_fixed_rules_at_their_limits(spark):
 
     texts = [words(0, 49), words(0, 50), f"{words(0, 75)} {words(0, 25)}", f"{words(0, 74)} {words(0, 25)}"]
     verdicts = judge_quality(documents(spark, list(enumerate(texts))), QualityModel()).orderBy("doc_id").collect()
-    assert [(row.base_failed, row.kept) for row in verdicts] == [(True, False), (False, True), (False, True), (True, False)]
+    assert [row.base_failed for row in verdicts] == [not row.kept for row in verdicts] == [True, False, False, True]
 
 
 def test_far_points_have_the_shortest_paths():
@@ -59,10 +59,15 @@ def test_far_points_have_the_shortest_paths():
     assert IsolationForest.fit(np.ones((9, 2)), trees=3).score(np.ones((1, 2))) == pytest.approx(0.5)
 
 
+def test_the_score_goes_on_rising_beyond_the_range_of_the_sample():
+    forest = IsolationForest.fit(np.random.default_rng(0).uniform(size=(300, 2)), trees=50)
+    assert (np.diff(forest.score(np.array([[x, 0.5] for x in (0.5, 1, 2, 20)]))) > 0).all()
+
+
 def test_held_out_junk_goes_and_prose_stays(mixed, model):
     held_out = judge_quality(mixed.where("doc_id >= 500"), model).where("NOT base_failed")
     outcomes = bag(held_out.selectExpr("doc_id % 10 > 0", "kept"))
-    assert outcomes[True, False] <= 4 and outcomes[False, True] <= 2 and outcomes[False, False] >= 25
+    assert outcomes[True, False] == outcomes[False, True] == 0 and outcomes[False, False] >= 25
 
 
 def test_the_labels_set_the_threshold(mixed, model):
@@ -76,7 +81,7 @@ def test_odd_rows_and_labels(spark, odd_docs, no_docs, model):
     assert verdicts == Counter((doc_id, len((text or "").split()) >= 50) for doc_id, text, _ in ODD_ROWS)
     assert bag(drop_low_quality(odd_docs, model), "kept") == {("own",): 6}
     labels = spark.sql("VALUES (NULL, 1), (4, NULL), (5, 1), (5, 0), (6, 1), (99, 0) AS t(doc_id, quality)")
-    assert fit_quality_model(odd_docs, labels, trees=5).forest.sample_size == 4
+    assert fit_quality_model(odd_docs, labels, trees=5).forest.sample_size == 2
     assert fit_quality_model(no_docs, labels).forest is None
     assert judge_quality(no_docs, model).count() == 0
 

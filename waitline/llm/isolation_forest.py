@@ -1,61 +1,83 @@
-"""The isolation forest of Liu, Ting and Zhou (2008): odd points are cut off by few random splits."""
+"""The isolation forest of Liu, Ting and Zhou (2008): odd points are cut off by few random splits.
+
+A tree's splits lie within the range of its sample, so on their own they treat a point far outside
+that range like one at its edge. Each node therefore also allows for the chance that its split,
+had it been drawn with the new point present, would have cut that point off.
+"""
 
 from dataclasses import dataclass
 
 import numpy as np
 
-_POINTS_SCORED_AT_ONCE = 512
+_POINTS_SCORED_AT_ONCE = 64
 
 
 @dataclass(frozen=True)
 class IsolationForest:
     """Complete binary trees in arrays, one row a tree: node n has the children 2n and 2n + 1.
 
-    A point goes right if its ``feature`` exceeds the ``cut``. A node that was not split has an
-    infinite cut, so its points run down the left edge to the leaf that holds their ``path_length``.
+    A point goes right if its ``feature`` exceeds the ``cut``. A split node adds 1 to the path's
+    ``length``, a leaf what its points would still need, and the nodes below a leaf nothing. ``low``
+    and ``high`` are the corners of the box around a node's points.
     """
 
     feature: np.ndarray
     cut: np.ndarray
-    path_length: np.ndarray
+    length: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
     sample_size: int
 
     @classmethod
-    def fit(cls, points: np.ndarray, trees: int = 200, sample_size: int = 256, seed: int = 0) -> "IsolationForest":
+    def fit(cls, points: np.ndarray, trees: int = 100, sample_size: int = 256, seed: int = 0) -> "IsolationForest":
         """Grow each tree on its own sample of at least two points."""
         random = np.random.default_rng(seed)
         sample_size = min(sample_size, len(points))
-        height = (sample_size - 1).bit_length()
-        shape = (trees, 1 << height)
-        forest = cls(np.zeros(shape, np.intp), np.full(shape, np.inf), np.zeros(shape), sample_size)
+        shape = (trees, 2 << (sample_size - 1).bit_length())
+        feature, cut, length = np.zeros(shape, np.intp), np.zeros(shape), np.zeros(shape)
+        low, high = np.zeros((2, *shape, points.shape[1]), np.float32)
         for tree in range(trees):
-            waiting = [(1, 0, points[random.choice(len(points), sample_size, replace=False)])]
+            waiting = [(1, points[random.choice(len(points), sample_size, replace=False)])]
             while waiting:
-                node, depth, inside = waiting.pop()
-                varying = np.flatnonzero((inside != inside[:1]).any(axis=0))
-                if depth == height or not len(varying):
-                    leaf = (node << height - depth) - (1 << height)
-                    forest.path_length[tree, leaf] = depth + expected_depth(len(inside))
+                node, inside = waiting.pop()
+                least, most = inside.min(axis=0), inside.max(axis=0)
+                low[tree, node], high[tree, node] = least, most
+                varying = np.flatnonzero(least < most)
+                if 2 * node >= shape[1] or not len(varying):
+                    length[tree, node] = expected_depth(len(inside) + 1)
                     continue
-                feature = varying[random.integers(len(varying))]
-                values = inside[:, feature]
-                cut = random.uniform(values.min(), values.max())
-                forest.feature[tree, node], forest.cut[tree, node] = feature, cut
-                waiting.append((2 * node, depth + 1, inside[values <= cut]))
-                waiting.append((2 * node + 1, depth + 1, inside[values > cut]))
-        return forest
+                chosen = varying[random.integers(len(varying))]
+                value = min(random.uniform(least[chosen], most[chosen]), np.nextafter(most[chosen], -np.inf))
+                feature[tree, node], cut[tree, node], length[tree, node] = chosen, value, 1
+                goes_right = inside[:, chosen] > value
+                waiting += [(2 * node, inside[~goes_right]), (2 * node + 1, inside[goes_right])]
+        return cls(feature, cut, length, low, high, sample_size)
 
     def score(self, points: np.ndarray) -> np.ndarray:
         """Each point's anomaly score between 0 and 1. Ordinary points stay below about 0.5."""
-        n_trees, n_leaves = self.cut.shape
-        trees, mean_length = np.arange(n_trees), np.empty(len(points))
+        lengths = np.empty(len(points))
         for start in range(0, len(points), _POINTS_SCORED_AT_ONCE):
-            some = points[start : start + _POINTS_SCORED_AT_ONCE]
-            node = np.ones((len(some), n_trees), np.intp)
-            for _ in range(n_leaves.bit_length() - 1):
-                node = 2 * node + (np.take_along_axis(some, self.feature[trees, node], axis=1) > self.cut[trees, node])
-            mean_length[start : start + len(some)] = self.path_length[trees, node - n_leaves].mean(axis=1)
-        return 2 ** (-mean_length / expected_depth(self.sample_size))
+            some = slice(start, start + _POINTS_SCORED_AT_ONCE)
+            lengths[some] = self._path_lengths(points[some]).mean(axis=1)
+        return 2 ** (-lengths / expected_depth(self.sample_size + 1))
+
+    def _path_lengths(self, points: np.ndarray) -> np.ndarray:
+        """The expected number of splits that isolate each point in each tree."""
+        n_trees, n_nodes, n_features = self.low.shape
+        roots, node = np.arange(n_trees) * n_nodes, np.ones((len(points), n_trees), np.intp)
+        values, each_feature = points[:, None].astype(np.float32), np.ones(n_features, np.float32)
+        lengths, still_together = np.zeros(node.shape), np.ones(node.shape)
+        for _ in range(n_nodes.bit_length() - 1):
+            at = roots + node
+            low, high = (corner.reshape(-1, n_features).take(at, axis=0) for corner in (self.low, self.high))
+            widths = np.maximum(high, values) - np.minimum(low, values)
+            beyond = (widths - (high - low)) / np.maximum(widths, np.finfo(np.float32).tiny)
+            own_length = self.length.take(at)
+            cut_off = beyond @ each_feature / np.maximum(np.sign(widths) @ each_feature, 1) * (own_length > 0)
+            lengths += still_together * (cut_off + (1 - cut_off) * own_length)
+            still_together *= 1 - cut_off
+            node = 2 * node + (np.take_along_axis(points, self.feature.take(at), axis=1) > self.cut.take(at))
+        return lengths
 
 
 def expected_depth(size: int) -> float:

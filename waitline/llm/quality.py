@@ -82,13 +82,14 @@ class QualityModel:
 
 
 def fit_quality_model(
-    docs: DataFrame, labels: DataFrame, rules: BaseRules = BaseRules(), max_fit_rows: int = 20_000, trees: int = 200
+    docs: DataFrame, labels: DataFrame, rules: BaseRules = BaseRules(), max_fit_rows: int = 20_000, trees: int = 100
 ) -> QualityModel:
     """Learn from the documents that ``labels`` (``doc_id``, ``quality`` 0 or 1) covers and the fixed rules pass.
 
-    The forest is grown on at most ``max_fit_rows`` of them, picked by hash, and never sees a label.
-    The threshold is the one that misjudges the fewest of all of them. Null labels are ignored, and
-    of conflicting ones the worse counts. With under two such documents only the fixed rules apply.
+    The forest is grown on at most ``max_fit_rows`` good ones, picked by hash: junk comes in masses of
+    one kind, which would look ordinary to it. The threshold is the one that misjudges the fewest of
+    all those documents. Null labels are ignored, and of conflicting ones the worse counts. With under
+    two good documents only the fixed rules apply.
     """
     verdicts = labels.where("quality IS NOT NULL").groupBy("doc_id").agg(F.expr("min(int(quality)) > 0 AS good"))
     labelled = docs.select("doc_id", bytes_or_empty("text").alias("text")).join(broadcast_if_small(verdicts), "doc_id")
@@ -98,7 +99,7 @@ def fit_quality_model(
         return ((doc_id, good, list(counts)) for doc_id, good, counts in measured if not rules.failed(counts))
 
     examples = stored(map_rows(labelled, measure, "doc_id bigint, good boolean, counts array<bigint>"))
-    sample = examples.orderBy(F.xxhash64("doc_id"), "counts").limit(max_fit_rows).collect()
+    sample = examples.where("good").orderBy(F.xxhash64("doc_id"), "counts").limit(max_fit_rows).collect()
     if len(sample) < 2:
         return QualityModel(rules)
     forest = IsolationForest.fit(_ratios(_stacked([row.counts for row in sample])), trees)
