@@ -16,6 +16,7 @@ from waitline.forecasting.series import SERIES_KEYS, summed_series
 from waitline.operators.cleaning import process
 from waitline.plans import forecasts as jobs
 from waitline.queries import forecasts
+from waitline.schemas import TOTALS
 from waitline.settings import FORECAST_MODEL
 from waitline.sources.inputs import input_path
 from waitline.sources.warehouse import Warehouse
@@ -59,9 +60,9 @@ def errors_against_line(forecast_rows, keys):
     return history.groupby(list(keys), dropna=False)[["ds", "y", "yhat"]].apply(measure)
 
 
-def assert_laws(rows, keys):
+def assert_laws(rows, keys, floor=None):
     assert np.isfinite(rows[list(PREDICTION_COLUMNS)]).all(axis=None)
-    np.testing.assert_allclose(rows.yhat, rows.trend * (1 + rows.yearly + rows.winter_pressure))
+    np.testing.assert_allclose(rows.yhat, (rows.trend * (1 + rows.yearly + rows.winter_pressure)).clip(lower=floor))
     assert rows.yhat.between(rows.yhat_lower, rows.yhat_upper).all()
     assert (rows.winter_pressure[rows.ds.map(lambda day: 4 <= day.month <= 9)] == 0).all()
     assert (rows.y.isna() == rows.is_future).all()
@@ -167,12 +168,34 @@ def test_national_forecasts_and_their_reported_accuracy(spark, medium_dir, natio
 
 def test_discovered_breaks_give_the_same_forecast_as_the_hand_set_ones(spark, medium_dir, national):
     discovered = forecasts.forecast_with_discovered_breaks(spark, medium_dir).toPandas()
-    pd.testing.assert_frame_equal(*(rows.set_index(["metric", "ds"]).sort_index() for rows in (discovered, national)))
+    assert discovered.breaks_discovered.all()
+    both = (discovered[national.columns], national)
+    pd.testing.assert_frame_equal(*(rows.set_index(["metric", "ds"]).sort_index() for rows in both))
+
+
+@pytest.mark.parametrize("bend", [0.03, 0.0])
+def test_a_break_on_another_date_is_used_and_finding_none_is_reported(spark, caplog, bend):
+    chance, n = np.random.default_rng(0), np.arange(-72, 0)
+    lists = 5000 * (1 + bend * np.maximum(n + 30, 0)) * chance.normal(1, 0.005, (60, 72))
+    rows = [(f"P{k}", month(at - 72), int(total), int(total), 0, 0) for (k, at), total in np.ndenumerate(lists)]
+    lines = frame(spark, rows, f"provider_code string, period_date date, {' long, '.join(TOTALS)} long")
+    result = outlook.forecast_with_discovered_breaks(lines).where("metric = 'waiting_list'").orderBy("ds").tail(1)[0]
+    assert result.changepoints == ([month(-30)] if bend else list(FORECAST_MODEL.changepoints))
+    assert result.breaks_discovered == bool(bend) == ("no clear break" not in caplog.text)
+    assert result.yhat == pytest.approx(60 * 5000 * (1 + bend * 35), rel=0.01)
+
+
+def test_long_waits_that_run_out_are_never_forecast_below_zero(spark):
+    held = [line(period=month(n), total=900, over_52=max(200 - 10 * n, 0)) for n in range(24)]
+    rows = outlook.long_wait_forecast(process(raw_frame(spark, held[:18]))).where("is_future").orderBy("ds").toPandas()
+    np.testing.assert_allclose(rows.yhat, [int(each["over_52_weeks"]) for each in held[18:]], atol=0.5)
+    assert (rows.yhat_lower >= 0).all()
 
 
 def test_long_waits_are_forecast_per_specialty(spark, awkward_dir):
     rows = forecasts.long_wait_forecast(spark, awkward_dir).toPandas()
-    assert_laws(rows, ["specialty_code"])
+    assert_laws(rows, ["specialty_code"], floor=0)
+    assert (rows.yhat_lower >= 0).all()
     expected = plain_frame(awkward_dir, "dated_lines").groupby(["specialty_code", "month"]).over_52_weeks.sum()
     assert rows[~rows.is_future].set_index(["specialty_code", "ds"]).y.to_dict() == expected.to_dict()
 

@@ -1,5 +1,6 @@
 """Forecasts put to use for planning."""
 
+import logging
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -9,11 +10,14 @@ from waitline.forecasting.fit import MIN_MONTHS, fit_packed, pack
 from waitline.forecasting.predict import forecast, predict_at
 from waitline.forecasting.series import monthly_series, summed_series
 from waitline.forecasting.terms import future_points
+from waitline.functions.numbers import clip
 from waitline.operators.patterns import shared_breaks
-from waitline.operators.rollups import greatest_of
+from waitline.operators.rollups import greatest_of, provider_monthly
 from waitline.settings import FORECAST_MODEL, HORIZON_MONTHS, STANDARD, ForecastModel, Standard
 from waitline.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 _SUBJECT = ("level", "provider_code")
 
 
@@ -83,15 +87,32 @@ def reconciled_lists(
 def long_wait_forecast(
     processed: DataFrame, horizon: int = HORIZON_MONTHS, model: ForecastModel = FORECAST_MODEL
 ) -> DataFrame:
-    """Each specialty's waits over 52 weeks, fitted over its history and forecast beyond it."""
+    """Each specialty's waits over 52 weeks, fitted over its history and forecast beyond it.
+
+    These are counts of people, so ``yhat`` and its bounds stop at 0. The components are left as fitted.
+    """
     lines = processed.where("specialty_code IS NOT NULL")
-    return forecast(summed_series(lines, "over_52_weeks", ["specialty_code"]), ["specialty_code"], horizon, model)
+    curves = forecast(summed_series(lines, "over_52_weeks", ["specialty_code"]), ["specialty_code"], horizon, model)
+    return curves.withColumns({name: clip(name, 0.0) for name in ("yhat", "yhat_lower", "yhat_upper")})
+
 
+def forecast_with_discovered_breaks(
+    processed: DataFrame, horizon: int = HORIZON_MONTHS, model: ForecastModel = FORECAST_MODEL
+) -> DataFrame:
+    """The national forecasts, with the breaks that providers share in place of the model's changepoints.
 
-def with_discovered_changepoints(monthly: DataFrame, model: ForecastModel = FORECAST_MODEL) -> ForecastModel:
-    """The model with the breaks that providers share in place of its hand-set changepoints."""
-    calendar_months = shared_breaks(monthly).agg(F.collect_set("break_month")).first()[0]
-    return replace(model, changepoints=tuple(sorted(calendar_months)))
+    ``changepoints`` lists the dates used. If no shared break is found, the model keeps its own, a
+    warning is logged and ``breaks_discovered`` is false.
+    """
+    monthly = materialize(provider_monthly(processed))
+    if found := shared_breaks(monthly).agg(F.collect_set("break_month")).first()[0]:
+        model = replace(model, changepoints=tuple(sorted(found)))
+    else:
+        log.warning("The providers share no clear break; the hand-set changepoints are used")
+    national = monthly_series(monthly.withColumnRenamed("month", "period_date"), ["national"])
+    return forecast(national, ["metric"], horizon, model).withColumns(
+        {"changepoints": F.lit(list(model.changepoints)).cast("array<date>"), "breaks_discovered": F.lit(bool(found))}
+    )
 
 
 def _still_reported(processed: DataFrame, metric: str) -> DataFrame:

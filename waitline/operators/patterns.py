@@ -105,13 +105,16 @@ def trend_breaks(monthly: DataFrame, min_months: int = 24, margin: int = 6) -> D
     )
 
 
-def shared_breaks(monthly: DataFrame, span: int = 3, min_agreement_pct: float = 65.0, min_z: float = 3.0) -> DataFrame:
+def shared_breaks(
+    monthly: DataFrame, span: int = 3, min_agreement_pct: float = 65.0, min_z: float = 3.0, min_bend_pct: float = 0.4
+) -> DataFrame:
     """The months in which the lists of most providers bend the same way: candidate changepoints.
 
     A provider's bend is its mean monthly growth over the ``span`` months after, minus that over
     the ``span`` months before, each less the usual growth at that time of year. Every provider
     has one vote, up or down, so no giant can make a break alone. A month is a break if enough
-    votes agree, a sign test rules out chance, and no month nearby bends further that way.
+    votes agree, a sign test rules out chance, the median bend is at least ``min_bend_pct``, and no
+    month nearby bends further that way.
     """
     calendar = by_calendar_month("provider_code")
     before, after = calendar.rangeBetween(1 - span, 0), calendar.rangeBetween(1, span)
@@ -138,6 +141,7 @@ def shared_breaks(monthly: DataFrame, span: int = 3, min_agreement_pct: float =
     return (
         votes.withColumn("is_peak", F.col("typical") == furthest)
         .where(f"is_peak AND agreement_pct >= {min_agreement_pct} AND sign_test_z >= {min_z}")
+        .where(F.abs("typical") * 100 >= min_bend_pct)
         .selectExpr(
             "month AS break_month",
             "if(up > down, 'up', 'down') AS direction",
@@ -178,7 +182,9 @@ def _growth_beyond_season(monthly: DataFrame) -> DataFrame:
     """Each provider's monthly log ``growth``, less what is usual at that time of year.
 
     The season is that of the median provider in the median year. Providers' own seasons would not
-    do: over so few and noisy years, the disrupted ones pull them all the same way.
+    do: over so few and noisy years, the disrupted ones pull them all the same way. It is estimated
+    again after taking out the growth of the two years around each month, or a lasting change of
+    pace would pass for a season.
     """
     earlier = months_earlier("total_waiting", 1, by_calendar_month("provider_code"))
     growth = materialize(
@@ -189,11 +195,15 @@ def _growth_beyond_season(monthly: DataFrame) -> DataFrame:
             F.log(F.col("total_waiting") / earlier).alias("growth"),
         ).where("growth IS NOT NULL")
     )
+    first_guess = F.median("typical").over(Window.partitionBy("month_of_year"))
+    pace = F.percentile("beyond_guess", 0.5).over(by_calendar_month().rangeBetween(-12, 12))
     twelve_months = (
         growth.groupBy("month", "month_of_year")
         .agg(coarse_median("growth").alias("typical"))
+        .withColumn("beyond_guess", F.col("typical") - first_guess)
+        .withColumn("beyond_pace", F.col("typical") - pace)
         .groupBy("month_of_year")
-        .agg(F.median("typical").alias("usual"))
+        .agg(F.median("beyond_pace").alias("usual"))
     )
     return growth.join(F.broadcast(twelve_months), "month_of_year").selectExpr(
         "provider_code", "month", "growth - usual AS growth"

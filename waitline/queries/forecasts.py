@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from waitline.forecasting import evaluation, outlook, series
-from waitline.forecasting.predict import DETAIL_COLUMNS, forecast
+from waitline.forecasting.predict import DETAIL_COLUMNS
 from waitline.forecasting.terms import calendar_features
 from waitline.operators import patterns
 from waitline.plans import forecasts
@@ -49,8 +49,8 @@ def forecast_all_series(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, horizon: int = HORIZON_MONTHS
 ) -> DataFrame:
     """Store and return forecasts for every provider, specialty and service."""
-    detailed = series.monthly_series(processed_lines(spark, data_dir), ["provider", "specialty", "service"])
-    stored = forecasts.forecast_series(Warehouse.open(spark, output_dir), detailed, series.SERIES_KEYS, horizon)
+    detailed = series.packed_series(processed_lines(spark, data_dir), ["provider", "specialty", "service"])
+    stored = forecasts.forecast_packed(Warehouse.open(spark, output_dir), detailed, series.SERIES_KEYS, horizon)
     return stored.drop(*DETAIL_COLUMNS)
 
 
@@ -101,9 +101,7 @@ def long_wait_forecast(spark: SparkSession, data_dir: str, horizon: int = HORIZO
 
 def forecast_with_discovered_breaks(spark: SparkSession, data_dir: str, horizon: int = HORIZON_MONTHS) -> DataFrame:
     """The national forecasts with changepoints found in the returns instead of set by hand."""
-    model = outlook.with_discovered_changepoints(provider_months(spark, data_dir))
-    national = series.monthly_series(processed_lines(spark, data_dir), ["national"])
-    return forecast(national, ["metric"], horizon, model).drop(*DETAIL_COLUMNS)
+    return outlook.forecast_with_discovered_breaks(processed_lines(spark, data_dir), horizon).drop(*DETAIL_COLUMNS)
 
 
 def seasonal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
