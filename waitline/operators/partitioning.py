@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waitline.sources.scratch import materialize
+from waitline.sources.scratch import materialize, stored
 
 # Of narrow rows, such as a code and a few numbers; some tens of megabytes in memory.
 MAX_BROADCAST_ROWS = 500_000
@@ -49,6 +49,15 @@ def broadcast_if_small(summary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -
     return F.broadcast(summary) if summary.count() <= max_rows else summary
 
 
+def join_back(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows to a summary of them by the same key, where one key may hold a large share of the rows.
+
+    Spark would finish the summary and join in one stage, and could then not split a hot key's
+    partition between tasks. Storing the summary first lets adaptive execution do so.
+    """
+    return rows.join(stored(summary), key, how)
+
+
 def look_up(rows: DataFrame, table: DataFrame, key: str, scatter_by: Sequence[str]) -> DataFrame:
     """Left-join a table that grows with the data to rows in which one key may be very frequent.
 

@@ -92,7 +92,8 @@ def latest_snapshot(processed: DataFrame, columns: Sequence[str] = SNAPSHOT_COLU
 def _with_arrival_block(lines: DataFrame, order: Sequence[str], blocks: int) -> DataFrame:
     """Cut the order at lines drawn by hash, so that the blocks are about even however the ids are spaced."""
     key = _as_key(order)
-    drawn = lines.select(key.alias("cut")).orderBy(F.xxhash64("cut"), "cut").limit(blocks - 1)
+    one_partitions_worth = lines.select(key.alias("cut")).where(F.hash("cut") % partitions_for(lines) == 0)
+    drawn = one_partitions_worth.orderBy(F.xxhash64("cut"), "cut").limit(blocks - 1)
     cuts = materialize(drawn.agg(F.sort_array(F.collect_list("cut")))).scalar()
     passed, placed = F.col("arrival_block"), lines.withColumn("arrival_block", F.lit(0))
     for step in (2**power for power in reversed(range((blocks - 1).bit_length()))):

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from waitline.sources.storage import locate
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ALWAYS_SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
@@ -59,16 +60,13 @@ def stored(rows: DataFrame) -> DataFrame:
     """Write the rows as Parquet in a scratch folder, and read them from there.
 
     Unlike a checkpoint, the table is compressed and each reader takes only the columns it needs.
-    The shuffles behind it are never read again, so Spark is told to release them at once.
+    The shuffles behind it are never read again, so Spark is told to release them at once, and to
+    split the hot keys of its joins even where that costs another shuffle.
     """
     spark = rows.sparkSession
     path = f"{_scope_folder.get() or scratch_folder(spark)}/{uuid.uuid4().hex}"
-    usual = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with _switched_on(spark, _RELEASE_SHUFFLES), _switched_on(spark, _ALWAYS_SPLIT_HOT_KEYS):
         rows.write.parquet(path)
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, usual)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -76,3 +74,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now, once, for a plan that reads them several times or loops over them."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+@contextmanager
+def _switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)
