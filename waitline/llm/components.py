@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waitline.llm.shared_files import stored
+from waitline.operators.partitioning import join_back
+from waitline.sources.scratch import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -26,12 +27,13 @@ def _least_neighbours(edges: DataFrame, named: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Tie each id's larger neighbours to its least one."""
-    return edges.join(_least_neighbours(edges, "low"), "low", "left").selectExpr("high", "coalesce(least, low) AS low")
+    tied = join_back(edges, _least_neighbours(edges, "low"), "low", "left")
+    return tied.selectExpr("high", "coalesce(least, low) AS low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each id and its smaller neighbours to the least of them."""
-    tied = edges.join(_least_neighbours(edges, "high"), "high")
+    tied = join_back(edges, _least_neighbours(edges, "high"), "high")
     return tied.selectExpr("if(low = least, high, low) AS high", "least AS low")
 
 

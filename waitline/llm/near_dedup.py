@@ -23,9 +23,9 @@ from xxhash import xxh3_128_digest
 
 from waitline.llm.chosen_paths import N_TOKENS, ChosenPaths, first_connected, minwise_tokens, token_matrix
 from waitline.llm.components import connected_components
-from waitline.llm.shared_files import stored
 from waitline.llm.tasks import bytes_or_empty, in_portions, map_groups, map_rows
-from waitline.operators.partitioning import broadcast_if_small
+from waitline.operators.partitioning import broadcast_if_small, join_back
+from waitline.sources.scratch import stored
 
 # A block of full sets has about this many shingles, and at most about 256 documents.
 _BLOCK_SHINGLES = 1 << 19
@@ -44,7 +44,7 @@ def near_duplicate_groups(docs: DataFrame, paths: ChosenPaths = ChosenPaths()) -
     sketches = stored(_sketches(texts, paths))
     linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
     originals = linkable.groupBy("fingerprint").agg(F.min("doc_id").alias("original"))
-    traced = stored(linkable.distinct().join(originals, "fingerprint").drop("fingerprint"))
+    traced = stored(join_back(linkable.distinct(), originals, "fingerprint").drop("fingerprint"))
     links = _links(texts, traced.where("doc_id = original").drop("original"), paths)
     components = connected_components(links.union(traced.select("doc_id", "original")))
     return (
@@ -83,7 +83,7 @@ def _links(texts: DataFrame, sets: DataFrame, paths: ChosenPaths) -> DataFrame:
     roots = F.lit(paths.roots().view(np.int64).tolist())
     nodes = stored(_descend(sets.select("doc_id", "tokens", roots.alias("nodes")), paths, paths.depths[0]))
     pivots = nodes.groupBy("node").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("size")).where("size > 1")
-    members = stored(nodes.join(pivots.drop("size").hint("shuffle_hash"), "node"))
+    members = stored(join_back(nodes, pivots.drop("size"), "node"))
     suspects = stored(texts.join(broadcast_if_small(members.select("doc_id").distinct()), "doc_id", "left_semi"))
 
     known = connected_components(_confirm(_around_pivots(members, sets, paths), suspects, paths))
@@ -130,8 +130,7 @@ def _around_pivots(members: DataFrame, sets: DataFrame, paths: ChosenPaths) -> D
     first = f"min(if(100 * agreement >= {paths.threshold_pct * N_TOKENS}, pivot, NULL))"
     chosen = offers.groupBy("doc_id", "n_shingles").agg(F.expr(f"array_compact(array({likest}, {first})) AS pivots"))
     guests = stored(chosen.selectExpr("explode(array_distinct(pivots)) AS meeting", "doc_id", "n_shingles"))
-    hosts = sets.selectExpr("doc_id AS meeting", "doc_id", "n_shingles").join(guests, "meeting", "left_semi")
-    return _meetings(hosts, guests)
+    return _meetings(sets.selectExpr("doc_id AS meeting", "doc_id", "n_shingles"), guests)
 
 
 def _leaves(members: DataFrame, grouped: DataFrame, paths: ChosenPaths) -> DataFrame:
@@ -150,7 +149,7 @@ def _leaves(members: DataFrame, grouped: DataFrame, paths: ChosenPaths) -> DataF
 
 def _unfinished(members: DataFrame, grouped: DataFrame) -> DataFrame:
     """The members of nodes that hold several groups. Those outside the node's largest are its outsiders."""
-    labelled = members.join(grouped.select("doc_id", "component_id").distinct(), "doc_id")
+    labelled = stored(members.join(grouped.select("doc_id", "component_id").distinct(), "doc_id"))
     mixed = (
         labelled.groupBy("node", "component_id")
         .count()
@@ -161,9 +160,8 @@ def _unfinished(members: DataFrame, grouped: DataFrame) -> DataFrame:
         )
         .where("n_outsiders > 0")
     )
-    return stored(
-        labelled.join(mixed, "node").selectExpr("node", "doc_id", "component_id <> largest AS outside", "n_outsiders")
-    )
+    in_mixed = join_back(labelled, mixed, "node")
+    return stored(in_mixed.selectExpr("node", "doc_id", "component_id <> largest AS outside", "n_outsiders"))
 
 
 def _across_groups(leaves: DataFrame, grouped: DataFrame, paths: ChosenPaths) -> DataFrame:
@@ -188,15 +186,15 @@ def _across_groups(leaves: DataFrame, grouped: DataFrame, paths: ChosenPaths) ->
                 firsts, circled = first_connected(near), np.flatnonzero(near.any(axis=1))
                 yield from {(doc_ids[firsts[own]], True, doc_ids[own], sizes[own]) for own in circled}
 
-    seats = leaves.selectExpr("node AS meeting", "doc_id", "outside")
-    cells = _cells(_meetings(seats, seats.where("outside")), F.lit(1), paths.node_limit).join(grouped, "doc_id")
+    roles = "explode(array_distinct(array(false, outside))) AS is_guest"
+    seats = leaves.selectExpr("node AS meeting", "doc_id", "outside", roles)
+    cells = _cells(seats, F.lit(1), paths.node_limit).join(grouped, "doc_id")
     cells = cells.select("cell", "doc_id", "n_shingles", "component_id", "is_guest", "outside", "tokens")
     called = map_groups(cells, ["cell"], compare, "first bigint, is_circle boolean, doc_id bigint, n_shingles bigint")
     called = stored(called.distinct().withColumn("meeting", F.xxhash64("first", "is_circle")))
     seat = ["meeting", "doc_id", "n_shingles"]
     at_home = grouped.withColumn("meeting", F.xxhash64("component_id", F.lit(False))).select(*seat)
-    hosts = at_home.join(called, "meeting", "left_semi").union(called.where("is_circle").select(*seat))
-    return _meetings(hosts, called.select(*seat))
+    return _meetings(at_home.union(called.where("is_circle").select(*seat)), called.select(*seat))
 
 
 def _confirm(meetings: DataFrame, texts: DataFrame, paths: ChosenPaths) -> DataFrame:
@@ -215,7 +213,9 @@ def _confirm(meetings: DataFrame, texts: DataFrame, paths: ChosenPaths) -> DataF
 
 
 def _meetings(hosts: DataFrame, guests: DataFrame) -> DataFrame:
-    return hosts.withColumn("is_guest", F.lit(False)).unionByName(guests.withColumn("is_guest", F.lit(True)))
+    """The guests, and the hosts of those meetings that have any."""
+    visited = join_back(hosts, guests.select("meeting").distinct(), "meeting", "left_semi")
+    return stored(visited.withColumn("is_guest", F.lit(False)).unionByName(guests.withColumn("is_guest", F.lit(True))))
 
 
 def _cells(meetings: DataFrame, weight: Column, block_weight: int) -> DataFrame:
@@ -225,7 +225,7 @@ def _cells(meetings: DataFrame, weight: Column, block_weight: int) -> DataFrame:
         for name, side in (("n_guest_blocks", F.col("is_guest")), ("n_host_blocks", ~F.col("is_guest")))
     )
     return (
-        meetings.join(meetings.groupBy("meeting").agg(*n_blocks), "meeting")
+        join_back(meetings, meetings.groupBy("meeting").agg(*n_blocks), "meeting")
         .withColumn("own", F.expr("pmod(xxhash64(doc_id), if(is_guest, n_guest_blocks, n_host_blocks))"))
         .withColumn("other", F.expr("explode(sequence(0, if(is_guest, n_host_blocks, n_guest_blocks) - 1))"))
         .withColumn("cell", F.expr("if(is_guest, xxhash64(meeting, own, other), xxhash64(meeting, other, own))"))

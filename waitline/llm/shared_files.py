@@ -1,4 +1,4 @@
-"""Tables and files in storage that all executors share, so that losing one of them loses nothing."""
+"""Files that tasks write to and read from shared storage, such that losing an executor loses nothing."""
 
 import re
 import uuid
@@ -7,31 +7,10 @@ from urllib.parse import quote
 import pyarrow as pa
 import pyarrow.fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from waitline.sources.scratch import scratch_folder
 from waitline.sources.storage import locate
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-
-def stored(rows: DataFrame) -> DataFrame:
-    """Write the rows as Parquet below ``spark.checkpoint.dir`` and read them from there.
-
-    Unlike a checkpoint, the table is compressed and each reader takes only the columns it needs.
-    It lasts until the application ends. The shuffles behind it are never read again, so Spark is
-    told to release them at once.
-    """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    usual = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
-        rows.select("*").write.parquet(path)
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, usual)
-    return spark.read.schema(rows.schema).parquet(path)
-
 
 def full_address(spark: SparkSession, path: str) -> str:
     """The path with its file system spelt out, so that it means the same on every machine."""

@@ -21,10 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from waitline.llm.shared_files import stored
 from waitline.llm.suffix_array import permuted_common_prefixes, suffix_array
 from waitline.llm.tasks import bytes_or_empty, in_portions, map_groups, map_rows, rows_of
+from waitline.operators.partitioning import join_back
 from waitline.session import ship_package
+from waitline.sources.scratch import stored
 
 # The id, which is unique in a sound table, and a hash that keeps rows with null or repeated ids apart.
 _ROW_KEY = ["id_key", "text_key"]
@@ -55,7 +56,7 @@ def remove_repeated_passages(docs: DataFrame, min_length: int = 400, crowd: int
     found = stored(_search_shards(_pieces(texts, routes, min_length), min_length))
     reported = found.where("fingerprint IS NOT NULL")
     twice = reported.groupBy("fingerprint").count().where("count > 1")
-    repeats = found.where("fingerprint IS NULL").unionByName(reported.join(twice, "fingerprint", "left_semi"))
+    repeats = found.where("fingerprint IS NULL").unionByName(join_back(reported, twice, "fingerprint", "left_semi"))
     spans = stored(repeats.groupBy(*_ROW_KEY).agg(F.collect_set(F.array("start", "stop")).alias("spans")))
 
     def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -144,7 +145,7 @@ def _routes(runs: DataFrame, crowd: int) -> DataFrame:
     n_salts = f"shiftleft(1L, int(ceil(log2(n / {crowd}))))"
     salt = F.expr(f"if(n > {crowd}, 1 + pmod(xxhash64(place), {n_salts}), 0)")
     return (
-        runs.join(shared.hint("shuffle_hash"), "anchor")
+        join_back(runs, shared, "anchor")
         .withColumn("place", place)
         .groupBy(*_ROW_KEY)
         .agg(F.flatten(F.sort_array(F.collect_set(F.array("start", "stop", "home", salt)))).alias("runs"))

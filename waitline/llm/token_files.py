@@ -29,10 +29,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from waitline.llm import vbyte
-from waitline.llm.shared_files import attempt_file_name, claim_folder, full_address, open_to_read, open_to_write, stored
+from waitline.llm.shared_files import attempt_file_name, claim_folder, full_address, open_to_read, open_to_write
 from waitline.llm.tasks import in_portions, map_rows, text_or_empty
 from waitline.llm.word_cache import ID_TYPE, CachedEncoder
 from waitline.operators.ranking import with_running_totals
+from waitline.sources.scratch import stored
 from waitline.sources.storage import write_bytes
 
 _HEADER = struct.Struct("<4sIQQI")
