@@ -78,7 +78,8 @@ def test_odd_rows_and_items(spark, odd_docs, no_docs):
     found = find_contamination(odd_docs, items).collect()
     assert Counter(row.doc_id for row in found) == Counter(row[0] for row in ODD_ROWS)
     assert {row.doc_id: row.item_ids for row in found if row.contaminated} == {4: [3], None: [None]}
-    clean = drop_contaminated(odd_docs, items)
-    assert clean.columns == odd_docs.columns and clean.count() == len(ODD_ROWS) - 2
+    for block_chars in (10**6, 700):
+        clean = drop_contaminated(odd_docs, items, block_chars=block_chars)
+        assert clean.columns == odd_docs.columns and clean.count() == len(ODD_ROWS) - 2
     assert find_contamination(no_docs, items).count() == 0
     assert drop_contaminated(odd_docs, benchmark(spark, [])).count() == len(ODD_ROWS)

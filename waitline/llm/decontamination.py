@@ -7,14 +7,14 @@ each hit. No occurrence within the budget is missed.
 
 Words are runs of letters and digits, or single Chinese and Japanese characters. Case, punctuation
 and white space are ignored. Null texts and items have no words, and an item without words matches
-nothing. Documents are never shuffled.
+nothing.
 """
 
 import math
 import re
 from collections import defaultdict
 from collections.abc import Hashable, Iterable, Iterator, Sequence
-from functools import cached_property
+from functools import cached_property, reduce
 
 import ahocorasick
 import pyarrow as pa
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from waitline.llm.tasks import text_or_empty, values_of
 from waitline.session import ship_package
+from waitline.sources.scratch import stored
 
 _UNSPACED = "぀-ヿ㐀-鿿"
 _UNSPACED_CHARACTER = re.compile(f"[{_UNSPACED}]")
@@ -40,10 +41,11 @@ def find_contamination(
     sorted ``item_ids`` found, ``min_distance`` (null if none), and ``matches`` with each item's
     smallest edit ``distance`` and its ``n_words``. Repeated items are reported once.
 
-    Items are indexed and sent to the executors in blocks of about ``block_chars`` characters; every
-    document is checked against every block.
+    Items are sent to the executors in blocks of about ``block_chars`` characters, with one pass over
+    the documents per block. With a single block nothing is shuffled.
     """
-    return docs.select("doc_id", _matches(items, max_error_pct, block_chars).alias("matches")).selectExpr(
+    checked, matches = _with_matches(docs.select("doc_id", "text"), items, max_error_pct, block_chars)
+    return checked.select("doc_id", matches.alias("matches")).selectExpr(
         "doc_id",
         "size(matches) > 0 AS contaminated",
         "array_distinct(matches.item_id) AS item_ids",
@@ -56,7 +58,8 @@ def drop_contaminated(
     docs: DataFrame, items: DataFrame, max_error_pct: int = 20, block_chars: int = 4_000_000
 ) -> DataFrame:
     """The rows in which :func:`find_contamination` finds nothing, with all their columns."""
-    return docs.where(F.size(_matches(items, max_error_pct, block_chars)) == 0)
+    checked, matches = _with_matches(docs, items, max_error_pct, block_chars)
+    return checked.where(F.size(matches) == 0).select(docs["*"])
 
 
 def with_long_lines(items: DataFrame, min_words: int = 13) -> DataFrame:
@@ -159,18 +162,29 @@ def _windows(starts: set[int], length: int, budget: int) -> Iterator[tuple[int,
     yield max(first - budget, 0), last + length + budget
 
 
-def _matches(items: DataFrame, max_error_pct: int, block_chars: int) -> Column:
+def _with_matches(docs: DataFrame, items: DataFrame, max_error_pct: int, block_chars: int) -> tuple[DataFrame, Column]:
+    """The rows, and the column of their matches. Only the last block is still in memory when that is computed."""
     if not 0 <= max_error_pct < 100:
         raise ValueError("max_error_pct must be at least 0 and below 100.")
-    spark = items.sparkSession
-    ship_package(spark)
+    ship_package(docs.sparkSession)
     items = items.select(F.col("item_id").cast("bigint"), text_or_empty("text").alias("text"))
-    n_blocks = max(1, math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / block_chars))
-    per_block = []
-    for block in range(n_blocks):
+    n_blocks = max(1, math.ceil((items.agg(F.sum(F.length("text") + 1)).first()[0] or 0) / block_chars))
+
+    def index_of(block: int) -> Broadcast:
         members = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block).distinct().collect()
-        per_block.append(_matches_in(spark.sparkContext.broadcast(ItemIndex([*map(tuple, members)], max_error_pct))))
-    return F.sort_array(F.array_distinct(F.concat(*per_block)))
+        return docs.sparkSession.sparkContext.broadcast(ItemIndex([*map(tuple, members)], max_error_pct))
+
+    digest, hits = F.unhex(F.md5(text_or_empty("text"))), []
+    for index in map(index_of, range(n_blocks - 1)):
+        hits.append(stored(docs.select(digest.alias("digest"), F.explode(_matches_in(index)).alias("match"))))
+        index.destroy()
+    matches = _matches_in(index_of(n_blocks - 1))
+    if hits:
+        earlier = reduce(DataFrame.union, hits).groupBy("digest").agg(F.collect_set("match").alias("matches"))
+        earlier = stored(earlier)
+        docs = docs.join(earlier, digest == earlier["digest"], "left")
+        matches = F.concat(matches, F.coalesce(earlier["matches"], F.array()))
+    return docs, F.sort_array(F.array_distinct(matches))
 
 
 def _matches_in(index: Broadcast) -> Column:
