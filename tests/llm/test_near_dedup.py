@@ -63,6 +63,11 @@ def test_the_trees_reach_the_stated_recall_at_the_threshold():
     assert (met & passed).mean() >= paths.recall - 0.007
 
 
+def test_one_shingle_texts_that_differ_agree_on_hardly_any_token():
+    a, b = (minwise_tokens(np.array([high << 48 | 0xABCD << 32], np.uint64)) for high in (1, 2))
+    assert (a == b).sum() <= 1
+
+
 def test_components_of_a_long_shuffled_chain(spark):
     ids = Random(0).sample(range(200), 200)
     links = spark.createDataFrame([*zip(ids, ids[1:]), (500, 501), (501, 500), (7, 7)], "a bigint, b bigint")

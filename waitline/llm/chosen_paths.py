@@ -107,10 +107,11 @@ def first_connected(linked: np.ndarray) -> np.ndarray:
 
 
 def minwise_tokens(shingles: np.ndarray) -> np.ndarray:
-    """Sixteen bits of a non-empty set's least element under each permutation."""
+    """A non-empty set's least element under each permutation, folded to sixteen bits."""
     elements = (shingles >> 32).astype(np.uint32)[:, None]
     parts = (elements[start : start + _ROWS_AT_ONCE] for start in range(0, len(elements), _ROWS_AT_ONCE))
-    return np.minimum.reduce([(part * _PERMUTATIONS).min(axis=0) for part in parts]).astype(TOKEN_TYPE)
+    least = np.minimum.reduce([(part * _PERMUTATIONS).min(axis=0) for part in parts])
+    return (least ^ least >> 16).astype(TOKEN_TYPE)
 
 
 def token_matrix(packed: Sequence[bytes]) -> np.ndarray:

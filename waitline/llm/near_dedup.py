@@ -55,7 +55,10 @@ def near_duplicate_groups(docs: DataFrame, paths: ChosenPaths = ChosenPaths()) -
 
 
 def drop_near_duplicates(docs: DataFrame, paths: ChosenPaths = ChosenPaths()) -> DataFrame:
-    """The rows that :func:`near_duplicate_groups` keeps, with all their columns. A repeated row stays once."""
+    """The rows that :func:`near_duplicate_groups` keeps, with all their columns.
+
+    Of rows with the same ``doc_id`` and ``text``, one stays.
+    """
     notable = (
         near_duplicate_groups(docs, paths)
         .groupBy("doc_id")
