@@ -67,6 +67,13 @@ def test_a_lone_page_is_read_by_what_its_markup_says():
     assert Layout(source).main_text({}, {}) == ("Title\nFirst link.\nMore\nOne\nTwo", False)
 
 
+def test_a_headline_in_a_header_and_a_form_around_the_page_are_kept():
+    source = """<title>Story - Site</title><form><header><h1>Site</h1></header>
+        <div class=post-header><h1>Story</h1><p>Share this</div><div class=body><p>One<p>Two</div></form>"""
+    assert Layout(source).main_text({}, {})[0] == "Story\nOne\nTwo"
+    assert Layout("<form><p>Only text").main_text({}, {})[0] == "Only text"
+
+
 def test_classes_that_cross_or_change_their_order_are_invalid():
     def orders(texts, groups, fixed=True):
         layout = Layout("<br>".join(texts))

@@ -49,7 +49,8 @@ def extract_main_text(pages: DataFrame, min_pages: int = 4, min_share: float = 0
     findings = stored(_findings(evidence, members))
     valid = findings.where(f"NOT is_slot AND n_commonest >= {_VALID_SHARE} * n_pages")
     valid_members = members.join(valid.selectExpr("host", "key AS group"), ["host", "group"]).select(*members.columns)
-    slots = findings.where("is_slot").selectExpr("host", "key", "weight", "n_values / n_pages AS novelty")
+    common = findings.where(f"is_slot AND n_pages >= {min_pages}")
+    slots = common.selectExpr("host", "key", "weight", "n_values / n_pages AS novelty")
     templates = _per_host(valid_members, "members").join(_per_host(slots, "slots"), "host", "left")
 
     def extract(rows: Iterator[tuple]) -> Iterator[tuple]:

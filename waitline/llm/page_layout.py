@@ -91,20 +91,17 @@ class Layout:
         return orders
 
     def slot_texts(self, members: Mapping[int, Member]) -> list[tuple[int, int, float]]:
-        """Per slot with text of its own: its id, a hash of that text and its weight.
+        """Per slot or inset with text of its own: its id, a hash of that text and its weight.
 
-        The weight of an inset goes to the slot around it.
+        The text of an inset also counts for the slot around it.
         """
         slots, blocks = self._template_slots(members), self._variable_blocks(members)
         insets = {inset: key for inset, key in self._insets(slots).items() if self._roles[inset] in members}
-
-        def text_hash(own: list[int]) -> int:
-            return _hash("\n".join(self._page.blocks[at].text for at in own))
-
-        coarse, fine = self._fill(slots, blocks).items(), self._fill(slots | insets, blocks).items()
+        parts = slots | insets
         return [
-            *((slots[slot], text_hash(own), self._weight(slot, own)) for slot, own in coarse if slot in slots),
-            *((insets[inset], text_hash(own), 0.0) for inset, own in fine if inset in insets),
+            (parts[part], _hash("\n".join(self._page.blocks[at].text for at in own)), self._weight(part, own))
+            for part, own in (self._fill(parts, blocks) | self._fill(slots, blocks)).items()
+            if part in parts
         ]
 
     def main_text(self, members: Mapping[int, Member], site_slots: Mapping[int, Slot]) -> tuple[str, bool]:
@@ -114,11 +111,10 @@ class Layout:
         known = {part: site_slots[key] for part, key in parts.items() if key in site_slots}
         if weights := {slot: known[slot].weight for slot in self._fill(slots, blocks) if slot in known}:
             main = self._main_slot(weights)
-            # What mostly repeats texts from other pages is an advert or a notice.
-            stale = {part for part in known if 2 * known[part].novelty <= known[main].novelty}
-            filled = self._fill(parts, blocks).items()
-            fresh = [at for part, own in filled for at in own if part not in stale or self._is_headline(at)]
-            return self._article(main, fresh), True
+            # An inset counts a third for its slot, so one that weighs twice as much is most of it.
+            dominant = (part for part in known if part.parent is main and known[part].weight > 2 * weights[main])
+            main = next(dominant, main)
+            return self._article(main, self._without_appendages(main, self._fill(parts, blocks), known)), True
 
         holders, blocks = {element.parent for element in self._page.elements}, self._variable_blocks({})
         containers = {element for element in holders if element and element.tag in _CONTAINERS - {"section"}}
@@ -131,6 +127,23 @@ class Layout:
         heaviest = max(map(weights.get, candidates))
         return next(slot for slot in candidates if 2 * weights[slot] >= heaviest)
 
+    def _without_appendages(
+        self, main: Element, filled: Mapping[Element, list[int]], known: Mapping[Element, Slot]
+    ) -> list[int]:
+        """The blocks but those of adverts and comments.
+
+        Adverts and notices mostly repeat texts from other pages. Comments follow the main slot's own
+        text, in a part that holds nothing but further containers of several blocks each.
+        """
+        end = max(filled.get(main, [main.stop]))
+        kept = []
+        for part, own in filled.items():
+            is_stale = part in known and 2 * known[part].novelty <= known[main].novelty
+            is_entry = part.parent in known and part.parent not in filled and part.tag != "section" and len(own) > 1
+            is_comment = is_entry and part.parent.first > end
+            kept += (at for at in own if self._is_headline(at) or not (is_stale or is_comment))
+        return kept
+
     def _article(self, main: Element, blocks: list[int]) -> str:
         """The given blocks within the slot, or the article around it, after the last headline before if it has none."""
         region = self._articles[main] or main
@@ -140,12 +153,14 @@ class Layout:
         return "\n".join(self._page.blocks[at].text for at in chosen)
 
     def _insets(self, slots: Mapping[Element, int]) -> dict[Element, int]:
-        """The containers directly within slots that come in varying numbers, with ids that depend on the slot."""
-        return {
-            element: slots[element.parent] ^ self._roles[element]
-            for element in self._page.elements
-            if element.tag in _CONTAINERS and element.parent in slots and element not in slots
-        }
+        """The containers directly within slots whose path comes in varying numbers, told apart by slot and order."""
+        insets, seen = {}, Counter()
+        for element in self._page.elements:
+            if element.tag in _CONTAINERS and element.parent in slots and element not in slots:
+                role = slots[element.parent] ^ self._roles[element]
+                insets[element] = _hash(str(seen[role]), role)
+                seen[role] += 1
+        return insets
 
     def _template_slots(self, members: Mapping[int, Member]) -> dict[Element, int]:
         """The containers that are fixed parts of the template. Their order tells those with one path apart."""
@@ -162,7 +177,8 @@ class Layout:
         return [
             at
             for at, block in enumerate(self._page.blocks)
-            if block.parent not in self._furniture and self._text_token(block) not in members
+            if (block.parent not in self._furniture or self._is_page_title(at))
+            and self._text_token(block) not in members
         ]
 
     def _fill(self, slots: Container[Element], blocks: list[int]) -> dict[Element, list[int]]:
@@ -175,9 +191,9 @@ class Layout:
         return filled
 
     def _weight(self, slot: Element, blocks: list[int]) -> float:
-        """Characters outside links. Those within further containers, as comments are, count a third."""
+        """Characters outside links and headlines. Those within further containers, as comments are, count a third."""
         weight = 0.0
-        for text, link_chars, parent in map(self._page.blocks.__getitem__, blocks):
+        for text, link_chars, parent in (self._page.blocks[at] for at in blocks if not self._is_headline(at)):
             is_direct = parent is slot or (parent.parent is slot and parent.stop - parent.first == 1)
             weight += (len(text) - link_chars) / (1 if is_direct else 3)
         return weight
@@ -186,7 +202,14 @@ class Layout:
         return -_hash(block.text, self._roles[block.parent])
 
     def _is_headline(self, at: int) -> bool:
-        return self._page.blocks[at].parent.tag == "h1"
+        text, _, parent = self._page.blocks[at]
+        return parent.tag == "h1" or (parent.tag in ("h2", "h3") and (self._page.title or "").startswith(text))
+
+    def _is_page_title(self, at: int) -> bool:
+        """Whether a block is the page's own headline, which may well stand in an element that calls itself a header."""
+        text, _, parent = self._page.blocks[at]
+        in_sound_article = self._articles[parent] is not None and self._articles[parent] not in self._furniture
+        return self._is_headline(at) and (in_sound_article or (self._page.title or "").startswith(text))
 
     @cached_property
     def _articles(self) -> dict[Element | None, Element | None]:
@@ -209,21 +232,28 @@ class Layout:
     def _furniture(self) -> set[Element]:
         """Elements that say they are no content or hold little but links, and all within them.
 
-        One that holds a headline is spared if it lies in an article or has most of the page's text.
+        One that holds a headline is spared if it is an article or has most of the page's running text.
+        So is a form around the whole page.
         """
         blocks, furniture = self._page.blocks, set()
         all_chars = [0, *accumulate(len(block.text) for block in blocks)]
         link_chars = [0, *accumulate(block.link_chars for block in blocks)]
+        headline_chars = [0, *accumulate(len(block.text) * (block.parent.tag == "h1") for block in blocks)]
+
+        def is_furniture(element: Element) -> bool:
+            chars, linked, in_headlines = (
+                sums[element.stop] - sums[element.first] for sums in (all_chars, link_chars, headline_chars)
+            )
+            if element in self._headlined and (element.tag == "article" or 2 * (chars - in_headlines) > all_chars[-1]):
+                return False
+            if element.tag == "form" and chars == all_chars[-1]:
+                return False
+            is_menu = 5 * linked > 4 * chars and (element.tag in _LISTS or element.tag in _CONTAINERS)
+            return is_menu or _calls_itself_furniture(element.tag, element.attributes)
+
         for element in self._page.elements[1:]:
-            if element.parent not in furniture:
-                chars = all_chars[element.stop] - all_chars[element.first]
-                linked = link_chars[element.stop] - link_chars[element.first]
-                is_menu = 5 * linked > 4 * chars and (element.tag in _LISTS or element.tag in _CONTAINERS)
-                if not is_menu and not _calls_itself_furniture(element.tag, element.attributes):
-                    continue
-                if element in self._headlined and (self._articles[element] or 2 * chars > all_chars[-1]):
-                    continue
-            furniture.add(element)
+            if element.parent in furniture or is_furniture(element):
+                furniture.add(element)
         return furniture
 
 
