@@ -86,6 +86,10 @@ def test_the_tagger_adds_what_no_pattern_covers_and_leaves_look_alikes(tagger):
     assert found == [("learned", key), ("learned", password), ("assign", "a1" * 16), ("hex", "a1" * 16)]
 
 
+def test_long_runs_of_one_token_are_no_secret(tagger):
+    assert [unit for unit in ["ü ", "a ", "7 ", "THE ", "the ", "| ", "key "] if tagger.spans(unit * 500)] == []
+
+
 def test_odd_rows(spark, tagger, no_docs):
     rows = [*ODD_ROWS, (9, f"{LONG_TEXT} secret=made-up")]
     docs = documents(spark, rows, with_clashing_columns=True)

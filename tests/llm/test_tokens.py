@@ -103,6 +103,8 @@ def test_many_shards_hold_the_documents_in_order_with_ranked_ids(spark, tmp_path
         ids = [*tokenizer.encode(text).ids, 50256]
         expected[doc_id, len(stream), len(ids), packed(ids)] += 1
         stream += ids
+    # Made up: what a lost executor would have left of a shard.
+    (folder / "0000000-00000-000000000000.svb").write_bytes(b"SVB1")
     assert bag(read_token_files(spark, folder)) == expected
 
     counts, shards = Counter(stream), manifest.collect()

@@ -134,6 +134,7 @@ class _Writer:
         drawn, word, number = self._drawn, self._word, self._random.randrange
         return self._one_of(
             word,
+            lambda: " ".join([word()[: number(1, 9)]] * number(2, 9)),
             lambda: word().upper() + self._random.choice(["", "!!"]),
             lambda: word() + word().title() + word().title(),
             lambda: word() + drawn("#$%&*|-=", 1, 1) * 3,

@@ -6,7 +6,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -28,6 +28,16 @@ def bytes_or_empty(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")
 
 
+def bounded_sample(rows: DataFrame, max_rows: int) -> list[Row]:
+    """At most so many rows to fit a model on, picked by the hash of their ``doc_id``.
+
+    The rows are thinned out first; otherwise every partition would send its own ``max_rows``.
+    """
+    one_in = max(1, rows.count() // (2 * max_rows))
+    draw = F.xxhash64("doc_id")
+    return rows.where(draw % one_in == 0).orderBy(draw, *rows.columns).take(max_rows)
+
+
 def values_of(column: pa.Array) -> Iterator[Any]:
     """The values of an Arrow column, one after the other."""
     for start in range(0, len(column), _ROWS_CONVERTED_AT_ONCE):
