@@ -105,11 +105,11 @@ def _percentile_per_value(values: DataFrame, population: Sequence[str]) -> DataF
     """The ``percentile`` of each distinct ``value`` and ``salt`` in each population."""
     ranged = values.withColumn("range", F.expr(f"floor(signum(value) * log1p(abs(value)) * {_RANGES_PER_LOG_UNIT})"))
     in_range = Window.partitionBy(*population, "range").orderBy("value")
+    counted = ranged.groupBy(*population, "range", "value", "salt").count()
     return (
-        ranged.groupBy(*population, "range", "value", "salt")
-        .count()
-        .withColumns({"up_to": F.sum("count").over(in_range), "ties": F.sum("count").over(in_range.rangeBetween(0, 0))})
-        .join(_range_offsets(ranged, population, {"values": F.lit(1)}), [*population, "range"])
+        counted.withColumn("up_to", F.sum("count").over(in_range))
+        .withColumn("ties", F.sum("count").over(in_range.rangeBetween(0, 0)))
+        .join(_range_offsets(counted, population, {"values": F.col("count")}), [*population, "range"])
         .selectExpr(
             *population, "value", "salt", "(values_before + up_to - (ties - 1) / 2) / values_overall AS percentile"
         )

@@ -78,9 +78,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def _switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
-    usual = spark.conf.get(setting)
+    usual = spark.conf.get(setting, None)
     spark.conf.set(setting, "true")
     try:
         yield
     finally:
-        spark.conf.set(setting, usual)
+        if usual is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, usual)

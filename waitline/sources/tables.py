@@ -129,17 +129,17 @@ class StoredTable:
         Columns that are new are added to the table, null in its earlier rows. A table that is
         appended to is partitioned by batch, and cannot also be updated.
         """
-        if not self.is_ready():
+        if not self.finish_update().is_ready():
             self._claim_folder()
             self._note_layout(self.path, rows.schema, "batch_id")
         self._require_layout("batch_id")
         known = self.schema()
         if added := [field for field in rows.schema if field.name not in known.names]:
             self._note_layout(self.path, StructType([*known, *added]), "batch_id")
-        folder = f"{self.path}/batch_id={batch_id}"
-        rows.write.parquet(folder, mode="overwrite")
-        self._refresh_view()
-        return self._scan([folder])
+        part, change_id = f"/batch_id={batch_id}", uuid.uuid4().hex
+        rows.write.parquet(self._staged(change_id) + part)
+        self._switch(change_id, retire=[part] if exists(self.spark, self.path + part) else [], add=[part])
+        return self._scan([self.path + part])
 
     def register(self, database: str | None = None) -> None:
         """Make the table available to SQL under its name.

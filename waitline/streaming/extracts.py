@@ -36,7 +36,7 @@ def start_landing_watch(
         blocks = landing_blocks(spark, landing, [row.file_path for row in batch.select("file_path").collect()])
         # A file of zero bytes starts a batch but is no row of it.
         empty = list_files(spark, landing).where("byte_count = 0")
-        if audits.is_ready():
+        if audits.finish_update().is_ready():
             empty = empty.join(audits.read().where(f"delivery < {batch_id}"), "file_path", "left_anti")
         _append(warehouse, blocks.unionByName(unread_blocks(empty), allowMissingColumns=True), batch_id)
 
