@@ -33,6 +33,12 @@ def test_the_first_document_may_keep_a_shared_line(spark):
     assert set(bag(stripped, "doc_id", "text")) == {(2, "story\nby 2"), (3, "by 3"), (4, "by 4")}
 
 
+def test_a_text_of_very_many_lines(spark):
+    own = [str(n) for n in range(150_000)]
+    docs = documents(spark, [(1, "\nnotice\n".join(own), "a"), (2, "notice", "b")])
+    assert remove_boilerplate(docs, min_sites=2).where("doc_id = 1").first().text == "\n".join(own)
+
+
 def test_odd_rows(spark, no_docs):
     rows = [(doc_id, text and f"notice\n{text}", site) for doc_id, text, site in ODD_ROWS]
     docs = documents(spark, rows, with_clashing_columns=True)

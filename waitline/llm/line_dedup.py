@@ -49,9 +49,8 @@ def strip_boilerplate(
 ) -> DataFrame:
     """The rows with all their columns, and the ``text`` that :func:`remove_boilerplate` gives them."""
     joined, cuts = _with_cuts(docs, _cuts(docs, site, min_sites, keep_first, sketch_bits))
-    return joined.select(F.struct(docs["*"]).withField("text", _without(docs["text"], cuts)).alias("row")).select(
-        "row.*"
-    )
+    stripped = F.struct(docs["*"]).withField("text", _without(docs["text"], cuts))
+    return joined.select(stripped.alias("row")).select("row.*")
 
 
 def _cuts(docs: DataFrame, site: str, min_sites: int, keep_first: bool, sketch_bits: int) -> DataFrame:
@@ -104,9 +103,11 @@ def _with_cuts(rows: DataFrame, cuts: DataFrame) -> tuple[DataFrame, Column]:
 
 def _without(text: Column, positions: Column) -> Column:
     """The text without the lines at the positions, in time linear in its length."""
-    numbered = F.transform(F.split(text, "\n"), lambda line, at: F.struct(at.alias("at"), line.alias("line")))
+
+    def others(lines: Column) -> Column:
+        kept_positions = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), positions)
+        return F.transform(kept_positions, lambda position: F.get(lines, position))
+
     # Mapping over a single element names the lines, so that they are split once and not once per position.
-    kept = F.transform(
-        F.array(numbered), lambda lines: F.array_except(lines, F.transform(positions, lambda at: F.get(lines, at)))
-    )[0]
-    return F.when(positions.isNull(), text).otherwise(F.array_join(kept["line"], "\n"))
+    kept = F.transform(F.array(F.split(text, "\n")), others)[0]
+    return F.when(positions.isNull(), text).otherwise(F.array_join(kept, "\n"))
