@@ -209,8 +209,8 @@ def _confirm(meetings: DataFrame, texts: DataFrame, paths: ChosenPaths) -> DataF
             firsts = paths.linked_groups([paths.shingles(text) for text in cell_texts]).tolist()
             yield from ((doc_ids[own], doc_ids[first]) for own, first in enumerate(firsts) if own != first)
 
-    cells = _cells(meetings, F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)), _BLOCK_SHINGLES)
-    seats = cells.select("cell", "doc_id").distinct()
+    weight = F.expr(f"least(greatest(n_shingles, {_LEAST_WEIGHT}), {_BLOCK_SHINGLES})")
+    seats = _cells(meetings, weight, _BLOCK_SHINGLES).select("cell", "doc_id").distinct()
     filled = texts.join(seats.hint("shuffle_hash"), "doc_id").select("cell", "doc_id", "text")
     return map_groups(filled, ["cell"], confirm, "doc_id bigint, other_id bigint")
 
