@@ -62,7 +62,7 @@ def test_a_lone_page_is_read_by_what_its_markup_says():
         <div class="has-sidebar"><article><header><h1>Title</h1></header><p>First <a href=x>link</a>.
         <div id="adSlot">Buy</div><section><h2 id="side-effects">More</h2><ul><li>One<li>Two</ul></section>
         <ul><li><a href=y>Other story</a></ul><p hidden>Unseen<form>Sign up</form>
-        <div class="comments"><article>A very long remark by a reader</article></div></article>
+        <div class="comments"><p>A very long remark by a reader</div><article>Another remark</article></article>
         <aside>Elsewhere</aside></div><footer>Imprint</footer>"""
     assert Layout(source).main_text({}, {}) == ("Title\nFirst link.\nMore\nOne\nTwo", False)
 

@@ -230,7 +230,7 @@ class Layout:
 
     @cached_property
     def _furniture(self) -> set[Element]:
-        """Elements that say they are no content or hold little but links, and all within them.
+        """What says it is no content, holds little but links, or is an article within the article; and all inside.
 
         One that holds a headline is spared if it is an article or has most of the page's running text.
         So is a form around the whole page.
@@ -249,7 +249,8 @@ class Layout:
             if element.tag == "form" and chars == all_chars[-1]:
                 return False
             is_menu = 5 * linked > 4 * chars and (element.tag in _LISTS or element.tag in _CONTAINERS)
-            return is_menu or _calls_itself_furniture(element.tag, element.attributes)
+            is_comment = element.tag == "article" and self._articles[element.parent] in self._headlined
+            return is_menu or is_comment or _calls_itself_furniture(element.tag, element.attributes)
 
         for element in self._page.elements[1:]:
             if element.parent in furniture or is_furniture(element):
