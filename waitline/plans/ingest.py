@@ -97,7 +97,7 @@ def recover_stray_files(warehouse: Warehouse, landing: str) -> DataFrame:
 
     Nothing is added to the raw table. Stray files that cannot be read go to ``named_rejected_files``.
     """
-    parsed = stored(parse_blocks(landing_blocks(warehouse.spark, landing, any_name=True)))
+    parsed = stored(parse_blocks(landing_blocks(warehouse.spark, landing, any_name=True)), bulky=True)
     strays, extracts = parsed.where(~is_extract()), parsed.where(is_extract())
     _report(warehouse, _store_audit(warehouse, strays, "named_"), "named_")
     return with_already_held(extract_lines(strays, {}), extract_lines(extracts, {}))
@@ -116,7 +116,7 @@ def hold_lines(warehouse: Warehouse, raw: DataFrame) -> None:
 
 
 def _load(warehouse: Warehouse, blocks: DataFrame, prefix: str = "") -> tuple[DataFrame, IngestReport]:
-    parsed = stored(parse_blocks(blocks))
+    parsed = stored(parse_blocks(blocks), bulky=True)
     audit = _store_audit(warehouse, parsed, prefix)
     headers = extra_headers(audit)
     names = extra_columns.name_columns(headers)

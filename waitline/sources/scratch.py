@@ -13,6 +13,11 @@ from waitline.sources.storage import locate
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ALWAYS_SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+_SMALL_ROW_GROUPS = {
+    "parquet.block.size": 2**20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 4,
+}
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
@@ -27,7 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="waitline-")
+        folder = _until_exit(spark, tempfile.mkdtemp(prefix="waitline-"))
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -35,11 +40,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder inside the shared one. It lasts until the application ends."""
-    folder = f"{shared_folder(spark)}/waitline-{uuid.uuid4().hex}"
-    file_system, location = locate(spark, folder)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return folder
+    return _until_exit(spark, f"{shared_folder(spark)}/waitline-{uuid.uuid4().hex}")
 
 
 @contextmanager
@@ -56,17 +57,18 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         file_system.delete(location, True)
 
 
-def stored(rows: DataFrame) -> DataFrame:
+def stored(rows: DataFrame, bulky: bool = False) -> DataFrame:
     """Write the rows as Parquet in a scratch folder, and read them from there.
 
     Unlike a checkpoint, the table is compressed and each reader takes only the columns it needs.
     The shuffles behind it are never read again, so Spark is told to release them at once, and to
-    split the hot keys of its joins even where that costs another shuffle.
+    split the hot keys of its joins even where that costs another shuffle. ``bulky`` rows, of up to
+    megabytes each, get small row groups, since a reader unpacks thousands of a group's rows at once.
     """
     spark = rows.sparkSession
     path = f"{_scope_folder.get() or scratch_folder(spark)}/{uuid.uuid4().hex}"
     with _switched_on(spark, _RELEASE_SHUFFLES), _switched_on(spark, _ALWAYS_SPLIT_HOT_KEYS):
-        rows.write.parquet(path)
+        rows.write.options(**(_SMALL_ROW_GROUPS if bulky else {})).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -76,6 +78,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _until_exit(spark: SparkSession, new_folder: str) -> str:
+    file_system, location = locate(spark, new_folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return new_folder
+
+
 @contextmanager
 def _switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
     usual = spark.conf.get(setting, None)

@@ -66,7 +66,7 @@ def file_ledger(warehouse: Warehouse) -> DataFrame:
 def _append(warehouse: Warehouse, blocks: DataFrame, batch_id: int) -> None:
     raw = warehouse.table("rtt_raw")
     with scratch_scope(warehouse.spark):
-        parsed = stored(parse_blocks(blocks))
+        parsed = stored(parse_blocks(blocks), bulky=True)
         verdicts = audit_files(parsed).withColumn("delivery", F.lit(batch_id).cast("long"))
         headers = extra_headers(warehouse.table("file_audit").put_batch(verdicts, batch_id))
         names = extra_columns.name_columns(headers, extra_columns.names_in(raw.schema()) if raw.is_ready() else {})

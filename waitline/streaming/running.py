@@ -55,14 +55,14 @@ def replay_table(
     unchanged, into a feed folder.
     """
     rows, feed = read_input(spark, data_dir, table), input_path(data_dir, table)
-    if arrival or len(rows.inputFiles()) < max(batches, 2):
+    if arrival or _file_count(rows) < max(batches, 2):
         feed = f"{scratch_folder(spark)}/{table}"
         if arrival:
             _write_in_waves(rows, feed, arrival, batches)
         else:
             files = batches * spark.sparkContext.defaultParallelism
             rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / files)).parquet(feed)
-    file_count = len(spark.read.schema(rows.schema).parquet(feed).inputFiles())
+    file_count = _file_count(spark.read.schema(rows.schema).parquet(feed))
     return watch_input(spark, feed, table, math.ceil(file_count / batches))
 
 
@@ -84,6 +84,11 @@ def _state_sized_to_the_cluster(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(setting)
 
 
+def _file_count(rows: DataFrame) -> int:
+    """The list of files stays in the JVM; only its length is fetched."""
+    return len(rows._jdf.inputFiles())
+
+
 def _write_in_waves(rows: DataFrame, feed: str, arrival: str, waves: int) -> None:
     """Write about equal shares of the rows one after the other; a stream takes older files first."""
     time = F.unix_micros(F.col(arrival).cast("timestamp"))
