@@ -18,6 +18,7 @@ from waitline.llm.word_cache import CachedEncoder, Memo, tokenizer_file
 
 TRICKY_PARTS = [" ", "  ", "\n", "\r\n", "\t", "\xa0", "\x1c", "\x85", "\0", "'s", "'", "It", "the", "ΟΔΟΣ", "İ", "é"]
 TRICKY_PARTS += ["́", "12", "漢字", "🙂", "...", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>"]
+TRICKY_PARTS += [" Straße", " ÿµª", " ÉA", " so", ",", "!?"]
 TEXTS = st.lists(st.sampled_from(TRICKY_PARTS) | st.text(max_size=4), max_size=14).map("".join)
 
 
@@ -31,9 +32,9 @@ def packed(ids):
 
 def test_merges_go_by_rank_then_from_the_left_and_skip_stale_entries():
     a, b, aa, ab, aaaa = range(5)
-    assert bpe.merge_symbols([a] * 5, {(a, a): (0, aa), (aa, aa): (1, aaaa)}) == [aaaa, a]
-    assert bpe.merge_symbols([a, a, b], {(a, a): (1, aa), (a, b): (0, ab)}) == [a, ab]
-    assert bpe.merge_symbols([], {}) == []
+    assert bpe.merge_symbols([a] * 5, [{a: 0}, {}, {aa: 1}, {}, {}, {}], [aa, aaaa]) == [aaaa, a]
+    assert bpe.merge_symbols([a, a, b], [{a: 1, b: 0}, {}, {}, {}, {}], [ab, aa]) == [a, ab]
+    assert bpe.merge_symbols([], [{}], []) == []
 
 
 @pytest.mark.parametrize("name", [queries.WORD_TOKENIZER, queries.BYTE_TOKENIZER])

@@ -7,11 +7,12 @@ All three operators work row by row without a shuffle: every input row gives one
 and repeated ids included. A null text counts as empty and has no ids.
 """
 
-import heapq
 import json
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import cached_property
+from heapq import heapify, heappop, heappush
+from itertools import chain, product
 from os import PathLike
 from pathlib import Path
 
@@ -25,6 +26,7 @@ from waitline.llm.word_cache import CachedEncoder, Memo
 
 _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 _GONE = -1
 
 
@@ -63,28 +65,37 @@ def round_trip(docs: DataFrame, tokenizer_path: str | PathLike) -> DataFrame:
     return map_rows(_texts(docs), run, "doc_id bigint, n_tokens bigint, packed_ids binary, decoded string")
 
 
-def merge_symbols(symbols: Sequence[int], merges: Mapping[tuple[int, int], tuple[int, int]]) -> list[int]:
-    """Merge neighbours, lowest rank first and leftmost first, until no pair of ``merges`` is left.
+def merge_symbols(symbols: Sequence[int], ranks: Sequence[Mapping[int, int]], merged: Sequence[int]) -> list[int]:
+    """Merge neighbours, lowest rank first and leftmost first, until no pair with a rank is left.
 
-    ``merges`` maps a pair to its rank and the merged symbol. The symbols form a doubly linked list
-    and the possible merges a heap, so a word of n symbols takes n log n steps. A merge spoils the
-    entries of its neighbours; they stay in the heap and are skipped when their turn comes.
+    ``ranks[left][right]`` is a pair's rank, and ``merged[rank]`` the symbol that it becomes; the last
+    entry of ``ranks`` is empty. The symbols form a doubly linked list and the possible merges a heap,
+    so a word of n symbols takes n log n steps. A merge spoils the entries of its neighbours; they stay
+    in the heap and are skipped when their turn comes.
     """
     symbols = [_GONE, *symbols, _GONE]
-    before, after = list(range(-1, len(symbols) - 1)), list(range(1, len(symbols) + 1))
-    queue = [(merges[pair], left) for left, pair in enumerate(zip(symbols, symbols[1:])) if pair in merges]
-    heapq.heapify(queue)
+    size = len(symbols)
+    before, after = list(range(-1, size - 1)), list(range(1, size + 1))
+    # An entry is one number, rank * size + position, which is quicker to compare than a pair.
+    queue = [
+        rank * size + left
+        for left in range(1, size - 2)
+        if (rank := ranks[symbols[left]].get(symbols[left + 1])) is not None
+    ]
+    heapify(queue)
     while queue:
-        merge, left = heapq.heappop(queue)
+        rank, left = divmod(heappop(queue), size)
         right = after[left]
-        if merges.get((symbols[left], symbols[right])) != merge:
+        if ranks[symbols[left]].get(symbols[right]) != rank:
             continue
-        symbols[left], symbols[right] = merge[1], _GONE
-        after[left] = after[right]
-        before[after[left]] = left
-        for start in (before[left], left):
-            if following := merges.get((symbols[start], symbols[after[start]])):
-                heapq.heappush(queue, (following, start))
+        symbols[left] = symbol = merged[rank]
+        symbols[right] = _GONE
+        after[left] = following = after[right]
+        before[following] = left
+        if (rank := ranks[symbols[before[left]]].get(symbol)) is not None:
+            heappush(queue, rank * size + before[left])
+        if (rank := ranks[symbol].get(symbols[following])) is not None:
+            heappush(queue, rank * size + left)
     return [symbol for symbol in symbols if symbol != _GONE]
 
 
@@ -96,8 +107,11 @@ class BytePairCodec:
         _check_supported(spec)
         model = spec["model"]
         self._ids = ids = model["vocab"]
-        pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-        self._merges = {(ids[left], ids[right]): (rank, ids[left + right]) for rank, (left, right) in enumerate(pairs)}
+        self._ranks, self._merged = [{} for _ in range(max(ids.values()) + 2)], []
+        for rank, merge in enumerate(model["merges"]):
+            left, right = merge.split(" ") if isinstance(merge, str) else merge
+            self._ranks[ids[left]][ids[right]] = rank
+            self._merged.append(ids[left + right])
         self._word_end = model.get("end_of_word_suffix") or ""
         self._special_ids = {token["content"]: token["id"] for token in spec["added_tokens"]}
         longest_first = sorted(self._special_ids, key=len, reverse=True)
@@ -118,24 +132,43 @@ class BytePairCodec:
 
     @cached_property
     def _cached_encoder(self) -> CachedEncoder:
-        normalizer, splitter = self._text_steps.normalizer, self._text_steps.pre_tokenizer
         word_ids = Memo(self._encode_word, capacity=100_000)
+        is_plain, spelling = self._plain_words()
 
-        def encode_text(text: str) -> list[int]:
+        def encode_text(text: str) -> Sequence[int]:
+            if is_plain(text):
+                return self._encode_word(text.translate(spelling))
             ids = []
             for part in self._special.split(text):
                 if part in self._special_ids:
                     ids.append(self._special_ids[part])
-                    continue
-                for word, _ in splitter.pre_tokenize_str(normalizer.normalize_str(part) if normalizer else part):
-                    ids += word_ids[word]
+                else:
+                    ids += chain.from_iterable(map(word_ids.__getitem__, self._words(part)))
             return ids
 
         return CachedEncoder(encode_text)
 
+    def _words(self, text: str) -> list[str]:
+        normalizer, splitter = self._text_steps.normalizer, self._text_steps.pre_tokenizer
+        return [word for word, _ in splitter.pre_tokenize_str(normalizer.normalize_str(text) if normalizer else text)]
+
+    def _plain_words(self) -> tuple[Callable[[str], object], dict[int, str]]:
+        """A test for a space and Latin letters, and a table that spells such a word as :meth:`_words` would.
+
+        The table is read off the tokenizer's own steps. It is used only if they make one word of all
+        pairs of those letters in a row, and spell it as the table does.
+        """
+        a = "".join(self._words("a"))
+        spelling = {ord(letter): "".join(self._words(f"{letter}a")).removesuffix(a) for letter in f" {_LATIN_LETTERS}"}
+        all_pairs = " " + "".join(map("".join, product(_LATIN_LETTERS, repeat=2)))
+        holds = self._words(all_pairs) == [all_pairs.translate(spelling)]
+        is_apart = all(set(token) - set(f" {_LATIN_LETTERS}") for token in self._special_ids)
+        return re.compile(f" [{_LATIN_LETTERS}]+" if holds and is_apart else "(?!)").fullmatch, spelling
+
     def _encode_word(self, word: str) -> tuple[int, ...]:
-        letters = [*word[:-1], word[-1:] + self._word_end]
-        return tuple(merge_symbols([self._ids[letter] for letter in letters if letter in self._ids], self._merges))
+        ids = self._ids
+        symbols = [ids[letter] for letter in (*word[:-1], word[-1:] + self._word_end) if letter in ids]
+        return tuple(merge_symbols(symbols, self._ranks, self._merged))
 
     @cached_property
     def _pieces(self) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 import os
 import re
+import struct
 from collections.abc import Callable, Hashable
 from pathlib import Path
 from typing import Any
@@ -12,7 +13,8 @@ ID_TYPE = np.dtype("<u4")
 
 _LONE_LINE_BREAK = re.compile(r"\n(?<=\S\n)(?=\S)")
 _LONE_SPACE = re.compile(r" (?<=\S )(?=\S)")
-_PROBE = "It's one of the 12 tests.\nOf a  kind, \n\n in New York "
+_CLOSING_MARKS = ".,;:!?"
+_PROBE = "It's one, of the 12 tests.\nOf a  kind?! \n\n in New York: so; "
 
 
 class Memo(dict):
@@ -39,21 +41,28 @@ class CachedEncoder:
     """Gives the ids that ``encode`` gives for a whole text, but calls it only for unseen words.
 
     A text is cut at every space or line break that stands alone between other characters, and a
-    word keeps the space before it. A tokenizer whose tokens reach across such cuts is recognised
-    on a probe sentence and gets whole texts.
+    word keeps the space before it and loses the punctuation after its last letter. A tokenizer whose
+    tokens reach across such cuts is recognised on a probe sentence and gets whole texts.
     """
 
     def __init__(self, encode: Callable[[str], list[int]], capacity: int = 600_000):
         self._encode = encode
         self._opening = Memo(self._packed, capacity // 8)
-        self._following = Memo(lambda word: self._packed(f" {word}"), capacity)
+        self._following = Memo(self._after_space, capacity)
         self._may_cut = self._by_words(_PROBE) == self._packed(_PROBE)
 
     def __call__(self, text: str) -> np.ndarray:
         return np.frombuffer(self._by_words(text) if self._may_cut else self._packed(text), ID_TYPE)
 
     def _packed(self, text: str) -> bytes:
-        return np.array(self._encode(text), ID_TYPE).tobytes()
+        ids = self._encode(text)
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _after_space(self, word: str) -> bytes:
+        stem = word.rstrip(_CLOSING_MARKS)
+        if stem != word and "a" <= stem[-1:] <= "z":
+            return self._following[stem] + self._opening[word[len(stem) :]]
+        return self._packed(f" {word}")
 
     def _by_words(self, text: str) -> bytes:
         return self._opening["\n"].join(map(self._line, _LONE_LINE_BREAK.split(text)))
