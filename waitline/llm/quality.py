@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waitline.llm.isolation_forest import IsolationForest
-from waitline.llm.tasks import bytes_or_empty, in_portions, map_rows, values_of
+from waitline.llm.tasks import bounded_sample, bytes_or_empty, in_portions, map_rows, values_of
 from waitline.operators.partitioning import broadcast_if_small
 from waitline.session import ship_package
 from waitline.sources.scratch import stored
@@ -99,7 +99,7 @@ def fit_quality_model(
         return ((doc_id, good, list(counts)) for doc_id, good, counts in measured if not rules.failed(counts))
 
     examples = stored(map_rows(labelled, measure, "doc_id bigint, good boolean, counts array<bigint>"))
-    sample = examples.where("good").orderBy(F.xxhash64("doc_id"), "counts").limit(max_fit_rows).collect()
+    sample = bounded_sample(examples.where("good"), max_fit_rows)
     if len(sample) < 2:
         return QualityModel(rules)
     forest = IsolationForest.fit(_ratios(_stacked([row.counts for row in sample])), trees)
