@@ -22,8 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waitline.llm.tasks import text_or_empty, values_of
-from waitline.session import ship_package
+from waitline.llm.tasks import prepare_workers, text_or_empty, values_of
 from waitline.sources.scratch import stored
 
 _UNSPACED = "぀-ヿ㐀-鿿"
@@ -166,7 +165,7 @@ def _with_matches(docs: DataFrame, items: DataFrame, max_error_pct: int, block_c
     """The rows, and the column of their matches. Only the last block is still in memory when that is computed."""
     if not 0 <= max_error_pct < 100:
         raise ValueError("max_error_pct must be at least 0 and below 100.")
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     items = items.select(F.col("item_id").cast("bigint"), text_or_empty("text").alias("text"))
     n_blocks = max(1, math.ceil((items.agg(F.sum(F.length("text") + 1)).first()[0] or 0) / block_chars))
 

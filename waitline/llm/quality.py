@@ -19,9 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waitline.llm.isolation_forest import IsolationForest
-from waitline.llm.tasks import bounded_sample, bytes_or_empty, in_portions, map_rows, values_of
+from waitline.llm.tasks import bounded_sample, bytes_or_empty, in_portions, map_rows, prepare_workers, values_of
 from waitline.operators.partitioning import broadcast_if_small
-from waitline.session import ship_package
 from waitline.sources.scratch import stored
 
 _SYMBOLS = b"#*$%&|<>"
@@ -186,7 +185,7 @@ def _calibrate(examples: DataFrame, model: QualityModel) -> float:
 
 
 def _verdict(docs: DataFrame, model: QualityModel) -> Column:
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     counted = ", ".join(f"{name} bigint" for name in Statistics._fields)
 
     @F.arrow_udf(f"{counted}, base_failed boolean, kept boolean, anomaly_score double")

@@ -22,9 +22,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from waitline.llm.suffix_array import permuted_common_prefixes, suffix_array
-from waitline.llm.tasks import bytes_or_empty, in_portions, map_groups, map_rows, rows_of
+from waitline.llm.tasks import bytes_or_empty, in_portions, map_groups, map_rows, prepare_workers, rows_of
 from waitline.operators.partitioning import join_back
-from waitline.session import ship_package
 from waitline.sources.scratch import stored
 
 # The id, which is unique in a sound table, and a hash that keeps rows with null or repeated ids apart.
@@ -78,7 +77,7 @@ def _anchored_runs(texts: DataFrame, min_length: int) -> DataFrame:
 
     A run has the ``weight`` 2 if it meets its anchor more than once, as periodic text does.
     """
-    ship_package(texts.sparkSession)
+    prepare_workers(texts.sparkSession)
 
     def anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         finder = _AnchorFinder(min_length)

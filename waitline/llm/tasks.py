@@ -6,7 +6,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -14,10 +14,21 @@ from pyspark.sql.types import StructType
 from waitline.session import ship_package
 
 _ROWS_CONVERTED_AT_ONCE = 256
-_OUTPUT_BATCH_SIZE = 2 * 1024 * 1024
+_INPUT_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 2 * 1024 * 1024
 _VARIABLE_SIZE = (str, bytes, list, np.ndarray)
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the code to the executors, and have them get small batches unless the session has chosen a size.
+
+    Spark's own limit lets a batch of texts grow to 64 MB, of which each task holds several copies.
+    """
+    ship_package(spark)
+    if spark.conf.get(_INPUT_BATCH_SETTING, None) is None:
+        spark.conf.set(_INPUT_BATCH_SETTING, _BATCH_BYTES)
+
+
 def text_or_empty(column: str) -> Column:
     """A text column as Python can take it: null is empty, and bytes that are not UTF-8 become U+FFFD."""
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
@@ -65,11 +76,11 @@ def in_portions[Item](items: Iterable[Item], size_of: Callable[[Item], int], lim
 
 def map_rows(rows: DataFrame, transform: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
     """Stream each partition's rows through a generator that yields tuples of the given schema."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for portion in in_portions(transform(rows_of(batches)), _rough_size, _OUTPUT_BATCH_SIZE):
+        for portion in in_portions(transform(rows_of(batches)), _rough_size, _BATCH_BYTES):
             columns = [pa.array(values, field.type) for values, field in zip(zip(*portion), fields)]
             yield pa.RecordBatch.from_arrays(columns, schema=fields)
 
