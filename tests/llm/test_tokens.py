@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose
 from waitline.llm import bpe, queries, vbyte
 from waitline.llm.token_files import read_shard, read_token_files, write_token_files
-from waitline.llm.word_cache import CachedEncoder, Memo, tokenizer_file
+from waitline.llm.word_cache import CachedEncoder, Memo, library_encoder, plain_words, tokenizer_file
 
 TRICKY_PARTS = [" ", "  ", "\n", "\r\n", "\t", "\xa0", "\x1c", "\x85", "\0", "'s", "'", "It", "the", "ΟΔΟΣ", "İ", "é"]
 TRICKY_PARTS += ["́", "12", "漢字", "🙂", "...", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>"]
@@ -52,6 +52,27 @@ def test_the_codec_equals_the_library(name):
     assert codec.encode("ab" * 20_000).tolist() == tokenizer.encode("ab" * 20_000).ids
 
 
+@pytest.mark.parametrize("name", [queries.WORD_TOKENIZER, queries.BYTE_TOKENIZER])
+def test_encoding_word_by_word_equals_encoding_whole_texts(name):
+    encode, tokenizer = library_encoder(tokenizer_file(name).read_text()), library(name)
+
+    @settings(deadline=None, max_examples=400)
+    @given(TEXTS)
+    def check(text):
+        assert encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+    check()
+    is_plain, _ = plain_words(tokenizer, ["<|endoftext|>"])
+    assert is_plain("Straße") and is_plain(" café") and not is_plain("it's")
+
+
+def test_a_plain_word_may_hold_an_added_token():
+    tokenizer = library(queries.BYTE_TOKENIZER)
+    tokenizer.add_tokens(["kalo"])
+    text = "A mikaloru,\nkalo"
+    assert library_encoder(tokenizer.to_str())(text).tolist() == tokenizer.encode(text).ids
+
+
 def test_an_unsupported_tokenizer_is_refused():
     spec = json.loads(tokenizer_file(queries.WORD_TOKENIZER).read_text())
     spec["model"]["byte_fallback"] = True

@@ -9,10 +9,10 @@ and repeated ids included. A null text counts as empty and has no ids.
 
 import json
 import re
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import cached_property
 from heapq import heapify, heappop, heappush
-from itertools import chain, product
+from itertools import chain
 from os import PathLike
 from pathlib import Path
 
@@ -22,11 +22,10 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from waitline.llm.tasks import map_rows, text_or_empty
-from waitline.llm.word_cache import CachedEncoder, Memo
+from waitline.llm.word_cache import CachedEncoder, Memo, model_words, plain_words
 
 _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
-_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 _GONE = -1
 
 
@@ -133,7 +132,7 @@ class BytePairCodec:
     @cached_property
     def _cached_encoder(self) -> CachedEncoder:
         word_ids = Memo(self._encode_word, capacity=100_000)
-        is_plain, spelling = self._plain_words()
+        is_plain, spelling = plain_words(self._text_steps, self._special_ids)
 
         def encode_text(text: str) -> Sequence[int]:
             if is_plain(text):
@@ -143,28 +142,11 @@ class BytePairCodec:
                 if part in self._special_ids:
                     ids.append(self._special_ids[part])
                 else:
-                    ids += chain.from_iterable(map(word_ids.__getitem__, self._words(part)))
+                    ids += chain.from_iterable(map(word_ids.__getitem__, model_words(self._text_steps, part)))
             return ids
 
         return CachedEncoder(encode_text)
 
-    def _words(self, text: str) -> list[str]:
-        normalizer, splitter = self._text_steps.normalizer, self._text_steps.pre_tokenizer
-        return [word for word, _ in splitter.pre_tokenize_str(normalizer.normalize_str(text) if normalizer else text)]
-
-    def _plain_words(self) -> tuple[Callable[[str], object], dict[int, str]]:
-        """A test for a space and Latin letters, and a table that spells such a word as :meth:`_words` would.
-
-        The table is read off the tokenizer's own steps. It is used only if they make one word of all
-        pairs of those letters in a row, and spell it as the table does.
-        """
-        a = "".join(self._words("a"))
-        spelling = {ord(letter): "".join(self._words(f"{letter}a")).removesuffix(a) for letter in f" {_LATIN_LETTERS}"}
-        all_pairs = " " + "".join(map("".join, product(_LATIN_LETTERS, repeat=2)))
-        holds = self._words(all_pairs) == [all_pairs.translate(spelling)]
-        is_apart = all(set(token) - set(f" {_LATIN_LETTERS}") for token in self._special_ids)
-        return re.compile(f" [{_LATIN_LETTERS}]+" if holds and is_apart else "(?!)").fullmatch, spelling
-
     def _encode_word(self, word: str) -> tuple[int, ...]:
         ids = self._ids
         symbols = [ids[letter] for letter in (*word[:-1], word[-1:] + self._word_end) if letter in ids]

@@ -31,7 +31,7 @@ from tokenizers import Tokenizer
 from waitline.llm import vbyte
 from waitline.llm.shared_files import attempt_file_name, claim_folder, full_address, open_to_read, open_to_write
 from waitline.llm.tasks import in_portions, map_rows, text_or_empty
-from waitline.llm.word_cache import ID_TYPE, CachedEncoder
+from waitline.llm.word_cache import ID_TYPE, CachedEncoder, library_encoder
 from waitline.operators.ranking import with_running_totals
 from waitline.sources.scratch import stored
 from waitline.sources.storage import write_bytes
@@ -133,10 +133,7 @@ class _DocumentEncoder:
 
     @cached_property
     def _encode(self) -> CachedEncoder:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return CachedEncoder(lambda text: tokenizer.encode(text, add_special_tokens=False).ids)
+        return library_encoder(self._definition)
 
 
 def _tokenized(docs: DataFrame, encoder: _DocumentEncoder) -> DataFrame:

@@ -3,18 +3,21 @@
 import os
 import re
 import struct
-from collections.abc import Callable, Hashable
+from collections.abc import Callable, Hashable, Iterable
+from itertools import product
 from pathlib import Path
 from typing import Any
 
 import numpy as np
+from tokenizers import Tokenizer
 
 ID_TYPE = np.dtype("<u4")
 
 _LONE_LINE_BREAK = re.compile(r"\n(?<=\S\n)(?=\S)")
 _LONE_SPACE = re.compile(r" (?<=\S )(?=\S)")
 _CLOSING_MARKS = ".,;:!?"
-_PROBE = "It's one, of the 12 tests.\nOf a  kind?! \n\n in New York: so; "
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_PROBE = "It's one, of the 12 tests.\nOf a  kind?! \n\n in New York: a café, so; "
 
 
 class Memo(dict):
@@ -60,7 +63,7 @@ class CachedEncoder:
 
     def _after_space(self, word: str) -> bytes:
         stem = word.rstrip(_CLOSING_MARKS)
-        if stem != word and "a" <= stem[-1:] <= "z":
+        if stem and stem != word and stem[-1] in _LATIN_LETTERS:
             return self._following[stem] + self._opening[word[len(stem) :]]
         return self._packed(f" {word}")
 
@@ -74,6 +77,44 @@ class CachedEncoder:
         return self._opening[words[0]] + b"".join(map(self._following.__getitem__, words[1:]))
 
 
+def library_encoder(definition: str) -> CachedEncoder:
+    """The ids that the ``tokenizers`` library gives, uncut and unpadded. A plain word goes straight to its model."""
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    added_tokens = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    is_plain, spelling = plain_words(tokenizer, added_tokens)
+    tokenize_word = tokenizer.model.tokenize
+
+    def encode(text: str) -> list[int]:
+        if is_plain(text):
+            return [token.id for token in tokenize_word(text.translate(spelling))]
+        return tokenizer.encode(text, add_special_tokens=False).ids
+
+    return CachedEncoder(encode)
+
+
+def model_words(tokenizer: Tokenizer, text: str) -> list[str]:
+    """The words that a tokenizer's normaliser and splitter hand to its model."""
+    normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+    text = normalizer.normalize_str(text) if normalizer else text
+    return [word for word, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
+
+
+def plain_words(tokenizer: Tokenizer, added_tokens: Iterable[str]) -> tuple[Callable[[str], object], dict[int, str]]:
+    """A test for Latin letters, perhaps after a space, and a table that spells them as :func:`model_words` would.
+
+    The table is read off the tokenizer's own steps. It is used only if they make one word of all
+    pairs of those letters in a row and spell it as the table does, and no added token is such a word.
+    """
+    alphabet, a = f" {_LATIN_LETTERS}", "".join(model_words(tokenizer, "a"))
+    spelling = {ord(letter): "".join(model_words(tokenizer, f"{letter}a")).removesuffix(a) for letter in alphabet}
+    all_pairs = "".join(map("".join, product(_LATIN_LETTERS, repeat=2)))
+    holds = all(model_words(tokenizer, word) == [word.translate(spelling)] for word in (all_pairs, f" {all_pairs}"))
+    is_apart = all(set(token).difference(alphabet, *spelling.values()) for token in added_tokens)
+    return re.compile(f" ?[{_LATIN_LETTERS}]+" if holds and is_apart else "(?!)").fullmatch, spelling
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
     """A tokenizer's file in the given folder, or else in the one that ``TOKENIZER_DIR`` names."""
     folder = folder or os.environ.get("TOKENIZER_DIR")
