@@ -3,7 +3,7 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -65,11 +65,14 @@ def stored(rows: DataFrame, bulky: bool = False) -> DataFrame:
     split the hot keys of its joins even where that costs another shuffle. ``bulky`` rows, of up to
     megabytes each, get small row groups, since a reader unpacks thousands of a group's rows at once.
     """
-    spark = rows.sparkSession
-    path = f"{_scope_folder.get() or scratch_folder(spark)}/{uuid.uuid4().hex}"
-    with _switched_on(spark, _RELEASE_SHUFFLES), _switched_on(spark, _ALWAYS_SPLIT_HOT_KEYS):
-        rows.write.options(**(_SMALL_ROW_GROUPS if bulky else {})).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _through_table(rows, _new_table_path(rows.sparkSession), bulky)
+
+
+def stored_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Store the rows that ``build`` returns, then remove the tables that it stored on the way to them."""
+    path = _new_table_path(spark)
+    with scratch_scope(spark):
+        return _through_table(build(), path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -78,6 +81,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _new_table_path(spark: SparkSession) -> str:
+    return f"{_scope_folder.get() or scratch_folder(spark)}/{uuid.uuid4().hex}"
+
+
+def _through_table(rows: DataFrame, path: str, bulky: bool = False) -> DataFrame:
+    spark = rows.sparkSession
+    with _switched_on(spark, _RELEASE_SHUFFLES), _switched_on(spark, _ALWAYS_SPLIT_HOT_KEYS):
+        rows.write.options(**(_SMALL_ROW_GROUPS if bulky else {})).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def _until_exit(spark: SparkSession, new_folder: str) -> str:
     file_system, location = locate(spark, new_folder)
     file_system.mkdirs(location)
