@@ -16,15 +16,17 @@ from waitline.sources.scratch import materialize
 def headline_figures(monthly: DataFrame, standard: Standard = STANDARD) -> DataFrame:
     """One row: the providers, the peak list, and who is best, worst and below the standard now.
 
-    Ties go to the earliest month and the smallest code. Without any returns there is no row.
+    Ties go to the earliest month and the smallest code. A provider without a rate is neither best
+    nor worst. Without any returns there is no row.
     """
     monthly = materialize(monthly.select("provider_code", "month", "total_waiting", "pct_within_18wk"))
+    if_rated = "FILTER (WHERE pct_within_18wk IS NOT NULL)"
     per_month = monthly.groupBy("month").agg(
-        F.sum("total_waiting").alias("waiting"),
+        F.try_sum("total_waiting").alias("waiting"),
         F.count("*").alias("reporting"),
         F.count_if(F.col("pct_within_18wk") < standard.target_pct).alias("below"),
-        F.expr("min(struct(-pct_within_18wk, provider_code, pct_within_18wk)) AS best"),
-        F.expr("min(struct(pct_within_18wk, provider_code)) AS worst"),
+        F.expr(f"min(struct(-pct_within_18wk, provider_code, pct_within_18wk)) {if_rated} AS best"),
+        F.expr(f"min(struct(pct_within_18wk, provider_code)) {if_rated} AS worst"),
     )
     extremes = per_month.agg(
         F.expr("min(struct(-waiting, month, waiting)) AS peak"),
@@ -58,7 +60,7 @@ def provider_heatmap(monthly: DataFrame) -> DataFrame:
     return monthly.groupBy("provider_code", F.year("month").alias("period_year")).agg(
         *rate_by_month,
         F.count("pct_within_18wk").cast("int").alias("months_reported"),
-        percent(F.sum("within_18_weeks"), F.sum("total_waiting")).alias("year_pct"),
+        percent(F.try_sum("within_18_weeks"), F.try_sum("total_waiting")).alias("year_pct"),
     )
 
 
@@ -79,6 +81,6 @@ def risk_matrix(monthly: DataFrame, scores: DataFrame) -> DataFrame:
         )
         .withColumn(
             "share_of_waiting_pct",
-            percent("total_waiting", F.sum("total_waiting").over(Window.partitionBy())),
+            percent("total_waiting", F.try_sum("total_waiting").over(Window.partitionBy())),
         )
     )

@@ -59,18 +59,18 @@ def regional_reconciliation(raw: DataFrame, directory: DataFrame) -> DataFrame:
     reported = (
         dated(with_clean_counts(with_period(raw.where(is_regional_total()))))
         .groupBy(F.col("provider_code").alias("region_code"), "month")
-        .agg(F.sum("total_waiting").alias("reported_waiting"))
+        .agg(F.try_sum("total_waiting").alias("reported_waiting"))
     )
     members = (
         directory_lookup(process(raw), directory)
         .where("region_code IS NOT NULL")
         .groupBy("region_code", "month")
-        .agg(F.sum("total_waiting").alias("member_waiting"), F.count("*").alias("member_count"))
+        .agg(F.try_sum("total_waiting").alias("member_waiting"), F.count("*").alias("member_count"))
     )
     return (
         reported.join(members, ["region_code", "month"], "full")
         .fillna({"member_count": 0})
-        .withColumn("difference", F.col("reported_waiting") - F.col("member_waiting"))
+        .withColumn("difference", F.try_subtract("reported_waiting", "member_waiting"))
         .withColumn("difference_pct", percent("difference", "member_waiting"))
     )
 
@@ -105,7 +105,7 @@ def regional_cube(processed: DataFrame, directory: DataFrame, specialty_codes: D
         .when(all_regions, "group")
         .otherwise("region_group")
     )
-    within = F.col("total_waiting") - F.col("over_18_weeks")
+    within = F.try_subtract("total_waiting", "over_18_weeks")
     return cube.select(
         "month",
         level.alias("level"),

@@ -75,8 +75,8 @@ def unrecorded_mergers(
             "nvl(verdict, 'no_candidate') AS verdict",
             "successor_code",
             "add_months(month, 1) AS effective_date",
-            "bigint(rint(vanished)) AS vanished_waiting",
-            "bigint(rint(step)) AS successor_step",
+            "try_cast(rint(vanished) AS BIGINT) AS vanished_waiting",
+            "try_cast(rint(step) AS BIGINT) AS successor_step",
             "step / vanished AS size_ratio",
             "step_z",
             "same_region",
@@ -115,7 +115,7 @@ def _levels(services: DataFrame) -> DataFrame:
         F.get(F.sort_array(F.collect_list(own).over(after), asc=False), 1).alias("after"),
         (F.median(F.abs(F.col("change") - F.col("usual"))).over(provider) / MAD_IN_SIGMAS).alias("noise"),
     )
-    return measured.withColumn("before", F.expr("earlier[int((size(earlier) - 1) / 2)]")).selectExpr(
+    return measured.withColumn("before", F.expr("get(earlier, int((size(earlier) - 1) / 2))")).selectExpr(
         "provider_code",
         "month",
         "next_month",

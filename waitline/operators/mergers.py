@@ -122,7 +122,7 @@ def discontinuities(monthly: DataFrame, mergers: DataFrame) -> DataFrame:
         .groupBy(*event)
         .agg(
             F.expr("count_if(is_after AND NOT is_own) AS predecessor_count"),
-            *(F.expr(f"sum(if({test}, nvl(total_waiting, 0), 0)) AS {name}") for name, test in totals.items()),
+            *(F.expr(f"try_sum(if({test}, nvl(total_waiting, 0), 0)) AS {name}") for name, test in totals.items()),
         )
         .withColumns(
             {

@@ -23,11 +23,11 @@ def seasonal_profile(monthly: DataFrame) -> DataFrame:
     A month counts only if the six calendar months on both sides were reported too.
     """
     centred_year = by_calendar_month("provider_code").rangeBetween(-6, 6)
-    total = F.col("total_waiting")
+    total = F.col("total_waiting").cast("double")
     ends = F.first(total).over(centred_year) + F.last(total).over(centred_year)
     yearly_mean = (F.sum(total).over(centred_year) - ends / 2) / 12
     return (
-        monthly.withColumn("ratio", F.when(F.count("*").over(centred_year) == 13, total / yearly_mean))
+        monthly.withColumn("ratio", F.when(F.count(total).over(centred_year) == 13, total / yearly_mean))
         .where("ratio IS NOT NULL")
         .groupBy("provider_code", F.month("month").alias("month_of_year"))
         .agg(

@@ -18,8 +18,8 @@ _MAX_ATTEMPTS = 10
 def peer_groups(monthly: DataFrame, groups: int = 5, seed: int = 0) -> DataFrame:
     """Each provider of the latest month: its features, its group, and how far off its group's mean.
 
-    The features are the logarithm of the list and the two rates, each standardised. With no more
-    distinct points than groups, every point is a group of its own.
+    The features are the logarithm of the list and the two rates, each standardised; one that is
+    unknown counts as average. With no more distinct points than groups, every point is a group of its own.
     """
     points = _standardised(in_latest_month(monthly)).withColumn("point", F.array(*FEATURES))
     distinct_points = sorted(row.point for row in points.select("point").distinct().take(groups + 1))
@@ -46,7 +46,7 @@ def _standardised(latest: DataFrame) -> DataFrame:
     ).first()
     return features.withColumns(
         {
-            name: (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
+            name: F.zeroifnull((F.col(name) - mean) / deviation) if deviation else F.lit(0.0)
             for name, (mean, deviation) in zip(FEATURES, moments)
         }
     )

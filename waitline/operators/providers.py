@@ -119,7 +119,7 @@ def long_wait_concentration(monthly: DataFrame) -> DataFrame:
     accumulated = with_running_totals(
         monthly.where("over_52_weeks > 0").select("month", "provider_code", "over_52_weeks"),
         order=[F.desc("over_52_weeks"), F.asc("provider_code")],
-        totals={"priority": F.lit(1), "cumulative_over_52": F.col("over_52_weeks")},
+        totals={"priority": F.lit(1), "cumulative_over_52": F.col("over_52_weeks").cast("decimal(19)")},
         within=["month"],
     )
     held_before = F.col("cumulative_over_52") - F.col("over_52_weeks")
@@ -129,7 +129,7 @@ def long_wait_concentration(monthly: DataFrame) -> DataFrame:
         "provider_code",
         "over_52_weeks",
         "priority",
-        "cumulative_over_52",
+        F.col("cumulative_over_52").try_cast("bigint").alias("cumulative_over_52"),
         percent("cumulative_over_52", month_total).alias("cumulative_share_pct"),
         (held_before * 5 < month_total * 4).alias("in_first_80pct"),
     )

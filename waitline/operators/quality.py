@@ -102,7 +102,7 @@ def repeated_cells(processed: DataFrame) -> DataFrame:
             F.count_distinct("source_file").alias("file_count"),
             F.count_distinct(*COUNTS).alias("version_count"),
             F.max("row_id").alias("last_row_id"),
-            (F.sum("total_waiting") - F.max_by("total_waiting", "arrival")).alias("excess_waiting"),
+            (F.try_sum("total_waiting") - F.max_by("total_waiting", "arrival")).alias("excess_waiting"),
         )
         .where("row_count > 1")
     )
@@ -116,8 +116,8 @@ def suppression_bounds(raw: DataFrame, standard: Standard = STANDARD) -> DataFra
     marked = raw.withColumns({f"hidden_{weeks}": is_hidden(f"over_{weeks}_weeks") for weeks in (18, 52)})
     bounds = []
     for weeks in (18, 52):
-        low = F.sum(f"over_{weeks}_weeks")
-        high = low + F.count_if(f"hidden_{weeks}") * LARGEST_HIDDEN_COUNT
+        low = F.try_sum(f"over_{weeks}_weeks")
+        high = F.try_add(low, F.count_if(f"hidden_{weeks}") * LARGEST_HIDDEN_COUNT)
         bounds += [low.alias(f"over_{weeks}_low"), high.alias(f"over_{weeks}_high")]
     total = F.col("total_waiting")
     verdict = (
@@ -131,8 +131,8 @@ def suppression_bounds(raw: DataFrame, standard: Standard = STANDARD) -> DataFra
         .agg(*sums("total_waiting"), *bounds)
         .withColumns(
             {
-                "pct_low": rounded_percent(total - F.col("over_18_high"), total),
-                "pct_high": rounded_percent(total - F.col("over_18_low"), total),
+                "pct_low": rounded_percent(F.try_subtract(total, "over_18_high"), total),
+                "pct_high": rounded_percent(F.try_subtract(total, "over_18_low"), total),
             }
         )
         .withColumn("verdict", verdict)

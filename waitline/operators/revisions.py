@@ -77,19 +77,22 @@ def revision_diff(held: DataFrame, offers: DataFrame) -> DataFrame:
         new.selectExpr(*LINE_COLUMNS, "'new' AS side")
     )
     side_sums = {
-        f"{side}_{count}": F.expr(f"sum(if(side = '{side}', {count}, NULL))")
+        f"{side}_{count}": F.expr(f"try_sum(if(side = '{side}', {count}, NULL))")
         for count in COUNTS
         for side in ("old", "new")
     }
     change = (
-        F.when(F.col("old_total_waiting").isNull(), "added")
-        .when(F.col("new_total_waiting").isNull(), "removed")
-        .when(F.expr(" OR ".join(f"old_{count} <> new_{count}" for count in COUNTS)), "changed")
+        F.when(F.col("only_new"), "added")
+        .when(F.col("only_old"), "removed")
+        .when(F.expr(" OR ".join(f"old_{count} IS DISTINCT FROM new_{count}" for count in COUNTS)), "changed")
     )
     return (
         process(both)
         .groupBy("source_file", *CELL)
-        .agg(*(value.alias(name) for name, value in side_sums.items()))
+        .agg(
+            *(value.alias(name) for name, value in side_sums.items()),
+            *(F.expr(f"every(side = '{side}') AS only_{side}") for side in ("old", "new")),
+        )
         .select("source_file", *CELL, change.alias("change_type"), *side_sums)
         .where("change_type IS NOT NULL")
     )

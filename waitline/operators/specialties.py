@@ -29,7 +29,7 @@ def worst_specialties(processed: DataFrame, top: int = 3) -> DataFrame:
         F.desc("over_18_weeks"), "specialty_code"
     )
     all_of_them = most_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    provider_long_waits = F.sum("over_18_weeks").over(all_of_them)
+    provider_long_waits = F.try_sum("over_18_weeks").over(all_of_them)
     return (
         monthly_totals(processed.where("specialty_code IS NOT NULL"), *SERVICE)
         .where("over_18_weeks > 0")
@@ -58,15 +58,15 @@ def mix_adjusted_performance(processed: DataFrame) -> DataFrame:
     )
     national = services.groupBy(
         F.col("month").alias("national_month"), F.col("specialty_code").alias("national_specialty")
-    ).agg(F.expr("sum(over_18_weeks) / sum(total_waiting) AS national_share"))
+    ).agg(F.expr("try_sum(over_18_weeks) / try_sum(total_waiting) AS national_share"))
     expected = F.col("expected_over_18")
     is_own = F.expr("month = national_month AND specialty_code <=> national_specialty")
     return (
         services.join(broadcast_if_small(national), is_own)
         .groupBy("provider_code", "month")
         .agg(
-            F.sum("total_waiting").alias("total_waiting"),
-            F.sum("over_18_weeks").alias("observed_over_18"),
+            F.try_sum("total_waiting").alias("total_waiting"),
+            F.try_sum("over_18_weeks").alias("observed_over_18"),
             F.expr("sum(total_waiting * national_share) AS expected_over_18"),
         )
         .withColumn("observed_to_expected", F.when(expected > 0, F.col("observed_over_18") / expected))

@@ -36,7 +36,7 @@ def describe_views(spark: SparkSession, views: list[str]) -> DataFrame:
             f"'{name}' AS view_name",
             "count(*) AS row_count",
             f"{len(view.columns)} AS column_count",
-            "nvl(sum(total_waiting), 0) AS total_waiting",
+            "if(count(total_waiting) = 0, 0, try_sum(total_waiting)) AS total_waiting",
         )
 
     return reduce(DataFrame.unionByName, map(describe, views))
