@@ -5,13 +5,15 @@ last return the columns of ``documents``. Null and empty texts leave at the firs
 rows at the third; without documents the result is empty.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waitline.llm import bpe, decontamination, line_dedup, near_dedup, quality
 from waitline.llm.queries import WORD_TOKENIZER, read_table, with_token_digests
 from waitline.llm.word_cache import tokenizer_file
-from waitline.sources.scratch import stored
+from waitline.sources.scratch import stored_result
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,8 +57,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written below ``spark.checkpoint.dir`` and read again."""
+    """Apply the stages to ``documents``. Each result is written below ``spark.checkpoint.dir`` and read again.
+
+    A stage's own working tables, which can be as large as its input, are removed as soon as it is done.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        docs = stored_result(spark, partial(stage, spark, docs, sf_dir))
     return docs
