@@ -24,8 +24,8 @@ def path_score(tags, scores, transitions):
 
 
 def test_patterns_count_code_points_and_drop_short_matches():
-    assert list(pattern_spans("🙂 Api_Key' : \"abc=12 token=short ſecret=abcdef")) == [("assign", 14, 20)]
-    assert list(pattern_spans("token=token=abcdef secret=a\npasswd\n=abcdef")) == [("assign", 6, 18)]
+    assert list(pattern_spans("🙂 Api_Key' : \"abc=12 token=short ſecret=abcdef")) == [("assign", 2, 20)]
+    assert list(pattern_spans("token=token=abcdef secret=a\npasswd\n=abcdef")) == [("assign", 0, 18)]
     assert list(pattern_spans(f"AKIA{'Z' * 15} xAKIA{'Z' * 16}")) == [("access", 21, 41)]
     assert list(pattern_spans(f"{'a' * 23} {'0' * 24}F")) == [("hex", 24, 48)]
 
@@ -83,7 +83,7 @@ def test_the_tagger_adds_what_no_pattern_covers_and_leaves_look_alikes(tagger):
     harmless = "call +1 (202) 555-0143 or a.b7@mail.example.com, card 4000123412341234, host 10.0.0.7, version 3."
     text = f"{prose(3, 30)} {key} {harmless} My password is {password} and token = \"{'a1' * 16}\" {prose(4, 30)}"
     found = [(kind, text[start:end]) for kind, start, end in secrets_in(text, tagger)]
-    assert found == [("learned", key), ("learned", password), ("assign", "a1" * 16), ("hex", "a1" * 16)]
+    assert found == [("learned", key), ("learned", password), ("assign", 'token = "' + "a1" * 16), ("hex", "a1" * 16)]
 
 
 def test_long_runs_of_one_token_are_no_secret(tagger):
@@ -96,11 +96,28 @@ def test_odd_rows(spark, tagger, no_docs):
     result = scan_secrets(docs, tagger, file_name="source").collect()
     assert Counter(row.doc_id for row in result) == Counter(row[0] for row in rows)
     end = len(rows[-1][1])
-    assert {row.doc_id: row.spans for row in result if row.spans} == {9: [("assign", end - 7, end)]}
+    assert {row.doc_id: row.spans for row in result if row.spans} == {9: [("assign", end - 14, end)]}
     assert scan_secrets(no_docs, train_on_corpus(no_docs, n_examples=50)).count() == 0
     assert train_on_corpus(docs, n_examples=50).spans("") == []
 
 
+def test_the_query_counts_and_digests_whole_matches(spark, tmp_path):
+    expected = {
+        None: "",
+        "token=short": "",
+        "🙂 PassWD: 'abcdef'": "assign:2:17",
+        f"token={'a' * 24}": "assign:0:30,hex:6:30",
+        f"secret=AKIA{'7' * 24}": "assign:0:35,access:7:35,hex:11:35",
+        f"{'0' * 23}apikey=abcdef": "hex:0:24,assign:23:36",
+        f"\0e\u0301\r\nAKIA{'Z' * 16} akia{'Z' * 16} {'F' * 24}": "access:5:25",
+    }
+    documents(spark, list(enumerate(expected))).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = queries.secret_spans(spark, str(tmp_path)).collect()
+    for row, listed in zip(sorted(rows), expected.values(), strict=True):
+        assert [row.n_assign, row.n_access, row.n_hex] == [listed.count(kind) for kind in ("assign", "access", "hex")]
+        assert row.base_sha256 == sha256(listed.encode()).hexdigest()
+
+
 def test_the_query_digests_the_pattern_spans_and_leaves_prose_alone(spark, small_dir):
     rows = queries.secret_spans(spark, small_dir).join(queries.read_table(spark, small_dir, "documents"), "doc_id")
     n_added = 0
