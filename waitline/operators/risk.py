@@ -12,11 +12,12 @@ from waitline.operators import extra_columns
 from waitline.operators.cleaning import with_measures
 from waitline.operators.ranking import with_estimated_percentiles, with_percentiles
 from waitline.operators.rollups import greatest_of, monthly_totals, with_performance
-from waitline.operators.snapshot import latest_snapshot
+from waitline.operators.snapshot import deciding_lines, latest_snapshot
 from waitline.operators.trajectory import recovery_trajectory
 from waitline.schemas import SERVICE
 from waitline.settings import RISK_MODEL, RiskModel
 from waitline.sources.scratch import materialize
+from waitline.sources.splits import small_tasks
 
 SCORED_FIGURES = ("total_waiting", "over_52_weeks", "pct_within_18wk")
 SCORE_COLUMNS = (
@@ -34,7 +35,8 @@ def score_snapshot(snapshot: DataFrame, model: RiskModel = RISK_MODEL) -> DataFr
 
     A provider without a growth figure gets no composite score and no band.
     """
-    ranked = with_percentiles(materialize(snapshot), ["provider_code"], _ranked("backlog_mom_pct"))
+    with small_tasks(snapshot):
+        ranked = with_percentiles(materialize(snapshot), ["provider_code"], _ranked("backlog_mom_pct"))
     return _with_scores(ranked, model)
 
 
@@ -57,7 +59,7 @@ def risk_table(processed: DataFrame, model: RiskModel = RISK_MODEL) -> DataFrame
     outlook = recovery_trajectory(processed, model.standard).select(
         "provider_code", "months_to_92pct", "on_track_by_mar_2025"
     )
-    scored = score_snapshot(latest_snapshot(processed, figures), model)
+    scored = score_snapshot(latest_snapshot(deciding_lines(processed, figures), figures), model)
     return scored.join(outlook, "provider_code", "left")
 
 

@@ -10,15 +10,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from waitline.functions.months import month_number
 from waitline.functions.numbers import growth_percent
 from waitline.operators.partitioning import partitions_for
 from waitline.schemas import COUNTS, SERVICE
 from waitline.sources.scratch import materialize
+from waitline.sources.splits import small_tasks
 
 SNAPSHOT_COLUMNS = ("provider_name", "specialty_code", "period_date", *COUNTS, "pct_within_18wk")
 
 _BLOCKS_PER_PARTITION = 16
 _MAX_BLOCKS = 2**16
+_PROVIDER_SLOTS = 2**18
+_AFTER_ALL_MONTHS = 2**31 - 1
 
 
 def arrival_order(lines: DataFrame) -> list[str]:
@@ -77,11 +81,11 @@ def latest_snapshot(processed: DataFrame, columns: Sequence[str] = SNAPSHOT_COLU
     """:func:`last_known_values` of the columns and of ``backlog_mom_pct``, from processed lines.
 
     Only two lines per service and pattern of nulls can matter: the last, and the one before for
-    its growth. Spark applies that limit before the shuffle, so the history never moves.
+    its growth. Spark applies that limit before the shuffle, but sorts the lines for it, and drops
+    few where a split holds few months. Pass a stored table through :func:`deciding_lines` first.
     """
     order = arrival_order(processed)
-    null_pattern = " + ".join(f"if({name} IS NULL, {2**bit}L, 0)" for bit, name in enumerate(columns))
-    newest_first = Window.partitionBy(*SERVICE, F.expr(null_pattern)).orderBy(
+    newest_first = Window.partitionBy(*SERVICE, _null_pattern(columns)).orderBy(
         F.desc_nulls_first("period_date"), *(F.expr(term).desc() for term in order)
     )
     closing = processed.withColumn("age", F.row_number().over(newest_first)).where("age <= 2")
@@ -89,6 +93,48 @@ def latest_snapshot(processed: DataFrame, columns: Sequence[str] = SNAPSHOT_COLU
     return last_known_values(grown, [*columns, "backlog_mom_pct"])
 
 
+def deciding_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """A small part of the lines that has the same :func:`latest_snapshot`. No whole line is sorted or shuffled.
+
+    Providers are hashed into a fixed number of slots, so that their deciding months can be broadcast
+    however many there are. Sharing a slot or a month's bit only lets more lines through.
+    """
+    slot = F.pmod(F.xxhash64("provider_code"), F.lit(_PROVIDER_SLOTS))
+    month = F.coalesce(month_number("period_date"), F.lit(_AFTER_ALL_MONTHS))
+    by_slot = _deciding_months(lines, columns, month).groupBy(slot.alias("slot"))
+    with small_tasks(lines):
+        slots = materialize(by_slot.agg(F.bit_or("months").alias("months")))
+    decides = (slots["slot"] == slot) & (F.bit_get(slots["months"], F.pmod(month, F.lit(64))) == 1)
+    return lines.join(F.broadcast(slots), decides, "left_semi")
+
+
+def _deciding_months(lines: DataFrame, columns: Sequence[str], month: Column) -> DataFrame:
+    """Per provider, the ``months`` of each column's last value and each service's last two lines, as bits modulo 64.
+
+    After a total of null or 0 the last growth may lie further back, so all of that provider's months count.
+    """
+    age = F.row_number().over(Window.partitionBy(*SERVICE).orderBy(F.desc("month")))
+    age_among_alike = F.row_number().over(Window.partitionBy(*SERVICE, "nulls", "no_total").orderBy(F.desc("month")))
+    no_total = F.expr("nvl(total_waiting, 0) = 0 AS no_total")
+    last_values = (f"max(if(bit_get(nulls, {bit}) = 0, month, NULL))" for bit in range(len(columns)))
+    bits = [
+        "bit_or(if(no_total, -1L, if(age <= 2, shiftleft(1L, pmod(month, 64)), 0L)))",
+        *(f"nvl(shiftleft(1L, pmod({last}, 64)), 0L)" for last in last_values),
+    ]
+    return (
+        lines.select(*SERVICE, month.alias("month"), _null_pattern(columns).alias("nulls"), no_total)
+        .withColumn("age", age_among_alike)
+        .where("age <= 2")
+        .withColumn("age", age)
+        .groupBy("provider_code")
+        .agg(F.expr(" | ".join(bits)).alias("months"))
+    )
+
+
+def _null_pattern(columns: Sequence[str]) -> Column:
+    return F.expr(" + ".join(f"if({name} IS NULL, {2**bit}L, 0)" for bit, name in enumerate(columns)))
+
+
 def _with_arrival_block(lines: DataFrame, order: Sequence[str], blocks: int) -> DataFrame:
     """Cut the order at lines drawn by hash, so that the blocks are about even however the ids are spaced."""
     key = _as_key(order)
