@@ -1,13 +1,17 @@
 """Larger tables get more tasks, not larger ones, and wide lines stay out of sorts and shuffles."""
 
+from pathlib import Path
 from random import Random
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, frame, line, month, numbered, write_lines
 from waitline.operators import risk, snapshot
+from waitline.operators.partitioning import partitions_for
 from waitline.plans import scoring
+from waitline.queries import forecasts
 from waitline.queries.common import processed_warehouse
 from waitline.sources.inputs import input_path, read_input
 from waitline.sources.warehouse import Warehouse
@@ -46,6 +50,24 @@ def sorted_lines(monkeypatch):
     return counts
 
 
+@pytest.fixture
+def jobs(spark, monkeypatch):
+    """The plan of every write and checkpoint, and the number of tasks that read its files."""
+    seen, frames = [], type(spark.range(0))
+    checkpoint, parquet = frames.checkpoint, DataFrameWriter.parquet
+
+    def note(rows):
+        execution = rows.select("*")._jdf.queryExecution()
+        leaves = execution.sparkPlan().collectLeaves()
+        scans = (leaves.apply(index) for index in range(leaves.size()))
+        tasks = sum(scan.inputRDD().getNumPartitions() for scan in scans if "parquet" in scan.nodeName())
+        seen.append((execution.executedPlan().toString(), tasks))
+
+    monkeypatch.setattr(frames, "checkpoint", lambda rows: note(rows) or checkpoint(rows))
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda to, *path, **how: note(to._df) or parquet(to, *path, **how))
+    return seen
+
+
 def test_a_table_is_written_from_small_splits_and_the_settings_are_put_back(coarse, data_dir):
     table, settings = Warehouse.open(coarse).table("lines"), coarse.conf.getAll
     lines = read_input(coarse, data_dir, "rtt_raw").withColumn("split", F.col("_metadata.file_block_length"))
@@ -74,3 +96,12 @@ def test_the_deciding_lines_have_the_snapshot_of_all_lines(spark, monkeypatch, s
     deciding = snapshot.deciding_lines(lines, columns)
     assert deciding.count() < len(rows)
     assert_same_rows(snapshot.latest_snapshot(deciding, columns), snapshot.latest_snapshot(lines, columns))
+
+
+def test_series_are_fitted_in_small_tasks_and_stored_compactly(coarse, data_dir, jobs, monkeypatch):
+    assert forecasts.forecast_all_series(coarse, data_dir, f"{data_dir}/out").count() == (20 + 1 + 20) * 2 * 66
+    (_, fitting_tasks), *_ = jobs
+    assert fitting_tasks > 3
+    assert {file.suffixes[-2] for file in Path(data_dir, "out/forecasts").glob("*.parquet")} == {".zstd"}
+    monkeypatch.setattr("waitline.sources.splits.MAX_SPLIT_BYTES", 8)
+    assert partitions_for(read_input(coarse, data_dir, "rtt_raw")) > 1000
