@@ -3,17 +3,18 @@
 from pathlib import Path
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, frame, line, month, numbered, write_lines
+from tests.helpers import assert_same_rows, frame, line, month, numbered, plain_result, write_lines
 from waitline.operators import risk, snapshot
 from waitline.operators.partitioning import partitions_for
 from waitline.plans import scoring
-from waitline.queries import forecasts
+from waitline.queries import forecasts, performance
 from waitline.queries.common import processed_warehouse
-from waitline.sources.inputs import input_path, read_input
+from waitline.sources.inputs import input_path, known_mergers, read_input
 from waitline.sources.warehouse import Warehouse
 
 LINES = numbered(line(f"P{p}", month(n), total=100 + n * p) for n in range(60) for p in range(20))
@@ -105,3 +106,10 @@ def test_series_are_fitted_in_small_tasks_and_stored_compactly(coarse, data_dir,
     assert {file.suffixes[-2] for file in Path(data_dir, "out/forecasts").glob("*.parquet")} == {".zstd"}
     monkeypatch.setattr("waitline.sources.splits.MAX_SPLIT_BYTES", 8)
     assert partitions_for(read_input(coarse, data_dir, "rtt_raw")) > 1000
+
+
+def test_publishing_the_views_neither_reads_nor_sorts_all_lines_at_once(coarse, data_dir, jobs, sorted_lines):
+    pq.write_table(known_mergers(coarse).toArrow(), input_path(data_dir, "provider_mergers"))
+    assert_same_rows(performance.publish_kpi_views(coarse, data_dir), plain_result(data_dir, "publish_kpi_views"))
+    assert sorted_lines == [40]
+    assert min(tasks for _, tasks in jobs) > 3
