@@ -8,12 +8,12 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, frame, line, month, numbered, plain_result, write_lines
+from tests.helpers import assert_same_rows, frame, line, month, numbered, plain_result, tuples, write_lines
 from waitline.operators import risk, snapshot
 from waitline.operators.partitioning import partitions_for
 from waitline.plans import scoring
 from waitline.queries import forecasts, performance
-from waitline.queries.common import processed_warehouse
+from waitline.queries.common import processed_lines, processed_warehouse
 from waitline.sources.inputs import input_path, known_mergers, read_input
 from waitline.sources.warehouse import Warehouse
 
@@ -113,3 +113,23 @@ def test_publishing_the_views_neither_reads_nor_sorts_all_lines_at_once(coarse,
     assert_same_rows(performance.publish_kpi_views(coarse, data_dir), plain_result(data_dir, "publish_kpi_views"))
     assert sorted_lines == [40]
     assert min(tasks for _, tasks in jobs) > 3
+
+
+def test_a_large_processed_table_is_written_without_a_shuffle(coarse, data_dir, jobs):
+    stored = processed_warehouse(coarse, data_dir, None).table("rtt_processed").read()
+    ((plan, _),) = jobs
+    assert "Exchange hashpartitioning" not in plan
+    lines = processed_lines(coarse, data_dir)
+    assert_same_rows(stored.select(*lines.columns), lines)
+
+
+def test_a_refresh_carries_changed_growth_into_the_next_month(spark, data_dir):
+    warehouse = processed_warehouse(spark, data_dir, None)
+    scoring.build_risk_history(warehouse)
+    processed = warehouse.table("rtt_processed")
+    touched = processed.read().where(F.col("period_date") == month(30))
+    processed.update(touched, lambda lines: lines.where("provider_code <> 'P5'"))
+    assert set(tuples(scoring.refresh_risk_history(warehouse, [month(30)]), "month")) == {(month(30),), (month(31),)}
+    refreshed = warehouse.table("risk_history").read().toArrow()
+    scoring.build_risk_history(warehouse)
+    assert_same_rows(refreshed, warehouse.table("risk_history").read())

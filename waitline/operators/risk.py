@@ -63,16 +63,22 @@ def risk_table(processed: DataFrame, model: RiskModel = RISK_MODEL) -> DataFrame
     return scored.join(outlook, "provider_code", "left")
 
 
-def monthly_figures(monthly: DataFrame, keys: Sequence[str] = ("provider_code",)) -> DataFrame:
-    """What a month is scored on: its totals, and ``growth_pct`` over the last month reported."""
+def monthly_figures(
+    monthly: DataFrame, keys: Sequence[str] = ("provider_code",), carried: Sequence[str] = ()
+) -> DataFrame:
+    """What a month is scored on: its totals, and ``growth_pct`` over the last month reported.
+
+    The ``carried`` columns pass through.
+    """
     previous = F.lag("total_waiting").over(Window.partitionBy(*keys).orderBy("month"))
     growth = growth_percent("total_waiting", previous).alias("growth_pct")
-    return monthly.select(*keys, "month", *SCORED_FIGURES, growth)
+    return monthly.select(*keys, "month", *SCORED_FIGURES, growth, *carried)
 
 
 def score_months(figures: DataFrame, model: RiskModel = RISK_MODEL) -> DataFrame:
     """Add the scores to :func:`monthly_figures`, ranking providers within each month."""
-    ranked = with_percentiles(materialize(figures), ["provider_code"], _ranked("growth_pct"), ["month"])
+    with small_tasks(figures):
+        ranked = with_percentiles(materialize(figures), ["provider_code"], _ranked("growth_pct"), ["month"])
     return _with_scores(ranked, model)
 
 

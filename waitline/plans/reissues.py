@@ -16,6 +16,7 @@ from waitline.plans.scoring import refresh_risk_history
 from waitline.schemas import RAW_COLUMNS
 from waitline.sources.inputs import known_mergers
 from waitline.sources.scratch import materialize
+from waitline.sources.splits import small_tasks
 from waitline.sources.storage import read_note, write_note
 from waitline.sources.tables import StoredTable
 from waitline.sources.warehouse import Warehouse
@@ -106,7 +107,8 @@ def _files_present(lines: DataFrame, wanted: set[str]) -> set[str]:
 
 def _newest_lines(offers: DataFrame, files: set[str]) -> DataFrame:
     newest = revisions.newest_issues(offers.where(F.col("source_file").isin(files)))
-    return materialize(newest.drop("issued_at"))
+    with small_tasks(offers):
+        return materialize(newest.drop("issued_at"))
 
 
 def _replace_files(table: StoredTable, files: set[str], incoming: DataFrame, touched: DataFrame) -> None:

@@ -11,6 +11,7 @@ from waitline.operators import breach_model, risk
 from waitline.operators.rollups import greatest_of, provider_monthly
 from waitline.settings import RISK_MODEL, RiskModel
 from waitline.sources.scratch import materialize
+from waitline.sources.splits import small_tasks
 from waitline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -27,7 +28,8 @@ def score_providers(warehouse: Warehouse, save: bool = True, model: RiskModel =
 def build_risk_history(warehouse: Warehouse, model: RiskModel = RISK_MODEL) -> None:
     """Rebuild ``risk_history`` from the stored processed lines."""
     monthly = provider_monthly(warehouse.table("rtt_processed").read())
-    warehouse.table("risk_history").overwrite(risk.risk_history(monthly, model))
+    with small_tasks(monthly):
+        warehouse.table("risk_history").overwrite(risk.risk_history(monthly, model))
 
 
 def refresh_risk_history(warehouse: Warehouse, months: Collection[date], model: RiskModel = RISK_MODEL) -> DataFrame:
@@ -41,11 +43,16 @@ def refresh_risk_history(warehouse: Warehouse, months: Collection[date], model:
     old = history.read()
     lines = warehouse.table("rtt_processed").read().where(F.trunc("period_date", "month").isin(list(months)))
     totals = ["provider_code", "month", *risk.SCORED_FIGURES]
-    unchanged = old.where(~F.col("month").isin(list(months))).select(*totals)
-    figures = materialize(risk.monthly_figures(provider_monthly(lines).select(*totals).union(unchanged)))
-    both = figures.unionByName(old.select(*figures.columns))
-    unmatched = both.groupBy(*figures.columns).count().where("count = 1")
-    one_row_per_month = materialize(unmatched.select("month").distinct())
+    is_changed = F.col("month").isin(list(months))
+    unchanged = old.where(~is_changed).selectExpr(*totals, "growth_pct AS old_growth")
+    monthly = provider_monthly(lines).select(*totals).unionByName(unchanged, allowMissingColumns=True)
+    with small_tasks(monthly):
+        compared = materialize(risk.monthly_figures(monthly, carried=["old_growth"]))
+        figures = compared.drop("old_growth")
+        both = figures.unionByName(old.select(*figures.columns)).where(is_changed)
+        unmatched = both.groupBy(*figures.columns).count().where("count = 1")
+        regrown = compared.where(~is_changed).where("growth_pct IS DISTINCT FROM old_growth")
+        one_row_per_month = materialize(unmatched.select("month").union(regrown.select("month")).distinct())
 
     def in_stale_months(rows: DataFrame) -> DataFrame:
         return rows.join(F.broadcast(one_row_per_month), "month", "left_semi")
