@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows, frame, line, month, numbered, plain_result, tuples, write_lines
 from waitline.operators import risk, snapshot
 from waitline.operators.partitioning import partitions_for
-from waitline.plans import scoring
+from waitline.plans import reissues, scoring
 from waitline.queries import forecasts, performance
 from waitline.queries.common import processed_lines, processed_warehouse
 from waitline.sources.inputs import input_path, known_mergers, read_input
@@ -133,3 +133,10 @@ def test_a_refresh_carries_changed_growth_into_the_next_month(spark, data_dir):
     refreshed = warehouse.table("risk_history").read().toArrow()
     scoring.build_risk_history(warehouse)
     assert_same_rows(refreshed, warehouse.table("risk_history").read())
+
+
+def test_scoring_cells_sorts_only_the_months_that_decide_it(spark, warehouse, data_dir, sorted_lines):
+    reissues.build_cells(warehouse, read_input(spark, data_dir, "rtt_raw"))
+    scores = risk.score_cells(warehouse.table("rtt_cells").read())
+    assert set(tuples(scores, "provider_code", "total_waiting")) == {(f"P{p}", 100 + 59 * p) for p in range(20)}
+    assert sorted_lines == [40]

@@ -49,7 +49,8 @@ def risk_scores(processed: DataFrame, model: RiskModel = RISK_MODEL) -> DataFram
 def score_cells(cells: DataFrame, model: RiskModel = RISK_MODEL) -> DataFrame:
     """Each provider's last known figures and scores, from counts per period, specialty and stage."""
     measured = with_measures(cells, model.standard)
-    return score_snapshot(latest_snapshot(measured, ["period_date", *SCORED_FIGURES]), model)
+    figures = ["period_date", *SCORED_FIGURES]
+    return score_snapshot(latest_snapshot(deciding_lines(measured, figures), figures), model)
 
 
 def risk_table(processed: DataFrame, model: RiskModel = RISK_MODEL) -> DataFrame:
