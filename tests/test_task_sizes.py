@@ -1,5 +1,6 @@
 """Larger tables get more tasks, not larger ones, and wide lines stay out of sorts and shuffles."""
 
+from datetime import datetime
 from pathlib import Path
 from random import Random
 
@@ -12,7 +13,7 @@ from tests.helpers import assert_same_rows, frame, line, month, numbered, plain_
 from waitline.operators import risk, snapshot
 from waitline.operators.partitioning import partitions_for
 from waitline.plans import reissues, scoring
-from waitline.queries import forecasts, performance
+from waitline.queries import forecasts, loading, performance
 from waitline.queries.common import processed_lines, processed_warehouse
 from waitline.sources.inputs import input_path, known_mergers, read_input
 from waitline.sources.warehouse import Warehouse
@@ -140,3 +141,10 @@ def test_scoring_cells_sorts_only_the_months_that_decide_it(spark, warehouse, da
     scores = risk.score_cells(warehouse.table("rtt_cells").read())
     assert set(tuples(scores, "provider_code", "total_waiting")) == {(f"P{p}", 100 + 59 * p) for p in range(20)}
     assert sorted_lines == [40]
+
+
+def test_cells_are_built_and_merged_in_small_tasks(coarse, data_dir, jobs):
+    issued = [{**each, "issued_at": datetime(2024, 3, 1)} for each in LINES[100:]]
+    write_lines(input_path(data_dir, "rtt_reissues"), issued)
+    assert_same_rows(loading.upsert_revised_cells(coarse, data_dir), plain_result(data_dir, "upsert_revised_cells"))
+    assert min(tasks for _, tasks in jobs) > 3
