@@ -1,5 +1,6 @@
 """Larger tables get more tasks, not larger ones, and wide lines stay out of sorts and shuffles."""
 
+import re
 from datetime import datetime
 from pathlib import Path
 from random import Random
@@ -10,11 +11,12 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, frame, line, month, numbered, plain_result, tuples, write_lines
-from waitline.operators import risk, snapshot
+from waitline.operators import directory, risk, snapshot
 from waitline.operators.partitioning import partitions_for
 from waitline.plans import reissues, scoring
 from waitline.queries import forecasts, loading, performance
 from waitline.queries.common import processed_lines, processed_warehouse
+from waitline.schemas import INPUT_SCHEMAS
 from waitline.sources.inputs import input_path, known_mergers, read_input
 from waitline.sources.warehouse import Warehouse
 
@@ -148,3 +150,14 @@ def test_cells_are_built_and_merged_in_small_tasks(coarse, data_dir, jobs):
     write_lines(input_path(data_dir, "rtt_reissues"), issued)
     assert_same_rows(loading.upsert_revised_cells(coarse, data_dir), plain_result(data_dir, "upsert_revised_cells"))
     assert min(tasks for _, tasks in jobs) > 3
+
+
+def test_the_cube_is_computed_in_small_tasks_without_a_pair_join_or_python(coarse, data_dir, jobs):
+    records = frame(coarse, [(1, "P1", "One", "clinic", "Q1", None, None)], INPUT_SCHEMAS["provider_directory"])
+    codes = frame(coarse, [("100", "Surgery", "Surgical")], INPUT_SCHEMAS["specialty_codes"])
+    cube = directory.regional_cube(processed_lines(coarse, data_dir), records, codes)
+    assert cube.count() == 60 * 6
+    assert set(tuples(cube, "region_code", "provider_count")) == {(None, 20), ("Q1", 1), ("unknown", 19)}
+    ((plan, tasks),) = jobs
+    assert tasks > 3
+    assert not re.search("SinglePartition|Cartesian|NestedLoop|Python", plan)

@@ -8,6 +8,8 @@ from waitline.operators.cleaning import is_regional_total, process, with_clean_c
 from waitline.operators.partitioning import look_up
 from waitline.operators.rollups import dated, monthly_totals
 from waitline.schemas import COUNTS
+from waitline.sources.scratch import stored
+from waitline.sources.splits import small_tasks
 
 UNKNOWN = "unknown"
 
@@ -79,7 +81,8 @@ def regional_cube(processed: DataFrame, directory: DataFrame, specialty_codes: D
     """Monthly performance by region and specialty group, with both subtotals and the total.
 
     Each provider's own subtotal over groups is formed first. A provider then has one row in any
-    cell of the cube, so counting rows counts providers without a distinct aggregate.
+    cell of the cube, so counting rows counts providers without a distinct aggregate. Those rows are
+    about half as many as the lines, so the cube is computed at once, in small tasks.
     """
     groups = specialty_codes.select("specialty_code", "specialty_group")
     provider_month = ["provider_code", "month"]
@@ -106,7 +109,7 @@ def regional_cube(processed: DataFrame, directory: DataFrame, specialty_codes: D
         .otherwise("region_group")
     )
     within = F.try_subtract("total_waiting", "over_18_weeks")
-    return cube.select(
+    report = cube.select(
         "month",
         level.alias("level"),
         "region_code",
@@ -115,3 +118,5 @@ def regional_cube(processed: DataFrame, directory: DataFrame, specialty_codes: D
         *COUNTS,
         rounded_percent(within, "total_waiting").alias("pct_within_18wk"),
     )
+    with small_tasks(report):
+        return stored(report)
