@@ -1,6 +1,7 @@
 """Larger tables get more tasks, not larger ones, and wide lines stay out of sorts and shuffles."""
 
 import re
+from collections import Counter
 from datetime import datetime
 from pathlib import Path
 from random import Random
@@ -12,12 +13,14 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, frame, line, month, numbered, plain_result, tuples, write_lines
 from waitline.operators import directory, risk, snapshot
+from waitline.operators.cleaning import process
 from waitline.operators.partitioning import partitions_for
 from waitline.plans import reissues, scoring
 from waitline.queries import forecasts, loading, performance
 from waitline.queries.common import processed_lines, processed_warehouse
 from waitline.schemas import INPUT_SCHEMAS
 from waitline.sources.inputs import input_path, known_mergers, read_input
+from waitline.sources.splits import in_small_splits, small_tasks
 from waitline.sources.warehouse import Warehouse
 
 LINES = numbered(line(f"P{p}", month(n), total=100 + n * p) for n in range(60) for p in range(20))
@@ -72,6 +75,22 @@ def jobs(spark, monkeypatch):
     return seen
 
 
+@pytest.fixture
+def largest_splits(monkeypatch):
+    """The most raw lines that one task gets in each pass of cleaning, while 500 count as too many."""
+    counts = []
+
+    def counting(raw, *settings):
+        with small_tasks(raw):
+            counts.append(max(Counter(tuples(raw, F.spark_partition_id())).values()))
+        return process(raw, *settings)
+
+    monkeypatch.setattr("waitline.sources.splits.MAX_SPLIT_ROWS", 500)
+    for module in ("queries.common", "plans.transform", "operators.revisions"):
+        monkeypatch.setattr(f"waitline.{module}.process", counting)
+    return counts
+
+
 def test_a_table_is_written_from_small_splits_and_the_settings_are_put_back(coarse, data_dir):
     table, settings = Warehouse.open(coarse).table("lines"), coarse.conf.getAll
     lines = read_input(coarse, data_dir, "rtt_raw").withColumn("split", F.col("_metadata.file_block_length"))
@@ -118,6 +137,23 @@ def test_publishing_the_views_neither_reads_nor_sorts_all_lines_at_once(coarse,
     assert min(tasks for _, tasks in jobs) > 3
 
 
+@pytest.mark.parametrize("query", [performance.publish_kpi_views, loading.build_processed])
+def test_one_large_row_group_is_processed_by_many_tasks(coarse, data_dir, largest_splits, query):
+    pq.write_table(known_mergers(coarse).toArrow(), input_path(data_dir, "provider_mergers"))
+    assert_same_rows(query(coarse, data_dir), plain_result(data_dir, query.__name__))
+    assert largest_splits == [100]
+
+
+def test_only_rows_with_too_large_a_split_are_copied_and_without_a_sort(coarse, data_dir, jobs, monkeypatch):
+    lines = read_input(coarse, data_dir, "rtt_raw")
+    assert in_small_splits(lines) is lines
+    assert in_small_splits(lines.limit(0)).isEmpty()
+    monkeypatch.setattr("waitline.sources.splits.MAX_SPLIT_ROWS", len(LINES) - 1)
+    assert_same_rows(in_small_splits(lines.union(lines)), lines.union(lines))
+    ((plan, _),) = jobs
+    assert not re.search("Sort|Exchange", plan)
+
+
 def test_a_large_processed_table_is_written_without_a_shuffle(coarse, data_dir, jobs):
     stored = processed_warehouse(coarse, data_dir, None).table("rtt_processed").read()
     ((plan, _),) = jobs

@@ -11,6 +11,7 @@ from waitline.plans.ingest import load_extracts
 from waitline.settings import STANDARD, Standard
 from waitline.sources.inputs import known_mergers
 from waitline.sources.scratch import materialize
+from waitline.sources.splits import in_small_splits
 from waitline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -73,7 +74,7 @@ def transform(
         log.warning("%s; they are set aside", problem)
 
     mergers = known_mergers(warehouse.spark) if mergers is None else mergers
-    processed = process(raw, mergers, standard, period_formats)
+    processed = process(in_small_splits(raw) if save else raw, mergers, standard, period_formats)
     if save:
         processed = warehouse.table("rtt_processed").overwrite(processed).read()
     rows_kept, overflowing = processed.selectExpr("count(*)", "count_if(within_18_weeks IS NULL)").first()

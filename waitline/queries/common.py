@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from waitline.operators.cleaning import process
 from waitline.operators.rollups import provider_monthly
 from waitline.sources.inputs import known_mergers, read_input
+from waitline.sources.splits import in_small_splits
 from waitline.sources.warehouse import Warehouse
 
 # The date on which the queries about recent months look at the publisher's offer, unless given one.
@@ -29,5 +30,6 @@ def processed_warehouse(
     """A warehouse with a fresh ``rtt_processed``, for the jobs that start from the stored table."""
     warehouse = Warehouse.open(spark, output_dir)
     mergers = known_mergers(spark) if mergers is None else mergers
-    warehouse.table("rtt_processed").overwrite(process(read_input(spark, data_dir, "rtt_raw"), mergers))
+    raw = in_small_splits(read_input(spark, data_dir, "rtt_raw"))
+    warehouse.table("rtt_processed").overwrite(process(raw, mergers))
     return warehouse
