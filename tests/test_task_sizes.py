@@ -188,6 +188,13 @@ def test_cells_are_built_and_merged_in_small_tasks(coarse, data_dir, jobs):
     assert min(tasks for _, tasks in jobs) > 3
 
 
+def test_the_cells_of_one_large_row_group_are_summed_by_many_tasks(coarse, data_dir, largest_splits):
+    issued = [{**each, "total_waiting": "7", "issued_at": datetime(2024, 3, 1)} for each in LINES[100:]]
+    write_lines(input_path(data_dir, "rtt_reissues"), issued + issued[:50])
+    assert_same_rows(loading.upsert_revised_cells(coarse, data_dir), plain_result(data_dir, "upsert_revised_cells"))
+    assert largest_splits == [100, 100]
+
+
 def test_the_cube_is_computed_in_small_tasks_without_a_pair_join_or_python(coarse, data_dir, jobs):
     records = frame(coarse, [(1, "P1", "One", "clinic", "Q1", None, None)], INPUT_SCHEMAS["provider_directory"])
     codes = frame(coarse, [("100", "Surgery", "Surgical")], INPUT_SCHEMAS["specialty_codes"])

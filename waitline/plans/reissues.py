@@ -16,7 +16,7 @@ from waitline.plans.scoring import refresh_risk_history
 from waitline.schemas import RAW_COLUMNS
 from waitline.sources.inputs import known_mergers
 from waitline.sources.scratch import materialize
-from waitline.sources.splits import small_tasks
+from waitline.sources.splits import in_small_splits, small_tasks
 from waitline.sources.storage import read_note, write_note
 from waitline.sources.tables import StoredTable
 from waitline.sources.warehouse import Warehouse
@@ -86,11 +86,12 @@ def rescore_reissued_months(
 
 def build_cells(warehouse: Warehouse, held: DataFrame) -> None:
     """Rebuild ``rtt_cells``, one row per period, provider, specialty and stage, from raw lines."""
-    warehouse.table("rtt_cells").overwrite(revisions.held_cells(held))
+    warehouse.table("rtt_cells").overwrite(revisions.held_cells(in_small_splits(held)))
 
 
 def merge_issues_into_cells(warehouse: Warehouse, offers: DataFrame) -> None:
     """Merge reissued figures into ``rtt_cells``: the newest issue wins, and no cell is deleted."""
+    offers = in_small_splits(offers)
     with small_tasks(offers):
         issued = materialize(revisions.issued_cells(offers))
         warehouse.table("rtt_cells").update(issued, lambda cells: revisions.merge_cells(cells, issued))
