@@ -1,5 +1,6 @@
 """Suffix arrays against sorting, and repeated passages against a count of all windows."""
 
+import re
 from collections import Counter
 from hashlib import sha256
 from itertools import groupby
@@ -31,6 +32,16 @@ def counted_result(rows, length):
     return result
 
 
+def counted_words(rows, length):
+    texts = [re.findall(r"[^\x20\x09-\x0D]+", row[1] or "") for row in rows]
+    windows = [[tuple(words[at : at + length]) for at in range(len(words) - length + 1)] for words in texts]
+    counts = Counter(window for own in windows for window in own)
+    return [
+        len({at + step for at, window in enumerate(own) if counts[window] > 1 for step in range(length)})
+        for own in windows
+    ]
+
+
 def summary(result):
     return bag(result.selectExpr("doc_id", "n_bytes", "n_removed", "size(spans)", "kept"))
 
@@ -79,5 +90,39 @@ def test_odd_rows(spark, no_docs):
 
 def test_the_query_agrees_with_counting(spark, small_dir):
     rows = queries.read_table(spark, small_dir, "documents").select("doc_id", "text").collect()
-    expected = Counter((*row[:4], sha256(row[4]).hexdigest()) for row in counted_result(rows, 400))
+    expected = Counter(
+        (*row[:4], sha256(row[4]).hexdigest(), n_words, row[2] > 0 or n_words > 0)
+        for row, n_words in zip(counted_result(rows, 400), counted_words(rows, 51), strict=True)
+    )
     assert bag(queries.repeated_passages(spark, small_dir)) == expected
+
+
+def test_a_repeat_of_over_fifty_words_is_reported_even_if_too_short_to_cut(spark, tmp_path):
+    enough, short = [f"a{n}" for n in range(51)], [f"b{n}" for n in range(50)]
+    texts = [" ".join(["before", *enough]), "\t\n".join([*enough, "after"]), " ".join(short), " ".join([*short, "end"])]
+    rows = list(enumerate([*texts, "y" * 401, prose(1, 300), None]))
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    result = sorted(queries.repeated_passages(spark, str(tmp_path)).collect())
+    assert [row.n_removed for row in result] == [0, 0, 0, 0, 401, 0, 0]
+    assert [row.n_repeated_words for row in result] == [51, 51, 0, 0, 0, 0, 0]
+    assert [row.has_repeats for row in result] == [True, True, False, False, True, False, False]
+
+
+def test_repeated_words_beside_a_crowded_passage_meet_across_salted_shards(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "_SHARD_BYTES", 1)
+    random, passage = Random(0), prose(0, 31).split()
+    flanks = [random.choices(["a", "aa", "é"], k=20) for _ in range(300)]
+    rows = [(n, " ".join(flanks[n] + passage + flanks[-1 - n])) for n in range(150)]
+    result = remove_repeated_passages(documents(spark, rows), crowd=4, min_words=36)
+    assert bag(result, "doc_id", "n_repeated_words") == Counter(enumerate(counted_words(rows, 36)))
+
+
+def test_repeated_words_of_odd_rows(spark, no_docs):
+    halved = prose("halved", 60).split()
+    texts = [LONG_TEXT[4000:90000], "ab " * 9000 + "end", "x " * 51, "\0 " * 52, "y\u00a0" * 52]
+    texts += map(" ".join, [halved, halved[:30], halved[30:]])
+    rows = [*ODD_ROWS, *((None, text) for text in texts)]
+    result = remove_repeated_passages(documents(spark, rows, with_clashing_columns=True), min_words=51)
+    assert bag(result, "doc_id", "n_repeated_words") == Counter(zip((row[0] for row in rows), counted_words(rows, 51)))
+    assert summary(result) == counted_result(rows, 400)
+    assert remove_repeated_passages(no_docs, min_words=51).count() == 0

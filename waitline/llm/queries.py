@@ -106,9 +106,18 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of every document lies in repeated passages of 400 bytes, and a digest of the rest."""
-    return substring_dedup.remove_repeated_passages(read_table(spark, data_dir, "documents")).selectExpr(
-        "doc_id", "n_bytes", "n_removed", "bigint(size(spans)) AS n_spans", "sha2(kept, 256) AS kept_sha256"
+    """How much of every document lies in repeated passages of 400 bytes, and a digest of the rest.
+
+    Repeated passages of over 50 words are counted too, cut or not. ``has_repeats`` marks either kind.
+    """
+    return substring_dedup.remove_repeated_passages(read_table(spark, data_dir, "documents"), min_words=51).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+        "n_repeated_words",
+        "n_removed > 0 OR n_repeated_words > 0 AS has_repeats",
     )
 
 

@@ -8,12 +8,19 @@ machine, so the windows are dealt into small shards in such a way that equal one
 2. The other windows go to the shard of one place where their anchor occurs. Along a shared passage
    that is the same place, so passages travel in one piece.
 3. Each shard gets a suffix array; neighbours in it with a long enough common prefix are repeated.
+   Equal pieces are repeated as a whole, so only one of them is sorted.
 4. A crowded anchor is salted over many shards. These also report each distinct window by its
    128-bit fingerprint, and a window that two of them report is repeated as well.
+
+The same steps, with words in place of bytes, find repeats of many words that are too short to cut
+or that differ in their white space.
 """
 
-from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain
+from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +31,7 @@ from xxhash import xxh3_128_digest
 from waitline.llm.suffix_array import permuted_common_prefixes, suffix_array
 from waitline.llm.tasks import bytes_or_empty, in_portions, map_groups, map_rows, prepare_workers, rows_of
 from waitline.operators.partitioning import join_back
-from waitline.sources.scratch import stored
+from waitline.sources.scratch import stored, stored_result
 
 # The id, which is unique in a sound table, and a hash that keeps rows with null or repeated ids apart.
 _ROW_KEY = ["id_key", "text_key"]
@@ -34,10 +41,44 @@ _PLACE_WINDOWS = 4096
 _SHARD_BYTES = 1 << 19
 _HASHED_AT_ONCE = 1 << 15
 _BASE = 0x9E3779B97F4A7C15
-_SEPARATOR = 256
 
 
-def remove_repeated_passages(docs: DataFrame, min_length: int = 400, crowd: int = 128) -> DataFrame:
+class _Unit(NamedTuple):
+    """What windows are made of, and so what their lengths and positions count.
+
+    ``hashes`` and ``symbols`` give one number for each unit of some split texts. Hashes agree between
+    tasks but may collide; symbols are small and never collide, but only hold within one call.
+    """
+
+    split: Callable[[bytes], Sequence]
+    join: Callable[[Sequence], bytes]
+    hashes: Callable[[Iterable[Sequence]], np.ndarray]
+    symbols: Callable[[Iterable[Sequence]], np.ndarray]
+
+
+def _byte_values(texts: Iterable[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(texts), np.uint8)
+
+
+def _byte_symbols(texts: Iterable[bytes]) -> np.ndarray:
+    return _byte_values(texts).astype(np.int16)
+
+
+def _word_hashes(texts: Iterable[list[bytes]]) -> np.ndarray:
+    return np.fromiter(map(crc32, chain.from_iterable(texts)), np.uint32)
+
+
+def _word_symbols(texts: Iterable[list[bytes]]) -> np.ndarray:
+    return pa.array(list(chain.from_iterable(texts)), pa.large_binary()).dictionary_encode().indices.to_numpy()
+
+
+_BYTES = _Unit(bytes, bytes, _byte_values, _byte_symbols)
+_WORDS = _Unit(bytes.split, b" ".join, _word_hashes, _word_symbols)
+
+
+def remove_repeated_passages(
+    docs: DataFrame, min_length: int = 400, crowd: int = 128, min_words: int | None = None
+) -> DataFrame:
     """Cut out each byte covered by a string of ``min_length`` bytes that also starts anywhere else.
 
     Texts are UTF-8 bytes, and matches never cross documents. All occurrences go, overlapping ones
@@ -47,32 +88,45 @@ def remove_repeated_passages(docs: DataFrame, min_length: int = 400, crowd: int
     Gives one row per input row: ``doc_id``, ``n_bytes``, ``n_removed``, the maximal removed ``spans``
     (``start``, exclusive ``stop``) and the ``kept`` bytes, which may begin or end within a character.
     A null text is empty. Ids may be null or repeated; a repeated row is another occurrence of its text.
+
+    With ``min_words``, a second search adds ``n_repeated_words``: the words covered by a sequence of so
+    many words that also starts anywhere else, whatever ASCII white space parts them. It cuts nothing.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), bytes_or_empty("text").alias("text")).withColumns(
         {"id_key": F.coalesce("doc_id", F.lit(0)), "text_key": F.hash(F.isnull("doc_id"), "text")}
     )
-    routes = stored(_routes(stored(_anchored_runs(texts, min_length)), crowd))
-    found = stored(_search_shards(_pieces(texts, routes, min_length), min_length))
-    reported = found.where("fingerprint IS NOT NULL")
-    twice = reported.groupBy("fingerprint").count().where("count > 1")
-    repeats = found.where("fingerprint IS NULL").unionByName(join_back(reported, twice, "fingerprint", "left_semi"))
-    spans = stored(repeats.groupBy(*_ROW_KEY).agg(F.collect_set(F.array("start", "stop")).alias("spans")))
+
+    def with_spans(rows: DataFrame, name: str, unit: _Unit, length: int) -> DataFrame:
+        spans = stored_result(docs.sparkSession, lambda: _repeated_spans(texts, unit, length, crowd))
+        return rows.join(spans.withColumnRenamed("spans", name).hint("shuffle_hash"), _ROW_KEY, "left")
 
     def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for doc_id, text, overlapping in rows:
+        for doc_id, text, overlapping, *only_counted in rows:
             removed = list(_merged(overlapping or []))
             edges = [0, *(edge for span in removed for edge in span), len(text)]
             kept = b"".join(text[start:stop] for start, stop in zip(edges[::2], edges[1::2]))
-            yield doc_id, len(text), len(text) - len(kept), removed, kept
+            counts = (sum(stop - start for start, stop in _merged(spans or [])) for spans in only_counted)
+            yield doc_id, len(text), len(text) - len(kept), removed, kept, *counts
 
-    return map_rows(
-        texts.join(spans.hint("shuffle_hash"), _ROW_KEY, "left").select("doc_id", "text", "spans"),
-        cut,
-        "doc_id bigint, n_bytes bigint, n_removed bigint, spans array<struct<start: int, stop: int>>, kept binary",
-    )
+    marked = with_spans(texts, "byte_spans", _BYTES, min_length)
+    schema = "doc_id bigint, n_bytes bigint, n_removed bigint, spans array<struct<start: int, stop: int>>, kept binary"
+    if min_words is not None:
+        marked = with_spans(marked, "word_spans", _WORDS, min_words)
+        schema += ", n_repeated_words bigint"
+    return map_rows(marked.drop(*_ROW_KEY), cut, schema)
 
 
-def _anchored_runs(texts: DataFrame, min_length: int) -> DataFrame:
+def _repeated_spans(texts: DataFrame, unit: _Unit, min_length: int, crowd: int) -> DataFrame:
+    """Per row with a repeated window, the ``spans`` that such windows cover. They may overlap."""
+    routes = stored(_routes(stored(_anchored_runs(texts, unit, min_length)), crowd))
+    found = stored(_search_shards(_pieces(texts, routes, unit, min_length), unit, min_length))
+    reported = found.where("fingerprint IS NOT NULL")
+    twice = reported.groupBy("fingerprint").count().where("count > 1")
+    repeats = found.where("fingerprint IS NULL").unionByName(join_back(reported, twice, "fingerprint", "left_semi"))
+    return repeats.groupBy(*_ROW_KEY).agg(F.collect_set(F.array("start", "stop")).alias("spans"))
+
+
+def _anchored_runs(texts: DataFrame, unit: _Unit, min_length: int) -> DataFrame:
     """The runs of windows, from ``start`` to before ``stop``, that share an ``anchor``.
 
     A run has the ``weight`` 2 if it meets its anchor more than once, as periodic text does.
@@ -80,10 +134,11 @@ def _anchored_runs(texts: DataFrame, min_length: int) -> DataFrame:
     prepare_workers(texts.sparkSession)
 
     def anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        finder = _AnchorFinder(min_length)
+        finder = _AnchorFinder(unit, min_length)
+        split = ((id_key, text_key, unit.split(text)) for id_key, text_key, text in rows_of(batches))
         places = (
             (id_key, text_key, start, text[start : start + _PLACE_WINDOWS + min_length - 1])
-            for id_key, text_key, text in rows_of(batches)
+            for id_key, text_key, text in split
             for start in range(0, len(text) - min_length + 1, _PLACE_WINDOWS)
         )
         runs = map(finder.runs, in_portions(places, lambda place: len(place[3]), _HASHED_AT_ONCE))
@@ -98,7 +153,8 @@ def _anchored_runs(texts: DataFrame, min_length: int) -> DataFrame:
 class _AnchorFinder:
     """Polynomial hashes of all substrings of one length, from prefix sums. A collision only costs work."""
 
-    def __init__(self, min_length: int):
+    def __init__(self, unit: _Unit, min_length: int):
+        self._unit = unit
         self._min_length = min_length
         self._choices = 1 << max((min_length // 3).bit_length() - 1, 0)
         capacity = _HASHED_AT_ONCE + _PLACE_WINDOWS + min_length
@@ -108,7 +164,7 @@ class _AnchorFinder:
     def runs(self, places: list[tuple]) -> list[np.ndarray]:
         """The columns of :func:`_anchored_runs` for some stretches of text, each at least one window long."""
         id_keys, text_keys, starts, texts = zip(*places)
-        data = np.frombuffer(b"".join(texts), np.uint8)
+        data = self._unit.hashes(texts)
         sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(self._powers[: len(data)] * data, out=sums[1:])
         width = self._min_length - self._choices + 1
@@ -151,7 +207,7 @@ def _routes(runs: DataFrame, crowd: int) -> DataFrame:
     )
 
 
-def _pieces(texts: DataFrame, routes: DataFrame, min_length: int) -> DataFrame:
+def _pieces(texts: DataFrame, routes: DataFrame, unit: _Unit, min_length: int) -> DataFrame:
     """The bytes of the routed windows. Adjoining runs for one shard make one piece; no window is in two."""
 
     def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -162,19 +218,20 @@ def _pieces(texts: DataFrame, routes: DataFrame, min_length: int) -> DataFrame:
                     joined[-1][1] = stop
                 else:
                     joined.append([start, stop, *shard])
+            units = unit.split(text)
             for start, stop, home, salt in joined:
-                yield home, salt, salt > 0, id_key, text_key, start, text[start : stop + min_length - 1]
+                yield home, salt, salt > 0, id_key, text_key, start, unit.join(units[start : stop + min_length - 1])
 
     routed = texts.join(routes.hint("shuffle_hash"), _ROW_KEY).select(*_ROW_KEY, "text", "runs")
     return map_rows(routed, cut, f"home bigint, salt bigint, salted boolean, {_KEY_SCHEMA}, start int, piece binary")
 
 
-def _search_shards(pieces: DataFrame, min_length: int) -> DataFrame:
-    """Byte spans that are repeated, and with a ``fingerprint`` those that are if another shard has them too."""
+def _search_shards(pieces: DataFrame, unit: _Unit, min_length: int) -> DataFrame:
+    """Spans that are repeated, and with a ``fingerprint`` those that are if another shard has them too."""
 
     def search(groups: Iterator[Iterator[tuple]]) -> Iterator[tuple]:
         for shard in in_portions(map(_at_most_twice, groups), lambda own: sum(len(p[-1]) for p in own), _SHARD_BYTES):
-            yield from _search([piece for group in shard for piece in group], min_length)
+            yield from _search([piece for group in shard for piece in group], unit, min_length)
 
     return map_groups(pieces, ["home", "salt"], search, f"{_KEY_SCHEMA}, start int, stop int, fingerprint binary")
 
@@ -184,16 +241,24 @@ def _at_most_twice(pieces: Iterable[tuple]) -> list[tuple]:
     return [piece for piece, copies in Counter(pieces).items() for _ in range(min(copies, 2))]
 
 
-def _search(pieces: list[tuple], min_length: int) -> Iterator[tuple]:
-    salted, id_keys, text_keys, starts, texts = zip(*pieces)
-    data = b"\0".join([*texts, b""])
+def _search(pieces: list[tuple], unit: _Unit, min_length: int) -> Iterator[tuple]:
+    copies = defaultdict(list)
+    for *place, piece in pieces:
+        copies[piece].append(place)
+    texts = list(map(unit.split, copies))
+    for text, places in zip(texts, copies.values()):
+        if len(places) > 1:
+            yield from ((id_key, text_key, start, start + len(text), None) for _, id_key, text_key, start in places)
+
+    # The greatest place is a salted one if any is, so the piece's windows still get reported.
+    salted, id_keys, text_keys, starts = zip(*map(max, copies.values()))
     sizes = np.array([len(text) + 1 for text in texts])
     ends = np.cumsum(sizes)
-    symbols = np.frombuffer(data, np.uint8).astype(np.int16)
-    symbols[ends - 1] = _SEPARATOR
+    unseparated = unit.symbols(texts)
+    symbols = np.insert(unseparated, np.cumsum(sizes - 1), unseparated.max() + 1)
 
     previous, common = permuted_common_prefixes(symbols, suffix_array(symbols))
-    is_window = np.repeat(ends, sizes) - np.arange(len(data)) > min_length
+    is_window = np.repeat(ends, sizes) - np.arange(len(symbols)) > min_length
     follows_equal = is_window & (common >= min_length)
     repeated = follows_equal.copy()
     repeated[previous[follows_equal]] = True
@@ -205,7 +270,9 @@ def _search(pieces: list[tuple], min_length: int) -> Iterator[tuple]:
     distinct = np.flatnonzero(np.repeat(salted, sizes) & is_window & ~follows_equal)
     for own, first in zip(np.searchsorted(ends, distinct, side="right").tolist(), distinct.tolist()):
         start = shifts[own] + first
-        yield id_keys[own], text_keys[own], start, start + min_length, xxh3_128_digest(data[first : first + min_length])
+        at = start - starts[own]
+        window = unit.join(texts[own][at : at + min_length])
+        yield id_keys[own], text_keys[own], start, start + min_length, xxh3_128_digest(window)
 
 
 def _merged(spans: list[list[int]]) -> Iterator[tuple[int, int]]:
